@@ -9,6 +9,10 @@ class OutOfOrder(RuntimeError):
     """A job that needs offset order got a new record below an offset it had already passed."""
 
 
+class PoisonRecord(RuntimeError):
+    """A job that decodes strictly met a record without a key or without a value."""
+
+
 class JobFailed(RuntimeError):
     """A job used up its restarts. ``__cause__`` is the failure that ended its last attempt."""
 

@@ -1,10 +1,10 @@
-"""Questions about folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,16 +24,24 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in name order."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, relative to it and in name order."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def set_modified(spark: SparkSession, times_ms: dict[str, int]) -> None:
-    """Set the modification time of files, and fail where the file system ignores the request."""
-    for path, time_ms in times_ms.items():
-        file_system, location = _locate(spark, path)
-        file_system.setTimes(location, time_ms, -1)
-        if file_system.getFileStatus(location).getModificationTime() != time_ms:
-            raise OSError(f"the file system of {path} cannot set modification times")
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a folder to ``target``, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that the caller has itself made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

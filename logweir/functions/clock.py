@@ -84,6 +84,12 @@ def iso_text(moment: Column | str) -> Column:
     )
 
 
+def parse_utc(text: Column) -> Column:
+    """An ISO time without a zone, read as UTC and cut to microseconds; null if there is no such time."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, text.try_cast("timestamp_ntz")))
+
+
 def elapsed(start: Column | str, end: Column | str) -> Elapsed:
     """The time from ``start`` to ``end``, floored to seconds and split into parts of one sign."""
     total = floor_div(micros_between(start, end), SECOND)

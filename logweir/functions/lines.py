@@ -70,5 +70,9 @@ def time_taken(start: Column, end: Column) -> Column:
     return fill(TIME_TAKEN, hours=parts.hours, minutes=parts.minutes, seconds=parts.seconds)
 
 
+def stage_template(stage: str) -> str:
+    return STAGE_PREFIXES[stage] + "{subject}" + STAGE_END
+
+
 def stage_line(stage: str, subject: Column | str) -> Column:
-    return fill(STAGE_PREFIXES[stage] + "{subject}" + STAGE_END, subject=subject)
+    return fill(stage_template(stage), subject=subject)

@@ -71,12 +71,3 @@ def decode(records: DataFrame, keep_key: bool = True, on_null: NullPolicy = "kee
         utf8("record_value").alias("value_text"),
         F.coalesce("headers", F.array()).alias("headers"),
     )
-
-
-def once_each(records: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per record with its position and ``columns``, however often it was delivered.
-
-    Redeliveries are exact copies, so a hash aggregate over just the wanted columns removes them.
-    That shuffles nothing else, and copies are already merged before the shuffle.
-    """
-    return records.select(*POSITION, *columns).distinct()

@@ -5,7 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_ROWS = 200_000
+from logweir.session import shuffle_partitions
+
+BROADCAST_LIMIT_ROWS = 500_000
+SALTS_PER_TASK = 4
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a narrow table is small enough to broadcast. It is counted, so keep it at hand."""
+    return table.count() <= BROADCAST_LIMIT_ROWS
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For a join whose other side has no hot keys, and can be shuffled if it has to be."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def salted_lookup(
@@ -16,23 +29,16 @@ def salted_lookup(
     Rows are salted by ``spread_by``. Only the combinations of key and salt that occur are looked
     up, so a rare key costs one row of ``table`` and not one per salt.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     answers = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(answers, [*on, "_salt"], "left").drop("_salt")
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    limit: int = BROADCAST_LIMIT_ROWS,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Left-join ``table`` by broadcast if it has at most ``limit`` rows, else with salt.
-
-    ``table`` is counted first, so it should be narrow and already written or checkpointed.
-    """
-    if table.count() <= limit:
+    """Left-join ``table`` by broadcast if it is small enough, else with salt."""
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
     return salted_lookup(rows, table, on, spread_by)

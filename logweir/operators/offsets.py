@@ -1,4 +1,4 @@
-"""Sets of offsets as 64-bit words, and counting the records below an offset.
+"""Sets of offsets as 64-bit words, and counting the records from an offset on.
 
 Neighbouring offsets share a word, so packing removes redeliveries and shrinks a partition up to 64
 times before anything is shuffled. Gaps cost nothing: only words that hold an offset exist.
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from logweir.functions.records import as_column
 from logweir.operators import ordered
-from logweir.schemas import PARTITION
+from logweir.schemas import PARTITION, POSITION
+from logweir.session import materialized
 
 
 def word_of(offset: Column | str) -> Column:
@@ -27,9 +28,27 @@ def bit_of(offset: Column | str) -> Column:
     return _shifted_to(1, offset)
 
 
-def bits_below(offset: Column | str) -> Column:
-    """The bits of an offset's word that stand for lower offsets."""
-    return F.bitwise_not(_shifted_to(-1, offset))
+def bits_where(condition: Column, offset: Column | str = "record_offset") -> Column:
+    """Aggregate: the bits of those offsets of a word whose rows meet ``condition``."""
+    return F.bit_or(F.when(condition, bit_of(offset)).otherwise(0))
+
+
+def without(bits: Column | str, others: Column | str) -> Column:
+    return as_column(bits).bitwiseAND(F.bitwise_not(others))
+
+
+def bits_from(word: str, bits: str, offset: str) -> Column:
+    """The bits of a word that stand for ``offset`` or more; none if ``offset`` is null."""
+    return (
+        F.when(F.col(word) > word_of(offset), F.col(bits))
+        .when(F.col(word) == word_of(offset), F.col(bits).bitwiseAND(_shifted_to(-1, offset)))
+        .otherwise(0)
+    )
+
+
+def count_bits(bits: Column | str) -> Column:
+    """Aggregate: how many offsets the words hold."""
+    return F.sum(F.bit_count(bits))
 
 
 def lowest_offset(word: Column | str, bits: Column | str) -> Column:
@@ -38,10 +57,12 @@ def lowest_offset(word: Column | str, bits: Column | str) -> Column:
     return F.when(as_column(bits) != 0, F.shiftleft(word, 6) + place)
 
 
-def packed(
-    rows: DataFrame, series: Sequence[str] = PARTITION, offset: str = "record_offset"
-) -> DataFrame:
-    """One row per series and ``word``: its ``bits``, least and greatest offset, and row count."""
+def packed(rows: DataFrame, identity: Sequence[str] = POSITION) -> DataFrame:
+    """One row per series and ``word``: its ``bits``, least and greatest offset, and row count.
+
+    The last column of ``identity`` is the offset; those before it name the series.
+    """
+    *series, offset = identity
     return rows.groupBy(*series, word_of(offset).alias("word")).agg(
         F.bit_or(bit_of(offset)).alias("bits"),
         F.min(offset).alias("first_offset"),
@@ -50,28 +71,33 @@ def packed(
     )
 
 
-def with_records_below(
+def with_records_from(
     probes: DataFrame, offset: str, words: DataFrame, series: Sequence[str] = PARTITION
 ) -> DataFrame:
-    """Add ``records_below`` to each probe: how many of its series' offsets are below ``offset``.
+    """Add ``records_from`` to each probe: how many of its series' offsets are ``offset`` or more.
 
-    ``words`` comes from ``packed``. Probes are merged into the words and one running total answers
-    them all, so the cost is their sum and not, as with a range join, their product.
+    ``words`` has the columns of ``series``, ``word`` and ``bits``. Probes are merged into the words
+    and one running total answers them all, so the cost is their sum and not, as with a range join,
+    their product.
     """
     asked = probes.withColumn("word", word_of(offset))
     marks = (
         words.select(*series, "word", "bits")
-        .unionByName(asked.select(*series, "word", F.lit(None).cast("bigint").alias("bits")))
+        .unionByName(asked.select(*series, "word"), allowMissingColumns=True)
         .groupBy(*series, "word")
         .agg(
             F.coalesce(F.bit_or("bits"), F.lit(0)).alias("bits"),
-            F.bool_or(F.col("bits").isNull()).alias("is_asked"),
+            F.bool_or(F.isnull("bits")).alias("is_asked"),
         )
+        .withColumn("from_end", -F.col("word"))
     )
     answers = ordered.running(
-        marks, series, ["word"], {"through_word": ordered.total(F.bit_count("bits"))}
+        materialized(marks, "offset-words"),
+        series,
+        ["from_end"],
+        {"from_word": ordered.total(F.bit_count("bits"))},
     ).where("is_asked")
-    at_or_above = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(bits_below(offset))))
+    below = F.bit_count(without("bits", bits_from("word", "bits", offset)))
     return asked.join(answers, [*series, "word"]).select(
-        *probes.columns, (F.col("through_word") - at_or_above).alias("records_below")
+        *probes.columns, (F.col("from_word") - below).alias("records_from")
     )

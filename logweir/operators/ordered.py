@@ -1,9 +1,12 @@
 """Running totals and neighbours within groups of any size.
 
 A window partitioned by a group sorts the whole group in one task, and a lane, a partition or a hot
-key can hold a large part of a topic. Here the rows are cut into slices of about equal size by group
-and order together. Windows run within a slice. Only a group that crosses from one slice into the
-next needs a value carried over, so at most one row per slice is broadcast.
+key can hold a large part of a topic. Here a sample finds the large groups and points at which to
+cut them into slices of about equal size. Windows run within a slice, and what a slice takes over
+from the slices before it comes from a small table with one row per slice.
+
+The cut points are constants in the plan, so a task that is run again puts every row in the same
+slice. They only balance the work: any cut points give the same result.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,13 +14,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from logweir.functions.records import as_column
-from logweir.session import checkpointed
-
-Pin = Callable[[DataFrame], DataFrame]
+from logweir.session import shuffle_partitions
 
-_SLICE = "_slice"
+SLICES_PER_TASK = 16
+MIN_SLICE_ROWS = 1_000
+SAMPLED_PER_SLICE = 20
+# Bounds the sample, the cut points and the table of carried values, whatever the input's size.
+MAX_SLICES = 32_768
 
 
 @dataclass(frozen=True)
@@ -73,12 +79,11 @@ def highest_before(value: Column | str) -> Measure:
 
 def previous(value: Column | str) -> Measure:
     """The value in the row just before this one, even if it is null."""
-    boxed = F.struct(as_column(value).alias("value"))
     return Measure(
-        within=lambda window: F.lag(boxed).over(window),
-        summary=lambda ordering: F.max_by(boxed, ordering),
+        within=lambda window: F.lag(F.struct(as_column(value).alias("value"))).over(window),
+        summary=lambda ordering: F.max_by(value, ordering),
         carried=lambda summary, window: F.lag(summary).over(window),
-        combine=lambda within, carried: F.coalesce(within, carried)["value"],
+        combine=lambda within, carried: F.when(within.isNull(), carried).otherwise(within["value"]),
     )
 
 
@@ -87,60 +92,100 @@ def running(
     group: Sequence[str],
     order: Sequence[str],
     measures: dict[str, Measure],
-    pin: Pin = checkpointed,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column per measure, computed over each group in ascending ``order``.
 
     ``order`` should tell a group's rows apart: rows that tie stay in one slice, in no fixed order.
-    Spark picks the slice boundaries by sampling, so the sliced rows are computed once and held by
-    ``pin``, which makes this call start work at once.
+    The call samples ``rows`` at once. Where they are costly to compute, ``like`` names cheaper
+    rows with about the same keys to sample instead, such as the input of a ``distinct``.
     """
-    sliced = pin(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
-    keys = [_SLICE, *group]
-
-    summaries = sliced.groupBy(*keys).agg(
-        *(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items())
+    cuts, cut_groups = _cut_points(rows if like is None else like, group, order)
+    if not cuts:
+        whole_group = Window.partitionBy(*group or [F.lit(0)]).orderBy(*order)
+        return rows.withColumns(
+            {name: m.combine(m.within(whole_group), F.lit(None)) for name, m in measures.items()}
+        )
+
+    sliced = _with_slice(rows, [*group, *order], cuts)
+    # Groups without a cut share the null key, whose one summary row carries nothing.
+    is_cut = _group_hash(group).isin(cut_groups)
+    slice_key = F.when(is_cut, F.struct(*group, "_slice"))
+
+    ordering = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    by_slice = Window.partitionBy(F.isnull("_key"), *(f"_key.{name}" for name in group))
+    carries = (
+        sliced.groupBy(slice_key.alias("_key"))
+        .agg(*(m.summary(ordering).alias(name) for name, m in measures.items()))
+        .select(
+            "_key",
+            *(
+                m.carried(F.col(name), by_slice.orderBy("_key._slice")).alias(f"_carried_{name}")
+                for name, m in measures.items()
+            ),
+        )
     )
-    by_slice = Window.partitionBy(*group or [F.lit(0)]).orderBy(_SLICE)
-    carries = summaries.select(
-        *(F.col(key).alias(f"_at_{key}") for key in keys),
-        F.lag(_SLICE).over(by_slice).isNotNull().alias("_continues"),
-        *(m.carried(F.col(name), by_slice).alias(f"_to_{name}") for name, m in measures.items()),
-    ).where("_continues")
-
-    in_slice = Window.partitionBy(*keys).orderBy(*order)
-    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE).withColumns(
-        {f"_in_{name}": measure.within(in_slice) for name, measure in measures.items()}
-    )
-    same_run = [F.col(key).eqNullSafe(F.col(f"_at_{key}")) for key in keys]
-    return local.join(F.broadcast(carries), same_run, "left").select(
-        *rows.columns,
-        *(
-            measure.combine(F.col(f"_in_{name}"), F.col(f"_to_{name}")).alias(name)
-            for name, measure in measures.items()
-        ),
+
+    in_slice = Window.partitionBy(*group, F.when(is_cut, F.col("_slice"))).orderBy(*order)
+    return (
+        sliced.withColumns({f"_within_{name}": m.within(in_slice) for name, m in measures.items()})
+        .join(F.broadcast(carries), slice_key.eqNullSafe(F.col("_key")), "left")
+        .select(
+            *rows.columns,
+            *(
+                m.combine(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name)
+                for name, m in measures.items()
+            ),
+        )
     )
 
 
-def numbered(
-    rows: DataFrame, lane: str, order: Sequence[str], name: str, pin: Pin = checkpointed
+def running_distinct(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    """Number the rows of each lane from 1, in a single shuffle.
-
-    This is ``running`` with ``count()`` for a ``lane`` column that has few values and no nulls:
-    sorted slices already give every row an index, and the broadcast that turns indexes into numbers
-    has at most one row per slice plus one per lane.
-    """
-    sliced = pin(
-        rows.repartitionByRange(lane, *order)
-        .sortWithinPartitions(lane, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
-    )
-    runs = sliced.groupBy(_SLICE, lane).agg(F.min("_index").alias("first"), F.count("*").alias("n"))
-    through_slice = F.sum("n").over(_up_to(Window.partitionBy(lane).orderBy(_SLICE), True))
-    shifts = runs.select(
-        _SLICE, lane, (through_slice - F.col("n") - F.col("first") + 1).alias("_shift")
-    )
-    return sliced.join(F.broadcast(shifts), [_SLICE, lane]).select(
-        *rows.columns, (F.col("_index") + F.col("_shift")).alias(name)
+    """``running`` over rows that may be repeated; copies of a row count once."""
+    return running(rows.distinct(), group, order, measures, like=rows)
+
+
+def _group_hash(group: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *group)
+
+
+def _cut_points(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str]
+) -> tuple[list[str], set[int]]:
+    """Keys at which to cut, as JSON in ascending order, and the hashes of their groups."""
+    row_count = rows.count()
+    wanted = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    slices = min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES)
+    if slices < 2:
+        return [], set()
+
+    keys = [*group, *order]
+    fraction = min(1.0, slices * SAMPLED_PER_SLICE / row_count)
+    place = F.row_number().over(Window.partitionBy(_group_hash(group)).orderBy(*order))
+    cuts = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .repartition(1)
+        .distinct()
+        .withColumn("_place", place)
+        .where(F.col("_place") % SAMPLED_PER_SLICE == 0)
+        .sortWithinPartitions(*keys)
+        .select(F.to_json(F.struct(*keys)), _group_hash(group))
+        .collect()
     )
+    return [key for key, _ in cuts], {group_hash for _, group_hash in cuts}
+
+
+def _with_slice(rows: DataFrame, keys: Sequence[str], cuts: list[str]) -> DataFrame:
+    """Add ``_slice``, the number of cut points at or below a row's keys, by binary search."""
+    cut_list = ArrayType(rows.select(*keys).schema)
+    key = F.struct(*keys)
+    rows = rows.withColumn("_slice", F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        step = 1 << level
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_list)
+        is_above = (key >= F.get(pivots, "_slice")).eqNullSafe(True)
+        rows = rows.withColumn("_slice", 2 * F.col("_slice") + is_above.cast("int"))
+    return rows

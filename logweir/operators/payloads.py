@@ -44,7 +44,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     )
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: Column | str) -> Column:
     """The JSON name of a variant's type."""
     spark_type = F.schema_of_variant(value)
     named = F.lower(F.substring_index(spark_type, "<", 1))

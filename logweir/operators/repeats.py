@@ -1,0 +1,54 @@
+"""Removing redeliveries, which are exact copies of a record."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logweir.operators import joins, offsets
+from logweir.schemas import POSITION
+from logweir.session import materialized
+
+
+def once_each(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per record with its position and a few narrow ``columns``.
+
+    A hash aggregate over just those columns merges copies already before the shuffle.
+    """
+    return records.select(*POSITION, *columns).distinct()
+
+
+def once_each_whole(records: DataFrame) -> DataFrame:
+    """One row per record with all its columns, for work that needs no shuffle of its own.
+
+    The positions are read first, to find the few payloads that have to be shuffled.
+    """
+    words = offsets.packed(records).withColumn("seen", F.lit(0))
+    return without_repeats(records, materialized(words.where(_has_repeats()), "repeats"), POSITION)
+
+
+def without_repeats(rows: DataFrame, words: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rows once each, less those that were seen before.
+
+    ``words`` are the rows ``packed``, with the bits that were ``seen`` before. Rows of words
+    without a repeat stay in the task that read them, as long as the other words can be broadcast.
+    """
+    *series, offset = identity
+    keys = [*series, "word"]
+    repeated = words.where(_has_repeats()).select(*keys, "seen")
+    with_word = rows.withColumn("word", offsets.word_of(offset))
+    is_new = offsets.without(offsets.bit_of(offset), F.coalesce("seen", F.lit(0))) != 0
+
+    repeated_words = repeated.count()
+    if repeated_words == 0:
+        return rows
+    if repeated_words > joins.BROADCAST_LIMIT_ROWS:
+        seen = repeated.where(F.col("seen") != 0)
+        return with_word.distinct().join(seen, keys, "left").where(is_new).select(*rows.columns)
+    repeated = F.broadcast(repeated)
+    near_repeats = with_word.join(repeated, keys).where(is_new).select(*rows.columns).distinct()
+    return with_word.join(repeated, keys, "anti").select(*rows.columns).union(near_repeats)
+
+
+def _has_repeats() -> Column:
+    return F.col("rows_delivered") > F.bit_count(offsets.without("bits", "seen"))

@@ -2,10 +2,22 @@
 
 PARTITION = ("topic", "partition_no")
 POSITION = (*PARTITION, "record_offset")
+# The position as a key to join or group on. Sorts are fastest when the first column tells most.
+POSITION_KEY = ("record_offset", *PARTITION)
+
+CALL_IDENTITY = ("call_id",)
+CALL_ORDER = ("called_at", "call_id")
 
 # The ts_type of a record that has no timestamp; its record_ts is only a placeholder.
 NO_TIMESTAMP = -1
 
+# What reports show in place of a producer or a message type that a record does not name.
+NONE_LABEL = "(none)"
+
+# The names under which the status job publishes its metrics.
+COUNTER = "myCounter"
+GAUGE = "MyGauge"
+
 PARTITION_FIELDS = "topic string, partition_no int"
 POSITION_FIELDS = f"{PARTITION_FIELDS}, record_offset bigint"
 HEADERS_FIELD = "headers array<struct<header_key: string, header_value: binary>>"
@@ -18,14 +30,14 @@ ENVELOPE_SCHEMA = (
     f"{POSITION_FIELDS}, record_ts timestamp, key_text string, value_text string, {HEADERS_FIELD}"
 )
 REJECT_SCHEMA = f"{RECORD_SCHEMA}, reasons string"
+COMMIT_SCHEMA = f"group_id string, {PARTITION_FIELDS}, committed_offset bigint, commit_ts timestamp"
 
+RECORD_TABLES = ("input_records", "test_records")
 TABLE_SCHEMAS = {
     "input_records": RECORD_SCHEMA,
     "test_records": RECORD_SCHEMA,
     "topic_partitions": f"{PARTITION_FIELDS}, log_start_offset bigint, leader string",
-    "offset_commits": (
-        f"group_id string, {PARTITION_FIELDS}, committed_offset bigint, commit_ts timestamp"
-    ),
+    "offset_commits": COMMIT_SCHEMA,
     "stored_records": (
         f"{POSITION_FIELDS}, record_key string, record_value string, saved_at timestamp"
     ),
