@@ -96,10 +96,9 @@ def commit_delay(
 
 
 COMMIT_DELAY_SQL = f"""
-SELECT {sql.POSITION},
-    (SELECT min(commit_ts) FROM {sql.COMMITS} c
-        WHERE group_id = 'my-group' AND c.topic = r.topic AND c.partition_no = r.partition_no
-            AND committed_offset > record_offset) AS committed_at,
+SELECT {sql.POSITION}, min(commit_ts) FILTER (committed_offset > record_offset) AS committed_at,
     if(ts_type = -1, NULL, {sql.micros("record_ts", "committed_at")}) AS delay_us
-FROM {sql.INPUT_RECORDS} r
+FROM {sql.INPUT_RECORDS}
+LEFT JOIN (FROM {sql.COMMITS} WHERE group_id = 'my-group') USING (topic, partition_no)
+GROUP BY {sql.POSITION}, record_ts, ts_type
 """

@@ -15,9 +15,10 @@ def chain_roots(records: DataFrame) -> DataFrame:
     A chain is ``rooted`` if its first message has no parent, ``orphaned`` if that message's parent
     is unknown, and ``cyclic``, without root or depth, if it has no first message.
 
-    Each message points to an ancestor, and every step makes it point to that ancestor's ancestor.
-    The distance doubles, so a chain of n messages takes about log2(n) steps. A message drops out as
-    soon as it knows its root. A step in which none does leaves only those on or below a cycle.
+    Each message has walked ``depth`` steps up to ``root_id``, and in every step it adds the walk of
+    that message's parent to its own. The distance doubles, so a chain of n messages takes about
+    log2(n) steps. A message drops out as soon as its walk ends. A step in which none does leaves
+    only those on or below a cycle.
     """
     is_open = F.isnull("chain_state")
     latest = materialized(_links(records), "chain-links")
@@ -32,14 +33,13 @@ def chain_roots(records: DataFrame) -> DataFrame:
     return settled_before.union(latest).select(
         "message_id",
         F.coalesce("chain_state", F.lit("cyclic")).alias("chain_state"),
-        F.when(~is_open, F.col("ancestor")).alias("root_id"),
+        F.when(~is_open, F.col("root_id")).alias("root_id"),
         F.when(~is_open, F.col("depth")).alias("depth"),
     )
 
 
 def _links(records: DataFrame) -> DataFrame:
-    """Each message with the parent that its first record names. A root is its own ancestor."""
-    parent = F.col("parent_id")
+    """Each message at the start of its walk, with the parent that its first record names."""
     return (
         records.select(
             *POSITION,
@@ -48,28 +48,31 @@ def _links(records: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("message_id"))
         .groupBy(F.xxhash64("message_id"), "message_id")
-        .agg(F.min_by(parent, F.struct(*POSITION)).alias("parent_id"))
+        .agg(F.min_by("parent_id", F.struct(*POSITION)).alias("parent_id"))
         .select(
             "message_id",
-            F.coalesce(parent, "message_id").alias("ancestor"),
-            parent.isNotNull().cast("bigint").alias("depth"),
-            F.when(parent.isNull(), "rooted").alias("chain_state"),
+            F.col("message_id").alias("root_id"),
+            F.lit(0).cast("bigint").alias("depth"),
+            "parent_id",
+            F.when(F.isnull("parent_id"), "rooted").alias("chain_state"),
         )
     )
 
 
-def _jump(open_messages: DataFrame, open_count: int, everything: DataFrame) -> DataFrame:
-    """Let each open message take over what its ancestor knows."""
-    known = everything.select(F.col("message_id").alias("ancestor"), F.struct("*").alias("above"))
+def _jump(open_walks: DataFrame, open_count: int, all_walks: DataFrame) -> DataFrame:
+    """Continue each open walk with the walk of the parent at which it stands."""
+    known = all_walks.select(F.col("message_id").alias("parent_id"), F.struct("*").alias("above"))
     if open_count <= joins.BROADCAST_LIMIT_ROWS:
-        wanted = known.join(F.broadcast(open_messages), "ancestor", "semi")
-        joined = open_messages.join(F.broadcast(wanted), "ancestor", "left")
+        wanted = known.join(F.broadcast(open_walks), "parent_id", "semi")
+        joined = open_walks.join(F.broadcast(wanted), "parent_id", "left")
     else:
-        # One message can set off a flood, in which all point to the same ancestor.
-        joined = joins.salted_lookup(open_messages, known, ["ancestor"], ["message_id"])
+        # One message can set off a flood, in which all walks stand at the same parent.
+        joined = joins.salted_lookup(open_walks, known, ["parent_id"], ["message_id"])
+    state = F.when(F.isnull("above"), "orphaned").otherwise(F.col("above.chain_state"))
     return joined.select(
         "message_id",
-        F.coalesce("above.ancestor", "message_id").alias("ancestor"),
-        F.coalesce(F.col("depth") + F.col("above.depth"), F.lit(0)).alias("depth"),
-        F.when(F.isnull("above"), "orphaned").otherwise(F.col("above.chain_state")).alias("chain_state"),
+        F.coalesce("above.root_id", "root_id").alias("root_id"),
+        F.coalesce(F.col("depth") + 1 + F.col("above.depth"), "depth").alias("depth"),
+        "above.parent_id",
+        state.alias("chain_state"),
     )
