@@ -5,20 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.records import byte_count
 from logweir.session import shuffle_partitions
 
-BROADCAST_LIMIT_ROWS = 500_000
+BROADCAST_LIMIT_BYTES = 64 << 20
 SALTS_PER_TASK = 4
 
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a narrow table is small enough to broadcast. It is counted, so keep it at hand."""
-    return table.count() <= BROADCAST_LIMIT_ROWS
+# What a field takes in a broadcast hash table, apart from the bytes of a text.
+_FIELD_BYTES = 16
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """For a join whose other side has no hot keys, and can be shuffled if it has to be."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a flat table is small enough to broadcast. It is measured, so keep it at hand."""
+    texts = (byte_count(name) for name, kind in table.dtypes if kind in ("string", "binary"))
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def salted_lookup(

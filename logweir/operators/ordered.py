@@ -20,11 +20,13 @@ from logweir.functions.records import as_column
 from logweir.session import shuffle_partitions
 
 SLICES_PER_TASK = 16
-MIN_SLICE_ROWS = 1_000
+MIN_SLICE_ROWS = 20_000
 SAMPLED_PER_SLICE = 20
 # Bounds the sample, the cut points and the table of carried values, whatever the input's size.
 MAX_SLICES = 32_768
 
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -102,15 +104,14 @@ def running(
     """
     cuts, cut_groups = _cut_points(rows if like is None else like, group, order)
     if not cuts:
-        whole_group = Window.partitionBy(*group or [F.lit(0)]).orderBy(*order)
-        return rows.withColumns(
-            {name: m.combine(m.within(whole_group), F.lit(None)) for name, m in measures.items()}
+        return _windowed(rows, group, order, measures).withColumns(
+            {name: m.combine(F.col(name), F.lit(None)) for name, m in measures.items()}
         )
 
-    sliced = _with_slice(rows, [*group, *order], cuts)
-    # Groups without a cut share the null key, whose one summary row carries nothing.
-    is_cut = _group_hash(group).isin(cut_groups)
-    slice_key = F.when(is_cut, F.struct(*group, "_slice"))
+    sliced = _with_slice(rows, [*group, *order], cuts, _group_hash(group).isin(cut_groups))
+    # Groups without a cut share the null key, whose one summary row carries nothing. Filtering
+    # them out instead would keep Spark from sharing a shuffle of ``rows`` between both uses.
+    slice_key = F.when(F.isnotnull("_slice"), F.struct(*group, "_slice"))
 
     ordering = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     by_slice = Window.partitionBy(F.isnull("_key"), *(f"_key.{name}" for name in group))
@@ -126,17 +127,14 @@ def running(
         )
     )
 
-    in_slice = Window.partitionBy(*group, F.when(is_cut, F.col("_slice"))).orderBy(*order)
+    combined = (
+        m.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+        for name, m in measures.items()
+    )
     return (
-        sliced.withColumns({f"_within_{name}": m.within(in_slice) for name, m in measures.items()})
+        _windowed(sliced, [*group, "_slice"], order, measures)
         .join(F.broadcast(carries), slice_key.eqNullSafe(F.col("_key")), "left")
-        .select(
-            *rows.columns,
-            *(
-                m.combine(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name)
-                for name, m in measures.items()
-            ),
-        )
+        .select(*rows.columns, *combined)
     )
 
 
@@ -151,6 +149,18 @@ def _group_hash(group: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *group)
 
 
+def _windowed(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """Add each measure as it is within ``group``. Sorting by a hash first saves comparing texts."""
+    window = Window.partitionBy("_hash", *group).orderBy(*order)
+    return (
+        rows.withColumn("_hash", _group_hash(group))
+        .withColumns({name: m.within(window) for name, m in measures.items()})
+        .drop("_hash")
+    )
+
+
 def _cut_points(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
 ) -> tuple[list[str], set[int]]:
@@ -172,20 +182,20 @@ def _cut_points(
         .withColumn("_place", place)
         .where(F.col("_place") % SAMPLED_PER_SLICE == 0)
         .sortWithinPartitions(*keys)
-        .select(F.to_json(F.struct(*keys)), _group_hash(group))
+        .select(F.to_json(F.struct(*keys), _EXACT_TIMES), _group_hash(group))
         .collect()
     )
     return [key for key, _ in cuts], {group_hash for _, group_hash in cuts}
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], cuts: list[str]) -> DataFrame:
-    """Add ``_slice``, the number of cut points at or below a row's keys, by binary search."""
+def _with_slice(rows: DataFrame, keys: Sequence[str], cuts: list[str], is_cut: Column) -> DataFrame:
+    """Where ``is_cut``, add ``_slice``: how many cut points a row has reached, by binary search."""
     cut_list = ArrayType(rows.select(*keys).schema)
-    key = F.struct(*keys)
-    rows = rows.withColumn("_slice", F.lit(0))
+    key, found = F.struct(*keys), F.col("_slice")
+    rows = rows.withColumn("_slice", F.when(is_cut, 0))
     for level in reversed(range(len(cuts).bit_length())):
         step = 1 << level
         pivots = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_list)
-        is_above = (key >= F.get(pivots, "_slice")).eqNullSafe(True)
-        rows = rows.withColumn("_slice", 2 * F.col("_slice") + is_above.cast("int"))
+        is_reached = (F.get(pivots, found) <= key).eqNullSafe(True)
+        rows = rows.withColumn("_slice", 2 * found + is_reached.cast("int"))
     return rows

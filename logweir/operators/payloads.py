@@ -8,7 +8,16 @@ from logweir.errors import SettingsError
 # Without this setting Spark rejects an object that repeats a name; with it the last entry wins.
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-_NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 
 
 def parse_payloads(rows: DataFrame) -> DataFrame:
@@ -46,34 +55,29 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
 
 def json_type(value: Column | str) -> Column:
     """The JSON name of a variant's type."""
-    spark_type = F.schema_of_variant(value)
-    named = F.lower(F.substring_index(spark_type, "<", 1))
-    return (
-        F.when(spark_type.rlike(_NUMBER_TYPES), "number")
-        .when(spark_type == "VOID", "null")
-        .otherwise(named)
-    )
+    spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    names = F.map_from_arrays(F.lit([*_JSON_TYPES]), F.lit([*_JSON_TYPES.values()]))
+    return names[spark_type]
 
 
-def _typed_field(path: str, spark_types: str, result_type: str) -> Column:
-    found_type = F.schema_of_variant(F.try_variant_get("payload", f"$.{path}", "variant"))
-    value = F.try_variant_get("payload", f"$.{path}", result_type)
-    return F.when(found_type.rlike(spark_types), value)
+def _field(path: str, spark_type: str) -> Column:
+    return F.try_variant_get("payload", f"$.{path}", spark_type)
 
 
 def string_field(path: str) -> Column:
     """The string at a dotted path of ``payload``. As below, any other type gives null."""
-    return _typed_field(path, "^STRING", "string")
+    # Spark would turn any JSON value into text, but it turns only strings into bytes.
+    return _field(path, "binary").cast("string")
 
 
 def number_field(path: str) -> Column:
-    return _typed_field(path, _NUMBER_TYPES, "double")
+    return F.when(json_type(_field(path, "variant")) == "number", _field(path, "double"))
 
 
 def integer_field(path: str) -> Column:
     """A number that is written without fraction or exponent and fits 64 bits."""
-    return _typed_field(path, "^BIGINT", "bigint")
+    return F.when(F.schema_of_variant(_field(path, "variant")) == "BIGINT", _field(path, "bigint"))
 
 
 def array_length(path: str) -> Column:
-    return F.array_size(F.try_variant_get("payload", f"$.{path}", "array<variant>"))
+    return F.array_size(_field(path, "array<variant>"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.batch.rebuilds import backfill_status_lines
-from logweir.operators.repeats import once_each_whole
 from logweir.operators.status import DEFAULT_LANES, mock_call
 from logweir.plans import sql
 from logweir.reports.records import elapsed_parts
@@ -105,7 +104,7 @@ def wall_clock_throughput_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def mock_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mock call's response to each record of the test topic, which the status job discards."""
     records = read_table(spark, data_dir, "test_records")
-    return mock_call(once_each_whole(records)).select(*POSITION, "response")
+    return mock_call(records.distinct()).select(*POSITION, "response")
 
 
 MOCK_API_RESPONSES_SQL = f"""

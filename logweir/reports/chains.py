@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.records import id_header
-from logweir.operators import joins
+from logweir.operators.joins import lookup
 from logweir.schemas import POSITION
 from logweir.session import materialized
 
@@ -22,15 +22,20 @@ def chain_roots(records: DataFrame) -> DataFrame:
     """
     is_open = F.isnull("chain_state")
     latest = materialized(_links(records), "chain-links")
-    settled_before = latest.limit(0)
+    settled = latest.where(~is_open)
+    # Most messages have neither a parent nor a child, and take no part in the steps.
+    parents = latest.where(is_open).select(F.col("parent_id").alias("message_id")).distinct()
+    reachable = materialized(settled.join(parents, "message_id", "semi"), "chain-roots")
+
     open_before, open_now = None, latest.where(is_open).count()
     while open_now not in (0, open_before):
-        jumped = _jump(latest.where(is_open), open_now, settled_before.union(latest))
-        settled_before = settled_before.union(latest.where(~is_open))
-        latest = materialized(jumped, "chain-step")
+        walking = latest.where(is_open)
+        latest = materialized(_jump(walking, reachable.union(walking)), "chain-step")
+        ended = latest.where(~is_open)
+        settled, reachable = settled.union(ended), reachable.union(ended)
         open_before, open_now = open_now, latest.where(is_open).count()
 
-    return settled_before.union(latest).select(
+    return settled.union(latest.where(is_open)).select(
         "message_id",
         F.coalesce("chain_state", F.lit("cyclic")).alias("chain_state"),
         F.when(~is_open, F.col("root_id")).alias("root_id"),
@@ -59,20 +64,15 @@ def _links(records: DataFrame) -> DataFrame:
     )
 
 
-def _jump(open_walks: DataFrame, open_count: int, all_walks: DataFrame) -> DataFrame:
-    """Continue each open walk with the walk of the parent at which it stands."""
-    known = all_walks.select(F.col("message_id").alias("parent_id"), F.struct("*").alias("above"))
-    if open_count <= joins.BROADCAST_LIMIT_ROWS:
-        wanted = known.join(F.broadcast(open_walks), "parent_id", "semi")
-        joined = open_walks.join(F.broadcast(wanted), "parent_id", "left")
-    else:
-        # One message can set off a flood, in which all walks stand at the same parent.
-        joined = joins.salted_lookup(open_walks, known, ["parent_id"], ["message_id"])
-    state = F.when(F.isnull("above"), "orphaned").otherwise(F.col("above.chain_state"))
-    return joined.select(
+def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
+    """Continue each walk with the known walk of the parent at which it stands."""
+    above = known.toDF("parent_id", *(f"above_{name}" for name in known.columns[1:]))
+    state = F.when(F.isnull("above_root_id"), "orphaned").otherwise(F.col("above_chain_state"))
+    # One message can set off a flood, in which all walks stand at the same parent.
+    return lookup(walking, above, ["parent_id"], spread_by=["message_id"]).select(
         "message_id",
-        F.coalesce("above.root_id", "root_id").alias("root_id"),
-        F.coalesce(F.col("depth") + 1 + F.col("above.depth"), "depth").alias("depth"),
-        "above.parent_id",
+        F.coalesce("above_root_id", "root_id").alias("root_id"),
+        F.coalesce(F.col("depth") + 1 + F.col("above_depth"), "depth").alias("depth"),
+        F.col("above_parent_id").alias("parent_id"),
         state.alias("chain_state"),
     )

@@ -9,7 +9,6 @@ from logweir.functions import clock
 from logweir.functions.aggregates import sums
 from logweir.functions.records import byte_count, has_timestamp, lane_of
 from logweir.operators import offsets, ordered
-from logweir.operators.repeats import once_each
 from logweir.schemas import PARTITION, POSITION
 
 
@@ -72,7 +71,8 @@ def lane_load(records: DataFrame, lane_counts: Sequence[int] = (2, 16, 24)) -> D
     lane_count = F.explode(F.lit(list(lane_counts))).alias("lane_count")
     loads = ("partitions_read", "records", "value_bytes")
     read = (
-        once_each(records, byte_count("record_value").alias("value_bytes"))
+        records.select(*POSITION, byte_count("record_value").alias("value_bytes"))
+        .distinct()
         .groupBy(*PARTITION)
         .agg(F.lit(1).alias("partitions_read"), F.count("*").alias("records"), *sums("value_bytes"))
         .select("*", lane_count)

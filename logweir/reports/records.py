@@ -9,7 +9,6 @@ from logweir.functions import clock
 from logweir.functions.records import is_complete, is_malformed, last_header, utf8
 from logweir.operators import offsets, payloads
 from logweir.operators.joins import lookup
-from logweir.operators.repeats import once_each, once_each_whole
 from logweir.schemas import NONE_LABEL, PARTITION, POSITION
 from logweir.session import materialized, session_settings
 
@@ -24,7 +23,8 @@ def header_entries(records: DataFrame) -> DataFrame:
     )
     unnamed_places = F.transform("headers", lambda h, pos: F.when(h.header_key.isNull(), pos))
     return (
-        once_each_whole(records.select(*POSITION, "headers"))
+        records.select(*POSITION, "headers")
+        .distinct()
         .withColumn("names_from_end", F.reverse("headers.header_key"))
         .withColumn("last_unnamed_pos", F.array_max(unnamed_places))
         .select("*", F.posexplode("headers").alias("header_pos", "entry"))
@@ -42,14 +42,14 @@ def header_entries(records: DataFrame) -> DataFrame:
 def decode_health(records: DataFrame) -> DataFrame:
     """How many null, empty, malformed and huge records each producer sent, day by day."""
     size = F.col("value_bytes")
-    traits = once_each(
-        records,
+    traits = records.select(
+        *POSITION,
         clock.utc_date("record_ts").alias("record_day"),
         F.coalesce(last_header("producer"), F.lit(NONE_LABEL)).alias("producer"),
         F.isnull("record_key").alias("lacks_key"),
         F.octet_length("record_value").alias("value_bytes"),
         is_malformed("record_value").alias("is_malformed"),
-    )
+    ).distinct()
     return traits.groupBy("record_day", "producer").agg(
         F.count("*").alias("records"),
         F.count_if("lacks_key").alias("null_keys"),
@@ -94,7 +94,8 @@ def elapsed_parts(records: DataFrame, start: datetime) -> DataFrame:
     started = clock.instant(start)
     forward = clock.elapsed(started, "record_ts")._asdict()
     printed = clock.elapsed("record_ts", started)._asdict()
-    return once_each(records, "record_ts").select(
+    times = records.select(*POSITION, "record_ts").distinct()
+    return times.select(
         *POSITION,
         *(part.alias(name) for name, part in forward.items()),
         *(printed[name].alias(f"printed_{name}") for name in ("hours", "minutes", "seconds")),
@@ -103,7 +104,7 @@ def elapsed_parts(records: DataFrame, start: datetime) -> DataFrame:
 
 def payload_profile(records: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the payloads: how common, first and last seen."""
-    timed = once_each_whole(records.select(*POSITION, "record_ts", "record_value"))
+    timed = records.select(*POSITION, "record_ts", "record_value").distinct()
     texts = timed.select("record_ts", utf8("record_value").alias("value_text"))
     with session_settings(records.sparkSession, payloads.JSON_SETTINGS):
         objects = payloads.parse_payloads(texts).where(F.col("parse_state") == "object")

@@ -1,19 +1,18 @@
 """Lets each record through once, however often and however late it is delivered again.
 
-``dropDuplicates`` on a stream shuffles every payload and, without a watermark, keeps a row of state
-for every record for ever. Here a table keeps one bit for each offset that a batch delivered. Only
-the rows around a repeated offset are shuffled; all others stay in the task that read them.
+Without a watermark, ``dropDuplicates`` on a stream keeps a row of state for every record for ever,
+and it sends all copies of a record to one task. Here copies are merged before the shuffle, and a
+table keeps one bit for each offset that a batch delivered.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.errors import OutOfOrder
 from logweir.operators import offsets
-from logweir.operators.repeats import without_repeats
 from logweir.session import cached
 from logweir.sinks.tables import BatchTable
 
@@ -22,34 +21,39 @@ from logweir.sinks.tables import BatchTable
 def first_deliveries(
     batch: DataFrame, batch_id: int, identity: Sequence[str], folder: str, in_order: bool = False
 ) -> Iterator[DataFrame]:
-    """Give the rows of a batch that no batch before it had, each once, for use inside the block.
+    """Give the rows of a batch that no batch before it had, each once, cached inside the block.
 
-    The source is read once however often the rows are used. With ``in_order``, a new row below the
-    greatest offset of an earlier batch raises ``OutOfOrder``.
+    With ``in_order``, a new row below an offset of an earlier batch raises ``OutOfOrder``.
     """
-    series = list(identity[:-1])
-    with cached(batch):
-        words = offsets.packed(batch, identity).drop("first_offset")
+    *series, offset = identity
+    with ExitStack() as caches:
+        rows = caches.enter_context(cached(batch.distinct()))
+        words = offsets.packed(rows, identity).drop("rows_delivered")
         delivered = BatchTable(batch.sparkSession, folder, words.schema.toDDL())
         delivered.write(words, batch_id)
 
-        earlier = delivered.read(before=batch_id)
-        words = _with_seen_bits(delivered.read_batch(batch_id), earlier, series)
-        if in_order and batch_id > 0:
-            _require_offset_order(words, earlier, series)
-        yield without_repeats(batch, words, identity)
-
-
-def _with_seen_bits(words: DataFrame, earlier: DataFrame, series: list[str]) -> DataFrame:
+        if batch_id > 0:
+            words, earlier = delivered.read_batch(batch_id), delivered.read(before=batch_id)
+            if _falls_behind(words, earlier, series):
+                seen = _seen_bits(words, earlier, series)
+                is_new = offsets.without(offsets.bit_of(offset), F.coalesce("seen", F.lit(0))) != 0
+                with_word = rows.withColumn("word", offsets.word_of(offset))
+                new = with_word.join(seen, [*series, "word"], "left").where(is_new)
+                rows = caches.enter_context(cached(new.select(*batch.columns)))
+                if in_order and _falls_behind(offsets.packed(rows, identity), earlier, series):
+                    raise OutOfOrder(f"batch {batch_id} has new offsets below those before it")
+        yield rows
+
+
+def _falls_behind(words: DataFrame, earlier: DataFrame, series: list[str]) -> bool:
+    """Whether any offset is not above all earlier ones of its series. Usually none is."""
+    starts, ends = words.select(*series, "first_offset"), earlier.select(*series, "last_offset")
+    both = starts.unionByName(ends, allowMissingColumns=True).groupBy(*series)
+    is_behind = F.min("first_offset") <= F.max("last_offset")
+    return not both.agg(is_behind.alias("is_behind")).where("is_behind").isEmpty()
+
+
+def _seen_bits(words: DataFrame, earlier: DataFrame, series: list[str]) -> DataFrame:
+    """The words of a batch that earlier batches had too, with the bits that they have ``seen``."""
     keys = [*series, "word"]
-    seen = earlier.join(words, keys, "semi").groupBy(*keys).agg(F.bit_or("bits").alias("seen"))
-    return words.join(seen, keys, "left").fillna({"seen": 0})
-
-
-def _require_offset_order(words: DataFrame, earlier: DataFrame, series: list[str]) -> None:
-    first_new = offsets.lowest_offset("word", offsets.without("bits", "seen"))
-    starts = words.groupBy(*series).agg(F.min(first_new).alias("offset"))
-    ends = earlier.groupBy(*series).agg(F.max("last_offset").alias("after_offset"))
-    behind = starts.join(ends, series).where(F.col("offset") < F.col("after_offset")).first()
-    if behind:
-        raise OutOfOrder(f"records must arrive in offset order, but got {behind.asDict()}")
+    return earlier.join(words, keys, "semi").groupBy(*keys).agg(F.bit_or("bits").alias("seen"))

@@ -11,15 +11,8 @@ from logweir.functions import clock
 from logweir.functions.aggregates import sums
 from logweir.functions.records import byte_count, has_timestamp, id_header
 from logweir.operators import ordered
-from logweir.operators.joins import broadcast_if_small, lookup
-from logweir.schemas import (
-    PARTITION,
-    PARTITION_FIELDS,
-    POSITION,
-    POSITION_FIELDS,
-    POSITION_KEY,
-    RECORD_SCHEMA,
-)
+from logweir.operators.joins import lookup
+from logweir.schemas import PARTITION, PARTITION_FIELDS, POSITION, POSITION_FIELDS, RECORD_SCHEMA
 from logweir.session import cached
 from logweir.sources.base import Source
 from logweir.streaming.job import Job
@@ -115,13 +108,16 @@ class RetryFilterJob(Job):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         message = ["message_id", *PARTITION]
-        identified = rows.where(F.isnotnull("message_id")).select(*message, "record_offset")
-        placed = ordered.running(identified, message, _BY_OFFSET, {"place": ordered.count()})
-        is_first = F.col("place") == 1
-        passed_before = placed.where(is_first).join(
-            self.passed.read(before=batch_id), message, "semi"
+        sent = rows.where(F.isnotnull("message_id")).select(*message, "record_offset")
+        before = self.passed.read(before=batch_id).select(*sent.columns).dropna()
+        passed_before = before.join(sent.select(*message).distinct(), message, "semi")
+        retried = (
+            sent.unionByName(passed_before)
+            .groupBy(*message)
+            .agg(F.min("record_offset").alias("first_offset"), F.count("*").alias("appends"))
+            .where(F.col("appends") > 1)
         )
-        # Retries are found on ids alone and are usually few, so the payloads need no shuffle.
-        with cached(placed.where(~is_first).unionByName(passed_before).select(*POSITION)) as retries:
-            passed = rows.join(broadcast_if_small(retries), list(POSITION_KEY), "anti")
-            self.passed.write(passed, batch_id)
+        # Retries are found on ids alone and are usually few, so the payloads stay where they are.
+        with cached(retried):
+            is_first = F.isnull("appends") | (F.col("record_offset") == F.col("first_offset"))
+            self.passed.write(lookup(rows, retried, message, _BY_OFFSET).where(is_first), batch_id)

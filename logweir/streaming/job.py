@@ -5,6 +5,7 @@ import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.errors import JobFailed
+from logweir.session import cached
 from logweir.sinks.tables import BatchTable, MergedTable
 from logweir.sources.base import Source
 from logweir.streaming.deliveries import first_deliveries
@@ -21,6 +23,13 @@ log = logging.getLogger(__name__)
 # How often a job that follows its source starts a batch, and so how often it checkpoints.
 CHECKPOINT_SECONDS = 5.0
 
+_BATCH_SETTINGS = {
+    # Lets a small batch shrink to a few tasks although it is cached, and so to a few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch is cached only while it is written, so compressing it costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 @dataclass(frozen=True)
 class RestartPolicy:
@@ -39,6 +48,7 @@ class Job(ABC):
     name: str
     restart_policy = RestartPolicy()
     # Whether ``process`` must see each record once only, although the source may redeliver it.
+    # Its rows are then also cached, so that the source is read once however often they are used.
     once_each = True
     # Whether a partition's new records must have higher offsets than those of earlier batches.
     needs_offset_order = False
@@ -87,11 +97,14 @@ class Job(ABC):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Pass a batch on to ``process``, without its redeliveries if the job asks for that."""
-        if not (self.once_each and self.source.identity):
-            return self.process(batch, batch_id)
-        folder = f"{self.folder}/delivered"
-        identity, in_order = self.source.identity, self.needs_offset_order
-        with first_deliveries(batch, batch_id, identity, folder, in_order) as rows:
+        if not self.once_each:
+            records = nullcontext(batch)
+        elif not self.source.identity:
+            records = cached(batch)
+        else:
+            folder, in_order = f"{self.folder}/delivered", self.needs_offset_order
+            records = first_deliveries(batch, batch_id, self.source.identity, folder, in_order)
+        with records as rows:
             self.process(rows, batch_id)
 
     def narrow(self, stream: DataFrame, *names: str, **derived: Column) -> DataFrame:
@@ -140,7 +153,7 @@ class Job(ABC):
     def _handle_and_keep_failure(self, batch: DataFrame, batch_id: int) -> None:
         """Spark passes on only the text of a Python exception, so keep the exception itself."""
         try:
-            for name, value in self.sql_settings.items():
+            for name, value in {**_BATCH_SETTINGS, **self.sql_settings}.items():
                 batch.sparkSession.conf.set(name, value)
             self.handle(batch, batch_id)
         except Exception as failure:

@@ -1,6 +1,7 @@
 """The staged job: save each record, transform its value and send that to a REST endpoint."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,9 +91,9 @@ class StagedJob(Job):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.rejects.write(with_defects(rows, MISSING), batch_id)
         envelopes = decode(rows, on_null="drop")
-        if self.stages.parallelism:
-            envelopes = envelopes.repartition(self.stages.parallelism, *POSITION)
-        with cached(envelopes):
+        tasks = self.stages.parallelism
+        spread = cached(envelopes.repartition(tasks, *POSITION)) if tasks else nullcontext(envelopes)
+        with spread as envelopes:
             self.save(envelopes, batch_id)
             self.call(self.transform(envelopes), batch_id)
 
