@@ -8,8 +8,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.lines import fill
-from logweir.functions.records import is_malformed, utf8
+from logweir.functions import lines
+from logweir.functions.records import as_column, is_malformed, utf8
 from logweir.schemas import POSITION
 
 NullPolicy = Literal["keep", "drop", "fail"]
@@ -43,7 +43,7 @@ def without_defects(records: DataFrame, defects: Sequence[str]) -> DataFrame:
 
 def failing_on_defects(records: DataFrame, defects: Sequence[str]) -> DataFrame:
     """The same records, but reading one that has any of ``defects`` fails with its position."""
-    message = fill(
+    message = lines.fill(
         "undecodable record ({reasons}) at {topic}/{partition_no}/{record_offset}",
         reasons=_reasons(defects),
         **{name: name for name in POSITION},
@@ -71,3 +71,14 @@ def decode(records: DataFrame, keep_key: bool = True, on_null: NullPolicy = "kee
         utf8("record_value").alias("value_text"),
         F.coalesce("headers", F.array()).alias("headers"),
     )
+
+
+def stage_lines(envelopes: DataFrame, sent: Column | str = "value_text") -> DataFrame:
+    """Three rows per envelope: the ``line`` that each ``stage`` of the staged job prints for it."""
+    subjects = {"save": "envelope", "transform": "value_text", "call": "sent"}
+    printed = (
+        F.struct(F.lit(stage).alias("stage"), lines.stage_line(stage, subject).alias("line"))
+        for stage, subject in subjects.items()
+    )
+    described = envelopes.withColumns({"envelope": lines.envelope_text(), "sent": as_column(sent)})
+    return described.select(*POSITION, F.inline(F.array(*printed)))

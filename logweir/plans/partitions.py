@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.models.volume import forecast_day
 from logweir.plans import sql
-from logweir.plans.running import run_on
+from logweir.plans.running import SEVERAL_BATCHES, run_on
 from logweir.reports import partitions, quantiles
 from logweir.schemas import POSITION, RECORD_TABLES
 from logweir.sources.exports import read_all_records, read_table
@@ -54,7 +54,7 @@ QUALIFY missing_offsets > 0
 
 def running_count_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the records of each partition and total their bytes, over several batches."""
-    job = run_on(spark, data_dir, ["input_records"], in_order.RunningCountJob, min_batches=2)
+    job = run_on(spark, data_dir, ["input_records"], in_order.RunningCountJob, SEVERAL_BATCHES)
     return job.numbered.read()
 
 

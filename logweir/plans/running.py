@@ -7,11 +7,14 @@ from pyspark.sql import SparkSession
 
 from logweir.session import new_work_folder
 from logweir.sources.base import Combined
-from logweir.sources.exports import Export
+from logweir.sources.exports import Export, Replay
 from logweir.streaming.job import Job
 
 AnyJob = TypeVar("AnyJob", bound=Job)
 
+# The fewest batches in which one can have a committed batch before it and unread input after it.
+SEVERAL_BATCHES = 3
+
 
 def run_on(
     spark: SparkSession,
@@ -26,8 +29,16 @@ def run_on(
     source, *others = (Export.of_table(spark, data_dir, name) for name in tables)
     if others:
         source = Combined(source, *others)
-    elif job_class.needs_offset_order or min_batches > 1:
-        source = source.in_offset_order(f"{folder}/input", min_batches)
+    elif min_batches > 1:
+        source = Replay.stage(source, f"{folder}/input", min_batches)
+    elif job_class.needs_offset_order:
+        source = source.in_offset_order(f"{folder}/input")
     job = job_class(source, folder, **options)
     job.run()
     return job
+
+
+def in_several_batches(spark: SparkSession, data_dir: str, table: str, folder: str) -> Replay:
+    """A table of records as a source of several batches in offset order, staged below ``folder``."""
+    export = Export.of_table(spark, data_dir, table)
+    return Replay.stage(export, f"{folder}/input", SEVERAL_BATCHES)

@@ -11,12 +11,13 @@ from logweir.functions import clock
 from logweir.functions.records import header_count
 from logweir.operators.joins import lookup
 from logweir.plans import sql
+from logweir.plans.running import in_several_batches, run_on
 from logweir.reports import consumers
 from logweir.reports.records import poison_blocks
 from logweir.schemas import PARTITION, POSITION, POSITION_KEY
 from logweir.session import new_work_folder
 from logweir.settings import SOURCE_DEFAULTS
-from logweir.sources.exports import Export, Replay, read_table
+from logweir.sources.exports import Export, read_table
 from logweir.streaming.drills import BreakingStagedJob, run_until
 from logweir.streaming.job import RestartPolicy
 from logweir.streaming.landing import StageAuditJob
@@ -36,9 +37,7 @@ def _stacked(**tables: DataFrame) -> DataFrame:
 
 def save_transform_call_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole staged job on the input topic, and read back what became of each record."""
-    source = Export.of_table(spark, data_dir, "input_records")
-    job = StagedJob(source, new_work_folder(spark, StagedJob.name))
-    job.run()
+    job = run_on(spark, data_dir, ["input_records"], StagedJob)
     called = (
         job.saved.read()
         .select(
@@ -71,9 +70,8 @@ SELECT {sql.POSITION}, 'rejected' AS outcome FROM {sql.INPUT_RECORDS} WHERE NOT
 def save_transform_call_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let one batch of the staged job fail before and after its calls, and count the final rows."""
     folder = new_work_folder(spark, "staged-drill")
-    export = Export.of_table(spark, data_dir, "input_records")
-    source = Replay.stage(export, f"{folder}/input", min_steps=2)
-    job = BreakingStagedJob(source, folder, failing_batch=len(source.steps) - 1)
+    source = in_several_batches(spark, data_dir, "input_records", folder)
+    job = BreakingStagedJob(source, folder, failing_batch=len(source.steps) // 2)
     job.run(restart_policy=_DRILL_RESTARTS)
 
     tables = {"saved": job.saved, "response": job.responses, "rejected": job.rejects}
@@ -123,8 +121,7 @@ FROM (
 def rescale_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the staged job at parallelism 16, stop it, continue at 24, and tally what it saved."""
     folder = new_work_folder(spark, "staged-rescaled")
-    export = Export.of_table(spark, data_dir, "input_records")
-    source = Replay.stage(export, f"{folder}/input", min_steps=2)
+    source = in_several_batches(spark, data_dir, "input_records", folder)
     StagedJob(source.up_to(len(source.steps) // 2), folder, Stages(parallelism=16)).run()
     job = StagedJob(source, folder, Stages(parallelism=24))
     job.run()
@@ -153,11 +150,10 @@ def resume_from_commits(
     spark: SparkSession, data_dir: str, group_id: str = SOURCE_DEFAULTS["group.id"]
 ) -> DataFrame:
     """Run the staged job from a stopped group's commits, and give the group's new positions."""
-    source = Export.of_table(spark, data_dir, "input_records")
+    records = read_table(spark, data_dir, "input_records")
     commits = read_table(spark, data_dir, "offset_commits")
-    starts = consumers.resume_offsets(source.read(), commits, group_id)
-    job = SeekingJob(source, new_work_folder(spark, "staged-resumed"), starts, group_id)
-    job.run()
+    starts = consumers.resume_offsets(records, commits, group_id)
+    job = run_on(spark, data_dir, ["input_records"], SeekingJob, starts=starts, group_id=group_id)
     written = _stacked(
         starts=job.starts.read(),
         saved=job.saved.read(),
@@ -201,10 +197,8 @@ def replay_from_timestamp(
     spark: SparkSession, data_dir: str, replay_time: datetime = REPLAY_TIME
 ) -> DataFrame:
     """Rewind each partition to a time, and send the records from there through the staged job."""
-    source = Export.of_table(spark, data_dir, "input_records")
-    starts = consumers.offsets_for_time(source.read(), replay_time)
-    job = SeekingJob(source, new_work_folder(spark, "staged-replay"), starts, group_id="replay")
-    job.run()
+    starts = consumers.offsets_for_time(read_table(spark, data_dir, "input_records"), replay_time)
+    job = run_on(spark, data_dir, ["input_records"], SeekingJob, starts=starts, group_id="replay")
     replayed = _stacked(responses=job.responses.read(), rejects=job.rejects.read())
     before_start = F.col("record_ts") < clock.instant(replay_time)
     return lookup(replayed, job.starts.read(), PARTITION, ["record_offset"]).select(
@@ -224,10 +218,7 @@ FROM {sql.INPUT_RECORDS} QUALIFY record_offset >= start_offset
 
 def stage_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the line that each of the three stages prints for a record to an audit table."""
-    source = Export.of_table(spark, data_dir, "input_records")
-    job = StageAuditJob(source, new_work_folder(spark, StageAuditJob.name))
-    job.run()
-    return job.table.read()
+    return run_on(spark, data_dir, ["input_records"], StageAuditJob).table.read()
 
 
 STAGE_AUDIT_LINES_SQL = f"""

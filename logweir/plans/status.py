@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logweir.batch.rebuilds import backfill_status_lines
 from logweir.operators.status import DEFAULT_LANES, mock_call
 from logweir.plans import sql
+from logweir.plans.running import in_several_batches, run_on
 from logweir.reports.records import elapsed_parts
 from logweir.schemas import POSITION
 from logweir.session import new_work_folder
@@ -30,10 +31,7 @@ def status_report_job(
     spark: SparkSession, data_dir: str, start_time: datetime = START_TIME
 ) -> DataFrame:
     """Run the whole status job on the test topic, and read back the lines that it wrote."""
-    folder = new_work_folder(spark, StatusJob.name)
-    source = Export.of_table(spark, data_dir, "test_records").in_offset_order(f"{folder}/input")
-    job = StatusJob(source, folder, start_time)
-    job.run()
+    job = run_on(spark, data_dir, ["test_records"], StatusJob, start_time=start_time)
     return job.lines.read().drop("response_bytes", "ended_at")
 
 
@@ -43,9 +41,9 @@ def status_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing was lost, doubled or miscounted if each lane's counts are 1 to n, for n records.
     """
     folder = new_work_folder(spark, "status-report-drill")
-    export = Export.of_table(spark, data_dir, "test_records")
-    source = export.in_offset_order(f"{folder}/input", min_batches=2)
-    broken = BreakingStatusJob(source, folder, START_TIME, failing_batch=0)
+    source = in_several_batches(spark, data_dir, "test_records", folder)
+    last_but_one = max(len(source.steps) - 2, 0)
+    broken = BreakingStatusJob(source, folder, START_TIME, failing_batch=last_but_one)
     run_until(PlantedFailure, broken, RestartPolicy(max_restarts=0))
 
     job = StatusJob(source, folder, START_TIME)
@@ -135,8 +133,7 @@ FROM (
 def lane_counter_and_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the test topic to two sinks in several batches, and give the last lane metrics."""
     folder = new_work_folder(spark, "lane-metrics")
-    export = Export.of_table(spark, data_dir, "test_records")
-    source = export.in_offset_order(f"{folder}/input", min_batches=2)
+    source = in_several_batches(spark, data_dir, "test_records", folder)
     values = BatchTable(spark, f"{folder}/values", VALUE_SCHEMA)
     metrics = LaneMetrics(spark, f"{folder}/metrics", DEFAULT_LANES)
     FanOutJob(source, folder, [discard, values.write, metrics.count]).run()

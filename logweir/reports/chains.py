@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.records import id_header
-from logweir.operators.joins import lookup
+from logweir.operators import joins
 from logweir.schemas import POSITION
 from logweir.session import materialized
 
+# Walks that were broadcast can be joined again at little cost, which saves steps.
+JOINS_PER_BROADCAST = 7
+
 
 def chain_roots(records: DataFrame) -> DataFrame:
     """For each message, the ``root_id`` at the start of its chain and its ``depth`` below it.
@@ -16,9 +19,9 @@ def chain_roots(records: DataFrame) -> DataFrame:
     is unknown, and ``cyclic``, without root or depth, if it has no first message.
 
     Each message has walked ``depth`` steps up to ``root_id``, and in every step it adds the walk of
-    that message's parent to its own. The distance doubles, so a chain of n messages takes about
-    log2(n) steps. A message drops out as soon as its walk ends. A step in which none does leaves
-    only those on or below a cycle.
+    that message's parent to its own. The distance at least doubles, so a chain of n messages takes
+    at most about log2(n) steps. A message drops out as soon as its walk ends. A step in which none
+    does leaves only those on or below a cycle.
     """
     is_open = F.isnull("chain_state")
     latest = materialized(_links(records), "chain-links")
@@ -30,7 +33,7 @@ def chain_roots(records: DataFrame) -> DataFrame:
     open_before, open_now = None, latest.where(is_open).count()
     while open_now not in (0, open_before):
         walking = latest.where(is_open)
-        latest = materialized(_jump(walking, reachable.union(walking)), "chain-step")
+        latest = materialized(_step(walking, reachable.union(walking)), "chain-step")
         ended = latest.where(~is_open)
         settled, reachable = settled.union(ended), reachable.union(ended)
         open_before, open_now = open_now, latest.where(is_open).count()
@@ -64,15 +67,24 @@ def _links(records: DataFrame) -> DataFrame:
     )
 
 
-def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
+def _step(walking: DataFrame, known: DataFrame) -> DataFrame:
     """Continue each walk with the known walk of the parent at which it stands."""
     above = known.toDF("parent_id", *(f"above_{name}" for name in known.columns[1:]))
-    state = F.when(F.isnull("above_root_id"), "orphaned").otherwise(F.col("above_chain_state"))
-    # One message can set off a flood, in which all walks stand at the same parent.
-    return lookup(walking, above, ["parent_id"], spread_by=["message_id"]).select(
+    if not joins.fits_broadcast(above):
+        # One message can set off a flood, in which all walks stand at the same parent.
+        return _joined_up(joins.salted_lookup(walking, above, ["parent_id"], ["message_id"]))
+    for _ in range(JOINS_PER_BROADCAST):
+        walking = _joined_up(walking.join(F.broadcast(above), "parent_id", "left"))
+    return walking
+
+
+def _joined_up(pairs: DataFrame) -> DataFrame:
+    is_orphan = F.isnull("above_root_id")
+    state = F.coalesce("chain_state", F.when(is_orphan, "orphaned"), "above_chain_state")
+    return pairs.select(
         "message_id",
         F.coalesce("above_root_id", "root_id").alias("root_id"),
-        F.coalesce(F.col("depth") + 1 + F.col("above_depth"), "depth").alias("depth"),
+        (F.col("depth") + F.coalesce(F.col("above_depth") + 1, F.lit(0))).alias("depth"),
         F.col("above_parent_id").alias("parent_id"),
         state.alias("chain_state"),
     )

@@ -83,7 +83,10 @@ class Settings(Mapping[str, str]):
         overrides: Mapping[str, str] | None = None,
     ) -> "Settings":
         """Read a properties file and put system properties, then ``overrides``, on top of it."""
-        text = Path(properties_file).read_text(encoding="utf-8") if properties_file else ""
+        try:
+            text = Path(properties_file).read_text(encoding="utf-8") if properties_file else ""
+        except OSError as error:
+            raise SettingsError(f"cannot read {properties_file}: {error.strerror}") from error
         return cls(parse_properties(text.split("\n")), system_properties(spark), overrides or {})
 
     def with_defaults(self, defaults: Mapping[str, str]) -> "Settings":
@@ -103,7 +106,11 @@ class Settings(Mapping[str, str]):
     def flag(self, name: str, default: bool = False) -> bool:
         return self._typed(name, lambda value: _FLAGS[value.lower()], "true or false", default)
 
-    def instant(self, name: str, default: datetime | None = None) -> datetime | None:
+    def instant(
+        self, name: str, default: datetime | None = None, required: bool = False
+    ) -> datetime | None:
+        if required:
+            self.text(name)
         return self._typed(name, parse_instant, "an ISO 8601 time", default)
 
     def _typed(self, name, parse, expected, default):

@@ -2,13 +2,16 @@
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 
 from logweir.errors import SettingsError
-from logweir.sinks.endpoint import Client, Replies
+from logweir.sinks.endpoint import Client, ClientFactory, Replies
+
+_CONNECTIONS = {"http": HTTPConnection, "https": HTTPSConnection}
 
 
 class HttpClient(Client):
@@ -18,15 +21,25 @@ class HttpClient(Client):
     Connections are kept alive. A request that gets no answer counts as a timeout.
     """
 
-    def __init__(self, url: str, timeout_seconds: float = 30.0, max_in_flight: int = 8):
+    TIMEOUT_SECONDS = 30.0
+    MAX_IN_FLIGHT = 8
+
+    def __init__(
+        self, url: str, timeout_seconds: float = TIMEOUT_SECONDS, max_in_flight: int = MAX_IN_FLIGHT
+    ):
         self._url = urlsplit(url)
-        if self._url.scheme not in ("http", "https"):
-            raise SettingsError("the endpoint's URL must start with http:// or https://")
         self._target = self._url._replace(scheme="", netloc="", fragment="").geturl() or "/"
         self._timeout_seconds = timeout_seconds
         self._pool = ThreadPoolExecutor(max_in_flight)
         self._connections: dict[int, HTTPConnection] = {}
 
+    @classmethod
+    def factory(cls, url: str, *options) -> ClientFactory:
+        """A maker of clients for ``url``, which is checked now and not only in the first task."""
+        if urlsplit(url).scheme not in _CONNECTIONS:
+            raise SettingsError("the endpoint's URL must start with http:// or https://")
+        return partial(cls, url, *options)
+
     def send(self, requests: pa.RecordBatch, attempt: int) -> Replies:
         answers = list(self._pool.map(self._post, requests.to_pylist()))
         return Replies(
@@ -41,7 +54,7 @@ class HttpClient(Client):
 
     def connect(self) -> HTTPConnection:
         """Make one thread's connection. Override this for proxies or client certificates."""
-        kind = HTTPSConnection if self._url.scheme == "https" else HTTPConnection
+        kind = _CONNECTIONS[self._url.scheme]
         return kind(self._url.hostname, self._url.port, timeout=self._timeout_seconds)
 
     def _post(self, request: dict) -> tuple[int | None, str | None]:

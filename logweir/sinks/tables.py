@@ -78,6 +78,7 @@ class BatchTable(_Table):
             target = f"{self.path}/{partition}/batch={batch_id}"
             if not folders.exists(self.spark, target):
                 folders.move(self.spark, f"{hidden}/{partition}", target)
+        folders.remove(self.spark, hidden)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a given one."""

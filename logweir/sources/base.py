@@ -30,6 +30,10 @@ class Source(ABC):
         """The stream as it grows. A job drains each of these before it asks for the next."""
         yield self.stream()
 
+    def in_offset_order(self, folder: str) -> "Source":
+        """The source such that later batches have higher offsets, staged in ``folder`` if need be."""
+        return self
+
 
 class Combined(Source):
     """Several sources as one stream, with ``source_name`` saying where a row came from.

@@ -79,17 +79,12 @@ class Export(Source):
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
         return reader.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def in_offset_order(self, folder: str, min_batches: int = 1) -> Source:
-        """The exported records as a broker would deliver them: later batches have higher offsets.
+    def in_offset_order(self, folder: str) -> Source:
+        """An export that fits one batch is in order as it is. Any other is staged."""
+        return self if self.size_in_bytes() <= self.batch_bytes else Replay.stage(self, folder)
 
-        An export that fits one batch is in order as it is. Any other is staged in ``folder``.
-        """
-        if max(min_batches, self.batches_needed()) == 1:
-            return self
-        return Replay.stage(self, folder, min_batches)
-
-    def batches_needed(self) -> int:
-        return math.ceil(folders.size_in_bytes(self.spark, self.path) / self.batch_bytes)
+    def size_in_bytes(self) -> int:
+        return folders.size_in_bytes(self.spark, self.path)
 
 
 class Replay(Source):
@@ -104,11 +99,12 @@ class Replay(Source):
     def stage(cls, export: Export, folder: str, min_steps: int = 1) -> "Replay":
         """Split each partition's offset range into equal steps, in one pass and without a shuffle.
 
-        A folder that is staged already is used as it is, so that a job can be continued.
+        An export is staged once, so that a job can be continued, and again only if it has grown.
         """
-        spark = export.spark
+        spark, size = export.spark, export.size_in_bytes()
+        folder = f"{folder}/{size}-bytes"
         if not folders.exists(spark, folder):
-            records, steps = export.read(), max(min_steps, export.batches_needed())
+            records, steps = export.read(), max(min_steps, math.ceil(size / export.batch_bytes))
             offset = F.col("record_offset").cast("double")
             ranges = records.groupBy(*PARTITION).agg(
                 F.min(offset).alias("low"), (F.max(offset) - F.min(offset) + 1).alias("width")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions import clock, lines
+from logweir.functions import clock
 from logweir.functions.records import all_headers, header_count, last_header, utf8
 from logweir.operators import payloads
-from logweir.operators.envelopes import DEFECTS, decode, with_defects, without_defects
+from logweir.operators.envelopes import DEFECTS, decode, stage_lines, with_defects, without_defects
 from logweir.schemas import ENVELOPE_SCHEMA, POSITION, POSITION_FIELDS, RECORD_SCHEMA, REJECT_SCHEMA
 from logweir.sources.base import SOURCE_NAME, Source
 from logweir.sources.exports import Export
@@ -121,13 +121,4 @@ class StageAuditJob(AppendingJob):
     schema = f"{POSITION_FIELDS}, stage string, message string"
 
     def output(self, rows: DataFrame) -> DataFrame:
-        subjects = {"save": "envelope", "transform": "value_text", "call": "value_text"}
-        stage_lines = (
-            F.struct(F.lit(stage).alias("stage"), lines.stage_line(stage, subject).alias("message"))
-            for stage, subject in subjects.items()
-        )
-        return (
-            decode(rows, on_null="drop")
-            .withColumn("envelope", lines.envelope_text())
-            .select(*POSITION, F.inline(F.array(*stage_lines)))
-        )
+        return stage_lines(decode(rows, on_null="drop")).withColumnRenamed("line", "message")

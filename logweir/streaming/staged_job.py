@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.errors import PoisonRecord, SettingsError
-from logweir.operators.envelopes import MISSING, decode, with_defects
+from logweir.operators.envelopes import MISSING, decode, stage_lines, with_defects
 from logweir.operators.joins import lookup
 from logweir.schemas import (
     COMMIT_SCHEMA,
@@ -46,7 +46,7 @@ class Stages:
     ``also_save`` are further sinks for the envelopes, such as a database. ``parallelism`` fixes the
     number of tasks, and so of clients, for an endpoint that bears only so many; without it the
     stages run wherever the records were read. With ``strict``, a record without a key or a value
-    fails the job instead of being set aside.
+    fails the job instead of being set aside. ``audit`` are sinks for a line per record and stage.
     """
 
     also_save: tuple[Sink, ...] = ()
@@ -56,6 +56,7 @@ class Stages:
     parallelism: int | None = None
     max_parallelism: int = 24
     strict: bool = False
+    audit: tuple[Sink, ...] = ()
 
     def __post_init__(self):
         if self.parallelism is not None and not 1 <= self.parallelism <= self.max_parallelism:
@@ -95,20 +96,21 @@ class StagedJob(Job):
         spread = cached(envelopes.repartition(tasks, *POSITION)) if tasks else nullcontext(envelopes)
         with spread as envelopes:
             self.save(envelopes, batch_id)
-            self.call(self.transform(envelopes), batch_id)
+            self.call(envelopes.select(*POSITION, "record_ts", self._body()), batch_id)
+            for sink in self.stages.audit:
+                sink(stage_lines(envelopes, sent=self._body()), batch_id)
 
     def save(self, envelopes: DataFrame, batch_id: int) -> None:
         for sink in (self.saved.write, *self.stages.also_save):
             sink(envelopes, batch_id)
 
-    def transform(self, envelopes: DataFrame) -> DataFrame:
-        body = self.stages.transform(F.col("value_text")).cast("string")
-        return envelopes.select(*POSITION, "record_ts", body.alias("body"))
-
     def call(self, requests: DataFrame, batch_id: int) -> None:
         outcomes = call_endpoint(requests, self.stages.client, self.stages.retry)
         self.responses.write(outcomes, batch_id)
 
+    def _body(self) -> Column:
+        return self.stages.transform(F.col("value_text")).cast("string").alias("body")
+
 
 class SeekingJob(StagedJob):
     """The staged job from given offsets on, as a consumer group that logs its ``commits``.
@@ -117,6 +119,9 @@ class SeekingJob(StagedJob):
     first run keeps the offsets in the job's folder, and later runs go on from those.
     """
 
+    # A commit says that all lower offsets are done.
+    needs_offset_order = True
+
     def __init__(
         self,
         source: Source,
