@@ -21,7 +21,7 @@ from logweir.sinks.http import HttpClient
 from logweir.sources.base import Source
 from logweir.sources.configured import open_topic
 from logweir.sources.exports import Export
-from logweir.streaming import in_order, keyed, landing, windows
+from logweir.streaming import in_order, keyed, landing, watermarks, windows
 from logweir.streaming.deadlines import DeadlineJob
 from logweir.streaming.fanout_job import FanOutJob
 from logweir.streaming.job import CHECKPOINT_SECONDS, Job, RestartPolicy
@@ -137,6 +137,13 @@ def _endpoint_health(spark: SparkSession, settings: Settings) -> Job:
     return windows.EndpointHealthJob(_call_log(spark, settings), settings.text("job.folder"))
 
 
+@_job(watermarks.ClosedWindowsJob.name)
+def _closed_windows(spark: SparkSession, settings: Settings) -> Job:
+    """Write each minute's totals once, after waiting watermark.delay.seconds for late rows."""
+    delay = settings.integer("watermark.delay.seconds", 0)
+    return _on_topic(watermarks.ClosedWindowsJob, spark, settings, delay_seconds=delay)
+
+
 @_job("backfill")
 def _backfill(spark: SparkSession, settings: Settings) -> None:
     """Write the status lines of a whole topic from start.time on, counted in order of time."""
@@ -257,7 +264,7 @@ JOBS |= {
         windows.ThroughputJob,
         windows.RejectRateJob,
         windows.PayloadTotalsJob,
-        windows.WatermarkJob,
+        watermarks.WatermarkJob,
         keyed.SessionJob,
         keyed.DistinctKeysJob,
         keyed.HeavyKeysJob,

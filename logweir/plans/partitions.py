@@ -10,7 +10,7 @@ from logweir.plans.running import SEVERAL_BATCHES, run_on
 from logweir.reports import partitions, quantiles
 from logweir.schemas import POSITION, RECORD_TABLES
 from logweir.sources.exports import read_all_records, read_table
-from logweir.streaming import in_order, windows
+from logweir.streaming import in_order, watermarks, windows
 
 FORECAST_DAY = datetime(2025, 3, 9, tzinfo=UTC)
 
@@ -82,7 +82,7 @@ FROM {sql.INPUT_RECORDS} WHERE ts_type <> -1 QUALIFY late_by_us > 0
 
 def watermark_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's final watermark, its topic's, and which partition holds the topic back."""
-    return run_on(spark, data_dir, RECORD_TABLES, windows.WatermarkJob).watermarks()
+    return run_on(spark, data_dir, RECORD_TABLES, watermarks.WatermarkJob).watermarks()
 
 
 WATERMARK_BY_PARTITION_SQL = f"""
@@ -98,6 +98,23 @@ GROUP BY topic, partition_no, partition_watermark, topic_watermark
 """
 
 
+def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of the input topic would be late at each of several watermark delays."""
+    return partitions.late_by_delay(read_table(spark, data_dir, "input_records"))
+
+
+WATERMARK_DELAY_TRADEOFF_SQL = f"""
+SELECT topic, delay_seconds,
+    {sql.count_if("record_ts < high_ts - to_seconds(delay_seconds)")} AS late_records,
+    count(*) AS records, late_records / records AS late_share
+FROM (
+    SELECT *, max(record_ts) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) AS high_ts,
+        unnest([0, 1, 10, 60, 600, 3600, 86400]) AS delay_seconds
+    FROM {sql.INPUT_RECORDS} WHERE ts_type <> -1
+) GROUP BY topic, delay_seconds
+"""
+
+
 def throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of records and bytes per minute for both topics as they stream in."""
     job = run_on(spark, data_dir, RECORD_TABLES, windows.ThroughputJob)

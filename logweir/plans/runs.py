@@ -65,6 +65,27 @@ FROM runs
 """
 
 
+def failure_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which exceptions fail each job, and which of them a restart only meets again."""
+    return runs.failure_causes(read_table(spark, data_dir, "job_attempts"))
+
+
+FAILURE_CAUSE_SUMMARY_SQL = rf"""
+WITH named AS (
+    SELECT *, if(contains(error_text, 'Caused by: '),
+        regexp_extract(error_text, '(?s).*Caused by: ([^:\n]*)', 1), '(none)') AS exception
+    FROM {sql.table("job_attempts", "ended_at")}
+), compared AS (
+    SELECT *, lag(end_state) OVER in_order = 'FAILED' AND lag(exception) OVER in_order = exception
+        AS is_repeat
+    FROM named WINDOW in_order AS (PARTITION BY run_id ORDER BY started_at, attempt_id)
+)
+SELECT job_name, exception, count(*) AS failures, {sql.count_if("is_repeat")} AS met_again,
+    min(ended_at) AS first_failed_at, max(ended_at) AS last_failed_at
+FROM compared WHERE end_state = 'FAILED' GROUP BY job_name, exception
+"""
+
+
 _COUNTER_STEPS_SQL = f"""(
     SELECT *, metric_value - lag(metric_value) OVER by_time AS change,
         if(change >= 0, change, metric_value) AS rise,

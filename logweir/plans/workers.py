@@ -60,13 +60,32 @@ _SAVE_LINE = (
     r"(?s)^Saving to database: KafkaInput\{headers=.*?, key=''(.*?)'', value=''(.*)'', "
     r"partition=(\d{1,9}), offset=(\d{1,18})\}\.$"
 )
+_SAVE_LINES_SQL = f"""(
+    SELECT *, regexp_extract(line_text, '{_SAVE_LINE}', ['k', 'v', 'p', 'o']) AS f
+    FROM {sql.LINES} WHERE f['p'] <> ''
+)"""
 SAVED_LINE_RECOVER_SQL = f"""
 SELECT f.p::INT AS partition_no, f.o::BIGINT AS record_offset,
     last(f.k ORDER BY attempt_id, line_no) AS record_key,
     last(f.v ORDER BY attempt_id, line_no) AS record_value,
     max(attempt_id) AS attempt_id, count(*) AS times_printed
-FROM (SELECT *, regexp_extract(line_text, '{_SAVE_LINE}', ['k', 'v', 'p', 'o']) AS f FROM {sql.LINES})
-WHERE f.p <> '' GROUP BY 1, 2
+FROM {_SAVE_LINES_SQL} GROUP BY 1, 2
+"""
+
+
+def restart_repeated_saves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each run saved again after a restart, by its printed save lines."""
+    printed = read_table(spark, data_dir, "stdout_lines")
+    return stdout.repeated_saves(printed, read_table(spark, data_dir, "job_attempts"))
+
+
+RESTART_REPEATED_SAVES_SQL = f"""
+SELECT run_id, count(*) AS records, {sql.count_if("attempts > 1")} AS repeated_records,
+    sum(attempts - 1)::BIGINT AS extra_saves
+FROM (
+    SELECT run_id, count(DISTINCT attempt_id) AS attempts
+    FROM {_SAVE_LINES_SQL} JOIN job_attempts USING (attempt_id) GROUP BY run_id, f.p::INT, f.o::BIGINT
+) GROUP BY run_id
 """
 
 

@@ -93,6 +93,28 @@ def lane_load(records: DataFrame, lane_counts: Sequence[int] = (2, 16, 24)) -> D
     )
 
 
+def late_by_delay(
+    records: DataFrame, delays_seconds: Sequence[int] = (0, 1, 10, 60, 600, 3_600, 86_400)
+) -> DataFrame:
+    """For each topic and delay, the records that lag a lower offset of their partition by more."""
+    judged = ordered.running_distinct(
+        records.where(has_timestamp()).select(*POSITION, "record_ts"),
+        PARTITION,
+        ["record_offset"],
+        {"high_ts": ordered.highest_before("record_ts")},
+    )
+    late_by = clock.micros_between("record_ts", "high_ts")
+    counts = (
+        F.struct(F.lit(delay), F.count_if(late_by > delay * clock.SECOND)) for delay in delays_seconds
+    )
+    return (
+        judged.groupBy("topic")
+        .agg(F.array(*counts).alias("counts"), F.count("*").alias("records"))
+        .select("topic", F.inline("counts").alias("delay_seconds", "late_records"), "records")
+        .withColumn("late_share", F.col("late_records") / F.col("records"))
+    )
+
+
 def idle_spells(records: DataFrame, silence_minutes: int = 30) -> DataFrame:
     """The spells in which a partition was silent for longer than ``silence_minutes``.
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from logweir.functions import clock
 from logweir.functions.aggregates import greatest_row, sums
 from logweir.operators import ordered
-from logweir.schemas import COUNTER, GAUGE
+from logweir.schemas import COUNTER, GAUGE, NONE_LABEL
 from logweir.settings import MASK, SECRET_WORDS, SOURCE_DEFAULTS
 from logweir.streaming.job import RestartPolicy
 
 _LANE = ("run_id", "subtask")
+_ATTEMPT_ORDER = ("started_at", "attempt_id")
 _LAYERS = ("default", "file", "system")
 _CAUSE_MARKER = "Caused by: "
 _FAILED = "FAILED"
@@ -61,17 +62,14 @@ def restart_audit(
     default_policy: RestartPolicy = RestartPolicy(),
 ) -> DataFrame:
     """Each run against the restart policy of its job, with its downtime and last cause of failure."""
-    order = ("started_at", "attempt_id")
-    error = F.col("error_text")
-    cause = F.substring_index(F.substring_index(error, _CAUSE_MARKER, -1), "\n", 1)
     paused = ordered.running(
-        attempts.withColumn("cause", F.when(error.contains(_CAUSE_MARKER), cause)),
+        attempts.withColumn("cause", _root_cause()),
         ["run_id"],
-        order,
+        _ATTEMPT_ORDER,
         {"previous_end": ordered.previous("ended_at")},
     )
     pause = clock.micros_between("previous_end", "started_at")
-    in_order = F.struct(*order)
+    in_order = F.struct(*_ATTEMPT_ORDER)
 
     # A run's job is only known once its attempts are aggregated, so every policy is checked.
     def checked_against(policy: RestartPolicy) -> Column:
@@ -105,6 +103,37 @@ def restart_audit(
     )
 
 
+def failure_causes(attempts: DataFrame) -> DataFrame:
+    """How often each job failed with each exception, and how often a restart met it again.
+
+    An exception that mostly comes again, such as that of a poison record, needs a fix, not a restart.
+    """
+    exception = F.coalesce(F.substring_index(_root_cause(), ":", 1), F.lit(NONE_LABEL))
+    in_runs = ordered.running(
+        attempts.withColumn("exception", F.when(F.col("end_state") == _FAILED, exception)),
+        ["run_id"],
+        _ATTEMPT_ORDER,
+        {"exception_before": ordered.previous("exception")},
+    )
+    return (
+        in_runs.where(F.isnotnull("exception"))
+        .groupBy("job_name", "exception")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_if(F.col("exception") == F.col("exception_before")).alias("met_again"),
+            F.min("ended_at").alias("first_failed_at"),
+            F.max("ended_at").alias("last_failed_at"),
+        )
+    )
+
+
+def _root_cause() -> Column:
+    """The rest of the line after the last cause in a trace; null if the trace names none."""
+    error = F.col("error_text")
+    cause = F.substring_index(F.substring_index(error, _CAUSE_MARKER, -1), "\n", 1)
+    return F.when(error.contains(_CAUSE_MARKER), cause)
+
+
 def _readings(samples: DataFrame, metric_name: str) -> DataFrame:
     is_wanted = (F.col("metric_name") == metric_name) & F.isnotnull("metric_value")
     return samples.where(is_wanted).select(*_LANE, "sample_ts", "metric_value")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions import clock, lines
 from logweir.functions.aggregates import greatest_row, sums
 from logweir.operators import offsets
+from logweir.operators.joins import lookup
 
 LINE = ("attempt_id", "line_no")
 
@@ -136,6 +137,25 @@ def last_printed(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def repeated_saves(printed: DataFrame, attempts: DataFrame) -> DataFrame:
+    """For each run, how many records it saved, and how many of them again in a later attempt."""
+    position = ("record_offset", "partition_no")
+    saves = with_saved_envelope(printed).where("fits").select("attempt_id", *position).distinct()
+    times = F.col("count")
+    return (
+        lookup(saves, attempts.select("attempt_id", "run_id"), ["attempt_id"], position)
+        .where(F.isnotnull("run_id"))
+        .groupBy("run_id", *position)
+        .count()
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(times > 1).alias("repeated_records"),
+            F.sum(times - 1).alias("extra_saves"),
+        )
+    )
+
+
 def stage_balance(printed: DataFrame, attempts: DataFrame) -> DataFrame:
     """How many lines each attempt printed at its three stages, and how many lines were lost."""
     stages = dict(zip(("saved", "transformed", "called"), lines.STAGE_PREFIXES.values()))

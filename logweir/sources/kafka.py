@@ -7,6 +7,8 @@ from logweir.errors import SettingsError
 from logweir.settings import Settings, masked
 from logweir.sources.base import Source
 
+CONNECTOR = "kafka"
+
 # Settings that go to the Kafka client under their own names.
 _CLIENT_SETTINGS = (
     "bootstrap.servers",
@@ -81,10 +83,10 @@ class KafkaTopic(Source):
 
     def read(self) -> DataFrame:
         """Everything that the topic holds now, as a batch DataFrame."""
-        return as_records(self.spark.read.format("kafka").options(**self._options).load())
+        return as_records(self.spark.read.format(CONNECTOR).options(**self._options).load())
 
     def stream(self) -> DataFrame:
-        return as_records(self.spark.readStream.format("kafka").options(**self._options).load())
+        return as_records(self.spark.readStream.format(CONNECTOR).options(**self._options).load())
 
     def __repr__(self) -> str:
         return f"KafkaTopic({masked(self._options)})"

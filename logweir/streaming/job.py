@@ -87,7 +87,11 @@ class Job(ABC):
                 raise JobFailed(self.name, self.restarts) from cause
             self.restarts += 1
             log.warning("restart %d of job %s after %r", self.restarts, self.name, cause)
-            self._stop_requested.wait(policy.delay_seconds)
+            self.pause(policy.delay_seconds)
+
+    def pause(self, seconds: float) -> None:
+        """Wait before a restart, unless the job is stopped first."""
+        self._stop_requested.wait(seconds)
 
     def stop(self) -> None:
         """From another thread, stop a running job, so that ``run`` returns."""

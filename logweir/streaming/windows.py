@@ -1,16 +1,14 @@
 """Jobs that keep totals by event time up to date, revising a period whenever a late row comes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import clock, statuses
 from logweir.functions.aggregates import sums
 from logweir.functions.records import byte_count, has_timestamp, is_complete, utf8
 from logweir.operators import payloads
-from logweir.operators.joins import lookup
-from logweir.schemas import NONE_LABEL, PARTITION, PARTITION_FIELDS
-from logweir.sources.base import Source
-from logweir.streaming.job import Job, RevisingJob
+from logweir.schemas import NONE_LABEL, PARTITION
+from logweir.streaming.job import RevisingJob
 
 
 class ThroughputJob(RevisingJob):
@@ -156,47 +154,3 @@ class EndpointHealthJob(RevisingJob):
                 "mean_latency_ms": F.try_divide("total_latency_ms", "timed_calls"),
             }
         )
-
-
-class WatermarkJob(Job):
-    """Follows the watermark of each partition: one millisecond before its latest timestamp.
-
-    A topic's watermark falls when a slower partition first appears, so the job keeps every record's
-    time in ``times`` in order to tell how many records are still ahead of it.
-    """
-
-    name = "watermarks"
-
-    def __init__(self, source: Source, folder: str):
-        super().__init__(source, folder)
-        schema = f"{PARTITION_FIELDS}, record_ts timestamp"
-        self.times = self.batch_table("times", schema)
-        self.highs = self.merged_table(
-            "highs",
-            schema,
-            lambda rows: rows.groupBy(*PARTITION).agg(F.max("record_ts").alias("record_ts")),
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.narrow(stream.where(has_timestamp()), *PARTITION, "record_ts")
-
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.times.write(rows, batch_id)
-        self.highs.write(self.times.read_batch(batch_id), batch_id)
-
-    def watermarks(self) -> DataFrame:
-        """Each partition's watermark, its topic's, and its records that are later than that."""
-        own, of_topic = F.col("partition_watermark"), F.col("topic_watermark")
-        marks = (
-            self.highs.read()
-            .withColumn("partition_watermark", clock.shifted("record_ts", -clock.MILLISECOND))
-            .withColumn("topic_watermark", F.min(own).over(Window.partitionBy("topic")))
-            .withColumn("holds_back", own == of_topic)
-            .drop("record_ts")
-        )
-        return (
-            lookup(self.times.read(), marks, PARTITION, ["record_ts"])
-            .where(F.col("record_ts") > of_topic)
-            .groupBy(*marks.columns)
-            .agg(F.count("*").alias("records_pending"))
-        )

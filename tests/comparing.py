@@ -1,6 +1,8 @@
 """Compares results as multisets of rows, with their column names and types."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows(_in_zone(table, "UTC"))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     got = _in_zone(actual.toArrow(), None)
     wanted = _in_zone(expected.toArrow() if isinstance(expected, DataFrame) else expected, None)

@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from logweir.operators import joins, ordered
 from logweir.session import CHECKPOINT_DIR, build_session
+from logweir.sinks.tables import MergedTable
+from tests.building import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +15,7 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's zone, so the tests run in one with an odd offset.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -31,3 +36,23 @@ def sample_tables() -> Path:
 def folder(tmp_path) -> str:
     """A job folder that does not exist yet."""
     return str(tmp_path / "job")
+
+
+@pytest.fixture(scope="session")
+def odd() -> dict[str, list[tuple]]:
+    """The rows of the awkward tables."""
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, odd, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd)
+
+
+@pytest.fixture
+def as_at_scale(monkeypatch):
+    """Makes small inputs take the paths of large ones: sliced groups and no broadcasts."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(ordered, "SAMPLED_PER_SLICE", 3)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(MergedTable, "SMALL_BYTES", 0)
