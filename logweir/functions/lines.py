@@ -28,11 +28,12 @@ STAGE_END = "."
 
 def fill(template: str, **fields: Column | str) -> Column:
     """Put columns into the fields of a format string; a null prints as ``null``."""
-    parts = []
+    parts, null = [], F.lit("null")
     for literal, field, _, _ in Formatter().parse(template):
-        parts.append(F.lit(literal))
+        if literal:
+            parts.append(F.lit(literal))
         if field:
-            parts.append(F.coalesce(as_column(fields[field]).cast("string"), F.lit("null")))
+            parts.append(F.coalesce(as_column(fields[field]).cast("string"), null))
     return F.concat(*parts)
 
 

@@ -174,6 +174,7 @@ def _cut_points(
     keys = [*group, *order]
     fraction = min(1.0, slices * SAMPLED_PER_SLICE / row_count)
     place = F.row_number().over(Window.partitionBy(_group_hash(group)).orderBy(*order))
+    # The sample has about SAMPLED_PER_SLICE * MAX_SLICES rows at most, so one task can sort it.
     cuts = (
         rows.select(*keys)
         .sample(fraction, seed=0)

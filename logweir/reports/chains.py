@@ -70,21 +70,17 @@ def _links(records: DataFrame) -> DataFrame:
 def _step(walking: DataFrame, known: DataFrame) -> DataFrame:
     """Continue each walk with the known walk of the parent at which it stands."""
     above = known.toDF("parent_id", *(f"above_{name}" for name in known.columns[1:]))
-    if not joins.fits_broadcast(above):
-        # One message can set off a flood, in which all walks stand at the same parent.
-        return _joined_up(joins.salted_lookup(walking, above, ["parent_id"], ["message_id"]))
-    for _ in range(JOINS_PER_BROADCAST):
-        walking = _joined_up(walking.join(F.broadcast(above), "parent_id", "left"))
-    return walking
-
-
-def _joined_up(pairs: DataFrame) -> DataFrame:
-    is_orphan = F.isnull("above_root_id")
-    state = F.coalesce("chain_state", F.when(is_orphan, "orphaned"), "above_chain_state")
-    return pairs.select(
+    orphaned = F.when(F.isnull("above_root_id"), "orphaned")
+    continued = (
         "message_id",
         F.coalesce("above_root_id", "root_id").alias("root_id"),
         (F.col("depth") + F.coalesce(F.col("above_depth") + 1, F.lit(0))).alias("depth"),
         F.col("above_parent_id").alias("parent_id"),
-        state.alias("chain_state"),
+        F.coalesce("chain_state", orphaned, "above_chain_state").alias("chain_state"),
     )
+    if not joins.fits_broadcast(above):
+        # One message can set off a flood, in which all walks stand at the same parent.
+        return joins.salted_lookup(walking, above, ["parent_id"], ["message_id"]).select(*continued)
+    for _ in range(JOINS_PER_BROADCAST):
+        walking = walking.join(F.broadcast(above), "parent_id", "left").select(*continued)
+    return walking

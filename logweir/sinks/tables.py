@@ -37,8 +37,8 @@ class _Table:
         return max((int(name.partition("=")[2]) for name in names), default=default)
 
     def _empty(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        # With the limit, Spark knows that there are no rows and drops joins with them from a plan.
+        return self.spark.range(0).to(self.schema.toNullable()).limit(0)
 
 
 class BatchTable(_Table):

@@ -8,7 +8,6 @@ from logweir.functions.records import has_timestamp, is_complete
 from logweir.functions.statuses import succeeded
 from logweir.operators import ordered
 from logweir.schemas import POSITION, POSITION_FIELDS, POSITION_KEY
-from logweir.session import cached
 from logweir.sources.base import Combined, Source
 from logweir.streaming.job import Job
 
@@ -36,13 +35,10 @@ class DeadlineJob(Job):
         super().__init__(Combined(records, calls), folder)
         self.early = early_minutes * clock.MINUTE
         self.deadline = deadline_minutes * clock.MINUTE
-        call_fields = "called_at timestamp, call_id bigint"
-        self.successes = self.batch_table("successes", f"{POSITION_FIELDS}, {call_fields}")
+        event = f"{POSITION_FIELDS}, record_ts timestamp, called_at timestamp, call_id bigint"
+        self.events = self.batch_table("events", event)
         self.matches = self.merged_table(
-            "matches",
-            f"{POSITION_FIELDS}, record_ts timestamp, on_time boolean, {call_fields}, "
-            "delay_us bigint",
-            _earliest_match,
+            "matches", f"{event}, on_time boolean, delay_us bigint", _earliest_match
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -52,19 +48,11 @@ class DeadlineJob(Job):
         )
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            new_calls = rows.where(F.isnotnull("call_id"))
-            new_records = rows.where(F.isnull("call_id"))
-            self.successes.write(new_calls, batch_id)
-
-            on = list(POSITION_KEY)
-            old_records = self.matches.read(before=batch_id).select(*POSITION, "record_ts")
-            old_calls = self.successes.read(before=batch_id)
-            events = rows
-            for old, new in ((old_records, new_calls), (old_calls, new_records)):
-                concerned = old.join(new.select(*on).distinct(), on, "semi")
-                events = events.unionByName(concerned, allowMissingColumns=True)
-            self.matches.write(self._match(events), batch_id)
+        self.events.write(rows, batch_id)
+        new = self.events.read_batch(batch_id)
+        positions = new.select(*POSITION).distinct()
+        concerned = self.events.read(before=batch_id).join(positions, list(POSITION_KEY), "semi")
+        self.matches.write(self._match(new.unionByName(concerned)), batch_id)
 
     def _match(self, events: DataFrame) -> DataFrame:
         """Go back in time through each position's calls, to the moment its record's window opens."""

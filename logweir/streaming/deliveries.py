@@ -6,13 +6,14 @@ table keeps one bit for each offset that a batch delivered.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logweir.errors import OutOfOrder
 from logweir.operators import offsets
+from logweir.operators.joins import lookup
 from logweir.session import cached
 from logweir.sinks.tables import BatchTable
 
@@ -23,37 +24,53 @@ def first_deliveries(
 ) -> Iterator[DataFrame]:
     """Give the rows of a batch that no batch before it had, each once, cached inside the block.
 
-    With ``in_order``, a new row below an offset of an earlier batch raises ``OutOfOrder``.
+    The last column of ``identity`` is the offset, and those before it name its series. With
+    ``in_order``, a new row below an offset of an earlier batch raises ``OutOfOrder``.
     """
-    *series, offset = identity
-    with ExitStack() as caches:
-        rows = caches.enter_context(cached(batch.distinct()))
-        words = offsets.packed(rows, identity).drop("rows_delivered")
+    with cached(batch.distinct()) as rows:
+        words = offsets.packed(rows, identity).drop("first_offset", "rows_delivered")
         delivered = BatchTable(batch.sparkSession, folder, words.schema.toDDL())
         delivered.write(words, batch_id)
+        earlier = delivered.read(before=batch_id)
+        if batch_id == 0 or not _any_overlap(rows, earlier, identity):
+            yield rows
+            return
+
+        redelivered = _redelivered(delivered.read_batch(batch_id), earlier, identity)
+        with cached(redelivered), cached(_without(rows, redelivered, identity)) as new_rows:
+            if in_order and (overlap := _any_overlap(new_rows, earlier, identity)):
+                raise OutOfOrder(f"records must arrive in offset order, but got {overlap.asDict()}")
+            yield new_rows
+
+
+def _any_overlap(rows: DataFrame, earlier: DataFrame, identity: Sequence[str]) -> Row | None:
+    """A series whose rows don't all lie above its earlier offsets. Usually there is none."""
+    *series, offset = identity
+    return (
+        rows.select(*identity)
+        .unionByName(earlier.select(*series, "last_offset"), allowMissingColumns=True)
+        .groupBy(*series)
+        .agg(F.min(offset).alias("offset"), F.max("last_offset").alias("after_offset"))
+        .where(F.col("offset") <= F.col("after_offset"))
+        .first()
+    )
 
-        if batch_id > 0:
-            words, earlier = delivered.read_batch(batch_id), delivered.read(before=batch_id)
-            if _falls_behind(words, earlier, series):
-                seen = _seen_bits(words, earlier, series)
-                is_new = offsets.without(offsets.bit_of(offset), F.coalesce("seen", F.lit(0))) != 0
-                with_word = rows.withColumn("word", offsets.word_of(offset))
-                new = with_word.join(seen, [*series, "word"], "left").where(is_new)
-                rows = caches.enter_context(cached(new.select(*batch.columns)))
-                if in_order and _falls_behind(offsets.packed(rows, identity), earlier, series):
-                    raise OutOfOrder(f"batch {batch_id} has new offsets below those before it")
-        yield rows
-
-
-def _falls_behind(words: DataFrame, earlier: DataFrame, series: list[str]) -> bool:
-    """Whether any offset is not above all earlier ones of its series. Usually none is."""
-    starts, ends = words.select(*series, "first_offset"), earlier.select(*series, "last_offset")
-    both = starts.unionByName(ends, allowMissingColumns=True).groupBy(*series)
-    is_behind = F.min("first_offset") <= F.max("last_offset")
-    return not both.agg(is_behind.alias("is_behind")).where("is_behind").isEmpty()
-
-
-def _seen_bits(words: DataFrame, earlier: DataFrame, series: list[str]) -> DataFrame:
-    """The words of a batch that earlier batches had too, with the bits that they have ``seen``."""
-    keys = [*series, "word"]
-    return earlier.join(words, keys, "semi").groupBy(*keys).agg(F.bit_or("bits").alias("seen"))
+
+def _redelivered(words: DataFrame, earlier: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The words of a batch that have offsets of earlier batches, with those as bits in ``seen``."""
+    keys = [*identity[:-1], "word"]
+    in_both = F.col("bits").bitwiseAND(F.col("batch_bits"))
+    return (
+        earlier.join(words.select(*keys, F.col("bits").alias("batch_bits")), keys)
+        .where(in_both != 0)
+        .groupBy(*keys)
+        .agg(F.bit_or(in_both).alias("seen"))
+    )
+
+
+def _without(rows: DataFrame, redelivered: DataFrame, identity: Sequence[str]) -> DataFrame:
+    *series, offset = identity
+    with_word = rows.withColumn("word", offsets.word_of(offset))
+    is_new = offsets.without(offsets.bit_of(offset), F.coalesce("seen", F.lit(0))) != 0
+    marked = lookup(with_word, redelivered, [*series, "word"], spread_by=[offset])
+    return marked.where(is_new).select(*rows.columns)
