@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.statuses import refused_for_good, succeeded
+from logweir.functions.statuses import OK, refused_for_good, succeeded
 from logweir.operators.envelopes import decode
 from logweir.schemas import CALL_ORDER, POSITION, POSITION_KEY
 from logweir.sinks.endpoint import ClientFactory, EchoClient, RetryPolicy, call_endpoint
@@ -64,17 +64,21 @@ def still_unsent(requests: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def with_logged_answers(requests: DataFrame, calls: DataFrame, retry: RetryPolicy) -> DataFrame:
-    """Add the ``script`` for a ``ScriptedClient``: as many logged statuses as ``retry`` can use up."""
-    call_no = F.row_number().over(Window.partitionBy(*_ON_POSITION).orderBy(*CALL_ORDER))
-    in_order = F.sort_array(F.collect_list(F.struct("call_no", "http_status")))
+    """Add the ``script`` for a ``ScriptedClient``: a record's logged statuses, and then 200."""
+    tries = retry.max_retries + 1
+    in_order = Window.partitionBy(*_ON_POSITION).orderBy(*CALL_ORDER)
+    statuses = (F.lead("http_status", later, default=OK).over(in_order) for later in range(tries))
     scripts = (
         _distinct_calls(calls)
-        .withColumn("call_no", call_no)
-        .where(F.col("call_no") <= retry.max_retries + 1)
-        .groupBy(*_ON_POSITION)
-        .agg(in_order.http_status.alias("script"))
+        .withColumn("call_no", F.row_number().over(in_order))
+        # No later answer can be asked for. Spark applies this limit before the shuffle.
+        .where(F.col("call_no") <= tries)
+        .withColumn("script", F.array(*statuses))
+        .where(F.col("call_no") == 1)
+        .select(*POSITION, "script")
     )
-    return requests.join(scripts, _ON_POSITION, "left")
+    scripted = requests.join(scripts, _ON_POSITION, "left")
+    return scripted.withColumn("script", F.coalesce("script", F.lit([OK] * tries)))
 
 
 def _distinct_calls(calls: DataFrame) -> DataFrame:

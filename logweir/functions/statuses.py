@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+OK = 200
 TOO_MANY_REQUESTS = 429
 
 

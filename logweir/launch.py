@@ -20,7 +20,7 @@ from logweir.sinks.fanout import Sink, print_lines
 from logweir.sinks.http import HttpClient
 from logweir.sources.base import Source
 from logweir.sources.configured import open_topic
-from logweir.sources.exports import Export
+from logweir.sources.exports import Export, Replay
 from logweir.streaming import in_order, keyed, landing, watermarks, windows
 from logweir.streaming.deadlines import DeadlineJob
 from logweir.streaming.fanout_job import FanOutJob
@@ -59,6 +59,9 @@ def launch(name: str, spark: SparkSession, settings: Settings, follow: bool = Tr
         settings.integer("restart.attempts", job.restart_policy.max_restarts),
         settings.number("restart.delay.seconds", job.restart_policy.delay_seconds),
     )
+    if follow and isinstance(job.source, Replay):
+        log.warning("a staged export is not followed; set source.ordered or run the job again")
+        follow = False
     interval = settings.number("checkpoint.interval.seconds", CHECKPOINT_SECONDS)
     job.run(interval if follow else None, policy)
 
@@ -105,6 +108,8 @@ def _replay(spark: SparkSession, settings: Settings) -> Job:
     """Rewind every partition to replay.time, and run the staged job from there."""
     group_id, stages = settings.text("group.id"), _stages(settings)
     moment = settings.instant("replay.time", required=True)
+    # A broker can skip to a time by itself, which saves reading what lies before it.
+    settings = Settings(settings, {"starting.time": settings["replay.time"]})
     starts = consumers.offsets_for_time(open_topic(spark, settings).read(), moment)
     return _on_topic(SeekingJob, spark, settings, starts=starts, group_id=group_id, stages=stages)
 

@@ -1,31 +1,18 @@
 """Running totals and neighbours within groups of any size.
 
 A window partitioned by a group sorts the whole group in one task, and a lane, a partition or a hot
-key can hold a large part of a topic. Here a sample finds the large groups and points at which to
-cut them into slices of about equal size. Windows run within a slice, and what a slice takes over
-from the slices before it comes from a small table with one row per slice.
-
-The cut points are constants in the plan, so a task that is run again puts every row in the same
-slice. They only balance the work: any cut points give the same result.
+key can hold a large part of a topic. Here large groups are cut into slices. Windows run within a
+slice, and what a slice takes over from those before it comes from a table with one row per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from logweir.functions.records import as_column
-from logweir.session import shuffle_partitions
-
-SLICES_PER_TASK = 16
-MIN_SLICE_ROWS = 20_000
-SAMPLED_PER_SLICE = 20
-# Bounds the sample, the cut points and the table of carried values, whatever the input's size.
-MAX_SLICES = 32_768
-
-_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+from logweir.operators import slices
 
 
 @dataclass(frozen=True)
@@ -93,110 +80,63 @@ def running(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    measures: dict[str, Measure],
-    like: DataFrame | None = None,
+    measures: Mapping[str, Measure],
+    distinct: bool = False,
 ) -> DataFrame:
     """Add a column per measure, computed over each group in ascending ``order``.
 
     ``order`` should tell a group's rows apart: rows that tie stay in one slice, in no fixed order.
-    The call samples ``rows`` at once. Where they are costly to compute, ``like`` names cheaper
-    rows with about the same keys to sample instead, such as the input of a ``distinct``.
+    With ``distinct``, copies of a row count once. The call samples ``rows`` at once, so they should
+    be cheap to compute: a scan, or cached.
     """
-    cuts, cut_groups = _cut_points(rows if like is None else like, group, order)
-    if not cuts:
-        return _windowed(rows, group, order, measures).withColumns(
-            {name: m.combine(F.col(name), F.lit(None)) for name, m in measures.items()}
-        )
-
-    sliced = _with_slice(rows, [*group, *order], cuts, _group_hash(group).isin(cut_groups))
-    # Groups without a cut share the null key, whose one summary row carries nothing. Filtering
-    # them out instead would keep Spark from sharing a shuffle of ``rows`` between both uses.
-    slice_key = F.when(F.isnotnull("_slice"), F.struct(*group, "_slice"))
-
-    ordering = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    by_slice = Window.partitionBy(F.isnull("_key"), *(f"_key.{name}" for name in group))
-    carries = (
-        sliced.groupBy(slice_key.alias("_key"))
-        .agg(*(m.summary(ordering).alias(name) for name, m in measures.items()))
-        .select(
-            "_key",
-            *(
-                m.carried(F.col(name), by_slice.orderBy("_key._slice")).alias(f"_carried_{name}")
-                for name, m in measures.items()
-            ),
-        )
-    )
+    cuts = slices.find_cuts(rows, group, order)
+    sliced = slices.with_slice(rows, group, order, cuts) if cuts else rows
+    if distinct:
+        sliced = sliced.distinct()
+
+    if cuts:
+        # There are at most two slices for each cut, so slices.MAX_SLICES bounds this broadcast.
+        carries = F.broadcast(_carries(sliced, group, order, measures))
+        within = _within(sliced, [*group, "_slice"], order, measures)
+        both = within.join(carries, _slice_key(group).eqNullSafe(F.col("_slice_key")), "left")
+    else:
+        nothing_carried = {f"_carried_{name}": F.lit(None) for name in measures}
+        both = _within(sliced, group, order, measures).withColumns(nothing_carried)
 
     combined = (
-        m.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-        for name, m in measures.items()
-    )
-    return (
-        _windowed(sliced, [*group, "_slice"], order, measures)
-        .join(F.broadcast(carries), slice_key.eqNullSafe(F.col("_key")), "left")
-        .select(*rows.columns, *combined)
+        measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+        for name, measure in measures.items()
     )
+    return both.select(*rows.columns, *combined)
 
 
-def running_distinct(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+def _within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """``running`` over rows that may be repeated; copies of a row count once."""
-    return running(rows.distinct(), group, order, measures, like=rows)
+    """Add each measure as it is within ``group``. Sorting by a hash first saves comparing texts."""
+    window = Window.partitionBy("_hash", *group).orderBy(*order)
+    hashed = rows.withColumn("_hash", slices.group_hash(group))
+    return hashed.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
 
-def _group_hash(group: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *group)
+def _slice_key(group: Sequence[str]) -> Column:
+    # Groups without a cut share the null key, whose one row carries nothing. Filtering them out
+    # instead would keep Spark from sharing the shuffle of a distinct between both uses of the rows.
+    return F.when(F.isnotnull("_slice"), F.struct(*group, "_slice"))
 
 
-def _windowed(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+def _carries(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Add each measure as it is within ``group``. Sorting by a hash first saves comparing texts."""
-    window = Window.partitionBy("_hash", *group).orderBy(*order)
-    return (
-        rows.withColumn("_hash", _group_hash(group))
-        .withColumns({name: m.within(window) for name, m in measures.items()})
-        .drop("_hash")
+    """For each slice, what each measure takes over from the slices before it in its group."""
+    key = F.col("_slice_key")
+    ordering = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    summaries = sliced.groupBy(_slice_key(group).alias("_slice_key")).agg(
+        *(measure.summary(ordering).alias(name) for name, measure in measures.items())
     )
-
-
-def _cut_points(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str]
-) -> tuple[list[str], set[int]]:
-    """Keys at which to cut, as JSON in ascending order, and the hashes of their groups."""
-    row_count = rows.count()
-    wanted = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    slices = min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES)
-    if slices < 2:
-        return [], set()
-
-    keys = [*group, *order]
-    fraction = min(1.0, slices * SAMPLED_PER_SLICE / row_count)
-    place = F.row_number().over(Window.partitionBy(_group_hash(group)).orderBy(*order))
-    # The sample has about SAMPLED_PER_SLICE * MAX_SLICES rows at most, so one task can sort it.
-    cuts = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .repartition(1)
-        .distinct()
-        .withColumn("_place", place)
-        .where(F.col("_place") % SAMPLED_PER_SLICE == 0)
-        .sortWithinPartitions(*keys)
-        .select(F.to_json(F.struct(*keys), _EXACT_TIMES), _group_hash(group))
-        .collect()
+    window = Window.partitionBy(key.isNull(), *(key[name] for name in group)).orderBy(key["_slice"])
+    carried = (
+        measure.carried(F.col(name), window).alias(f"_carried_{name}")
+        for name, measure in measures.items()
     )
-    return [key for key, _ in cuts], {group_hash for _, group_hash in cuts}
-
-
-def _with_slice(rows: DataFrame, keys: Sequence[str], cuts: list[str], is_cut: Column) -> DataFrame:
-    """Where ``is_cut``, add ``_slice``: how many cut points a row has reached, by binary search."""
-    cut_list = ArrayType(rows.select(*keys).schema)
-    key, found = F.struct(*keys), F.col("_slice")
-    rows = rows.withColumn("_slice", F.when(is_cut, 0))
-    for level in reversed(range(len(cuts).bit_length())):
-        step = 1 << level
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_list)
-        is_reached = (F.get(pivots, found) <= key).eqNullSafe(True)
-        rows = rows.withColumn("_slice", 2 * found + is_reached.cast("int"))
-    return rows
+    return summaries.select(key, *carried)

@@ -46,10 +46,11 @@ def status_lines_in_time_order(
     Record time also stands in for the clock, so the same records always give the same lines.
     """
     valued = records.where(F.isnotnull("record_value"))
-    counted = ordered.running_distinct(
+    counted = ordered.running(
         valued.select(*POSITION, "record_ts", lane_of(lanes).alias("lane")),
         ["lane"],
         ["record_ts", *POSITION],
         {"record_count": ordered.count()},
+        distinct=True,
     )
     return with_status_line(counted, start, F.col("record_ts"))

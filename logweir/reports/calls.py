@@ -13,11 +13,12 @@ from logweir.schemas import CALL_ORDER, PARTITION, POSITION, POSITION_KEY
 
 def outcomes(calls: DataFrame) -> DataFrame:
     """One row per record that was called: ``failed``, ``delivered``, or ``duplicated``."""
-    counted = ordered.running_distinct(
+    counted = ordered.running(
         calls.select(*POSITION, *CALL_ORDER, "http_status"),
         POSITION_KEY,
         CALL_ORDER,
         {"call_no": ordered.count(), "successes": ordered.total(succeeded().cast("int"))},
+        distinct=True,
     )
     successes = F.col("successes")
     outcome = F.when(successes == 0, "failed").when(successes == 1, "delivered")
@@ -78,22 +79,17 @@ def peak_in_flight(calls: DataFrame) -> DataFrame:
     """For each hour, the most calls that were open at once when a call began, and when that was."""
     start = F.unix_micros("called_at")
     end = start + F.col("latency_ms").cast("bigint") * clock.MILLISECOND
-    spans = calls.where(F.col("latency_ms") > 0).select(
-        "call_id", start.alias("moment"), end.alias("end")
+    both_ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("moment", "change")
+    changes = calls.where(F.col("latency_ms") > 0).select(both_ends, "call_id")
+    # Of the calls that begin at one moment only the last sees them all, but it is their peak.
+    loads = ordered.running(
+        changes, [], changes.columns, {"load": ordered.total("change")}, distinct=True
     )
-    both_ends = F.stack(F.lit(2), "moment", F.lit(1), F.lit(1), "end", F.lit(0), F.lit(-1))
-    moments = (
-        spans.distinct()
-        .select(both_ends.alias("moment", "calls", "change"))
-        .groupBy("moment")
-        .agg(*sums("calls", "change"))
-    )
-    loads = ordered.running(moments, [], ["moment"], {"load": ordered.total("change")}, like=spans)
     called_at = F.timestamp_micros("moment")
     return (
-        loads.where(F.col("calls") > 0)
+        loads.where(F.col("change") > 0)
         .groupBy(clock.floor_time(called_at, clock.HOUR).alias("hour_start"), "load")
-        .agg(*sums("calls"), F.min(called_at).alias("first_at"))
+        .agg(F.count("*").alias("calls"), F.min(called_at).alias("first_at"))
         .groupBy("hour_start")
         .agg(
             *sums("calls"),

@@ -55,11 +55,12 @@ def lag(commits: DataFrame, records: DataFrame, partitions: DataFrame) -> DataFr
 
 def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
     """The commits that moved a group backward, and how many records it therefore read again."""
-    steps = ordered.running_distinct(
+    steps = ordered.running(
         commits.select(*_CONSUMER, "commit_ts", F.col("committed_offset").alias("to_offset")),
         _CONSUMER,
         ["commit_ts", "to_offset"],
         {"from_offset": ordered.previous("to_offset")},
+        distinct=True,
     )
     both_ends = steps.where(F.col("to_offset") < F.col("from_offset")).withColumn(
         "end", F.explode(F.array("to_offset", "from_offset"))
@@ -84,8 +85,8 @@ def commit_delay(records: DataFrame, commits: DataFrame, group_id: str) -> DataF
         .unionByName(covers, allowMissingColumns=True)
         .withColumns({"from_end": -F.col("record_offset"), "is_record": F.isnull("commit_ts")})
     )
-    covered = ordered.running_distinct(
-        merged, PARTITION, ["from_end", "is_record"], {"committed_at": ordered.lowest("commit_ts")}
+    covered = ordered.running(
+        merged, PARTITION, ["from_end", "is_record"], {"committed_at": ordered.lowest("commit_ts")}, distinct=True
     )
     delay = clock.micros_between("record_ts", "committed_at")
     return covered.where("is_record").select(*POSITION, "committed_at", delay.alias("delay_us"))

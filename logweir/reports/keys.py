@@ -17,7 +17,7 @@ def _keyed(records: DataFrame, *columns: Column | str) -> DataFrame:
 
 def running_counts(records: DataFrame) -> DataFrame:
     """Each record's place among its key's records by time, and the time since the first and last."""
-    counted = ordered.running_distinct(
+    counted = ordered.running(
         _keyed(records, "record_ts"),
         ["key_text"],
         ["record_ts", *POSITION],
@@ -26,6 +26,7 @@ def running_counts(records: DataFrame) -> DataFrame:
             "first_ts": ordered.lowest("record_ts"),
             "previous_ts": ordered.highest_before("record_ts"),
         },
+        distinct=True,
     )
     return counted.select(
         *POSITION,
@@ -62,11 +63,12 @@ def partition_drift(records: DataFrame) -> DataFrame:
     ``moves`` counts how often a key changes partition from one record to the next in time.
     """
     key = ["key_text", "topic"]
-    steps = ordered.running_distinct(
+    steps = ordered.running(
         _keyed(records, "record_ts"),
         key,
         ["record_ts", "partition_no", "record_offset"],
         {"came_from": ordered.previous("partition_no")},
+        distinct=True,
     )
     in_partition = steps.groupBy(*key, "partition_no").agg(
         F.count("*").alias("records"),

@@ -43,7 +43,7 @@ def offset_audit(records: DataFrame, partitions: DataFrame) -> DataFrame:
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Each range of offsets that is missing inside a partition, with the times on either side."""
-    neighbours = ordered.running_distinct(
+    neighbours = ordered.running(
         records.select(*POSITION, "record_ts"),
         PARTITION,
         ["record_offset"],
@@ -51,6 +51,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
             "offset_before": ordered.highest_before("record_offset"),
             "ts_before": ordered.previous("record_ts"),
         },
+        distinct=True,
     )
     gap_start, gap_end = F.col("offset_before") + 1, F.col("record_offset") - 1
     return neighbours.where(gap_start <= gap_end).select(
@@ -97,11 +98,12 @@ def late_by_delay(
     records: DataFrame, delays_seconds: Sequence[int] = (0, 1, 10, 60, 600, 3_600, 86_400)
 ) -> DataFrame:
     """For each topic and delay, the records that lag a lower offset of their partition by more."""
-    judged = ordered.running_distinct(
+    judged = ordered.running(
         records.where(has_timestamp()).select(*POSITION, "record_ts"),
         PARTITION,
         ["record_offset"],
         {"high_ts": ordered.highest_before("record_ts")},
+        distinct=True,
     )
     late_by = clock.micros_between("record_ts", "high_ts")
     counts = (

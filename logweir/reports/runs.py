@@ -141,7 +141,7 @@ def _readings(samples: DataFrame, metric_name: str) -> DataFrame:
 
 def _counter_steps(samples: DataFrame) -> DataFrame:
     """Each counter reading with its ``increase``. A counter that fell was reset, and began at 0."""
-    steps = ordered.running_distinct(
+    steps = ordered.running(
         _readings(samples, COUNTER),
         _LANE,
         ["sample_ts"],
@@ -149,6 +149,7 @@ def _counter_steps(samples: DataFrame) -> DataFrame:
             "previous_value": ordered.previous("metric_value"),
             "previous_ts": ordered.highest_before("sample_ts"),
         },
+        distinct=True,
     )
     value, previous = F.col("metric_value"), F.col("previous_value")
     increase = F.when(value >= previous, value - previous).otherwise(value)

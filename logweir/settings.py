@@ -21,6 +21,9 @@ SOURCE_DEFAULTS = {
 SECRET_WORDS = ("password", "jaas")
 MASK = "***"
 
+# Logs are more careful still, since any consumer property can be passed through.
+_NOT_LOGGED = re.compile("|".join((*SECRET_WORDS, "secret", "token", r"\.key$")), re.IGNORECASE)
+
 # Prefixes that mark a JVM system property or a Spark setting as a job setting.
 _SYSTEM_PREFIXES = ("logweir.", "spark.logweir.")
 _BLANKS = " \t"
@@ -56,8 +59,7 @@ def system_properties(spark: SparkSession) -> dict[str, str]:
 
 def masked(settings: Mapping[str, str]) -> dict[str, str]:
     """A copy that is safe to log."""
-    secret = re.compile("|".join(SECRET_WORDS), re.IGNORECASE | re.ASCII)
-    return {name: MASK if secret.search(name) else value for name, value in settings.items()}
+    return {name: MASK if _NOT_LOGGED.search(name) else value for name, value in settings.items()}
 
 
 def parse_instant(text: str) -> datetime:

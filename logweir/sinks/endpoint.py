@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweir.functions.statuses import TOO_MANY_REQUESTS, succeeded
+from logweir.functions.statuses import OK, TOO_MANY_REQUESTS, succeeded
 
 # Tasks carry this module's code with them, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,19 +54,17 @@ class EchoClient(Client):
     """Stands in for an endpoint: accepts every request and answers with its body."""
 
     def send(self, requests: pa.RecordBatch, attempt: int) -> Replies:
-        return Replies(pa.repeat(200, len(requests)), requests["body"])
+        return Replies(pa.repeat(OK, len(requests)), requests["body"])
 
 
 class ScriptedClient(Client):
     """Stands in for an unreliable endpoint, to rehearse a retry policy against logged answers.
 
-    It answers a record's tries with the statuses in its column ``script``, and then with 200.
+    It answers a record's tries with the statuses in its column ``script``, one after the other.
     """
 
     def send(self, requests: pa.RecordBatch, attempt: int) -> Replies:
-        scripts = requests["script"].to_pylist()
-        statuses = [s[attempt - 1] if attempt <= len(s or ()) else 200 for s in scripts]
-        return Replies(pa.array(statuses, pa.int32()), requests["body"])
+        return Replies(pc.list_element(requests["script"], attempt - 1), requests["body"])
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.errors import SettingsError
+from logweir.functions import clock
 from logweir.settings import Settings, masked
 from logweir.sources.base import Source
 
@@ -47,6 +48,9 @@ def reader_options(settings: Settings) -> dict[str, str]:
             username=_quotable(settings.text("sasl.username")),
             password=_quotable(settings["sasl.password"]),
         )
+    if starting_time := settings.instant("starting.time"):
+        options["startingTimestamp"] = str(clock.epoch_micros(starting_time) // clock.MILLISECOND)
+        options["startingOffsetsByTimestampStrategy"] = "latest"
     names = {name: f"kafka.{name}" for name in _CLIENT_SETTINGS} | _CONNECTOR_OPTIONS
     options |= {option: settings[name] for name, option in names.items() if settings.get(name)}
 

@@ -61,11 +61,12 @@ class DeadlineJob(Job):
             {"from_end": -F.unix_micros(moment), "is_record": F.isnull("call_id")}
         )
         call = F.when(~F.col("is_record"), F.struct("called_at", "call_id"))
-        records = ordered.running_distinct(
+        records = ordered.running(
             timeline,
             POSITION_KEY,
             ["from_end", "is_record", "call_id"],
             {"next_call": ordered.lowest(call)},
+            distinct=True,
         ).where("is_record")
         in_time = clock.micros_between("record_ts", "next_call.called_at") <= self.deadline
         matched = records.withColumn("call", F.when(in_time, F.col("next_call")))

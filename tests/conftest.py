@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from logweir.operators import joins, ordered
+from logweir.operators import joins, slices
 from logweir.session import CHECKPOINT_DIR, build_session
 from logweir.sinks.tables import MergedTable
 from tests.building import write_tables
@@ -52,7 +52,7 @@ def odd_dir(spark, odd, tmp_path_factory) -> str:
 @pytest.fixture
 def as_at_scale(monkeypatch):
     """Makes small inputs take the paths of large ones: sliced groups and no broadcasts."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
-    monkeypatch.setattr(ordered, "SAMPLED_PER_SLICE", 3)
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(slices, "SAMPLED_PER_SLICE", 3)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(MergedTable, "SMALL_BYTES", 0)

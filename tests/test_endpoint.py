@@ -16,7 +16,7 @@ from tests.comparing import rows_of
 
 
 def test_only_passing_failures_are_retried_and_only_so_often(spark):
-    scripts = [None, [204], [400], [None, 429, 503], [500] * 4, [None] * 5, [599, 600]]
+    scripts = [[200], [204], [400], [None, 429, 503, 200], [500] * 4, [None] * 5, [599, 600]]
     requests = frame(
         spark,
         (("t", 0, offset, "body", script) for offset, script in enumerate(scripts)),

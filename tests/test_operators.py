@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.operators import joins, offsets, ordered
+from logweir.operators import joins, offsets, ordered, slices
 from logweir.schemas import POSITION_FIELDS
 from logweir.session import session_settings
 from tests.building import at, frame
@@ -50,9 +50,9 @@ def running_by_brute_force(rows: list[tuple]) -> set[tuple]:
     return expected
 
 
-@pytest.mark.parametrize("min_slice_rows", [1, 40, ordered.MIN_SLICE_ROWS])
+@pytest.mark.parametrize("min_slice_rows", [1, 40, slices.MIN_SLICE_ROWS])
 def test_running_values_do_not_depend_on_the_slices(spark, monkeypatch, min_slice_rows):
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", min_slice_rows)
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", min_slice_rows)
     rows = skewed_rows(1500)
     measures = {
         "place": ordered.count(),
@@ -62,13 +62,13 @@ def test_running_values_do_not_depend_on_the_slices(spark, monkeypatch, min_slic
         "previous": ordered.previous("amount"),
     }
     repeated = frame(spark, rows + rows[:100] + rows[:1] * 700, SCHEMA)
-    found = rows_of(ordered.running_distinct(repeated, ["name"], ["moment", "serial"], measures))
+    found = rows_of(ordered.running(repeated, ["name"], ["moment", "serial"], measures, distinct=True))
     assert len(found) == len(rows)
     assert set(found) == running_by_brute_force(rows)
 
 
 def test_a_hot_group_with_tied_times_is_spread_over_the_tasks(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 10)
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 10)
     with session_settings(spark, AS_AT_SCALE):
         rows = frame(spark, skewed_rows(12_000), SCHEMA)
         counted = ordered.running(rows, ["name"], ["moment", "serial"], {"place": ordered.count()})

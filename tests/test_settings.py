@@ -43,7 +43,8 @@ def test_typed_settings_treat_an_empty_value_as_unset():
 
 
 def test_credentials_show_neither_in_print_nor_in_errors():
-    settings = Settings({"ssl.PassWord": "made-up", "sasl.jaas.config": "made-up", "topic": "t"})
+    secrets = ("ssl.PassWord", "sasl.jaas.config", "kafka.ssl.keystore.key")
+    settings = Settings(dict.fromkeys(secrets, "made-up"), {"topic": "t"})
     with pytest.raises(SettingsError) as refusal:
         settings.integer("ssl.PassWord")
     assert "made-up" not in f"{settings} {refusal.value} {refusal.value.__cause__}"

@@ -93,6 +93,11 @@ def test_consumer_properties_pass_through_but_named_settings_win():
     assert (options["kafka.max.poll.records"], options["maxOffsetsPerTrigger"]) == ("9", "50")
 
 
+def test_a_subscription_can_start_at_a_time():
+    options = kafka.reader_options(Settings(BROKER, {"topic": "t", "starting.time": "1970-01-02"}))
+    assert options["startingTimestamp"] == "86400000"
+
+
 def test_sasl_without_credentials_is_refused():
     with pytest.raises(SettingsError, match="SASL needs"):
         kafka.reader_options(Settings(SOURCE_DEFAULTS, BROKER, {"sasl.password": ""}))
