@@ -77,6 +77,7 @@ def merge_into_store(
         .otherwise("updated")
     )
     is_written = F.col("merge_action").isin("inserted", "updated")
+    written_at = clock.instant(merged_at)
     merged = (
         fresh.join(stored.withColumn("is_stored", F.lit(True)), list(POSITION_KEY), "full")
         .withColumn("merge_action", action)
@@ -84,7 +85,7 @@ def merge_into_store(
             {
                 "record_key": F.coalesce("key_text", "record_key"),
                 "record_value": F.coalesce("value_text", "record_value"),
-                "saved_at": F.when(is_written, clock.instant(merged_at)).otherwise(F.col("saved_at")),
+                "saved_at": F.when(is_written, written_at).otherwise(F.col("saved_at")),
             }
         )
     )

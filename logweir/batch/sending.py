@@ -20,7 +20,7 @@ def send_once(
 ) -> DataFrame:
     """Send the requests that no earlier run on ``folder`` has sent, and return all outcomes.
 
-    Outcomes go to the table ``responses``, and those that weren't delivered also to ``undelivered``.
+    Outcomes go to the table ``responses``, and the failures among them also to ``undelivered``.
     """
     spark = requests.sparkSession
     schema = call_endpoint(requests).schema.toNullable().toDDL()
@@ -37,7 +37,8 @@ def send_once(
 def requests_for(records: DataFrame) -> DataFrame:
     """One request for each record that has a key and a value, with the value as its ``body``."""
     envelopes = decode(records, on_null="drop")
-    return envelopes.select(*POSITION, F.col("value_text").alias("body")).dropDuplicates(_ON_POSITION)
+    requests = envelopes.select(*POSITION, F.col("value_text").alias("body"))
+    return requests.dropDuplicates(_ON_POSITION)
 
 
 def still_unsent(requests: DataFrame, calls: DataFrame) -> DataFrame:

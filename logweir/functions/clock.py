@@ -75,19 +75,19 @@ def iso_text(moment: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSSSS`` in UTC; ``date_format`` would use the session's zone."""
     micros = F.unix_micros(as_column(moment))
 
-    def digits(within: int, unit: int, width: int) -> Column:
-        return F.lpad(truncating_div(F.pmod(micros, F.lit(within)), unit).cast("string"), width, "0")
+    def digits(within: int, unit: int, width: int = 2) -> Column:
+        number = truncating_div(F.pmod(micros, F.lit(within)), unit)
+        return F.lpad(number.cast("string"), width, "0")
 
-    time = F.concat_ws(":", digits(DAY, HOUR, 2), digits(HOUR, MINUTE, 2), digits(MINUTE, SECOND, 2))
-    return F.concat(
-        utc_date(moment).cast("string"), F.lit("T"), time, F.lit("."), digits(SECOND, 1, 6)
-    )
+    time = F.concat_ws(":", digits(DAY, HOUR), digits(HOUR, MINUTE), digits(MINUTE, SECOND))
+    fraction = digits(SECOND, 1, width=6)
+    return F.concat(utc_date(moment).cast("string"), F.lit("T"), time, F.lit("."), fraction)
 
 
 def parse_utc(text: Column) -> Column:
-    """An ISO time without a zone, read as UTC and cut to microseconds; null if there is no such time."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, text.try_cast("timestamp_ntz")))
+    """An ISO time without a zone, read as UTC and cut to microseconds; null if it is invalid."""
+    epoch, local = F.lit("1970-01-01").cast("timestamp_ntz"), text.try_cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, local))
 
 
 def elapsed(start: Column | str, end: Column | str) -> Elapsed:

@@ -131,7 +131,7 @@ def _latest_values(spark: SparkSession, settings: Settings) -> Job:
 
 @_job(DeadlineJob.name)
 def _deadlines(spark: SparkSession, settings: Settings) -> Job:
-    """Match the topic with the call log at calls.path, to flag records that weren't sent in time."""
+    """Match the topic with the call log at calls.path, to flag records not sent in time."""
     records, calls = open_topic(spark, settings), _call_log(spark, settings)
     return DeadlineJob(records, calls, settings.text("job.folder"))
 

@@ -21,7 +21,9 @@ WILDCARD = "<*>"
 _VALUES = "|".join((r"\B'[^']*+'?", r'\{".*\}|\{".*', r'"[^"]*+"?', r"-?\d(?:[\d:.T-]*\d)?"))
 
 
-def templates_by_attempt(printed: DataFrame, min_share: float = 0.05, min_lines: int = 2) -> DataFrame:
+def templates_by_attempt(
+    printed: DataFrame, min_share: float = 0.05, min_lines: int = 2
+) -> DataFrame:
     """How often each attempt printed each template, and how widespread the template is.
 
     A word is kept if at least ``min_lines`` lines and ``min_share`` of its family have it.
@@ -50,14 +52,17 @@ def templates_by_attempt(printed: DataFrame, min_share: float = 0.05, min_lines:
 
 
 def _shapes(printed: DataFrame) -> DataFrame:
-    """The lines of each attempt with their obvious values masked, which makes most of them equal."""
+    """Each attempt's lines with their obvious values masked, which makes most of them equal."""
     masked = printed.where(F.isnotnull("line_text")).withColumn(
         "shape", F.regexp_replace("line_text", _VALUES, WILDCARD)
     )
     return (
         offsets.packed(masked, ("attempt_id", "shape", "line_no"))
         .groupBy("attempt_id", "shape")
-        .agg(offsets.count_bits("bits").alias("lines"), F.min("first_offset").alias("first_line_no"))
+        .agg(
+            offsets.count_bits("bits").alias("lines"),
+            F.min("first_offset").alias("first_line_no"),
+        )
     )
 
 
@@ -66,11 +71,11 @@ def _words(shape: str) -> Column:
 
 
 def _templates(shapes: DataFrame, min_share: float, min_lines: int) -> DataFrame:
-    """The ``template`` of each distinct ``shape``. Families and words are handled by their hashes."""
+    """The ``template`` of each distinct ``shape``. Families and words go by their hashes."""
     in_family = shapes.withColumn("family", F.xxhash64(_words("shape")[0]))
     family_sizes = in_family.groupBy("family").agg(F.sum("lines").alias("family_lines"))
     word_counts = (
-        in_family.select("family", "lines", F.explode(F.array_distinct(_words("shape"))).alias("word"))
+        in_family.withColumn("word", F.explode(F.array_distinct(_words("shape"))))
         .groupBy("family", F.xxhash64("word").alias("word_hash"))
         .agg(*sums("lines"))
         .where(F.col("lines") >= min_lines)

@@ -44,7 +44,8 @@ def forecast_day(records: DataFrame, day_start: datetime, history_days: int = 6)
 
     share = F.try_divide(total("own", *PARTITION), total("own", "topic"))
     to_profile = F.coalesce(share * total("own", "topic", "hour_start") - F.col("own"), F.lit(0))
-    explained = F.try_divide(total("noise", *PARTITION), total(F.col("to_profile") ** 2, *PARTITION))
+    distance = total(F.col("to_profile") ** 2, *PARTITION)
+    explained = F.try_divide(total("noise", *PARTITION), distance)
     forecast = F.col("own") + F.least(explained, F.lit(1.0)) * F.col("to_profile")
     return hours.withColumn("to_profile", to_profile).select(
         *PARTITION,
@@ -55,11 +56,12 @@ def forecast_day(records: DataFrame, day_start: datetime, history_days: int = 6)
 
 
 def _hourly_counts(records: DataFrame, day_start: datetime, history_days: int) -> DataFrame:
-    """For each partition, a map from hours since the day's start to records. Older ones share a key."""
-    hours_since = clock.floor_div(clock.micros_between(clock.instant(day_start), "record_ts"), clock.HOUR)
-    slot = F.greatest(hours_since, F.lit(-24 * history_days - 1))
+    """Each partition's records by hours since the day's start. All before the history share one."""
+    since_start = clock.micros_between(clock.instant(day_start), "record_ts")
+    slot = F.greatest(clock.floor_div(since_start, clock.HOUR), F.lit(-24 * history_days - 1))
+    in_slots = records.where(since_start < clock.DAY).withColumn("slot", slot)
     return (
-        offsets.packed(records.where(hours_since < 24).withColumn("slot", slot), ("slot", *POSITION))
+        offsets.packed(in_slots, ("slot", *POSITION))
         .groupBy(*PARTITION, "slot")
         .agg(offsets.count_bits("bits").alias("records"))
         .groupBy(*PARTITION)

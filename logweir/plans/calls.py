@@ -26,7 +26,11 @@ def _records_and_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def rest_call_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the REST stage's retries against an endpoint that answers as the call log did."""
+    """Rehearse the REST stage's retries against an endpoint that answers as the call log did.
+
+    Timeouts, 429 and server errors are tried again up to three times. Each record with a key and a
+    value gives a row with its number of ``calls`` and whether it was ``delivered``.
+    """
     records, logged = _records_and_calls(spark, data_dir)
     retry = RetryPolicy(first_delay_seconds=0.0)
     requests = sending.with_logged_answers(sending.requests_for(records), logged, retry)
@@ -53,7 +57,11 @@ FROM answered
 
 
 def rest_redrive_unsent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send again the records that never reached the endpoint and weren't refused for good."""
+    """Send again the records that never reached the endpoint and weren't refused for good.
+
+    This makes up for an outage without repeating what got through. The ``reason`` for sending is
+    ``never_called``, or ``gave_up`` if all ``earlier_calls`` failed.
+    """
     records, logged = _records_and_calls(spark, data_dir)
     requests = sending.still_unsent(sending.requests_for(records), logged)
     outcomes = sending.send_once(requests, new_work_folder(spark, "redrive"))
@@ -71,7 +79,11 @@ HAVING NOT bool_or({sql.SUCCEEDED}) AND last(
 
 
 def rest_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One outcome per called record, showing those never delivered and those delivered twice."""
+    """One outcome per called record, showing those never delivered and those delivered twice.
+
+    The ``outcome`` is ``failed``, ``delivered`` or ``duplicated`` for no, one or more successful
+    calls. ``failures_first`` counts the calls before the first success.
+    """
     return calls.outcomes(read_table(spark, data_dir, "rest_calls"))
 
 
@@ -87,7 +99,12 @@ FROM {sql.CALLS} GROUP BY {sql.POSITION}
 
 
 def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the input topic, the stored records and the call log, partition by partition."""
+    """Reconcile the input topic, the stored records and the call log, partition by partition.
+
+    Records with a key and a value are ``due``, and are split by whether they were saved and sent;
+    stray ones were saved or sent without being due. ``restart_offset`` is the first due record that
+    isn't complete.
+    """
     records, logged = _records_and_calls(spark, data_dir)
     return calls.reconcile(records, read_table(spark, data_dir, "stored_records"), logged)
 
@@ -114,7 +131,11 @@ FROM (
 
 
 def call_deadline_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the record stream with the call stream, flagging records not sent within ten minutes."""
+    """Match the record stream with the call stream, flagging records not sent within ten minutes.
+
+    Each record with a key, a value and a timestamp gives a row. If it was ``on_time``, ``call_id``
+    is its earliest successful call within the deadline.
+    """
     job = DeadlineJob(
         Export.of_table(spark, data_dir, "input_records"),
         Export.of_table(spark, data_dir, "rest_calls"),
@@ -137,7 +158,12 @@ WHERE {sql.IS_COMPLETE} AND ts_type <> -1 GROUP BY r.topic, r.partition_no, r.re
 
 
 def endpoint_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly counts of the endpoint's successes and failures, with its latency."""
+    """Keep hourly counts of the endpoint's successes and failures, with its latency.
+
+    Each call is one of ``succeeded``, ``throttled``, ``server_errors``, ``timeouts`` and
+    ``refused``, which tells an overloaded endpoint from bad records. A late row revises its own
+    hour.
+    """
     job = run_on(spark, data_dir, ["rest_calls"], EndpointHealthJob)
     return job.table.read().drop("timed_calls", "total_latency_ms")
 
@@ -155,7 +181,11 @@ FROM {sql.CALLS} GROUP BY hour_start
 
 
 def peak_calls_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most calls in flight at once in each hour, to size the REST stage's parallelism."""
+    """The most calls in flight at once in each hour, to size the REST stage's parallelism.
+
+    The load is taken whenever a call begins, and includes calls from earlier hours. Calls without a
+    positive latency are left out.
+    """
     return calls.peak_in_flight(read_table(spark, data_dir, "rest_calls"))
 
 
@@ -167,14 +197,19 @@ WITH changes AS (
 ), loads AS (
     SELECT *, (sum(change) OVER (ORDER BY moment))::BIGINT AS in_flight FROM changes
 )
-SELECT date_trunc('hour', moment) AS hour_start, count(*) AS calls, max(in_flight) AS peak_in_flight,
+SELECT date_trunc('hour', moment) AS hour_start, count(*) AS calls,
+    max(in_flight) AS peak_in_flight,
     first(moment ORDER BY in_flight DESC, moment) AS peak_at
 FROM loads WHERE change = 1 GROUP BY hour_start
 """
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, day by day, how long records take to their first successful call."""
+    """Estimate, day by day, how long records take to their first successful call.
+
+    This is the delay from end to end, in microseconds; it is negative where clocks differ. Each
+    percentile is a delay that occurs, within 0.05% of its true rank.
+    """
     return quantiles.delivery_delays(*_records_and_calls(spark, data_dir))
 
 
@@ -184,7 +219,11 @@ def call_failure_risk(
     train_until: datetime = TRAIN_UNTIL,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Learn which records fail their first call, save the model, and score the later records."""
+    """Learn which records fail their first call, save the model, and score the later records.
+
+    Records that were first called from ``train_until`` on give a row each. Their ``risk`` comes
+    from the record alone, as it would before sending, and ``failed`` says what then happened.
+    """
     records, logged = _records_and_calls(spark, data_dir)
     called = failure_risk.with_first_call(failure_risk.with_traits(records), logged)
     called = materialized(called, "first-calls")

@@ -1,7 +1,8 @@
 """All named queries, for the command line and for tests."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,9 +27,18 @@ class Query(NamedTuple):
     sql: str | None
 
 
-QUERIES = {
-    name: Query(function, function.__doc__.splitlines()[0], vars(module).get(f"{name.upper()}_SQL"))
-    for module in (status, staged, landing, contents, partitions, keys, consumers, calls, workers, runs)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
-}
+def _queries_of(*modules: ModuleType) -> Iterator[tuple[str, Query]]:
+    """Each public function that one of the modules defines is a query."""
+    for module in modules:
+        for name, function in vars(module).items():
+            is_own = inspect.isfunction(function) and function.__module__ == module.__name__
+            if is_own and not name.startswith("_"):
+                purpose = inspect.getdoc(function).splitlines()[0]
+                yield name, Query(function, purpose, getattr(module, f"{name.upper()}_SQL", None))
+
+
+QUERIES = dict(
+    _queries_of(
+        status, staged, landing, contents, partitions, keys, consumers, calls, workers, runs
+    )
+)

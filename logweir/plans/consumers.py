@@ -14,7 +14,12 @@ HOURS_IN_A_WEEK = 168
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each group is behind on each partition, and whether its position has expired."""
+    """How far each group is behind on each partition, and whether its position has expired.
+
+    ``offset_lag`` counts offsets and ``unread_records`` only those that exist. ``lag_state`` is
+    ``unknown`` for a partition that the broker doesn't list, else ``expired``, ``ahead``,
+    ``caught_up`` or ``behind``.
+    """
     return consumers.lag(
         read_table(spark, data_dir, "offset_commits"),
         read_all_records(spark, data_dir),
@@ -48,7 +53,11 @@ def consumer_backlog_history(
     first_check: datetime = FIRST_CHECK,
     checks: int = HOURS_IN_A_WEEK,
 ) -> DataFrame:
-    """Each group's backlog on the input topic, hour by hour."""
+    """Each group's backlog on the input topic, hour by hour, to see when it fell behind.
+
+    A group has a row for each partition and ``check_time`` from its first commit on.
+    ``backlog_records`` were stamped by then and lay at or above the offset committed by then.
+    """
     commits = read_table(spark, data_dir, "offset_commits")
     records = read_table(spark, data_dir, "input_records")
     return consumers.backlog_history(commits, records, first_check, checks)
@@ -56,8 +65,8 @@ def consumer_backlog_history(
 
 CONSUMER_BACKLOG_HISTORY_SQL = f"""
 SELECT group_id, topic, partition_no, check_time, committed_offset,
-    {sql.count_if("ts_type <> -1 AND record_ts <= check_time AND record_offset >= committed_offset")}
-        AS backlog_records
+    count(*) FILTER (ts_type <> -1 AND record_ts <= check_time
+        AND record_offset >= committed_offset) AS backlog_records
 FROM (
     SELECT group_id, topic, partition_no, check_time,
         last(committed_offset ORDER BY commit_ts, committed_offset) AS committed_offset
@@ -70,7 +79,11 @@ GROUP BY group_id, topic, partition_no, check_time, committed_offset
 
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a group's offset moved backward, and how many records it then processed again."""
+    """Where a group's offset moved backward, and how many records it then processed again.
+
+    This explains repeated side effects. There is a row for each commit below the one before it, and
+    ``replayed_records`` leaves gaps out.
+    """
     commits = read_table(spark, data_dir, "offset_commits")
     return consumers.rewinds(commits, read_all_records(spark, data_dir))
 
@@ -80,7 +93,8 @@ SELECT group_id, topic, partition_no, commit_ts, from_offset, to_offset,
     {sql.count_if("record_offset >= to_offset AND record_offset < from_offset")} AS replayed_records
 FROM (
     SELECT *, committed_offset AS to_offset, lag(committed_offset) OVER (
-        PARTITION BY group_id, topic, partition_no ORDER BY commit_ts, committed_offset) AS from_offset
+        PARTITION BY group_id, topic, partition_no ORDER BY commit_ts, committed_offset
+    ) AS from_offset
     FROM {sql.COMMITS} QUALIFY to_offset < from_offset
 ) LEFT JOIN {sql.ALL_POSITIONS} USING (topic, partition_no)
 GROUP BY group_id, topic, partition_no, commit_ts, from_offset, to_offset
@@ -90,7 +104,11 @@ GROUP BY group_id, topic, partition_no, commit_ts, from_offset, to_offset
 def commit_delay(
     spark: SparkSession, data_dir: str, group_id: str = SOURCE_DEFAULTS["group.id"]
 ) -> DataFrame:
-    """When the staged job's group first committed past each record of the input topic."""
+    """When the staged job's group first committed past each record of the input topic.
+
+    Until ``committed_at`` a restart would have replayed the record. It is null for a record that no
+    commit covers yet.
+    """
     records = read_table(spark, data_dir, "input_records")
     return consumers.commit_delay(records, read_table(spark, data_dir, "offset_commits"), group_id)
 

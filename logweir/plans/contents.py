@@ -12,7 +12,11 @@ from logweir.streaming.windows import PayloadTotalsJob
 
 
 def decode_health_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which producers send the null, empty, malformed or huge records, day by day."""
+    """Which producers send the null, empty, malformed or huge records, day by day.
+
+    A producer is named by its header. ``undecodable`` counts the records that the staged job
+    rejects, and so shows whom to ask for a fix.
+    """
     return records.decode_health(read_table(spark, data_dir, "input_records"))
 
 
@@ -29,12 +33,17 @@ FROM {sql.INPUT_RECORDS} GROUP BY record_day, producer
 
 
 def header_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headers of all records as a table, in their order and with their repeats."""
+    """The headers of all records as a table, in their order and with their repeats.
+
+    This makes headers searchable with plain SQL. ``header_pos`` counts from 0, and ``is_last``
+    marks the entry that a lookup by name would find.
+    """
     return records.header_entries(read_table(spark, data_dir, "input_records"))
 
 
 HEADER_ENTRIES_SQL = f"""
-SELECT {sql.POSITION}, header_pos, entry.header_key, {sql.text("entry.header_value")} AS header_text,
+SELECT {sql.POSITION}, header_pos, entry.header_key,
+    {sql.text("entry.header_value")} AS header_text,
     octet_length(entry.header_value)::INT AS header_bytes,
     header_pos = max(header_pos) OVER (PARTITION BY {sql.POSITION}, entry.header_key) AS is_last
 FROM (
@@ -45,7 +54,12 @@ FROM (
 
 
 def message_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each message back through its ``parent-id`` headers to the start of its chain."""
+    """Trace each message back through its ``parent-id`` headers to the start of its chain.
+
+    Grouping the result by ``root_id`` shows what set off a flood of records. ``chain_state`` is
+    ``rooted``, ``orphaned`` if the chain leads to an unknown parent, or ``cyclic`` if it never
+    ends.
+    """
     return chain_roots(read_table(spark, data_dir, "input_records"))
 
 
@@ -97,7 +111,11 @@ WITH payloads AS MATERIALIZED (
 
 
 def payload_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each payload into typed columns, flagging values that aren't JSON objects."""
+    """Parse each payload into typed columns, flagging values that aren't JSON objects.
+
+    Every record gives a row, with a ``parse_state`` of ``object``, ``other``, ``malformed`` or
+    ``null``. A field of the wrong JSON type is null and is never converted.
+    """
     job = run_on(spark, data_dir, ["input_records"], PayloadJob)
     return job.table.read().drop("malformed_text")
 
@@ -112,7 +130,11 @@ FROM typed
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and types the payloads have, and since when, to catch schema drift."""
+    """Which fields and types the payloads have, and since when, to catch schema drift.
+
+    There is a row for each top-level name and JSON type that occurs. ``share`` is its part of all
+    records that hold an object.
+    """
     return records.payload_profile(read_table(spark, data_dir, "input_records"))
 
 
@@ -128,12 +150,17 @@ FROM payloads JOIN fields USING ({sql.POSITION}) GROUP BY field_name, json_type
 
 
 def payload_totals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly counts and amounts for each message type as the input topic streams in."""
+    """Keep hourly counts and amounts for each message type as the input topic streams in.
+
+    Only JSON objects with a timestamp count, and only amounts that are JSON numbers. A late record
+    revises its own hour.
+    """
     return run_on(spark, data_dir, ["input_records"], PayloadTotalsJob).table.read()
 
 
 PAYLOAD_TOTALS_HOURLY_SQL = f"""{_PAYLOADS_SQL}
-SELECT date_trunc('hour', record_ts) AS hour_start, coalesce(payload_type, '(none)') AS payload_type,
+SELECT date_trunc('hour', record_ts) AS hour_start,
+    coalesce(payload_type, '(none)') AS payload_type,
     count(*) AS records, count(amount) AS with_amount, sum(amount) AS amount_total
 FROM typed WHERE parse_state = 'object' AND ts_type <> -1 GROUP BY 1, 2
 """

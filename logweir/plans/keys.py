@@ -8,11 +8,17 @@ from logweir.reports import keys
 from logweir.sources.exports import read_table
 from logweir.streaming import keyed
 
-_KEYED_SQL = f"(SELECT *, {sql.KEY} AS key_text FROM {sql.INPUT_RECORDS} WHERE key_text IS NOT NULL)"
+_KEYED_SQL = f"""(
+    SELECT *, {sql.KEY} AS key_text FROM {sql.INPUT_RECORDS} WHERE key_text IS NOT NULL
+)"""
 
 
 def running_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count records and measure elapsed time for each key, even where one key dominates."""
+    """Count records and measure elapsed time for each key, even where one key dominates.
+
+    Each record with a key gives a row: its place among the key's records by time, across
+    partitions, and the microseconds since the key's first and previous record.
+    """
     return keys.running_counts(read_table(spark, data_dir, "input_records"))
 
 
@@ -25,7 +31,10 @@ FROM {_KEYED_SQL} WINDOW by_time AS (PARTITION BY key_text ORDER BY record_ts, {
 
 
 def hot_keys_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five busiest keys of each partition and their share of it, to explain a slow lane."""
+    """The five busiest keys of each partition and their share of it, to explain a slow lane.
+
+    Ties go by key. Records without a key aren't ranked, but they do count in the partition's size.
+    """
     return keys.hot_keys(read_table(spark, data_dir, "input_records"))
 
 
@@ -44,7 +53,11 @@ FROM (
 
 
 def key_partition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that are spread over several partitions, and so may be processed out of order."""
+    """The keys that are spread over several partitions, and so may be processed out of order.
+
+    A key's ``home_partition`` has most of its records and the rest are ``stray_records``. One of
+    its ``moves`` is a change of partition from one record to the next in time.
+    """
     return keys.partition_drift(read_table(spark, data_dir, "input_records"))
 
 
@@ -62,7 +75,11 @@ FROM (
 
 
 def key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each key's records into bursts of activity, split by gaps of over half an hour."""
+    """Group each key's records into bursts of activity, split by gaps of over half an hour.
+
+    There is a row per session, open ones included. Sessions go by record time, so a late record can
+    unite two of them.
+    """
     return run_on(spark, data_dir, ["input_records"], keyed.SessionJob).table.read()
 
 
@@ -82,10 +99,18 @@ FROM numbered GROUP BY key_text, session_no
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of different keys per day and overall, to size keyed state."""
+    """Estimate the number of different keys per day and overall, to size keyed state.
+
+    ``period`` is a UTC date or ``all``. ``keyed_rows`` is exact and includes redeliveries;
+    ``distinct_keys`` has a standard error below 1%.
+    """
     return run_on(spark, data_dir, ["input_records"], keyed.DistinctKeysJob).estimates()
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot every key with at least 0.5% of the keyed rows, and none with less than 0.4%."""
+    """Spot every key with at least 0.5% of the keyed rows, and none with less than 0.4%.
+
+    This measures load, so redeliveries count. Its state has a fixed size however many keys there
+    are.
+    """
     return run_on(spark, data_dir, ["input_records"], keyed.HeavyKeysJob).heavy_keys()

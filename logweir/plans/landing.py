@@ -23,7 +23,11 @@ MERGED_AT = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every row of both topics into an envelope. The test topic's job drops its keys."""
+    """Decode every row of both topics into an envelope. The test topic's job drops its keys.
+
+    Redeliveries, nulls and empty texts all stay. Header values need not be text, so they are shown
+    in hexadecimal.
+    """
     job = run_on(spark, data_dir, RECORD_TABLES, landing.EnvelopeJob, drop_keys_of=["test_records"])
     readable = F.transform(
         "headers",
@@ -43,8 +47,9 @@ FROM (FROM {sql.INPUT_ROWS} UNION ALL BY NAME SELECT * EXCLUDE (record_key) FROM
 def secured_broker_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a topic from its earliest offsets, and say how much of each partition was landed.
 
-    With ``bootstrap.servers`` and SASL credentials among the session's job settings, this subscribes
-    to the broker as a consumer group. Without a broker it lands the exported input topic.
+    With ``bootstrap.servers`` and SASL credentials among the session's job settings, this
+    subscribes to the broker as a consumer group. Without a broker it lands the exported input
+    topic.
     """
     settings = Settings.load(spark).with_defaults(SOURCE_DEFAULTS)
     if not settings.get("bootstrap.servers"):
@@ -70,7 +75,11 @@ FROM input_records GROUP BY topic, partition_no
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the input topic into clean envelopes and a quarantine, and list the quarantine."""
+    """Split the input topic into clean envelopes and a quarantine, and list the quarantine.
+
+    A record is bad if its key or value is null or not valid UTF-8. It is listed with all its
+    ``reasons`` and its untouched bytes, so that it can be repaired.
+    """
     job = run_on(spark, data_dir, ["input_records"], landing.QuarantineJob)
     return job.quarantine.read().select(
         *POSITION,
@@ -92,12 +101,17 @@ FROM {sql.INPUT_RECORDS} WHERE reasons <> ''
 
 
 def header_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lift the routing headers of each record of the input topic into columns."""
+    """Lift the routing headers of each record of the input topic into columns.
+
+    Of a repeated name the last entry counts, as it does for a Kafka client, except that ``hops``
+    lists every ``hop`` in order.
+    """
     return run_on(spark, data_dir, ["input_records"], landing.RoutingHeadersJob).table.read()
 
 
 HEADER_LOOKUP_SQL = f"""
-SELECT {sql.POSITION}, {sql.header("message-id")} AS message_id, {sql.header("producer")} AS producer,
+SELECT {sql.POSITION}, {sql.header("message-id")} AS message_id,
+    {sql.header("producer")} AS producer,
     {sql.header("content-type")} AS content_type,
     [{sql.text("h.header_value")} FOR h IN coalesce(headers, [])
         IF h.header_key = 'hop' AND h.header_value IS NOT NULL] AS hops,
@@ -107,7 +121,11 @@ FROM {sql.INPUT_RECORDS}
 
 
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the input topic by day, run the job again, and list what the archive then holds."""
+    """Archive the input topic by day, run the job again, and list what the archive then holds.
+
+    The archive keeps raw records beyond the broker's retention. The list has a row per topic, UTC
+    day and partition, and would show it if the second run had added anything.
+    """
     job = run_on(spark, data_dir, ["input_records"], landing.ArchiveJob)
     job.run()
     return (
@@ -128,7 +146,8 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVE_TOPIC_SQL = f"""
 SELECT topic, record_ts::DATE AS record_day, partition_no, count(*) AS records,
     min(record_offset) AS first_offset, max(record_offset) AS last_offset,
-    coalesce(sum(octet_length(record_key)), 0)::BIGINT AS key_bytes, {sql.VALUE_BYTES} AS value_bytes,
+    coalesce(sum(octet_length(record_key)), 0)::BIGINT AS key_bytes,
+    {sql.VALUE_BYTES} AS value_bytes,
     coalesce(sum(len(headers)), 0)::BIGINT AS header_entries,
     {sql.count_if("record_value IS NULL")} AS null_values
 FROM {sql.INPUT_RECORDS} GROUP BY ALL
@@ -136,7 +155,11 @@ FROM {sql.INPUT_RECORDS} GROUP BY ALL
 
 
 def drop_producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each message of the input topic on once, although its producer appended it again."""
+    """Pass each message of the input topic on once, although its producer appended it again.
+
+    Of a partition's records with the same ``message_id`` only the lowest offset passes. Records
+    without an id all pass.
+    """
     job = run_on(spark, data_dir, ["input_records"], RetryFilterJob)
     return job.passed.read().select(*POSITION, "message_id", "record_ts")
 
@@ -150,7 +173,12 @@ QUALIFY message_id IS NULL
 
 
 def compact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the input topic to the last record of each key in each partition."""
+    """Compact the input topic to the last record of each key in each partition.
+
+    A consumer that starts from the earliest offset then has less to read. Keys are compared as
+    bytes, a key whose last value is null is gone, and ``superseded`` counts the records that a row
+    stands in for.
+    """
     records = read_table(spark, data_dir, "input_records")
     return rebuilds.compact(records, new_work_folder(spark, "compacted")).select(
         *POSITION,
@@ -172,7 +200,12 @@ QUALIFY record_offset = max(record_offset) OVER same_key AND record_value IS NOT
 def store_merge_by_position(
     spark: SparkSession, data_dir: str, merged_at: datetime = MERGED_AT
 ) -> DataFrame:
-    """Merge the input topic into a copy of the stored records, adding and repairing rows."""
+    """Merge the input topic into a copy of the stored records, adding and repairing rows.
+
+    The result is the whole merged table. ``merge_action`` is ``inserted``, ``updated``,
+    ``unchanged``, or ``kept`` where the topic has no record with a key and a value for a stored
+    row.
+    """
     records = read_table(spark, data_dir, "input_records")
     stored = read_table(spark, data_dir, "stored_records")
     folder = new_work_folder(spark, "merged-store")
@@ -193,7 +226,11 @@ FROM stored_records FULL JOIN (
 
 
 def store_upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the input topic into a copy of the stored keys, keeping each key's newest value."""
+    """Stream the input topic into a copy of the stored keys, keeping each key's newest value.
+
+    Newest goes by record time, so the order of arrival doesn't matter, and a null value deletes its
+    key. ``origin`` says whether a row comes from the ``log`` or was already in the ``store``.
+    """
     stored = read_table(spark, data_dir, "stored_keys")
     return run_on(spark, data_dir, ["input_records"], LatestValueJob, initial=stored).values()
 

@@ -20,7 +20,11 @@ _TIMED_RECORDS_SQL = f"""(
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's range, redeliveries and missing offsets, against the broker's list."""
+    """Each partition's range, redeliveries and missing offsets, against the broker's list.
+
+    This shows whether a read from the earliest offsets was whole. ``head_gap`` is how far the first
+    record lies above the start of the log, and listed partitions without records appear too.
+    """
     listed = read_table(spark, data_dir, "topic_partitions")
     return partitions.offset_audit(read_all_records(spark, data_dir), listed)
 
@@ -38,7 +42,11 @@ GROUP BY topic, partition_no, log_start_offset
 
 
 def offset_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every range of offsets that is missing inside a partition of the input topic."""
+    """Every range of offsets that is missing inside a partition of the input topic.
+
+    Both ends belong to the gap. The times of the records around it help to tell lost data from the
+    harmless gaps that compaction leaves.
+    """
     return partitions.offset_gaps(read_table(spark, data_dir, "input_records"))
 
 
@@ -53,7 +61,11 @@ QUALIFY missing_offsets > 0
 
 
 def running_count_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the records of each partition and total their bytes, over several batches."""
+    """Number the records of each partition and total their bytes, over several batches.
+
+    Both figures go by offset and include the record itself. Gaps and redeliveries don't count, so
+    they show true progress where offsets don't.
+    """
     job = run_on(spark, data_dir, ["input_records"], in_order.RunningCountJob, SEVERAL_BATCHES)
     return job.numbered.read()
 
@@ -67,7 +79,11 @@ WINDOW by_offset AS (PARTITION BY topic, partition_no ORDER BY record_offset)
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that are late by a watermark that expects each partition's times to rise."""
+    """The records that are late by a watermark that expects each partition's times to rise.
+
+    These are what such a watermark would cost. ``high_ts`` is the latest time among a record's
+    lower offsets, and ``late_by_us`` how far the record lies behind it.
+    """
     job = run_on(spark, data_dir, ["input_records"], in_order.LateRecordsJob)
     return job.late.read().select(*POSITION, "record_ts", "high_ts", "late_by_us")
 
@@ -81,7 +97,11 @@ FROM {sql.INPUT_RECORDS} WHERE ts_type <> -1 QUALIFY late_by_us > 0
 
 
 def watermark_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's final watermark, its topic's, and which partition holds the topic back."""
+    """Each partition's final watermark, its topic's, and which partition holds the topic back.
+
+    A topic's watermark is the least of its partitions'. ``records_pending`` lie beyond it, and
+    would be kept waiting by anything that goes by event time.
+    """
     return run_on(spark, data_dir, RECORD_TABLES, watermarks.WatermarkJob).watermarks()
 
 
@@ -99,7 +119,11 @@ GROUP BY topic, partition_no, partition_watermark, topic_watermark
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of the input topic would be late at each of several watermark delays."""
+    """How many records of the input topic would be late at each of several watermark delays.
+
+    A longer delay loses fewer records but holds results back, and this shows where more of it stops
+    paying. Lateness is measured within each partition.
+    """
     return partitions.late_by_delay(read_table(spark, data_dir, "input_records"))
 
 
@@ -108,7 +132,8 @@ SELECT topic, delay_seconds,
     {sql.count_if("record_ts < high_ts - to_seconds(delay_seconds)")} AS late_records,
     count(*) AS records, late_records / records AS late_share
 FROM (
-    SELECT *, max(record_ts) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) AS high_ts,
+    SELECT *,
+        max(record_ts) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) AS high_ts,
         unnest([0, 1, 10, 60, 600, 3600, 86400]) AS delay_seconds
     FROM {sql.INPUT_RECORDS} WHERE ts_type <> -1
 ) GROUP BY topic, delay_seconds
@@ -116,7 +141,11 @@ FROM (
 
 
 def throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of records and bytes per minute for both topics as they stream in."""
+    """Keep a table of records and bytes per minute for both topics as they stream in.
+
+    Minutes go by record time, so a late record revises its own minute. Records without a timestamp
+    are left out, and empty minutes have no row.
+    """
     job = run_on(spark, data_dir, RECORD_TABLES, windows.ThroughputJob)
     return job.table.read().drop("partitions")
 
@@ -129,7 +158,11 @@ FROM {_TIMED_RECORDS_SQL} GROUP BY ALL
 
 
 def reject_rate_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of undecodable records in the input topic over 15 minutes, every 5 minutes."""
+    """The share of undecodable records in the input topic over 15 minutes, every 5 minutes.
+
+    This is the figure to alert on when a producer starts to omit keys or values. Each record with a
+    timestamp lies in three windows.
+    """
     return run_on(spark, data_dir, ["input_records"], windows.RejectRateJob).table.read()
 
 
@@ -145,14 +178,19 @@ FROM (
 
 
 def idle_partition_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells of over half an hour in which a partition of the input topic was silent."""
+    """The spells of over half an hour in which a partition of the input topic was silent.
+
+    A silent partition points to a stalled producer, and stalls any watermark. A spell is
+    ``ongoing`` if it lasts until the topic's latest record.
+    """
     return partitions.idle_spells(read_table(spark, data_dir, "input_records"))
 
 
 IDLE_PARTITION_SPELLS_SQL = f"""
 SELECT topic, partition_no, record_ts AS idle_from,
     coalesce(lead(record_ts) OVER by_time, max(record_ts) OVER (PARTITION BY topic)) AS idle_until,
-    {sql.micros("idle_from", "idle_until")} AS idle_us, lead(record_ts) OVER by_time IS NULL AS ongoing
+    {sql.micros("idle_from", "idle_until")} AS idle_us,
+    lead(record_ts) OVER by_time IS NULL AS ongoing
 FROM {sql.INPUT_ROWS} WHERE ts_type <> -1
 WINDOW by_time AS (PARTITION BY topic, partition_no ORDER BY record_ts)
 QUALIFY idle_us > 1800000000
@@ -160,7 +198,11 @@ QUALIFY idle_us > 1800000000
 
 
 def lane_load_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly the input topic would load 2, 16 and 24 lanes."""
+    """How evenly the input topic would load 2, 16 and 24 lanes.
+
+    Run it before choosing a parallelism. Partitions are dealt to lanes by their remainder, idle
+    lanes are listed too, and a ``load_ratio`` of 1 is an even share.
+    """
     return partitions.lane_load(read_table(spark, data_dir, "input_records"))
 
 
@@ -169,19 +211,27 @@ SELECT lane_count, lane,
     count(DISTINCT (topic, partition_no)) FILTER (topic IS NOT NULL) AS partitions_read,
     count(topic) AS records, {sql.VALUE_BYTES} AS value_bytes,
     records * lane_count / nullif(sum(records) OVER (PARTITION BY lane_count), 0) AS load_ratio
-FROM (SELECT lane_count, unnest(range(lane_count))::INT AS lane FROM unnest([2, 16, 24]) n(lane_count))
+FROM (SELECT *, unnest(range(lane_count))::INT AS lane FROM unnest([2, 16, 24]) n(lane_count))
 LEFT JOIN {sql.INPUT_RECORDS} ON (partition_no % lane_count + lane_count) % lane_count = lane
 GROUP BY lane_count, lane
 """
 
 
 def approx_value_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of payload sizes in each partition, to set fetch and request limits."""
+    """Estimate the spread of payload sizes in each partition, to set fetch and request limits.
+
+    The count and the maximum are exact. Each percentile is a size that occurs, within 0.05% of its
+    true rank.
+    """
     return quantiles.value_sizes(read_all_records(spark, data_dir))
 
 
 def partition_volume_forecast(
     spark: SparkSession, data_dir: str, day_start: datetime = FORECAST_DAY
 ) -> DataFrame:
-    """Forecast a day's hourly records for each partition of the input topic from the days before."""
+    """Forecast a day's hourly records for each partition from the six days before it.
+
+    This is for planning parallelism ahead. ``actual_records`` stands beside each forecast to judge
+    it by, and has no part in making it.
+    """
     return forecast_day(read_table(spark, data_dir, "input_records"), day_start)

@@ -39,6 +39,6 @@ def run_on(
 
 
 def in_several_batches(spark: SparkSession, data_dir: str, table: str, folder: str) -> Replay:
-    """A table of records as a source of several batches in offset order, staged below ``folder``."""
+    """A table of records as several batches in offset order, staged below ``folder``."""
     export = Export.of_table(spark, data_dir, table)
     return Replay.stage(export, f"{folder}/input", SEVERAL_BATCHES)

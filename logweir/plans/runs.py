@@ -10,7 +10,11 @@ from logweir.streaming.status_job import StatusJob
 
 
 def source_settings_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effective source settings of every run, with credentials masked."""
+    """The effective source settings of every run, with credentials masked.
+
+    This answers what a run was really started with. ``layer_name`` says where a value came from:
+    ``system`` beats ``file``, which beats ``default``.
+    """
     return runs.effective_settings(read_table(spark, data_dir, "run_properties"))
 
 
@@ -19,7 +23,8 @@ WITH given AS (
     SELECT run_id, layer_name, line_no,
         trim(regexp_extract(line_text, '^[^=:]*'), ' ' || chr(9)) AS setting_name,
         trim(regexp_extract(line_text, '(?s)[=:](.*)', 1), ' ' || chr(9)) AS value
-    FROM run_properties WHERE layer_name IN ('file', 'system') AND setting_name[1] NOT IN ('', '#', '!')
+    FROM run_properties
+    WHERE layer_name IN ('file', 'system') AND setting_name[1] NOT IN ('', '#', '!')
     UNION ALL
     SELECT DISTINCT run_id, 'default', 0,
         unnest(['topic', 'group.id', 'security.protocol', 'sasl.mechanism']),
@@ -27,7 +32,7 @@ WITH given AS (
     FROM run_properties
 )
 SELECT run_id, setting_name,
-    if(regexp_matches(translate(setting_name, 'PASWORDJ', 'paswordj'), 'password|jaas'), '***', value)
+    if(translate(setting_name, 'PASWORDJ', 'paswordj') ~ '(?s).*(password|jaas).*', '***', value)
         AS setting_value,
     layer_name
 FROM given
@@ -37,7 +42,12 @@ QUALIFY row_number() OVER (PARTITION BY run_id, setting_name
 
 
 def restart_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every run against its job's restart policy, with its downtime and last failure."""
+    """Check every run against its job's restart policy, with its downtime and last failure.
+
+    The ``verdict`` is ``over_limit`` for too many restarts, ``gave_up`` or ``down`` for a run that
+    ended in failure with or without using them up, ``unknown`` if its end wasn't recorded, and else
+    ``ok``.
+    """
     attempts = read_table(spark, data_dir, "job_attempts")
     policies = {StatusJob.name: StatusJob.restart_policy}
     return runs.restart_audit(attempts, policies, default_policy=StagedJob.restart_policy)
@@ -58,7 +68,8 @@ WITH attempts AS (
 )
 SELECT run_id, job_name, restarts, early_restarts, downtime_us,
     CASE WHEN restarts > 3 THEN 'over_limit' WHEN restarts = 3 AND state = 'FAILED' THEN 'gave_up'
-        WHEN state = 'FAILED' THEN 'down' WHEN state IS NULL THEN 'unknown' ELSE 'ok' END AS verdict,
+        WHEN state = 'FAILED' THEN 'down' WHEN state IS NULL THEN 'unknown'
+        ELSE 'ok' END AS verdict,
     if(contains(trace, 'Caused by: '), regexp_extract(trace, '(?s).*Caused by: ([^\n]*)', 1), NULL)
         AS last_cause
 FROM runs
@@ -66,7 +77,11 @@ FROM runs
 
 
 def failure_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which exceptions fail each job, and which of them a restart only meets again."""
+    """Which exceptions fail each job, and which of them a restart only meets again.
+
+    An ``exception`` is the last cause in a failed attempt's trace. ``met_again`` counts the
+    failures that came straight after one with the same exception in the same run.
+    """
     return runs.failure_causes(read_table(spark, data_dir, "job_attempts"))
 
 
@@ -96,13 +111,18 @@ _COUNTER_STEPS_SQL = f"""(
 
 
 def run_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that each lane handled over a run, although its counter was reset."""
+    """The records that each lane handled over a run, although its counter was reset.
+
+    A counter that falls was reset by a restart, and ``total_records`` adds up across such
+    ``resets``. The gauge wraps at 32 bits, so it is also given as unsigned.
+    """
     return runs.metric_totals(read_table(spark, data_dir, "metric_samples"))
 
 
 RUN_METRIC_TOTALS_SQL = f"""
 SELECT run_id, subtask, count(*) AS samples, {sql.count_if("change < 0")} AS resets,
-    sum(rise)::BIGINT AS total_records, arg_max(metric_value, sample_ts) AS last_counter, last_gauge,
+    sum(rise)::BIGINT AS total_records, arg_max(metric_value, sample_ts) AS last_counter,
+    last_gauge,
     last_gauge + if(last_gauge < 0, 4294967296, 0) AS last_gauge_unsigned
 FROM {_COUNTER_STEPS_SQL} LEFT JOIN (
     SELECT run_id, subtask, arg_max(metric_value, sample_ts) AS last_gauge
@@ -112,7 +132,11 @@ FROM {_COUNTER_STEPS_SQL} LEFT JOIN (
 
 
 def counter_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lane's records per second in five-minute windows, with stalls flagged."""
+    """Each lane's records per second in five-minute windows, with stalls flagged.
+
+    The step between two scrapes counts in the window of the later one, so ``covered_us`` can be
+    longer than a window. A lane is ``stalled`` if its counter didn't rise.
+    """
     return runs.counter_rates(read_table(spark, data_dir, "metric_samples"))
 
 

@@ -36,7 +36,12 @@ def _stacked(**tables: DataFrame) -> DataFrame:
 
 
 def save_transform_call_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole staged job on the input topic, and read back what became of each record."""
+    """Run the whole staged job on the input topic, and read back what became of each record.
+
+    The ``outcome`` is ``rejected`` for a record that lacks a key or a value. Any other is
+    ``called``, and shows what was saved, what was sent (``transformed``) and the ``response``. The
+    endpoint is a stand-in that echoes.
+    """
     job = run_on(spark, data_dir, ["input_records"], StagedJob)
     called = (
         job.saved.read()
@@ -68,7 +73,11 @@ SELECT {sql.POSITION}, 'rejected' AS outcome FROM {sql.INPUT_RECORDS} WHERE NOT
 
 
 def save_transform_call_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let one batch of the staged job fail before and after its calls, and count the final rows."""
+    """Let one batch of the staged job fail before and after its calls, and count the final rows.
+
+    This is a recovery drill, with one row per partition. Despite the two ``restarts``, the saved,
+    response and reject tables should hold just what an unbroken run writes.
+    """
     folder = new_work_folder(spark, "staged-drill")
     source = in_several_batches(spark, data_dir, "input_records", folder)
     job = BreakingStagedJob(source, folder, failing_batch=len(source.steps) // 2)
@@ -95,7 +104,12 @@ FROM {sql.INPUT_RECORDS} GROUP BY topic, partition_no
 
 
 def strict_decode_halt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the staged job strictly until it gives up, and show where each partition is blocked."""
+    """Run the staged job strictly until it gives up, and show where each partition is blocked.
+
+    A record without a key or a value is poison to a strict job, and each restart meets it again.
+    ``blocked_offset`` is a partition's first such record and ``records_blocked`` what waits from
+    there on, which tells an operator how much has to be cleaned up.
+    """
     source = Export.of_table(spark, data_dir, "input_records")
     job = StagedJob(source, new_work_folder(spark, "strict-decode"), Stages(strict=True))
     run_until(PoisonRecord, job, _DRILL_RESTARTS)
@@ -119,7 +133,11 @@ FROM (
 
 
 def rescale_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the staged job at parallelism 16, stop it, continue at 24, and tally what it saved."""
+    """Run the staged job at parallelism 16, stop it, continue at 24, and tally what it saved.
+
+    This is a drill for scaling up, with one row per partition. No record was saved twice if
+    ``saved_rows`` equals ``distinct_offsets``.
+    """
     folder = new_work_folder(spark, "staged-rescaled")
     source = in_several_batches(spark, data_dir, "input_records", folder)
     StagedJob(source.up_to(len(source.steps) // 2), folder, Stages(parallelism=16)).run()
@@ -149,7 +167,11 @@ FROM {sql.INPUT_RECORDS} WHERE {sql.IS_COMPLETE} GROUP BY topic, partition_no
 def resume_from_commits(
     spark: SparkSession, data_dir: str, group_id: str = SOURCE_DEFAULTS["group.id"]
 ) -> DataFrame:
-    """Run the staged job from a stopped group's commits, and give the group's new positions."""
+    """Run the staged job from a stopped group's commits, and give the group's new positions.
+
+    A partition starts from the group's latest ``commit``, or from the ``earliest`` record if there
+    is none or it lies outside the log. ``next_offset`` is where the next run would go on.
+    """
     records = read_table(spark, data_dir, "input_records")
     commits = read_table(spark, data_dir, "offset_commits")
     starts = consumers.resume_offsets(records, commits, group_id)
@@ -173,7 +195,8 @@ def resume_from_commits(
 
 RESUME_FROM_COMMITS_SQL = f"""
 WITH ranges AS (
-    SELECT topic, partition_no, min(record_offset) AS earliest, max(record_offset) + 1 AS next_offset
+    SELECT topic, partition_no, min(record_offset) AS earliest,
+        max(record_offset) + 1 AS next_offset
     FROM input_records GROUP BY ALL
 ), positions AS (
     SELECT topic, partition_no,
@@ -196,7 +219,12 @@ GROUP BY topic, partition_no, start_from, start_offset, next_offset
 def replay_from_timestamp(
     spark: SparkSession, data_dir: str, replay_time: datetime = REPLAY_TIME
 ) -> DataFrame:
-    """Rewind each partition to a time, and send the records from there through the staged job."""
+    """Rewind each partition to a time, and send the records from there through the staged job.
+
+    Use it after a fault whose start is known. As on a broker, all offsets from the first one at or
+    after that time are replayed, even those stamped ``before_start``. A rejected record has no
+    ``response``.
+    """
     starts = consumers.offsets_for_time(read_table(spark, data_dir, "input_records"), replay_time)
     job = run_on(spark, data_dir, ["input_records"], SeekingJob, starts=starts, group_id="replay")
     replayed = _stacked(responses=job.responses.read(), rejects=job.rejects.read())
@@ -217,7 +245,11 @@ FROM {sql.INPUT_RECORDS} QUALIFY record_offset >= start_offset
 
 
 def stage_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the line that each of the three stages prints for a record to an audit table."""
+    """Write the line that each of the three stages prints for a record to an audit table.
+
+    Each record with a key and a value gives three rows, for the ``stage`` save, transform and call,
+    so that nobody has to search the workers' output.
+    """
     return run_on(spark, data_dir, ["input_records"], StageAuditJob).table.read()
 
 

@@ -30,7 +30,12 @@ _START_SQL = "TIMESTAMP '2025-03-03'"
 def status_report_job(
     spark: SparkSession, data_dir: str, start_time: datetime = START_TIME
 ) -> DataFrame:
-    """Run the whole status job on the test topic, and read back the lines that it wrote."""
+    """Run the whole status job on the test topic, and read back the lines that it wrote.
+
+    Each record with a value gives one row: its ``lane`` (0 for even partitions, 1 for odd), the
+    lane's running ``record_count``, and the printed ``message``. Record times stand in for the
+    clock, so that runs can be compared.
+    """
     job = run_on(spark, data_dir, ["test_records"], StatusJob, start_time=start_time)
     return job.lines.read().drop("response_bytes", "ended_at")
 
@@ -38,7 +43,8 @@ def status_report_job(
 def status_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the status job between a write and its commit, start it again, and tally its lines.
 
-    Nothing was lost, doubled or miscounted if each lane's counts are 1 to n, for n records.
+    This is a recovery drill, with one row per lane. Nothing was lost, doubled or miscounted if
+    ``first_count`` is 1 and all other figures are equal.
     """
     folder = new_work_folder(spark, "status-report-drill")
     source = in_several_batches(spark, data_dir, "test_records", folder)
@@ -71,7 +77,11 @@ FROM {sql.TEST_RECORDS} WHERE record_value IS NOT NULL GROUP BY lane
 def status_report_backfill(
     spark: SparkSession, data_dir: str, start_time: datetime = START_TIME
 ) -> DataFrame:
-    """Write the status lines of the whole input topic, counted in order of record time."""
+    """Write the status lines of the whole input topic, counted in order of record time.
+
+    Unlike the stream, whose counts depend on how partitions interleave, this batch gives the same
+    line for the same record every time. There is one row for each record with a value.
+    """
     folder = new_work_folder(spark, "status-backfill")
     return backfill_status_lines(read_table(spark, data_dir, "input_records"), folder, start_time)
 
@@ -83,14 +93,17 @@ SELECT {sql.POSITION}, lane, record_count,
         d // 3600 % 24, ' hours, ', d // 60 % 60, ' minutes, ', d % 60, ' seconds.') AS message
 FROM (
     SELECT *, {sql.LANE} AS lane, {sql.floor_seconds("record_ts", _START_SQL)} AS d,
-        row_number() OVER (PARTITION BY {sql.LANE} ORDER BY record_ts, {sql.POSITION}) AS record_count
+        row_number() OVER (PARTITION BY lane ORDER BY record_ts, {sql.POSITION}) AS record_count
     FROM {sql.INPUT_RECORDS} WHERE record_value IS NOT NULL
 )
 """
 
 
 def wall_clock_throughput_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the status job by the real clock, printing to text files, and measure each lane's rate."""
+    """Run the status job by the real clock, printing to text files, and measure each lane's rate.
+
+    This is the load test. ``elapsed_seconds`` runs from the job's start to the lane's last line.
+    """
     folder = new_work_folder(spark, "status-report-timed")
     source = Export.of_table(spark, data_dir, "test_records").in_offset_order(f"{folder}/input")
     printed = BatchTable(spark, f"{folder}/printed", "line string", file_format="text")
@@ -100,7 +113,11 @@ def wall_clock_throughput_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mock_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mock call's response to each record of the test topic, which the status job discards."""
+    """The mock call's response to each record of the test topic, which the status job discards.
+
+    The ``response`` quotes the whole envelope as the job sees it, that is without its key. Records
+    without a value are never sent.
+    """
     records = read_table(spark, data_dir, "test_records")
     return mock_call(records.distinct()).select(*POSITION, "response")
 
@@ -114,13 +131,18 @@ FROM {sql.TEST_RECORDS} WHERE record_value IS NOT NULL
 def elapsed_time_parts(
     spark: SparkSession, data_dir: str, start_time: datetime = START_TIME
 ) -> DataFrame:
-    """The time from the job's start to each test record, in days, hours, minutes and seconds."""
+    """The time from the job's start to each test record, in days, hours, minutes and seconds.
+
+    The ``printed_`` columns are what a status line shows for the same record. They measure backward
+    and are floored too, so 7.18 seconds are 7 ``seconds`` but -8 ``printed_seconds``.
+    """
     return elapsed_parts(read_table(spark, data_dir, "test_records"), start_time)
 
 
 ELAPSED_TIME_PARTS_SQL = f"""
 SELECT {sql.POSITION}, t AS total_seconds, t // 86400 AS days, (t // 3600 % 24)::INT AS hours,
-    (t // 60 % 60)::INT AS minutes, (t % 60)::INT AS seconds, (d // 3600 % 24)::INT AS printed_hours,
+    (t // 60 % 60)::INT AS minutes, (t % 60)::INT AS seconds,
+    (d // 3600 % 24)::INT AS printed_hours,
     (d // 60 % 60)::INT AS printed_minutes, (d % 60)::INT AS printed_seconds
 FROM (
     SELECT *, {sql.floor_seconds(_START_SQL, "record_ts")} AS t,
@@ -131,7 +153,11 @@ FROM (
 
 
 def lane_counter_and_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the test topic to two sinks in several batches, and give the last lane metrics."""
+    """Stream the test topic to two sinks in several batches, and give the last lane metrics.
+
+    Both metrics measure work done, so each delivered row with a value counts, redeliveries too, but
+    only once however many sinks get it.
+    """
     folder = new_work_folder(spark, "lane-metrics")
     source = in_several_batches(spark, data_dir, "test_records", folder)
     values = BatchTable(spark, f"{folder}/values", VALUE_SCHEMA)
@@ -150,6 +176,7 @@ def fanout_to_sinks(spark: SparkSession, data_dir: str, custom: Sink | None = No
     """Stream the test topic to three sinks, and give a receipt for what each of them got.
 
     One discards, one writes JSON lines, and one is the caller's; by default it writes Parquet.
+    There is a row per sink and partition, and the three sinks should agree on every figure.
     """
     folder = new_work_folder(spark, FanOutJob.name)
     custom = custom or BatchTable(spark, f"{folder}/custom", VALUE_SCHEMA).write

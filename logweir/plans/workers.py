@@ -11,7 +11,11 @@ from logweir.sources.exports import read_table
 
 
 def status_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the printed status lines back into typed rows."""
+    """Turn the printed status lines back into typed rows.
+
+    Only whole lines with valid times count. ``elapsed_us`` is computed from the two times, while
+    ``printed_seconds`` is what the line claims, which is negative and lacks whole days.
+    """
     return stdout.status_lines(read_table(spark, data_dir, "stdout_lines"))
 
 
@@ -23,18 +27,23 @@ _STATUS_LINE = (
 STATUS_LINE_PARSE_SQL = f"""
 SELECT attempt_id, line_no, coalesce(try_cast(f.lane AS INT) - 1, 0) AS subtask,
     try_cast(f.n AS BIGINT) AS record_count, try_cast(f.since AS TIMESTAMP) AS start_time,
-    try_cast(f.until AS TIMESTAMP) AS end_time, {sql.micros("start_time", "end_time")} AS elapsed_us,
+    try_cast(f.until AS TIMESTAMP) AS end_time,
+    {sql.micros("start_time", "end_time")} AS elapsed_us,
     3600 * f.h::BIGINT + 60 * f.m::BIGINT + f.s::BIGINT AS printed_seconds
 FROM (
-    SELECT *,
-        regexp_extract(line_text, '{_STATUS_LINE}', ['lane', 'n', 'since', 'until', 'h', 'm', 's']) AS f
+    SELECT *, regexp_extract(
+        line_text, '{_STATUS_LINE}', ['lane', 'n', 'since', 'until', 'h', 'm', 's']) AS f
     FROM {sql.LINES}
 ) WHERE elapsed_us IS NOT NULL
 """
 
 
 def attempt_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lane's records per second in each attempt, read out of its status lines."""
+    """Each lane's records per second in each attempt, read out of its status lines.
+
+    The rate comes from the printed counts and times, so it holds although ``lines_lost`` of them
+    are missing.
+    """
     printed = read_table(spark, data_dir, "stdout_lines")
     return stdout.attempt_throughput(printed, read_table(spark, data_dir, "job_attempts"))
 
@@ -51,7 +60,11 @@ GROUP BY attempt_id, subtask, run_id
 
 
 def saved_line_recover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the envelopes that old runs only printed as saved into a table."""
+    """Load the envelopes that old runs only printed as saved into a table.
+
+    There is a row per partition and offset, from the line that was printed last. Lines that begin
+    as save lines but are cut or garbled go to a quarantine table.
+    """
     printed = read_table(spark, data_dir, "stdout_lines")
     return recover_saved_lines(printed, new_work_folder(spark, "recovered-saves"))
 
@@ -74,7 +87,11 @@ FROM {_SAVE_LINES_SQL} GROUP BY 1, 2
 
 
 def restart_repeated_saves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each run saved again after a restart, by its printed save lines."""
+    """How many records each run saved again after a restart, by its printed save lines.
+
+    This is what restarts cost a database that doesn't recognize repeats. Attempts that belong to no
+    known run are left out.
+    """
     printed = read_table(spark, data_dir, "stdout_lines")
     return stdout.repeated_saves(printed, read_table(spark, data_dir, "job_attempts"))
 
@@ -84,13 +101,18 @@ SELECT run_id, count(*) AS records, {sql.count_if("attempts > 1")} AS repeated_r
     sum(attempts - 1)::BIGINT AS extra_saves
 FROM (
     SELECT run_id, count(DISTINCT attempt_id) AS attempts
-    FROM {_SAVE_LINES_SQL} JOIN job_attempts USING (attempt_id) GROUP BY run_id, f.p::INT, f.o::BIGINT
+    FROM {_SAVE_LINES_SQL} JOIN job_attempts USING (attempt_id)
+    GROUP BY run_id, f.p::INT, f.o::BIGINT
 ) GROUP BY run_id
 """
 
 
 def stage_line_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the lines that each attempt printed at its stages, to see work left in flight."""
+    """Compare the lines that each attempt printed at its stages, to see work left in flight.
+
+    ``unfinished`` is saves less calls. Where ``lines_missing`` is not 0, lost output may explain it
+    as well as a failure can.
+    """
     printed = read_table(spark, data_dir, "stdout_lines")
     return stdout.stage_balance(printed, read_table(spark, data_dir, "job_attempts"))
 
@@ -107,5 +129,9 @@ GROUP BY attempt_id, run_id, end_state HAVING saved + transformed + called > 0
 
 
 def stdout_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the recurring line shapes and count them per attempt, so that new ones stand out."""
+    """Learn the recurring line shapes and count them per attempt, so that new ones stand out.
+
+    A ``template`` has ``<*>`` for its variable parts. ``is_new`` marks the first attempt that
+    printed it, and ``first_line_no`` points to an example.
+    """
     return templates_by_attempt(read_table(spark, data_dir, "stdout_lines"))

@@ -73,7 +73,7 @@ def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def commit_delay(records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
-    """When a group first committed past each record. Until then a restart would have replayed it."""
+    """When a group first committed past each record. Until then a restart would replay it."""
     time = F.when(has_timestamp(), F.col("record_ts"))
     # A commit covers the offset just below its own and all lower ones, so offsets are walked
     # downward, with each commit just ahead of the first record that it covers.
@@ -86,7 +86,11 @@ def commit_delay(records: DataFrame, commits: DataFrame, group_id: str) -> DataF
         .withColumns({"from_end": -F.col("record_offset"), "is_record": F.isnull("commit_ts")})
     )
     covered = ordered.running(
-        merged, PARTITION, ["from_end", "is_record"], {"committed_at": ordered.lowest("commit_ts")}, distinct=True
+        merged,
+        PARTITION,
+        ["from_end", "is_record"],
+        {"committed_at": ordered.lowest("commit_ts")},
+        distinct=True,
     )
     delay = clock.micros_between("record_ts", "committed_at")
     return covered.where("is_record").select(*POSITION, "committed_at", delay.alias("delay_us"))
@@ -99,7 +103,7 @@ def backlog_history(
 
     The backlog counts the records that existed by then, from the offset committed by then on. The
     hours up to a check are split into blocks of 1, 2, 4, ... hours, as a number is into its bits.
-    Each hour lies in few blocks and each check needs few, so records are not copied for every check.
+    Each hour lies in few blocks and each check needs few, so records aren't copied for every check.
     """
     first = clock.instant(first_check)
 
@@ -141,7 +145,8 @@ def backlog_history(
 def resume_offsets(records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Where a group goes on in each partition: at its commit if the log has that, else earliest."""
     ranges = records.groupBy(*PARTITION).agg(F.min("record_offset").alias("first"), _end_offset())
-    positions = commits.where(F.col("group_id") == group_id).groupBy(*PARTITION).agg(_latest_offset())
+    own_commits = commits.where(F.col("group_id") == group_id)
+    positions = own_commits.groupBy(*PARTITION).agg(_latest_offset())
     committed, first = F.col("committed_offset"), F.col("first")
     is_usable = committed.between(first, F.col("end_offset"))
     return ranges.join(positions, list(PARTITION), "left").select(

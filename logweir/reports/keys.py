@@ -16,7 +16,7 @@ def _keyed(records: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def running_counts(records: DataFrame) -> DataFrame:
-    """Each record's place among its key's records by time, and the time since the first and last."""
+    """Each record's place among its key's records by time, and the time since earlier ones."""
     counted = ordered.running(
         _keyed(records, "record_ts"),
         ["key_text"],
@@ -48,7 +48,8 @@ def hot_keys(records: DataFrame, top: int = 5) -> DataFrame:
     # Spark applies the limit in every task before the shuffle, so the window sees few rows.
     busiest_first = Window.partitionBy(*PARTITION).orderBy(F.desc("records"), "key_text")
     ranked = by_key.withColumn("key_rank", F.row_number().over(busiest_first))
-    sizes = offsets.packed(records).groupBy(*PARTITION).agg(offsets.count_bits("bits").alias("size"))
+    size = offsets.count_bits("bits").alias("size")
+    sizes = offsets.packed(records).groupBy(*PARTITION).agg(size)
     share = (F.col("records") / F.col("size")).alias("share")
     return (
         ranked.where(F.col("key_rank") <= top)

@@ -107,7 +107,8 @@ def late_by_delay(
     )
     late_by = clock.micros_between("record_ts", "high_ts")
     counts = (
-        F.struct(F.lit(delay), F.count_if(late_by > delay * clock.SECOND)) for delay in delays_seconds
+        F.struct(F.lit(delay), F.count_if(late_by > delay * clock.SECOND))
+        for delay in delays_seconds
     )
     return (
         judged.groupBy("topic")

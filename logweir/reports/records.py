@@ -62,7 +62,7 @@ def decode_health(records: DataFrame) -> DataFrame:
 
 
 def poison_blocks(records: DataFrame) -> DataFrame:
-    """Where a job that decodes strictly gets stuck in each partition, and what waits behind that."""
+    """Where a strict job gets stuck in each partition, and what waits behind that."""
     words = materialized(
         records.groupBy(*PARTITION, offsets.word_of("record_offset").alias("word")).agg(
             offsets.bits_where(F.lit(True)).alias("bits"),

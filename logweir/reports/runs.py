@@ -61,7 +61,7 @@ def restart_audit(
     policies: Mapping[str, RestartPolicy],
     default_policy: RestartPolicy = RestartPolicy(),
 ) -> DataFrame:
-    """Each run against the restart policy of its job, with its downtime and last cause of failure."""
+    """Each run against its job's restart policy, with its downtime and last cause of failure."""
     paused = ordered.running(
         attempts.withColumn("cause", _root_cause()),
         ["run_id"],
@@ -106,7 +106,7 @@ def restart_audit(
 def failure_causes(attempts: DataFrame) -> DataFrame:
     """How often each job failed with each exception, and how often a restart met it again.
 
-    An exception that mostly comes again, such as that of a poison record, needs a fix, not a restart.
+    An exception that mostly comes again, as that of a poison record does, needs a fix.
     """
     exception = F.coalesce(F.substring_index(_root_cause(), ":", 1), F.lit(NONE_LABEL))
     in_runs = ordered.running(

@@ -27,7 +27,7 @@ _STATUS_LINE = "(?:{prefix})?{status}".format(
 )
 
 # Nothing in a save line is escaped. The headers and the key end at the first delimiter that could
-# end them, and the value at the last. Atomic groups keep a line that doesn't fit from being retried.
+# end them, and the value at the last. Atomic groups make a line that doesn't fit fail quickly.
 _SAVE_LINE = lines.pattern(
     lines.stage_template("save"),
     subject=lines.pattern(
@@ -78,7 +78,7 @@ def status_lines(printed: DataFrame) -> DataFrame:
 
 
 def attempt_throughput(printed: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Each lane's records per second in each attempt, and how many of its status lines were lost."""
+    """Each lane's records per second in each attempt, and how many status lines were lost."""
     lane = ("attempt_id", "subtask")
     words = (
         status_lines(printed)

@@ -31,7 +31,7 @@ class Source(ABC):
         yield self.stream()
 
     def in_offset_order(self, folder: str) -> "Source":
-        """The source such that later batches have higher offsets, staged in ``folder`` if need be."""
+        """The source with higher offsets in later batches, staged in ``folder`` if need be."""
         return self
 
 

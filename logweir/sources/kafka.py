@@ -34,7 +34,7 @@ def reader_options(settings: Settings) -> dict[str, str]:
     """The connector's options for a job's settings.
 
     A setting ``kafka.NAME`` passes any consumer property through; the named settings win over it.
-    ``sasl.username`` and ``sasl.password`` make up a PLAIN login unless ``sasl.jaas.config`` is set.
+    ``sasl.username`` and ``sasl.password`` make a PLAIN login unless ``sasl.jaas.config`` is set.
     """
     options = {name: value for name, value in settings.items() if name.startswith("kafka.")}
     options |= {

@@ -55,7 +55,7 @@ class DeadlineJob(Job):
         self.matches.write(self._match(new.unionByName(concerned)), batch_id)
 
     def _match(self, events: DataFrame) -> DataFrame:
-        """Go back in time through each position's calls, to the moment its record's window opens."""
+        """Go back in time through each position's calls, to where its record's window opens."""
         moment = F.coalesce("called_at", clock.shifted("record_ts", -self.early))
         timeline = events.withColumns(
             {"from_end": -F.unix_micros(moment), "is_record": F.isnull("call_id")}

@@ -53,7 +53,7 @@ def receipt(values: DataFrame) -> DataFrame:
 
 
 class Receipted:
-    """Wraps a sink whose content cannot be read back, and keeps a receipt for each batch it took."""
+    """Wraps a sink whose content cannot be read back, and keeps a receipt for each batch."""
 
     def __init__(self, sink: Sink, spark: SparkSession, path: str):
         self._sink = sink

@@ -21,7 +21,7 @@ _BY_OFFSET = ["record_offset"]
 
 
 class RunningCountJob(Job):
-    """Writes each record's place in its partition, and the value bytes up to it, to ``numbered``."""
+    """Writes each record's place in its partition, and the value bytes so far, to ``numbered``."""
 
     name = "running-count"
     needs_offset_order = True
@@ -67,7 +67,8 @@ class LateRecordsJob(Job):
     def __init__(self, source: Source, folder: str):
         super().__init__(source, folder)
         self.on_time = self.batch_table("on_time", RECORD_SCHEMA)
-        self.late = self.batch_table("late", f"{RECORD_SCHEMA}, high_ts timestamp, late_by_us bigint")
+        lateness = "high_ts timestamp, late_by_us bigint"
+        self.late = self.batch_table("late", f"{RECORD_SCHEMA}, {lateness}")
         self.highs = self.merged_table(
             "highs",
             f"{PARTITION_FIELDS}, high_ts timestamp",

@@ -88,7 +88,7 @@ class RoutingHeadersJob(AppendingJob):
 
 
 class PayloadJob(AppendingJob):
-    """Parses JSON payloads into typed columns. Text that isn't JSON is kept in ``malformed_text``."""
+    """Parses JSON payloads into typed columns, and keeps the text of those that aren't JSON."""
 
     name = "payload-fields"
     schema = (

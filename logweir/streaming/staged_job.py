@@ -1,7 +1,7 @@
 """The staged job: save each record, transform its value and send that to a REST endpoint."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -91,10 +91,7 @@ class StagedJob(Job):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.rejects.write(with_defects(rows, MISSING), batch_id)
-        envelopes = decode(rows, on_null="drop")
-        tasks = self.stages.parallelism
-        spread = cached(envelopes.repartition(tasks, *POSITION)) if tasks else nullcontext(envelopes)
-        with spread as envelopes:
+        with self._in_tasks(decode(rows, on_null="drop")) as envelopes:
             self.save(envelopes, batch_id)
             self.call(envelopes.select(*POSITION, "record_ts", self._body()), batch_id)
             for sink in self.stages.audit:
@@ -108,6 +105,12 @@ class StagedJob(Job):
         outcomes = call_endpoint(requests, self.stages.client, self.stages.retry)
         self.responses.write(outcomes, batch_id)
 
+    def _in_tasks(self, envelopes: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The envelopes in as many tasks as the stages ask for, shuffled once for all stages."""
+        if self.stages.parallelism is None:
+            return nullcontext(envelopes)
+        return cached(envelopes.repartition(self.stages.parallelism, *POSITION))
+
     def _body(self) -> Column:
         return self.stages.transform(F.col("value_text")).cast("string").alias("body")
 

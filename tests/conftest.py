@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+        # Spark's default starts several processes for each checkpoint file on a local disk.
+        "spark.sql.streaming.checkpointFileManagerClass": "org.apache.spark.sql.execution"
+        ".streaming.checkpointing.FileSystemBasedCheckpointFileManager",
         # No result may depend on the session's zone, so the tests run in one with an odd offset.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

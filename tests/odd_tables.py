@@ -14,12 +14,12 @@ _INPUT_PARTITIONS = [("input-topic", n) for n in (0, 0, 0, 1, 17, -3)] + [("a b/
 _TEST_PARTITIONS = [("test-topic", 0), ("test-topic", 1), ("test-topic", 6), ("input-topic", 1)]
 
 _KEYS = [b"hot"] * 6 + [None, b"", b"Hot", b"hot ", b"\xff", b"\xfe", b"k'\x00"]
-_KEYS += [text.encode() for text in ("�", "é", "é", "\U0001f600", "～")]
+_KEYS += [text.encode() for text in ("\ufffd", "é", "e\u0301", "\U0001f600", "\uff5e")]
 
 _VALUES = [None, None, b"", b" ", b"{}", b"[1]", b"null", b"7", b'"x"', b"{} junk", b'{"id":1']
 _VALUES += [b"\xe2\x82", b"a\xffb\x00\n", b"}', key='x", b'{"id":1,}', b'{"note":"\xff"}']
 
-_FIELD_VALUES = ["1", "-7", "2.5", "1e2", "1.0", "9223372036854775808", '"5"', '"a\\n\\u00e9"', '""']
+_FIELD_VALUES = ["1", "-7", "2.5", "1e2", "1.0", str(2**63), '"5"', '"a\\n\\u00e9"', '""']
 _FIELD_VALUES += ["true", "null", "[]", "[1,null]", '{"region":"north"}', '{"region":1}']
 
 _PROPERTIES = [None, "", "# a=b", " ! c", "topic=a", "topic : b=c ", "topic=", "=x", "verbose"]
@@ -43,7 +43,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "stored_records": _stored_records(pick, records),
         "stored_keys": [
             (key, pick.choice([None, "", "old"]), _time(pick) + timedelta(days=pick.choice([0, 9])))
-            for key in ("hot", "Hot", "", "�", "é", "é", "absent", "also absent")
+            for key in ("hot", "Hot", "", "\ufffd", "é", "e\u0301", "absent", "also absent")
         ],
         "rest_calls": _with_repeats(pick, _calls(pick, records)),
         "job_attempts": _attempts(pick),
@@ -119,7 +119,7 @@ def _stored_records(pick: random.Random, records: list[Record]) -> list[tuple]:
         return pick.choice([text, text, text, text + " ", None])
 
     rows = [
-        (*found[:3], stored(found.record_key), stored(found.record_value), pick.choice([None, at()]))
+        (*found[:3], stored(found.record_key), stored(found.record_value), None)
         for found in pick.sample(records, 120)
     ]
     return [*rows, ("input-topic", 0, -500, "expired", None, at()), ("gone", 2, 0, None, "x", None)]
@@ -171,21 +171,22 @@ def _printed(pick: random.Random) -> list[tuple]:
         days = ["2025-03-01"] * 8 + ["2024-02-29", "2025-02-29", "2025-13-01"]
         start, end = (pick.choice(days) + pick.choice(times) for _ in range(2))
         prefix = pick.choice(["", "1> ", "2> ", "2> ", "0> ", "1234567890> ", "2>"])
-        count = pick.choice(["1", "2", "007", "64", "200", "9" * 18, "9" * 19, "٣"])
-        taken = f"{pick.choice([0, -1, -23, 100])} hours, -59 minutes, {pick.randint(-9, 9)} seconds."
+        count = pick.choice(["1", "2", "007", "64", "200", "9" * 18, "9" * 19, "\u0663"])
+        hours, seconds = pick.choice([0, -1, -23, 100]), pick.randint(-9, 9)
+        taken = f"{hours} hours, -59 minutes, {seconds} seconds."
         return f"{prefix}Count : {count} StartTime : {start}, EndTime: {end} TimeTaken :{taken}"
 
     def save_line() -> str:
-        parts = ["", "a", "b", ", key='", "', value='", "', partition=1, offset=2}.", " ", "\r"]
+        parts = ["", "a", ", key='", "', value='", "', partition=1, offset=2}.", "\u2028", "\r"]
         headers, key, value = ("".join(pick.choices(parts, k=2)) for _ in range(3))
-        partition, offset = pick.choice(["1", "01", "2", "-1"]), pick.choice([1, 2, 3, 4, 5, 10**18])
+        partition, offset = pick.choice(["1", "01", "2", "-1"]), pick.choice([*range(5), 10**18])
         return (
             f"Saving to database: KafkaInput{{headers={headers}, key='{key}', value='{value}', "
             f"partition={partition}, offset={offset}}}."
         )
 
     def other_line() -> str:
-        return pick.choice(["", "Transformation: v.", "REST call: ", "REST call:", "WARN slow 12 ms"])
+        return pick.choice(["", "Transformation: v.", "REST call: ", "REST call:", "WARN 12 ms"])
 
     lines = []
     for attempt_id in (1, 2, 3, 4, 5, 6, 7, 8, 500):

@@ -39,7 +39,8 @@ def in_pieces(odd, tmp_path, monkeypatch):
         def of_table(cls, spark, data_dir, name):
             identity = Export.of_table(spark, data_dir, name).identity
             pieces = (odd[name][start::3] for start in range(3))
-            return cls(spark, tmp_path / name, *pieces, schema=TABLE_SCHEMAS[name], identity=identity)
+            schema = TABLE_SCHEMAS[name]
+            return cls(spark, tmp_path / name, *pieces, schema=schema, identity=identity)
 
         def size_in_bytes(self):
             return 3 * self.batch_bytes

@@ -37,4 +37,5 @@ def test_long_chains_floods_orphans_and_cycles(spark, monkeypatch, broadcast_lim
         record(n, headers=[("message-id", own.encode()), ("parent-id", (parent or "").encode())])
         for n, (own, parent) in enumerate([*parents.items(), ("alone", "long3")])
     )
-    assert rows_of(chain_roots(frame(spark, records))) == [walk(parents, m) for m in sorted(parents)]
+    expected = [walk(parents, message) for message in sorted(parents)]
+    assert rows_of(chain_roots(frame(spark, records))) == expected

@@ -75,8 +75,9 @@ def test_the_status_job_runs_and_logs_its_metrics(run, caplog):
 def test_the_main_jobs_follow_their_topic_under_their_own_restart_policy(run, started):
     assert run("status-report", "-D", "job.name=load test") == run("save-transform-call") == 0
     (status, *status_options), (staged, *staged_options) = started
-    assert (status.name, status.lanes, *status_options) == ("load test", 2, 5.0, RestartPolicy(3, 5))
-    assert (staged.stages.parallelism, *staged_options) == (16, 5.0, RestartPolicy(3, 30))
+    assert (status.name, status.lanes, staged.stages.parallelism) == ("load test", 2, 16)
+    assert status_options == [5.0, RestartPolicy(3, 5.0)]
+    assert staged_options == [5.0, RestartPolicy(3, 30.0)]
 
 
 @pytest.mark.parametrize("job", JOBS)

@@ -24,7 +24,7 @@ def test_nulls_and_empty_bytes_stay_what_they_are(spark):
         (1, None, "v"),
         (2, "k", None),
         (3, "", ""),
-        (4, "�", "�A"),
+        (4, "\ufffd", "\ufffdA"),
         (5, None, None),
     ]
 

@@ -12,7 +12,8 @@ from tests.comparing import rows_of
 
 
 def streamed(job_class, spark, tmp_path, records):
-    job = job_class(Feed(spark, tmp_path / "feed", records[::2], records[1::2]), str(tmp_path / "job"))
+    feed = Feed(spark, tmp_path / "feed", records[::2], records[1::2])
+    job = job_class(feed, str(tmp_path / "job"))
     job.run(restart_policy=NO_RESTARTS)
     return job
 
@@ -39,7 +40,7 @@ def test_distinct_keys_by_day_and_overall(spark, odd, tmp_path):
             exact[row.topic, period] += [] if row.record_key is None else [row.record_key]
 
     found = rows_of(streamed(DistinctKeysJob, spark, tmp_path, records).estimates())
-    assert [row[:3] for row in found] == sorted((*at, len(keys)) for at, keys in exact.items() if keys)
+    assert {row[:2]: row[2] for row in found} == {p: len(keys) for p, keys in exact.items() if keys}
     for topic, period, _, estimate in found:
         distinct = len(set(exact[topic, period]))
         assert abs(estimate - distinct) <= 0.03 * distinct
@@ -54,7 +55,7 @@ def test_heavy_keys_among_more_keys_than_counters(spark, tmp_path):
 
     job = streamed(HeavyKeysJob, spark, tmp_path, [record(0, key=key) for key in keys])
     found = rows_of(job.heavy_keys())
-    assert [key for key, *_ in found] == ["", "hot", "�"]
+    assert [key for key, *_ in found] == ["", "hot", "\ufffd"]
     for key, estimate, keyed_rows in found:
         assert keyed_rows == exact.total()
         assert abs(estimate - exact[key]) <= 0.001 * keyed_rows

@@ -5,7 +5,6 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from logweir.functions import clock, lines, records
 from logweir.operators.envelopes import decode
@@ -70,7 +69,10 @@ def test_times_are_written_read_and_floored_in_utc(spark):
     moments = [NO_TIME, at(microseconds=-1), START, datetime(2025, 3, 30, 2, 30, 0, 5, tzinfo=UTC)]
     text = clock.iso_text("moment")
     found = frame(spark, zip(moments), "moment timestamp").select(
-        clock.parse_utc(text), text, clock.utc_date("moment"), clock.floor_time("moment", clock.HOUR)
+        clock.parse_utc(text),
+        text,
+        clock.utc_date("moment"),
+        clock.floor_time("moment", clock.HOUR),
     )
     assert rows_of(found) == [
         (m, m.strftime("%Y-%m-%dT%H:%M:%S.%f"), m.date(), m - (m - START) % timedelta(hours=1))
@@ -80,11 +82,12 @@ def test_times_are_written_read_and_floored_in_utc(spark):
 
 def test_an_envelope_is_printed_without_escaping(spark):
     headers = [("a", b"1"), ("a", None), (None, b"\xff")]
-    envelopes = decode(frame(spark, [record(5, b"}', key='x\n", None, 3, headers=headers), record(6)]))
+    awkward = record(5, value=b"}', key='x\n", key=None, partition=3, headers=headers)
+    envelopes = decode(frame(spark, [awkward, record(6)]))
     assert rows_of(envelopes.select(lines.envelope_text())) == [
         ("KafkaInput{headers=[], key='k', value='v', partition=0, offset=6}",),
         (
-            "KafkaInput{headers=[a=1, a=null, null=�], key='null', value='}', key='x\n', "
+            "KafkaInput{headers=[a=1, a=null, null=\ufffd], key='null', value='}', key='x\n', "
             "partition=3, offset=5}",
         ),
     ]

@@ -35,7 +35,7 @@ def feed_of(spark, path, *batches):
     return Feed(spark, path, *([record(offset) for offset in batch] for batch in batches))
 
 
-def test_a_record_passes_once_within_a_batch_across_batches_and_across_runs(spark, tmp_path, folder):
+def test_a_record_passes_once_within_and_across_batches_and_runs(spark, tmp_path, folder):
     feed = feed_of(spark, tmp_path / "feed", [63, 63, 64, -1], [62, 63, 2**40])
     job = OffsetsJob(feed, folder)
     job.run(restart_policy=NO_RESTARTS)

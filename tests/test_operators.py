@@ -62,7 +62,8 @@ def test_running_values_do_not_depend_on_the_slices(spark, monkeypatch, min_slic
         "previous": ordered.previous("amount"),
     }
     repeated = frame(spark, rows + rows[:100] + rows[:1] * 700, SCHEMA)
-    found = rows_of(ordered.running(repeated, ["name"], ["moment", "serial"], measures, distinct=True))
+    counted = ordered.running(repeated, ["name"], ["moment", "serial"], measures, distinct=True)
+    found = rows_of(counted)
     assert len(found) == len(rows)
     assert set(found) == running_by_brute_force(rows)
 

@@ -13,7 +13,7 @@ from tests.comparing import rows_of
 # All made up for the test, most of them broken on purpose.
 WHOLE_TEXTS = [
     *(None, "", " ", "{}", " \t{}\r\n", "[]", "null", "12", '"{}"', "{} {}", "{}x", "{},1", "{}]"),
-    *("1],[2", '{"a":1', '{"a":1,}', "{'a':1}", "{a:1}", "﻿{}", "\x0b{}", "{}\x00", "/**/{}"),
+    *("1],[2", '{"a":1', '{"a":1,}', "{'a':1}", "{a:1}", "\ufeff{}", "\x0b{}", "{}\x00", "/**/{}"),
     *('{"a":1,"a":"last"}', '{"a":"first","a":null}', '{"A":1}', '{"\\u0061":2}', '{"b":{"a":1}}'),
 ]
 FIELD_VALUES = [

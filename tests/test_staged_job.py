@@ -100,8 +100,9 @@ def test_a_resumed_group_sends_only_the_rest_and_commits_the_end(spark, tmp_path
     feed = Feed(spark, tmp_path / "feed", [record(1), record(2), record(5), record(6, None)])
     commits = frame(spark, [("group", "t", 0, 2, START)], COMMIT_SCHEMA)
     stages = Stages(client=partial(LoggingClient, tmp_path))
+    starts = resume_offsets(feed.read(), commits, "group")
     for _ in range(2):
-        job = SeekingJob(feed, folder, resume_offsets(feed.read(), commits, "group"), "group", stages)
+        job = SeekingJob(feed, folder, starts, "group", stages)
         job.run(restart_policy=NO_RESTARTS)
     assert LoggingClient.offsets_sent(tmp_path) == offsets_in(job.responses) == [2, 5]
     next_starts = resume_offsets(feed.read(), commits.union(job.commits.read()), "group")

@@ -61,12 +61,14 @@ def test_compaction_keeps_records_as_they_are_and_has_nothing_left_to_do(spark,
     records = read_table(spark, odd_dir, "input_records")
     kept = rebuilds.compact(records, folder).drop("superseded")
     assert_same(kept, records.distinct().join(kept, list(POSITION), "semi"))
-    assert_same(rebuilds.compact(kept, folder), kept.withColumn("superseded", F.lit(0).cast("long")))
+    none_superseded = kept.withColumn("superseded", F.lit(0).cast("bigint"))
+    assert_same(rebuilds.compact(kept, folder), none_superseded)
 
 
 def test_a_merge_stamps_only_the_rows_that_it_writes(spark, folder):
     records = frame(spark, map(record, (1, 2, 3)))
-    rows = [("t", 0, 0, "k", "old", None), ("t", 0, 1, "k", "v", START), ("t", 0, 2, "k", "?", START)]
+    contents = [("old", None), ("v", START), ("?", START)]
+    rows = [("t", 0, offset, "k", *content) for offset, content in enumerate(contents)]
     stored = frame(spark, rows, TABLE_SCHEMAS["stored_records"])
     merged = rebuilds.merge_into_store(records, stored, folder, at(days=1))
     assert rows_of(merged, "record_offset", "merge_action", "saved_at") == [
@@ -82,7 +84,8 @@ def test_a_merge_stamps_only_the_rows_that_it_writes(spark, folder):
 def test_a_cut_save_line_goes_to_quarantine(spark, folder):
     line = "Saving to database: KafkaInput{headers=[], key='k', value='v', partition=1, offset=2}."
     rows = [(1, 1, line), (1, 2, line[:-1]), (1, 3, "REST call: v.")]
-    recovered = rebuilds.recover_saved_lines(frame(spark, rows, TABLE_SCHEMAS["stdout_lines"]), folder)
+    printed = frame(spark, rows, TABLE_SCHEMAS["stdout_lines"])
+    recovered = rebuilds.recover_saved_lines(printed, folder)
     assert rows_of(recovered) == [(1, 2, "k", "v", 1, 1)]
     assert rows_of(spark.read.parquet(f"{folder}/quarantine"), "line_no") == [(2,)]
 
