@@ -121,6 +121,13 @@ def _fan_out(spark: SparkSession, settings: Settings) -> Job:
     return _on_topic(FanOutJob, spark, settings, sinks=sinks)
 
 
+@_job(landing.EnvelopeJob.name)
+def _decode(spark: SparkSession, settings: Settings) -> Job:
+    """Decode keys and values as text. null.policy says whether to keep, drop or fail on nulls."""
+    on_null = settings.get("null.policy") or "keep"
+    return _on_topic(landing.EnvelopeJob, spark, settings, on_null=on_null)
+
+
 @_job(keyed.LatestValueJob.name)
 def _latest_values(spark: SparkSession, settings: Settings) -> Job:
     """Keep the newest value of each key, starting from the table at store.path if there is one."""
@@ -257,7 +264,6 @@ def _plugin(name: str) -> Callable:
 JOBS |= {
     job.name: Launcher(partial(_on_topic, job), job.__doc__.splitlines()[0], _READER_DEFAULTS)
     for job in (
-        landing.EnvelopeJob,
         landing.QuarantineJob,
         landing.ArchiveJob,
         landing.RoutingHeadersJob,

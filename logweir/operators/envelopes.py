@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.errors import SettingsError
 from logweir.functions import lines
 from logweir.functions.records import as_column, is_malformed, utf8
 from logweir.schemas import POSITION
@@ -63,7 +64,7 @@ def decode(records: DataFrame, keep_key: bool = True, on_null: NullPolicy = "kee
     elif on_null == "fail":
         records = failing_on_defects(records, required)
     elif on_null != "keep":
-        raise ValueError(f"on_null must be keep, drop or fail, not {on_null!r}")
+        raise SettingsError(f"the null policy must be keep, drop or fail, not {on_null!r}")
     return records.select(
         *POSITION,
         "record_ts",

@@ -18,7 +18,7 @@ from logweir.schemas import PARTITION, POSITION, POSITION_KEY
 from logweir.session import new_work_folder
 from logweir.settings import SOURCE_DEFAULTS
 from logweir.sources.exports import Export, read_table
-from logweir.streaming.drills import BreakingStagedJob, run_until
+from logweir.streaming.drills import Fuse, run_until
 from logweir.streaming.job import RestartPolicy
 from logweir.streaming.landing import StageAuditJob
 from logweir.streaming.staged_job import SeekingJob, StagedJob, Stages
@@ -80,7 +80,12 @@ def save_transform_call_restart(spark: SparkSession, data_dir: str) -> DataFrame
     """
     folder = new_work_folder(spark, "staged-drill")
     source = in_several_batches(spark, data_dir, "input_records", folder)
-    job = BreakingStagedJob(source, folder, failing_batch=len(source.steps) // 2)
+    failing_batch = len(source.steps) // 2
+    stages = Stages(
+        also_save=(Fuse(failing_batch, "between its saves and its calls"),),
+        audit=(Fuse(failing_batch, "between its responses and its commit"),),
+    )
+    job = StagedJob(source, folder, stages)
     job.run(restart_policy=_DRILL_RESTARTS)
 
     tables = {"saved": job.saved, "response": job.responses, "rejected": job.rejects}

@@ -16,7 +16,7 @@ from logweir.session import new_work_folder
 from logweir.sinks.fanout import Sink, discard
 from logweir.sinks.tables import BatchTable
 from logweir.sources.exports import Export, read_table
-from logweir.streaming.drills import BreakingStatusJob, PlantedFailure, run_until
+from logweir.streaming.drills import Fuse, PlantedFailure, run_until
 from logweir.streaming.fanout_job import VALUE_SCHEMA, FanOutJob, Receipted, receipt
 from logweir.streaming.job import RestartPolicy
 from logweir.streaming.metrics import LaneMetrics
@@ -49,8 +49,9 @@ def status_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "status-report-drill")
     source = in_several_batches(spark, data_dir, "test_records", folder)
     last_but_one = max(len(source.steps) - 2, 0)
-    broken = BreakingStatusJob(source, folder, START_TIME, failing_batch=last_but_one)
-    run_until(PlantedFailure, broken, RestartPolicy(max_restarts=0))
+    fuse = Fuse(last_but_one, "between its lines and its commit")
+    stopped = StatusJob(source, folder, START_TIME, sinks=[fuse])
+    run_until(PlantedFailure, stopped, RestartPolicy(max_restarts=0))
 
     job = StatusJob(source, folder, START_TIME)
     job.run()

@@ -18,6 +18,12 @@ _DEFAULTS = {
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CACHE_SETTINGS = {
+    # Lets few rows shrink to a few tasks although they are cached, and so to a few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Rows are cached only while they are written, so compressing them costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def build_session(
@@ -78,7 +84,9 @@ def materialized(rows: DataFrame, name: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside a block. Lost blocks are computed again from the lineage."""
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

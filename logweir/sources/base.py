@@ -27,7 +27,7 @@ class Source(ABC):
         """The whole source as a streaming DataFrame, from its earliest rows on."""
 
     def arrivals(self) -> Iterator[DataFrame]:
-        """The stream as it grows. A job drains each of these before it asks for the next."""
+        """The stream in parts. A job drains each of them before it asks for the next."""
         yield self.stream()
 
     def in_offset_order(self, folder: str) -> "Source":

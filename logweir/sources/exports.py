@@ -19,15 +19,18 @@ from logweir.schemas import (
     RECORD_TABLES,
     TABLE_SCHEMAS,
 )
-from logweir.session import cached
+from logweir.session import cached, shuffle_partitions
 from logweir.sources.base import Source
 
-# How much Parquet one micro-batch may hold for each core of the cluster.
-BATCH_BYTES_PER_CORE = 256 << 20
+# How much Parquet one micro-batch may hold for each task that works on it.
+BATCH_BYTES_PER_TASK = 256 << 20
+# With more steps than this, staging shuffles, lest every task write a small file to each step.
+MAX_STEPS_WITHOUT_SHUFFLE = 8
 
 
 def default_batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return BATCH_BYTES_PER_TASK * tasks
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,24 +100,16 @@ class Replay(Source):
 
     @classmethod
     def stage(cls, export: Export, folder: str, min_steps: int = 1) -> "Replay":
-        """Split each partition's offset range into equal steps, in one pass and without a shuffle.
+        """Copy an export into steps that each make about one batch.
 
         An export is staged once, so that a job can be continued, and again only if it has grown.
         """
         spark, size = export.spark, export.size_in_bytes()
         folder = f"{folder}/{size}-bytes"
         if not folders.exists(spark, folder):
-            records, steps = export.read(), max(min_steps, math.ceil(size / export.batch_bytes))
-            offset = F.col("record_offset").cast("double")
-            ranges = records.groupBy(*PARTITION).agg(
-                F.min(offset).alias("low"), (F.max(offset) - F.min(offset) + 1).alias("width")
-            )
-            step = F.floor((offset - F.col("low")) / F.col("width") * steps)
             pending = f"{folder}-pending-{uuid.uuid4().hex}"
-            with cached(ranges):
-                stepped = lookup(records, ranges, PARTITION, ["record_offset"])
-                writer = stepped.select(*records.columns, step.alias("step")).write
-                writer.partitionBy("step").parquet(pending)
+            steps = max(min_steps, math.ceil(size / export.batch_bytes))
+            _write_in_steps(export.read(), steps, pending)
             folders.move(spark, pending, folder)
         found = (name.removeprefix("step=") for name in folders.matching(spark, folder, "step=*"))
         return cls(spark, export.name, folder, sorted(map(int, found)))
@@ -124,9 +119,27 @@ class Replay(Source):
         return Replay(self.spark, self.name, self.folder, self.steps[:steps])
 
     def stream(self) -> DataFrame:
-        arrived = ",".join(map(str, self.steps))
-        reader = self.spark.readStream.schema(RECORD_SCHEMA)
-        return reader.parquet(f"{self.folder}/step={{{arrived}}}")
+        return self._stream_of(self.steps)
 
     def arrivals(self) -> Iterator[DataFrame]:
-        return (self.up_to(steps).stream() for steps in range(1, len(self.steps) + 1))
+        return (self._stream_of([step]) for step in self.steps)
+
+    def _stream_of(self, steps: Sequence[int]) -> DataFrame:
+        pattern = "{" + ",".join(map(str, steps)) + "}"
+        return self.spark.readStream.schema(RECORD_SCHEMA).parquet(f"{self.folder}/step={pattern}")
+
+
+def _write_in_steps(records: DataFrame, steps: int, folder: str) -> None:
+    """Split the offset range of each partition into equal steps."""
+    offset = F.col("record_offset").cast("double")
+    ranges = records.groupBy(*PARTITION).agg(
+        F.min(offset).alias("low"), (F.max(offset) - F.min(offset) + 1).alias("width")
+    )
+    step = F.floor((offset - F.col("low")) / F.col("width") * steps).alias("step")
+    with cached(ranges):
+        located = lookup(records, ranges, PARTITION, ["record_offset"])
+        stepped = located.select(*records.columns, step)
+        if steps > MAX_STEPS_WITHOUT_SHUFFLE:
+            files = shuffle_partitions(records.sparkSession)
+            stepped = stepped.repartition(steps * files, "step", F.spark_partition_id() % files)
+        stepped.write.partitionBy("step").parquet(folder)

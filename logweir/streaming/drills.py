@@ -1,64 +1,33 @@
-"""The two main jobs with failures planted in them, to rehearse recovery on real input."""
-
-from datetime import datetime
+"""Failures that are planted in a job on purpose, to rehearse its recovery on real input."""
 
 from pyspark.sql import DataFrame
 
 from logweir.errors import JobFailed
-from logweir.sources.base import Source
 from logweir.streaming.job import Job, RestartPolicy
-from logweir.streaming.staged_job import StagedJob, Stages
-from logweir.streaming.status_job import StatusJob
 
 
 class PlantedFailure(RuntimeError):
     """A failure that a drill raised on purpose."""
 
 
-def run_until(expected: type[Exception], job: Job, policy: RestartPolicy) -> None:
-    """Run a job that may well fail for an ``expected`` cause. Any other failure is raised."""
-    try:
-        job.run(restart_policy=policy)
-    except JobFailed as failure:
-        if not isinstance(failure.__cause__, expected):
-            raise
-
-
 class Fuse:
-    """Fails the first time that a given batch reaches it."""
+    """A sink that fails the first time that a given batch reaches it."""
 
     def __init__(self, batch_id: int, place: str):
         self.batch_id = batch_id
         self.place = place
         self.blown = False
 
-    def reach(self, batch_id: int) -> None:
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id == self.batch_id and not self.blown:
             self.blown = True
             raise PlantedFailure(f"batch {batch_id} fails {self.place}")
 
 
-class BreakingStatusJob(StatusJob):
-    """Fails once, when the lines of a batch are written but the batch is not yet committed."""
-
-    def __init__(self, source: Source, folder: str, start_time: datetime, failing_batch: int):
-        super().__init__(source, folder, start_time)
-        self._before_commit = Fuse(failing_batch, "between its lines and its commit")
-
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        super().process(rows, batch_id)
-        self._before_commit.reach(batch_id)
-
-
-class BreakingStagedJob(StagedJob):
-    """Fails twice in one batch: just before its calls, and just after them."""
-
-    def __init__(self, source: Source, folder: str, failing_batch: int, stages: Stages = Stages()):
-        super().__init__(source, folder, stages)
-        self._before_calls = Fuse(failing_batch, "between its saves and its calls")
-        self._before_commit = Fuse(failing_batch, "between its responses and its commit")
-
-    def call(self, requests: DataFrame, batch_id: int) -> None:
-        self._before_calls.reach(batch_id)
-        super().call(requests, batch_id)
-        self._before_commit.reach(batch_id)
+def run_until(expected: type[Exception], job: Job, policy: RestartPolicy) -> None:
+    """Run a job that may well fail for an ``expected`` cause. Any other failure is raised."""
+    try:
+        job.run(restart_policy=policy)
+    except JobFailed as failure:
+        if not isinstance(failure.__cause__, expected):
+            raise

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.errors import JobFailed
+from logweir import folders
+from logweir.errors import JobFailed, SettingsError
 from logweir.session import cached
 from logweir.sinks.tables import BatchTable, MergedTable
 from logweir.sources.base import Source
@@ -23,12 +24,8 @@ log = logging.getLogger(__name__)
 # How often a job that follows its source starts a batch, and so how often it checkpoints.
 CHECKPOINT_SECONDS = 5.0
 
-_BATCH_SETTINGS = {
-    # Lets a small batch shrink to a few tasks although it is cached, and so to a few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A batch is cached only while it is written, so compressing it costs more than it saves.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
+# The batch id under which a job writes what it starts from.
+BEFORE_FIRST_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -60,6 +57,7 @@ class Job(ABC):
         self.spark = source.spark
         self.folder = folder
         self.restarts = 0
+        self._checkpoint = f"{folder}/checkpoint/{type(self).name}"
         self._query: StreamingQuery | None = None
         self._batch_failure: Exception | None = None
         self._stop_requested = threading.Event()
@@ -79,6 +77,7 @@ class Job(ABC):
 
         Raises ``JobFailed``, caused by the last failure, when the restarts are used up.
         """
+        self._require_own_folder()
         policy = restart_policy or self.restart_policy
         self.restarts = 0
         self._stop_requested.clear()
@@ -124,6 +123,13 @@ class Job(ABC):
     ) -> MergedTable:
         return MergedTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
+    def _require_own_folder(self) -> None:
+        """Without a checkpoint batch ids begin at 0, which old tables would take for replays."""
+        if folders.exists(self.spark, self._checkpoint):
+            return
+        if folders.matching(self.spark, self.folder, "*/{batch,snapshot,changes}=[0-9]*"):
+            raise SettingsError(f"{self.folder} has tables, but no checkpoint of this job")
+
     def _attempt(self, follow_every: float | None) -> Exception | None:
         """Run from the checkpoint on, and return the failure that ended the attempt, if any."""
         self._batch_failure = None
@@ -143,7 +149,7 @@ class Job(ABC):
         self._query = (
             self.prepare(stream)
             .writeStream.queryName(name)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._handle_and_keep_failure)
             .start()
@@ -157,7 +163,7 @@ class Job(ABC):
     def _handle_and_keep_failure(self, batch: DataFrame, batch_id: int) -> None:
         """Spark passes on only the text of a Python exception, so keep the exception itself."""
         try:
-            for name, value in {**_BATCH_SETTINGS, **self.sql_settings}.items():
+            for name, value in self.sql_settings.items():
                 batch.sparkSession.conf.set(name, value)
             self.handle(batch, batch_id)
         except Exception as failure:

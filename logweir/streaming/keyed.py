@@ -8,7 +8,7 @@ from logweir.functions.aggregates import greatest_row, sums
 from logweir.functions.records import byte_count, has_timestamp, utf8
 from logweir.schemas import POSITION, POSITION_FIELDS
 from logweir.sources.base import Source
-from logweir.streaming.job import RevisingJob
+from logweir.streaming.job import BEFORE_FIRST_BATCH, RevisingJob
 
 
 def _keyed(stream: DataFrame) -> DataFrame:
@@ -33,9 +33,8 @@ class LatestValueJob(RevisingJob):
     def __init__(self, source: Source, folder: str, initial: DataFrame | None = None):
         super().__init__(source, folder)
         if initial is not None:
-            self.table.write(
-                initial.withColumn("from_log", F.lit(False)).to(self.table.schema), batch_id=-1
-            )
+            stored = initial.withColumn("from_log", F.lit(False)).to(self.table.schema)
+            self.table.write(stored, BEFORE_FIRST_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _keyed(stream).select(

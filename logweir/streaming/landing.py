@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from logweir.functions import clock
 from logweir.functions.records import all_headers, header_count, last_header, utf8
 from logweir.operators import payloads
-from logweir.operators.envelopes import DEFECTS, decode, stage_lines, with_defects, without_defects
+from logweir.operators.envelopes import (
+    DEFECTS,
+    NullPolicy,
+    decode,
+    stage_lines,
+    with_defects,
+    without_defects,
+)
 from logweir.schemas import ENVELOPE_SCHEMA, POSITION, POSITION_FIELDS, RECORD_SCHEMA, REJECT_SCHEMA
 from logweir.sources.base import SOURCE_NAME, Source
 from logweir.sources.exports import Export
@@ -16,24 +23,32 @@ from logweir.streaming.job import AppendingJob, Job
 
 
 class EnvelopeJob(AppendingJob):
-    """Decodes every delivered row into an envelope, keeping nulls and redeliveries.
+    """Decodes every delivered row into an envelope, redeliveries included.
 
-    Of a ``Combined`` source, the parts named in ``drop_keys_of`` lose their keys.
+    The sources named in ``drop_keys_of`` lose their keys; they must be parts of a ``Combined`` one.
+    ``on_null`` says whether to keep, drop or fail on a row without a key or a value.
     """
 
     name = "decode"
     schema = ENVELOPE_SCHEMA
     once_each = False
 
-    def __init__(self, source: Source, folder: str, drop_keys_of: Sequence[str] = ()):
+    def __init__(
+        self,
+        source: Source,
+        folder: str,
+        drop_keys_of: Sequence[str] = (),
+        on_null: NullPolicy = "keep",
+    ):
         super().__init__(source, folder)
         self.drop_keys_of = list(drop_keys_of)
+        self.on_null = on_null
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.drop_keys_of:
             keeps_key = ~F.col(SOURCE_NAME).isin(self.drop_keys_of)
             stream = stream.withColumn("record_key", F.when(keeps_key, F.col("record_key")))
-        return decode(stream)
+        return decode(stream, on_null=self.on_null)
 
 
 class QuarantineJob(Job):

@@ -29,7 +29,7 @@ from logweir.sinks.endpoint import (
 )
 from logweir.sinks.fanout import Sink
 from logweir.sources.base import Source
-from logweir.streaming.job import Job
+from logweir.streaming.job import BEFORE_FIRST_BATCH, Job
 
 RESPONSE_SCHEMA = f"{POSITION_FIELDS}, record_ts timestamp, body string, {OUTCOME_FIELDS}"
 START_SCHEMA = f"{PARTITION_FIELDS}, start_from string, start_offset bigint"
@@ -41,22 +41,21 @@ def unchanged(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Stages:
-    """What the three stages do, and how widely.
-
-    ``also_save`` are further sinks for the envelopes, such as a database. ``parallelism`` fixes the
-    number of tasks, and so of clients, for an endpoint that bears only so many; without it the
-    stages run wherever the records were read. With ``strict``, a record without a key or a value
-    fails the job instead of being set aside. ``audit`` are sinks for a line per record and stage.
-    """
+    """What the three stages do, and how widely."""
 
+    # Further sinks for the envelopes, such as a database. They get a batch before its calls.
     also_save: tuple[Sink, ...] = ()
     transform: Callable[[Column], Column] = unchanged
     client: ClientFactory = EchoClient
     retry: RetryPolicy = RetryPolicy()
+    # Sinks for a line per record and stage. They get a batch after its calls.
+    audit: tuple[Sink, ...] = ()
+    # The number of tasks, and so of clients, for an endpoint that bears only so many. Without it
+    # the stages run in the tasks that already hold the records.
     parallelism: int | None = None
     max_parallelism: int = 24
+    # Whether a record without a key or a value fails the job, instead of being set aside.
     strict: bool = False
-    audit: tuple[Sink, ...] = ()
 
     def __post_init__(self):
         if self.parallelism is not None and not 1 <= self.parallelism <= self.max_parallelism:
@@ -90,20 +89,16 @@ class StagedJob(Job):
         super().handle(batch, batch_id)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
+        stages = self.stages
         self.rejects.write(with_defects(rows, MISSING), batch_id)
+        body = stages.transform(F.col("value_text")).cast("string")
         with self._in_tasks(decode(rows, on_null="drop")) as envelopes:
-            self.save(envelopes, batch_id)
-            self.call(envelopes.select(*POSITION, "record_ts", self._body()), batch_id)
-            for sink in self.stages.audit:
-                sink(stage_lines(envelopes, sent=self._body()), batch_id)
-
-    def save(self, envelopes: DataFrame, batch_id: int) -> None:
-        for sink in (self.saved.write, *self.stages.also_save):
-            sink(envelopes, batch_id)
-
-    def call(self, requests: DataFrame, batch_id: int) -> None:
-        outcomes = call_endpoint(requests, self.stages.client, self.stages.retry)
-        self.responses.write(outcomes, batch_id)
+            for save in (self.saved.write, *stages.also_save):
+                save(envelopes, batch_id)
+            requests = envelopes.select(*POSITION, "record_ts", body.alias("body"))
+            self.responses.write(call_endpoint(requests, stages.client, stages.retry), batch_id)
+            for audit in stages.audit:
+                audit(stage_lines(envelopes, sent=body), batch_id)
 
     def _in_tasks(self, envelopes: DataFrame) -> AbstractContextManager[DataFrame]:
         """The envelopes in as many tasks as the stages ask for, shuffled once for all stages."""
@@ -111,9 +106,6 @@ class StagedJob(Job):
             return nullcontext(envelopes)
         return cached(envelopes.repartition(self.stages.parallelism, *POSITION))
 
-    def _body(self) -> Column:
-        return self.stages.transform(F.col("value_text")).cast("string").alias("body")
-
 
 class SeekingJob(StagedJob):
     """The staged job from given offsets on, as a consumer group that logs its ``commits``.
@@ -137,7 +129,7 @@ class SeekingJob(StagedJob):
         self.group_id = group_id
         self.commits = self.batch_table("commits", COMMIT_SCHEMA)
         self.starts = self.batch_table("starts", START_SCHEMA)
-        self.starts.write(starts, batch_id=0)
+        self.starts.write(starts, BEFORE_FIRST_BATCH)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         located = lookup(batch, self.starts.read(), PARTITION, ["record_offset"])

@@ -59,7 +59,7 @@ def fuse(monkeypatch):
 
     def handle_and_fail(job, batch, batch_id):
         handle(job, batch, batch_id)
-        fuse.reach(batch_id)
+        fuse(batch, batch_id)
 
     monkeypatch.setattr(Job, "handle", handle_and_fail)
     monkeypatch.setattr(Job, "restart_policy", QUICK_RESTARTS)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from logweir.errors import JobFailed, OutOfOrder
+from logweir.errors import JobFailed, OutOfOrder, SettingsError
 from logweir.sources.base import Combined
 from logweir.streaming.job import Job, RestartPolicy
 from tests.building import NO_RESTARTS, QUICK_RESTARTS, Feed, record
@@ -80,6 +80,16 @@ def test_a_job_waits_between_restarts_and_gives_up_with_the_cause(spark, tmp_pat
     assert spark.streams.active == []
 
 
+def test_a_folder_with_tables_but_without_the_checkpoint_is_refused(spark, tmp_path, folder):
+    class OtherJob(OffsetsJob):
+        name = "other"
+
+    feed = feed_of(spark, tmp_path / "feed", [1])
+    OffsetsJob(feed, folder).run(restart_policy=NO_RESTARTS)
+    with pytest.raises(SettingsError, match="no checkpoint of this job"):
+        OtherJob(feed, folder).run(restart_policy=NO_RESTARTS)
+
+
 def test_a_following_job_takes_new_input_until_it_is_stopped(spark, tmp_path, folder):
     feed = feed_of(spark, tmp_path / "feed", [1])
     job = OffsetsJob(feed, folder)

@@ -12,7 +12,7 @@ from logweir.schemas import PARTITION
 from logweir.session import session_settings
 from logweir.settings import SOURCE_DEFAULTS, Settings
 from logweir.sources import kafka
-from logweir.sources.exports import Export, Replay
+from logweir.sources.exports import MAX_STEPS_WITHOUT_SHUFFLE, Export, Replay
 from tests.building import START, Feed, frame, record
 from tests.comparing import assert_same, plan_of, rows_of
 
@@ -116,9 +116,10 @@ def test_a_subscription_lands_the_topic_of_the_configured_broker(spark, stand_in
         assert rows_of(secured_broker_subscribe(spark, "unused")) == [("input-topic", 3, 1, 7, 8)]
 
 
-def test_a_replay_has_every_row_and_rising_offsets(spark, odd_dir, folder):
+@pytest.mark.parametrize("steps", [3, MAX_STEPS_WITHOUT_SHUFFLE + 1])
+def test_a_replay_has_every_row_and_rising_offsets(spark, odd_dir, folder, steps):
     export = Export.of_table(spark, odd_dir, "input_records")
-    staged = spark.read.parquet(Replay.stage(export, folder, min_steps=4).folder)
+    staged = spark.read.parquet(Replay.stage(export, folder, steps).folder)
     assert_same(staged.drop("step"), export.read())
     spans = staged.groupBy(*PARTITION, "step").agg(F.min("record_offset"), F.max("record_offset"))
     for earlier, later in pairwise(rows_of(spans)):

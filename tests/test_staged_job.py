@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logweir.errors import JobFailed, PoisonRecord, SettingsError
 from logweir.reports.consumers import resume_offsets
 from logweir.schemas import COMMIT_SCHEMA
-from logweir.streaming.drills import BreakingStagedJob
+from logweir.streaming.drills import Fuse
 from logweir.streaming.staged_job import SeekingJob, StagedJob, Stages
 from tests.building import NO_RESTARTS, QUICK_RESTARTS, START, Feed, LoggingClient, frame, record
 from tests.comparing import rows_of
@@ -56,7 +56,12 @@ def test_the_original_is_saved_and_the_transformed_value_is_sent(spark, tmp_path
 
 def test_a_record_is_saved_before_its_call_and_no_stage_is_done_twice(spark, tmp_path, folder):
     feed = Feed(spark, tmp_path / "feed", [record(1)], [record(1), record(2)])
-    job = BreakingStagedJob(feed, folder, 1, Stages(client=partial(LoggingClient, tmp_path)))
+    stages = Stages(
+        also_save=(Fuse(1, "before its calls"),),
+        client=partial(LoggingClient, tmp_path),
+        audit=(Fuse(1, "after its calls"),),
+    )
+    job = StagedJob(feed, folder, stages)
     with pytest.raises(JobFailed):
         job.run(restart_policy=NO_RESTARTS)
     assert (offsets_in(job.saved), LoggingClient.offsets_sent(tmp_path)) == ([1, 2], [1])

@@ -11,7 +11,7 @@ from logweir.reports.stdout import status_lines
 from logweir.schemas import POSITION
 from logweir.sinks.tables import BatchTable
 from logweir.sources.exports import Export, Replay
-from logweir.streaming.drills import BreakingStatusJob
+from logweir.streaming.drills import Fuse
 from logweir.streaming.status_job import StatusJob
 from tests.building import NO_RESTARTS, QUICK_RESTARTS, START, Feed, at, record
 from tests.comparing import rows_of
@@ -45,7 +45,7 @@ def test_each_record_with_a_value_gets_its_line(spark, odd, odd_dir):
 
 def test_counts_go_on_across_slices_batches_and_a_failure(spark, odd, odd_dir, folder, as_at_scale):
     source = Replay.stage(Export.of_table(spark, odd_dir, "input_records"), f"{folder}/input", 2)
-    job = BreakingStatusJob(source, folder, START, failing_batch=1)
+    job = StatusJob(source, folder, START, sinks=[Fuse(1, "after its lines")])
     job.run(restart_policy=QUICK_RESTARTS)
     assert job.restarts == 1
     check_lines(job.lines.read(), odd["input_records"])
