@@ -52,8 +52,10 @@ def failing_on_defects(records: DataFrame, defects: Sequence[str]) -> DataFrame:
     return records.where(F.when(_has_any(defects), F.raise_error(message)).otherwise(True))
 
 
-def decode(records: DataFrame, keep_key: bool = True, on_null: NullPolicy = "keep") -> DataFrame:
-    """Decode keys and values as UTF-8 and carry position, time and headers through.
+def decode(
+    records: DataFrame, *also: Column, keep_key: bool = True, on_null: NullPolicy = "keep"
+) -> DataFrame:
+    """Decode keys and values as UTF-8, and carry position, time, headers and ``also`` through.
 
     ``on_null`` says what happens to a record without a value, or without a key where keys are
     kept. Empty bytes count as present. A null header list becomes an empty one.
@@ -71,6 +73,7 @@ def decode(records: DataFrame, keep_key: bool = True, on_null: NullPolicy = "kee
         (utf8("record_key") if keep_key else F.lit(None).cast("string")).alias("key_text"),
         utf8("record_value").alias("value_text"),
         F.coalesce("headers", F.array()).alias("headers"),
+        *also,
     )
 
 

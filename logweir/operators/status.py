@@ -1,6 +1,6 @@
 """The steps of the status job, shared by its streaming and its batch form."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from logweir.schemas import POSITION
 DEFAULT_LANES = 2
 
 
-def mock_call(records: DataFrame) -> DataFrame:
-    """The envelopes of the records that have a value, without keys, plus the mock ``response``."""
-    envelopes = decode(records, keep_key=False, on_null="drop")
-    return envelopes.withColumn("response", lines.mock_response())
+def mock_call(records: DataFrame, *also: Column) -> DataFrame:
+    """The records' envelopes, without keys, and the mock ``response`` to those with a value."""
+    response = F.when(F.isnotnull("value_text"), lines.mock_response())
+    return decode(records, *also, keep_key=False).withColumn("response", response)
 
 
 def with_status_line(counted: DataFrame, start: datetime, end: Column) -> DataFrame:
@@ -26,7 +26,7 @@ def with_status_line(counted: DataFrame, start: datetime, end: Column) -> DataFr
     message = lines.fill(
         lines.STATUS,
         count="record_count",
-        start=clock.iso_text(started),
+        start=F.lit(f"{start.astimezone(UTC):%Y-%m-%dT%H:%M:%S.%f}"),
         end="end_time",
         time_taken="time_taken",
     )
@@ -45,12 +45,13 @@ def status_lines_in_time_order(
 
     Record time also stands in for the clock, so the same records always give the same lines.
     """
-    valued = records.where(F.isnotnull("record_value"))
+    columns = (*POSITION, "record_ts", lane_of(lanes).alias("lane"))
     counted = ordered.running(
-        valued.select(*POSITION, "record_ts", lane_of(lanes).alias("lane")),
+        records.where(F.isnotnull("record_value")).select(*columns),
         ["lane"],
         ["record_ts", *POSITION],
         {"record_count": ordered.count()},
         distinct=True,
+        sample_from=records.select(*columns),
     )
     return with_status_line(counted, start, F.col("record_ts"))

@@ -218,10 +218,9 @@ GROUP BY lane_count, lane
 
 
 def approx_value_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of payload sizes in each partition, to set fetch and request limits.
+    """The spread of payload sizes in each partition, to set fetch and request limits.
 
-    The count and the maximum are exact. Each percentile is a size that occurs, within 0.05% of its
-    true rank.
+    Redeliveries count and null values don't. Each percentile is a size in bytes that occurs.
     """
     return quantiles.value_sizes(read_all_records(spark, data_dir))
 

@@ -119,8 +119,8 @@ def mock_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``response`` quotes the whole envelope as the job sees it, that is without its key. Records
     without a value are never sent.
     """
-    records = read_table(spark, data_dir, "test_records")
-    return mock_call(records.distinct()).select(*POSITION, "response")
+    valued = read_table(spark, data_dir, "test_records").where(F.isnotnull("record_value"))
+    return mock_call(valued).select(*POSITION, "response").distinct()
 
 
 MOCK_API_RESPONSES_SQL = f"""

@@ -14,6 +14,7 @@ from logweir.functions.aggregates import greatest_row
 from logweir.functions.records import has_timestamp
 from logweir.operators import offsets, ordered
 from logweir.schemas import PARTITION, POSITION
+from logweir.session import materialized
 
 _CONSUMER = ("group_id", *PARTITION)
 
@@ -62,9 +63,8 @@ def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
         {"from_offset": ordered.previous("to_offset")},
         distinct=True,
     )
-    both_ends = steps.where(F.col("to_offset") < F.col("from_offset")).withColumn(
-        "end", F.explode(F.array("to_offset", "from_offset"))
-    )
+    backward = materialized(steps.where(F.col("to_offset") < F.col("from_offset")), "rewinds")
+    both_ends = backward.withColumn("end", F.explode(F.array("to_offset", "from_offset")))
     return (
         offsets.with_records_from(both_ends, "end", offsets.packed(records))
         .groupBy(*_CONSUMER, "commit_ts", "from_offset", "to_offset")

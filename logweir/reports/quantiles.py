@@ -1,6 +1,6 @@
-"""Approximate quantiles, from summaries of bounded size that tasks build and merge."""
+"""Percentiles of value sizes and delivery delays, without sorting the records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions import clock
@@ -13,39 +13,44 @@ PERCENTS = (50, 95, 99)
 ACCURACY = 2_000
 
 
-def _spread(value: Column, unit: str) -> list[Column]:
-    estimates = F.percentile_approx(value, [percent / 100 for percent in PERCENTS], ACCURACY)
-    return [
-        *(estimates[place].alias(f"p{percent}_{unit}") for place, percent in enumerate(PERCENTS)),
-        F.max(value).alias(f"max_{unit}"),
-    ]
-
-
 def value_sizes(records: DataFrame) -> DataFrame:
-    """The spread of value sizes in each partition. Redeliveries count, since they are fetched."""
+    """The spread of value sizes in each partition. Redeliveries count, since they are fetched.
+
+    There are no more sizes than the largest value has bytes, so a histogram is as small as a
+    sketch would be. It is also exact, and all tasks share the work of adding it up.
+    """
     size = F.octet_length("record_value").cast("bigint")
+    histogram = records.where(size.isNotNull()).groupBy(*PARTITION, size.alias("size")).count()
+    partition = Window.partitionBy(*PARTITION)
+    up_to_size = F.sum("count").over(partition.orderBy("size"))
+    percentiles = (
+        F.min(F.when(F.col("percent") >= percent, F.col("size"))).alias(f"p{percent}_bytes")
+        for percent in PERCENTS
+    )
     return (
-        records.where(size.isNotNull())
+        histogram.withColumn("percent", 100 * up_to_size / F.sum("count").over(partition))
         .groupBy(*PARTITION)
-        .agg(F.count("*").alias("value_count"), *_spread(size, "bytes"))
+        .agg(F.sum("count").alias("value_count"), *percentiles, F.max("size").alias("max_bytes"))
     )
 
 
 def delivery_delays(records: DataFrame, calls: DataFrame) -> DataFrame:
     """The spread of the time from a record's timestamp to its first successful call, by day."""
+    timed = records.where(has_timestamp()).select(*POSITION, "record_ts")
+    successes = calls.where(succeeded()).select(*POSITION, "called_at")
     # One aggregate over both tables takes the place of removing repeats from each and joining them.
-    both = (
-        records.where(has_timestamp())
-        .select(*POSITION, "record_ts")
-        .unionByName(calls.where(succeeded()).select(*POSITION, "called_at"), True)
+    delays = (
+        timed.unionByName(successes, allowMissingColumns=True)
         .groupBy(*POSITION)
         .agg(
             clock.utc_date(F.min("record_ts")).alias("record_day"),
             clock.micros_between(F.min("record_ts"), F.min("called_at")).alias("delay"),
         )
     )
+    estimates = F.percentile_approx("delay", [percent / 100 for percent in PERCENTS], ACCURACY)
+    percentiles = (estimates[n].alias(f"p{percent}_us") for n, percent in enumerate(PERCENTS))
     return (
-        both.where(F.isnotnull("delay"))
+        delays.where(F.isnotnull("delay"))
         .groupBy("record_day")
-        .agg(F.count("*").alias("delivered"), *_spread(F.col("delay"), "us"))
+        .agg(F.count("*").alias("delivered"), *percentiles, F.max("delay").alias("max_us"))
     )

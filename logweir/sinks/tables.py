@@ -1,8 +1,8 @@
 """Tables that a micro-batch can be written to twice without harm.
 
-After a failure Spark replays a batch under the same id. Both tables write a batch to a hidden
-folder and then rename it to a name made from that id, so readers see a batch whole or not at all,
-and a replay finds its work done. Like Spark's checkpoints, this needs an atomic rename.
+After a failure Spark replays a batch under the same id. These tables write rows to a hidden folder
+and then rename it to a name made from that id, so readers never see half-written files and a replay
+finds its work done. Like Spark's checkpoints, this needs an atomic rename.
 """
 
 import uuid

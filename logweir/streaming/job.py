@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir import folders
 from logweir.errors import JobFailed, SettingsError
-from logweir.session import cached
+from logweir.session import cached, session_settings
 from logweir.sinks.tables import BatchTable, MergedTable
 from logweir.sources.base import Source
 from logweir.streaming.deliveries import first_deliveries
@@ -49,7 +49,7 @@ class Job(ABC):
     once_each = True
     # Whether a partition's new records must have higher offsets than those of earlier batches.
     needs_offset_order = False
-    # SQL settings for the job's own session, which Spark clones from the caller's.
+    # SQL settings for the job's own session, which Spark clones from the caller's at the start.
     sql_settings: Mapping[str, str] = {}
 
     def __init__(self, source: Source, folder: str):
@@ -146,14 +146,15 @@ class Job(ABC):
     def _consume(self, stream: DataFrame, **trigger) -> None:
         # Spark wants the names of running queries to differ, and the folder tells jobs apart.
         name = f"{self.name} from {self.source.name} #{zlib.crc32(self.folder.encode()):08x}"
-        self._query = (
-            self.prepare(stream)
-            .writeStream.queryName(name)
-            .option("checkpointLocation", self._checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(self._handle_and_keep_failure)
-            .start()
-        )
+        with session_settings(self.spark, self.sql_settings):
+            self._query = (
+                self.prepare(stream)
+                .writeStream.queryName(name)
+                .option("checkpointLocation", self._checkpoint)
+                .trigger(**trigger)
+                .foreachBatch(self._handle_and_keep_failure)
+                .start()
+            )
         try:
             if not self._stop_requested.is_set():
                 self._query.awaitTermination()
@@ -163,8 +164,6 @@ class Job(ABC):
     def _handle_and_keep_failure(self, batch: DataFrame, batch_id: int) -> None:
         """Spark passes on only the text of a Python exception, so keep the exception itself."""
         try:
-            for name, value in self.sql_settings.items():
-                batch.sparkSession.conf.set(name, value)
             self.handle(batch, batch_id)
         except Exception as failure:
             self._batch_failure = failure

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +61,9 @@ class LaneMetrics:
             for lane, before in enumerate(self.totals_before(batch_id))
             for name in (COUNTER, GAUGE)
         ]
-        literals = F.array(*(F.struct(*map(F.lit, reading)) for reading in readings))
-        samples = rows.sparkSession.range(1, numPartitions=1).select(
-            F.inline(literals.cast("array<struct<a: int, b: string, c: bigint>>")),
-            F.current_timestamp(),
-        )
-        self.samples.write(samples.toDF(*Reading._fields, "sample_ts"), batch_id)
+        table = pa.Table.from_pylist([reading._asdict() for reading in readings])
+        samples = rows.sparkSession.createDataFrame(table).withColumn("sample_ts", F.now())
+        self.samples.write(samples.to(self.samples.schema).coalesce(1), batch_id)
         for report in self.reporters:
             report(readings)
 

@@ -56,14 +56,21 @@ class StatusJob(Job):
         self.metrics = LaneMetrics(self.spark, f"{folder}/metrics", lanes, reporters)
         self._deliver = fan_out(discard, self.lines.write, *sinks)
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.rejects.write(with_defects(rows, ["null_value"]), batch_id)
-        called = mock_call(rows).select(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Make the mock calls where the records are read, so that no value has to be shuffled."""
+        rejected = F.when(F.isnull("record_value"), F.struct("*")).alias("rejected")
+        return mock_call(stream, rejected).select(
             *POSITION,
             "record_ts",
             lane_of(self.lanes).alias("lane"),
             F.octet_length("response").alias("response_bytes"),
+            "rejected",
         )
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        rejected = rows.where(F.isnotnull("rejected")).select("rejected.*")
+        self.rejects.write(with_defects(rejected, ["null_value"]), batch_id)
+        called = rows.where(F.isnotnull("response_bytes")).drop("rejected")
         self._deliver(self._status_lines(called, batch_id), batch_id)
         self.metrics.count(called, batch_id)
 

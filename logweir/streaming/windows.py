@@ -92,20 +92,18 @@ class PayloadTotalsJob(RevisingJob):
     sql_settings = payloads.JSON_SETTINGS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        texts = stream.where(has_timestamp()).withColumn("value_text", utf8("record_value"))
         return self.narrow(
-            stream.where(has_timestamp()),
+            payloads.parse_payloads(texts).where(F.col("parse_state") == "object"),
             hour_start=clock.floor_time("record_ts", clock.HOUR),
-            value_text=utf8("record_value"),
+            payload_type=F.coalesce(payloads.string_field("type"), F.lit(NONE_LABEL)),
+            amount=payloads.number_field("amount"),
         )
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        objects = payloads.parse_payloads(rows).where(F.col("parse_state") == "object")
-        return objects.select(
-            "hour_start",
-            F.coalesce(payloads.string_field("type"), F.lit(NONE_LABEL)).alias("payload_type"),
-            F.lit(1).alias("records"),
-            payloads.number_field("amount").alias("amount_total"),
-        ).withColumn("with_amount", F.isnotnull("amount_total").cast("int"))
+        return rows.withColumnRenamed("amount", "amount_total").withColumns(
+            {"records": F.lit(1), "with_amount": F.isnotnull("amount_total").cast("int")}
+        )
 
     def merge(self, rows: DataFrame) -> DataFrame:
         totals = sums("records", "with_amount", "amount_total")
