@@ -1,4 +1,12 @@
-"""Strict JSON parsing of record values, on Spark's variant type."""
+"""Strict JSON parsing of record values, on Spark's variant type.
+
+Spark stops reading after the first JSON value and would accept ``{} junk``. So a text is parsed as
+the head of an array whose second element is the text's own hash. That element is found in second
+place only if the text is exactly one value. The column ``payload`` holds this array, and is meant
+to be read with the functions here.
+
+The session needs ``JSON_SETTINGS`` until a result has been computed or its stream has started.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,38 +29,54 @@ _JSON_TYPES = {
 
 
 def parse_payloads(rows: DataFrame) -> DataFrame:
-    """Parse ``value_text``, adding ``parse_state`` and the variant column ``payload``.
+    """Parse ``value_text``, adding ``parse_state`` and, for objects only, ``payload``.
 
     The state is ``null`` for a null value, ``object`` for one JSON object, ``other`` for any other
-    JSON value and ``malformed`` for the rest. Only objects have a ``payload``. The session needs
-    ``JSON_SETTINGS`` until the result has been computed or its stream has started.
+    JSON value and ``malformed`` for the rest.
     """
-    for name, value in JSON_SETTINGS.items():
-        if rows.sparkSession.conf.get(name).lower() != value:
-            raise SettingsError(f"parsing payloads needs {name}={value}")
-
-    # Spark stops reading after the first JSON value and would accept "{} junk". So the text is
-    # parsed as the head of an array whose second element is the text's own hash: that element is
-    # found in second place only if the text is exactly one value.
-    text = F.col("value_text")
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_json = F.try_variant_get("sealed", "$[1]", "string") == seal
     state = (
-        F.when(text.isNull(), "null")
-        .when(is_json, F.when(text.rlike(r"\A\s*\{"), "object").otherwise("other"))
+        F.when(F.isnull("value_text"), "null")
+        .when(_is_one_value(), F.when(_opens_object(), "object").otherwise("other"))
         .otherwise("malformed")
     )
-    payload = F.when(F.col("parse_state") == "object", F.variant_get("sealed", "$[0]", "variant"))
     return (
-        # Filters are not pushed below a generator, so they don't parse the text again.
-        rows.withColumn("sealed", F.explode(F.array(sealed)))
+        _with_payload(rows)
         .withColumn("parse_state", state)
-        .withColumn("payload", payload)
-        .drop("sealed")
+        .withColumn("payload", F.when(F.col("parse_state") == "object", F.col("payload")))
     )
 
 
+def objects(rows: DataFrame) -> DataFrame:
+    """The rows whose ``value_text`` is one JSON object, with their ``payload``."""
+    return _with_payload(rows).where(F.when(_is_one_value(), _opens_object()))
+
+
+def _with_payload(rows: DataFrame) -> DataFrame:
+    for name, value in JSON_SETTINGS.items():
+        if rows.sparkSession.conf.get(name).lower() != value:
+            raise SettingsError(f"parsing payloads needs {name}={value}")
+    array = F.concat(F.lit("["), "value_text", F.lit(","), _hash(), F.lit("]"))
+    # Filters are not pushed below a generator, so they don't parse the text again.
+    return rows.withColumn("payload", F.explode(F.array(F.try_parse_json(array))))
+
+
+def _hash() -> Column:
+    return F.xxhash64("value_text").cast("string")
+
+
+def _is_one_value() -> Column:
+    return F.to_json(F.try_variant_get("payload", "$[1]", "variant")) == _hash()
+
+
+def _opens_object() -> Column:
+    return F.col("value_text").rlike(r"\A\s*\{")
+
+
+def fields() -> Column:
+    """The top-level fields of ``payload``, as a map from names to variants."""
+    return F.variant_get("payload", "$[0]", "map<string, variant>")
+
+
 def json_type(value: Column | str) -> Column:
     """The JSON name of a variant's type."""
     spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
@@ -60,10 +84,6 @@ def json_type(value: Column | str) -> Column:
     return names[spark_type]
 
 
-def _field(path: str, spark_type: str) -> Column:
-    return F.try_variant_get("payload", f"$.{path}", spark_type)
-
-
 def string_field(path: str) -> Column:
     """The string at a dotted path of ``payload``. As below, any other type gives null."""
     # Spark would turn any JSON value into text, but it turns only strings into bytes.
@@ -81,3 +101,7 @@ def integer_field(path: str) -> Column:
 
 def array_length(path: str) -> Column:
     return F.array_size(_field(path, "array<variant>"))
+
+
+def _field(path: str, spark_type: str) -> Column:
+    return F.try_variant_get("payload", f"$[0].{path}", spark_type)

@@ -94,7 +94,7 @@ class PayloadTotalsJob(RevisingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         texts = stream.where(has_timestamp()).withColumn("value_text", utf8("record_value"))
         return self.narrow(
-            payloads.parse_payloads(texts).where(F.col("parse_state") == "object"),
+            payloads.objects(texts),
             hour_start=clock.floor_time("record_ts", clock.HOUR),
             payload_type=F.coalesce(payloads.string_field("type"), F.lit(NONE_LABEL)),
             amount=payloads.number_field("amount"),
