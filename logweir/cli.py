@@ -1,15 +1,18 @@
-"""The command line: run a job, run a named query, or list both."""
+"""The command line: run a job, read its result, run a named query, or list what there is."""
 
 import argparse
 import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from logweir.errors import JobFailed, SettingsError
-from logweir.launch import JOBS, launch
+from logweir.launch import JOBS, STREAMING_JOBS, build, launch
 from logweir.plans.catalog import QUERIES
 from logweir.session import build_session
 from logweir.settings import Settings, parse_properties
+from logweir.streaming.fanout_job import FanOutJob
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("logweir", description="Consume, deliver and audit topics.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    run = commands.add_parser("run", help="run a job")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--properties", metavar="FILE", help="a file of NAME=VALUE settings")
-    run.add_argument(
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--properties", metavar="FILE", help="a file of NAME=VALUE settings")
+    settings.add_argument(
         "-D",
         dest="overrides",
         action="append",
@@ -49,13 +47,28 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a setting, which wins over the file and over system properties",
     )
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", metavar="PATH", help="a new folder for the whole result")
+
+    parser = argparse.ArgumentParser("logweir", description="Consume, deliver and audit topics.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    run = commands.add_parser("run", parents=[settings], help="run a job")
+    run.set_defaults(command=_run)
+    run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--once", action="store_true", help="end when the job has caught up")
 
-    query = commands.add_parser("query", help="run a named query over a folder of tables")
+    result = commands.add_parser(
+        "result", parents=[settings, output], help="show what a streaming job has written so far"
+    )
+    result.set_defaults(command=_result)
+    with_result = [name for name in STREAMING_JOBS if name != FanOutJob.name]
+    result.add_argument("job", choices=with_result, metavar="JOB")
+
+    query = commands.add_parser("query", parents=[output], help="run a named query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=QUERIES, metavar="QUERY")
     query.add_argument("data_dir", metavar="TABLES", help="the folder with the Parquet tables")
-    query.add_argument("--output", metavar="PATH", help="a new folder for the whole result")
 
     commands.add_parser("list", help="list the jobs and queries").set_defaults(command=_list)
     return parser
@@ -63,16 +76,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(options: argparse.Namespace) -> None:
     spark = build_session(options.job)
-    settings = Settings.load(spark, options.properties, parse_properties(options.overrides))
-    launch(options.job, spark, settings, follow=not options.once)
+    launch(options.job, spark, _settings(spark, options), follow=not options.once)
+
+
+def _result(options: argparse.Namespace) -> None:
+    spark = build_session(options.job)
+    _give(build(options.job, spark, _settings(spark, options)).result(), options.output)
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = QUERIES[options.name].run(build_session(options.name), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    spark = build_session(options.name)
+    _give(QUERIES[options.name].run(spark, options.data_dir), options.output)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -81,3 +95,14 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{title}:")
         for name, entry in entries.items():
             print(f"  {name:{width}}  {entry.purpose.replace('``', '')}")
+
+
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
+    return Settings.load(spark, options.properties, parse_properties(options.overrides))
+
+
+def _give(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)

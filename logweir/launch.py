@@ -2,6 +2,7 @@
 
 import logging
 import pkgutil
+from collections import ChainMap
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
@@ -37,24 +38,26 @@ _READER_DEFAULTS = {**SOURCE_DEFAULTS, "group.id": ""}
 
 
 class Launcher(NamedTuple):
-    """``build`` gives a streaming job that is ready to run, or does the work of a batch job."""
-
-    build: Callable[[SparkSession, Settings], Job | None]
+    function: Callable[[SparkSession, Settings], Job | None]
     purpose: str
     defaults: dict[str, str]
 
 
-JOBS: dict[str, Launcher] = {}
+# The functions of streaming jobs build a job. Those of batch jobs do their work.
+STREAMING_JOBS: dict[str, Launcher] = {}
+BATCH_JOBS: dict[str, Launcher] = {}
+JOBS = ChainMap(BATCH_JOBS, STREAMING_JOBS)
 
 
 def launch(name: str, spark: SparkSession, settings: Settings, follow: bool = True) -> None:
     """Run one of ``JOBS``. Without ``follow``, a streaming job ends when it has caught up."""
     settings = settings.with_defaults(JOBS[name].defaults)
     log.info("starting %s with %r", name, settings)
-    job = JOBS[name].build(spark, settings)
-    if job is None:
+    if name in BATCH_JOBS:
+        BATCH_JOBS[name].function(spark, settings)
         return
-    job.name = settings.get("job.name") or job.name
+
+    job = build(name, spark, settings)
     policy = RestartPolicy(
         settings.integer("restart.attempts", job.restart_policy.max_restarts),
         settings.number("restart.delay.seconds", job.restart_policy.delay_seconds),
@@ -66,15 +69,27 @@ def launch(name: str, spark: SparkSession, settings: Settings, follow: bool = Tr
     job.run(interval if follow else None, policy)
 
 
-def _job(name: str, defaults: dict[str, str] = _READER_DEFAULTS):
-    def register(build):
-        JOBS[name] = Launcher(build, build.__doc__, defaults)
-        return build
+def build(name: str, spark: SparkSession, settings: Settings) -> Job:
+    """One of ``STREAMING_JOBS``, to run or to read the result of."""
+    launcher = STREAMING_JOBS[name]
+    job = launcher.function(spark, settings.with_defaults(launcher.defaults))
+    job.name = settings.get("job.name") or job.name
+    return job
+
+
+def _register(jobs: dict[str, Launcher], name: str, defaults: dict[str, str] = _READER_DEFAULTS):
+    def decorate(function):
+        jobs[name] = Launcher(function, function.__doc__, defaults)
+        return function
+
+    return decorate
+
 
-    return register
+_streaming_job = partial(_register, STREAMING_JOBS)
+_batch_job = partial(_register, BATCH_JOBS)
 
 
-@_job(StatusJob.name, _STATUS_DEFAULTS)
+@_streaming_job(StatusJob.name, _STATUS_DEFAULTS)
 def _status(spark: SparkSession, settings: Settings) -> Job:
     """Make the mock call for each record, and print a status line with its lane's count."""
     printing = [print_lines] if settings.flag("print.lines") else []
@@ -88,13 +103,13 @@ def _status(spark: SparkSession, settings: Settings) -> Job:
     )
 
 
-@_job(StagedJob.name, _STAGED_DEFAULTS)
+@_streaming_job(StagedJob.name, _STAGED_DEFAULTS)
 def _staged(spark: SparkSession, settings: Settings) -> Job:
     """Save each record, transform its value and send that to the REST endpoint."""
     return _on_topic(StagedJob, spark, settings, stages=_stages(settings))
 
 
-@_job("resume", _STAGED_DEFAULTS)
+@_streaming_job("resume", _STAGED_DEFAULTS)
 def _resume(spark: SparkSession, settings: Settings) -> Job:
     """Run the staged job from the offsets that group.id has in the log at commits.path."""
     group_id, stages = settings.text("group.id"), _stages(settings)
@@ -103,7 +118,7 @@ def _resume(spark: SparkSession, settings: Settings) -> Job:
     return _on_topic(SeekingJob, spark, settings, starts=starts, group_id=group_id, stages=stages)
 
 
-@_job("replay", {**_STAGED_DEFAULTS, "group.id": "replay"})
+@_streaming_job("replay", {**_STAGED_DEFAULTS, "group.id": "replay"})
 def _replay(spark: SparkSession, settings: Settings) -> Job:
     """Rewind every partition to replay.time, and run the staged job from there."""
     group_id, stages = settings.text("group.id"), _stages(settings)
@@ -114,21 +129,21 @@ def _replay(spark: SparkSession, settings: Settings) -> Job:
     return _on_topic(SeekingJob, spark, settings, starts=starts, group_id=group_id, stages=stages)
 
 
-@_job(FanOutJob.name, _STATUS_DEFAULTS)
+@_streaming_job(FanOutJob.name, _STATUS_DEFAULTS)
 def _fan_out(spark: SparkSession, settings: Settings) -> Job:
     """Read a topic once, and hand its values to each of the functions named in sinks."""
     sinks = [_plugin(name) for name in settings.text("sinks").split(",")]
     return _on_topic(FanOutJob, spark, settings, sinks=sinks)
 
 
-@_job(landing.EnvelopeJob.name)
+@_streaming_job(landing.EnvelopeJob.name)
 def _decode(spark: SparkSession, settings: Settings) -> Job:
     """Decode keys and values as text. null.policy says whether to keep, drop or fail on nulls."""
     on_null = settings.get("null.policy") or "keep"
     return _on_topic(landing.EnvelopeJob, spark, settings, on_null=on_null)
 
 
-@_job(keyed.LatestValueJob.name)
+@_streaming_job(keyed.LatestValueJob.name)
 def _latest_values(spark: SparkSession, settings: Settings) -> Job:
     """Keep the newest value of each key, starting from the table at store.path if there is one."""
     path = settings.get("store.path")
@@ -136,27 +151,27 @@ def _latest_values(spark: SparkSession, settings: Settings) -> Job:
     return _on_topic(keyed.LatestValueJob, spark, settings, initial=initial)
 
 
-@_job(DeadlineJob.name)
+@_streaming_job(DeadlineJob.name)
 def _deadlines(spark: SparkSession, settings: Settings) -> Job:
     """Match the topic with the call log at calls.path, to flag records not sent in time."""
     records, calls = open_topic(spark, settings), _call_log(spark, settings)
     return DeadlineJob(records, calls, settings.text("job.folder"))
 
 
-@_job(windows.EndpointHealthJob.name)
+@_streaming_job(windows.EndpointHealthJob.name)
 def _endpoint_health(spark: SparkSession, settings: Settings) -> Job:
     """Keep the outcomes and latency of the calls in the log at calls.path, hour by hour."""
     return windows.EndpointHealthJob(_call_log(spark, settings), settings.text("job.folder"))
 
 
-@_job(watermarks.ClosedWindowsJob.name)
+@_streaming_job(watermarks.ClosedWindowsJob.name)
 def _closed_windows(spark: SparkSession, settings: Settings) -> Job:
     """Write each minute's totals once, after waiting watermark.delay.seconds for late rows."""
     delay = settings.integer("watermark.delay.seconds", 0)
     return _on_topic(watermarks.ClosedWindowsJob, spark, settings, delay_seconds=delay)
 
 
-@_job("backfill")
+@_batch_job("backfill")
 def _backfill(spark: SparkSession, settings: Settings) -> None:
     """Write the status lines of a whole topic from start.time on, counted in order of time."""
     rebuilds.backfill_status_lines(
@@ -167,13 +182,13 @@ def _backfill(spark: SparkSession, settings: Settings) -> None:
     )
 
 
-@_job("compact")
+@_batch_job("compact")
 def _compact(spark: SparkSession, settings: Settings) -> None:
     """Write a copy of the topic with only the last record of each key in each partition."""
     rebuilds.compact(open_topic(spark, settings).read(), settings.text("job.folder"))
 
 
-@_job("merge-store")
+@_batch_job("merge-store")
 def _merge_store(spark: SparkSession, settings: Settings) -> None:
     """Write a copy of the table at store.path, completed and repaired from the topic."""
     rebuilds.merge_into_store(
@@ -184,7 +199,7 @@ def _merge_store(spark: SparkSession, settings: Settings) -> None:
     )
 
 
-@_job("redrive")
+@_batch_job("redrive")
 def _redrive(spark: SparkSession, settings: Settings) -> None:
     """Send the records that, by the call log at calls.path, never reached the endpoint."""
     requests = sending.requests_for(open_topic(spark, settings).read())
@@ -192,7 +207,7 @@ def _redrive(spark: SparkSession, settings: Settings) -> None:
     sending.send_once(unsent, settings.text("job.folder"), _client(settings), _retry(settings))
 
 
-@_job("recover-saved")
+@_batch_job("recover-saved")
 def _recover_saved(spark: SparkSession, settings: Settings) -> None:
     """Load the envelopes that the worker output at lines.path shows as saved into a table."""
     printed = _read(spark, settings.text("lines.path"), "stdout_lines")
@@ -261,7 +276,7 @@ def _plugin(name: str) -> Callable:
 
 
 # Jobs that need nothing but a topic and a folder.
-JOBS |= {
+STREAMING_JOBS |= {
     job.name: Launcher(partial(_on_topic, job), job.__doc__.splitlines()[0], _READER_DEFAULTS)
     for job in (
         landing.QuarantineJob,

@@ -142,7 +142,7 @@ def call_deadline_match(spark: SparkSession, data_dir: str) -> DataFrame:
         new_work_folder(spark, DeadlineJob.name),
     )
     job.run()
-    return job.matches.read().select(*POSITION, "on_time", "call_id", "delay_us")
+    return job.result()
 
 
 CALL_DEADLINE_MATCH_SQL = f"""
@@ -164,8 +164,7 @@ def endpoint_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     ``refused``, which tells an overloaded endpoint from bad records. A late row revises its own
     hour.
     """
-    job = run_on(spark, data_dir, ["rest_calls"], EndpointHealthJob)
-    return job.table.read().drop("timed_calls", "total_latency_ms")
+    return run_on(spark, data_dir, ["rest_calls"], EndpointHealthJob).result()
 
 
 ENDPOINT_HEALTH_HOURLY_SQL = f"""

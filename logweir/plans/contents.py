@@ -117,7 +117,7 @@ def payload_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     ``null``. A field of the wrong JSON type is null and is never converted.
     """
     job = run_on(spark, data_dir, ["input_records"], PayloadJob)
-    return job.table.read().drop("malformed_text")
+    return job.result().drop("malformed_text")
 
 
 PAYLOAD_JSON_FIELDS_SQL = f"""{_PAYLOADS_SQL}
@@ -155,7 +155,7 @@ def payload_totals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     Only JSON objects with a timestamp count, and only amounts that are JSON numbers. A late record
     revises its own hour.
     """
-    return run_on(spark, data_dir, ["input_records"], PayloadTotalsJob).table.read()
+    return run_on(spark, data_dir, ["input_records"], PayloadTotalsJob).result()
 
 
 PAYLOAD_TOTALS_HOURLY_SQL = f"""{_PAYLOADS_SQL}

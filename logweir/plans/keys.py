@@ -80,7 +80,7 @@ def key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row per session, open ones included. Sessions go by record time, so a late record can
     unite two of them.
     """
-    return run_on(spark, data_dir, ["input_records"], keyed.SessionJob).table.read()
+    return run_on(spark, data_dir, ["input_records"], keyed.SessionJob).result()
 
 
 KEY_SESSIONS_SQL = f"""
@@ -104,7 +104,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ``period`` is a UTC date or ``all``. ``keyed_rows`` is exact and includes redeliveries;
     ``distinct_keys`` has a standard error below 1%.
     """
-    return run_on(spark, data_dir, ["input_records"], keyed.DistinctKeysJob).estimates()
+    return run_on(spark, data_dir, ["input_records"], keyed.DistinctKeysJob).result()
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +113,4 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     This measures load, so redeliveries count. Its state has a fixed size however many keys there
     are.
     """
-    return run_on(spark, data_dir, ["input_records"], keyed.HeavyKeysJob).heavy_keys()
+    return run_on(spark, data_dir, ["input_records"], keyed.HeavyKeysJob).result()

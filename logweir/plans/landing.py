@@ -33,7 +33,7 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
         "headers",
         lambda h: F.struct(h.header_key, F.hex(h.header_value).alias("header_hex")),
     )
-    return job.table.read().withColumn("headers", readable)
+    return job.result().withColumn("headers", readable)
 
 
 DECODE_ENVELOPES_SQL = f"""
@@ -57,7 +57,7 @@ def secured_broker_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     job = landing.EnvelopeJob(open_topic(spark, settings), new_work_folder(spark, "subscription"))
     job.run()
     return (
-        job.table.read()
+        job.result()
         .groupBy(*PARTITION)
         .agg(
             F.count("*").alias("rows_landed"),
@@ -81,7 +81,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ``reasons`` and its untouched bytes, so that it can be repaired.
     """
     job = run_on(spark, data_dir, ["input_records"], landing.QuarantineJob)
-    return job.quarantine.read().select(
+    return job.result().select(
         *POSITION,
         "reasons",
         F.hex("record_key").alias("key_hex"),
@@ -106,7 +106,7 @@ def header_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     Of a repeated name the last entry counts, as it does for a Kafka client, except that ``hops``
     lists every ``hop`` in order.
     """
-    return run_on(spark, data_dir, ["input_records"], landing.RoutingHeadersJob).table.read()
+    return run_on(spark, data_dir, ["input_records"], landing.RoutingHeadersJob).result()
 
 
 HEADER_LOOKUP_SQL = f"""
@@ -129,7 +129,7 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     job = run_on(spark, data_dir, ["input_records"], landing.ArchiveJob)
     job.run()
     return (
-        job.table.read()
+        job.result()
         .groupBy("topic", "record_day", "partition_no")
         .agg(
             F.count("*").alias("records"),
@@ -161,7 +161,7 @@ def drop_producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     without an id all pass.
     """
     job = run_on(spark, data_dir, ["input_records"], RetryFilterJob)
-    return job.passed.read().select(*POSITION, "message_id", "record_ts")
+    return job.result().select(*POSITION, "message_id", "record_ts")
 
 
 DROP_PRODUCER_RETRIES_SQL = f"""
@@ -232,7 +232,7 @@ def store_upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     key. ``origin`` says whether a row comes from the ``log`` or was already in the ``store``.
     """
     stored = read_table(spark, data_dir, "stored_keys")
-    return run_on(spark, data_dir, ["input_records"], LatestValueJob, initial=stored).values()
+    return run_on(spark, data_dir, ["input_records"], LatestValueJob, initial=stored).result()
 
 
 STORE_UPSERT_BY_KEY_SQL = f"""

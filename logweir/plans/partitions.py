@@ -67,7 +67,7 @@ def running_count_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     they show true progress where offsets don't.
     """
     job = run_on(spark, data_dir, ["input_records"], in_order.RunningCountJob, SEVERAL_BATCHES)
-    return job.numbered.read()
+    return job.result()
 
 
 RUNNING_COUNT_BY_PARTITION_SQL = f"""
@@ -85,7 +85,7 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     lower offsets, and ``late_by_us`` how far the record lies behind it.
     """
     job = run_on(spark, data_dir, ["input_records"], in_order.LateRecordsJob)
-    return job.late.read().select(*POSITION, "record_ts", "high_ts", "late_by_us")
+    return job.result().select(*POSITION, "record_ts", "high_ts", "late_by_us")
 
 
 LATE_RECORDS_SQL = f"""
@@ -102,7 +102,7 @@ def watermark_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     A topic's watermark is the least of its partitions'. ``records_pending`` lie beyond it, and
     would be kept waiting by anything that goes by event time.
     """
-    return run_on(spark, data_dir, RECORD_TABLES, watermarks.WatermarkJob).watermarks()
+    return run_on(spark, data_dir, RECORD_TABLES, watermarks.WatermarkJob).result()
 
 
 WATERMARK_BY_PARTITION_SQL = f"""
@@ -146,8 +146,7 @@ def throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     Minutes go by record time, so a late record revises its own minute. Records without a timestamp
     are left out, and empty minutes have no row.
     """
-    job = run_on(spark, data_dir, RECORD_TABLES, windows.ThroughputJob)
-    return job.table.read().drop("partitions")
+    return run_on(spark, data_dir, RECORD_TABLES, windows.ThroughputJob).result()
 
 
 THROUGHPUT_PER_MINUTE_SQL = f"""
@@ -163,7 +162,7 @@ def reject_rate_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the figure to alert on when a producer starts to omit keys or values. Each record with a
     timestamp lies in three windows.
     """
-    return run_on(spark, data_dir, ["input_records"], windows.RejectRateJob).table.read()
+    return run_on(spark, data_dir, ["input_records"], windows.RejectRateJob).result()
 
 
 REJECT_RATE_SLIDING_SQL = f"""

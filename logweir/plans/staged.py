@@ -255,7 +255,7 @@ def stage_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Each record with a key and a value gives three rows, for the ``stage`` save, transform and call,
     so that nobody has to search the workers' output.
     """
-    return run_on(spark, data_dir, ["input_records"], StageAuditJob).table.read()
+    return run_on(spark, data_dir, ["input_records"], StageAuditJob).result()
 
 
 STAGE_AUDIT_LINES_SQL = f"""

@@ -36,8 +36,7 @@ def status_report_job(
     lane's running ``record_count``, and the printed ``message``. Record times stand in for the
     clock, so that runs can be compared.
     """
-    job = run_on(spark, data_dir, ["test_records"], StatusJob, start_time=start_time)
-    return job.lines.read().drop("response_bytes", "ended_at")
+    return run_on(spark, data_dir, ["test_records"], StatusJob, start_time=start_time).result()
 
 
 def status_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,10 @@ class Export(Source):
         if folders.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so name the file by a pattern.
             path = f"{dirname(path) or '.'}/{{{basename(path)}}}"
-        reader = self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        # By default Spark would pass over a new file that is a week older than the newest.
+        reader = self.spark.readStream.options(
+            maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d"
+        )
         return reader.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def in_offset_order(self, folder: str) -> Source:

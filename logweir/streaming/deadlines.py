@@ -54,6 +54,9 @@ class DeadlineJob(Job):
         concerned = self.events.read(before=batch_id).join(positions, list(POSITION_KEY), "semi")
         self.matches.write(self._match(new.unionByName(concerned)), batch_id)
 
+    def result(self) -> DataFrame:
+        return self.matches.read().select(*POSITION, "on_time", "call_id", "delay_us")
+
     def _match(self, events: DataFrame) -> DataFrame:
         """Go back in time through each position's calls, to where its record's window opens."""
         moment = F.coalesce("called_at", clock.shifted("record_ts", -self.early))

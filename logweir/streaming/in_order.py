@@ -53,6 +53,9 @@ class RunningCountJob(Job):
         added = rows.withColumns({"records": F.lit(1), "value_bytes": F.col("size")})
         self.totals.write(added, batch_id)
 
+    def result(self) -> DataFrame:
+        return self.numbered.read()
+
 
 class LateRecordsJob(Job):
     """Splits records into ``late`` and ``on_time`` by a watermark that allows no lateness.
@@ -89,6 +92,9 @@ class LateRecordsJob(Job):
             self.on_time.write(judged.where(F.col("late_by_us") <= 0), batch_id)
         self.highs.write(rows.withColumn("high_ts", time), batch_id)
 
+    def result(self) -> DataFrame:
+        return self.late.read()
+
 
 class RetryFilterJob(Job):
     """Writes each message to ``passed`` once, although its producer appended it several times.
@@ -122,3 +128,6 @@ class RetryFilterJob(Job):
         with cached(retried):
             is_first = F.isnull("appends") | (F.col("record_offset") == F.col("first_offset"))
             self.passed.write(lookup(rows, retried, message, _BY_OFFSET).where(is_first), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.passed.read()

@@ -70,6 +70,10 @@ class Job(ABC):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Write the results of one batch. A batch that failed comes again with the same id."""
 
+    def result(self) -> DataFrame:
+        """The job's main output so far. It can be read while the job runs."""
+        raise NotImplementedError(f"job {self.name!r} keeps no result of its own")
+
     def run(
         self, follow_every: float | None = None, restart_policy: RestartPolicy | None = None
     ) -> None:
@@ -144,6 +148,8 @@ class Job(ABC):
         return None
 
     def _consume(self, stream: DataFrame, **trigger) -> None:
+        if self._stop_requested.is_set():
+            return
         # Spark wants the names of running queries to differ, and the folder tells jobs apart.
         name = f"{self.name} from {self.source.name} #{zlib.crc32(self.folder.encode()):08x}"
         with session_settings(self.spark, self.sql_settings):
@@ -186,6 +192,9 @@ class AppendingJob(Job):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.table.write(self.output(rows), batch_id)
 
+    def result(self) -> DataFrame:
+        return self.table.read()
+
 
 class RevisingJob(Job):
     """A job that merges the ``changes`` of each batch into one table.
@@ -210,3 +219,6 @@ class RevisingJob(Job):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.table.write(self.changes(rows), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -53,7 +53,7 @@ class LatestValueJob(RevisingJob):
         by_key = rows.groupBy(F.xxhash64("record_key"), "record_key")
         return by_key.agg(newest.alias("newest")).select("record_key", "newest.*")
 
-    def values(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The keys that exist, with the ``origin`` of their value: ``log`` or ``store``."""
         from_log = F.col("from_log")
         return (
@@ -143,7 +143,7 @@ class DistinctKeysJob(RevisingJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         return self._combined(rows, "record_day")
 
-    def estimates(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """``distinct_keys`` for each day, and for the ``period`` called ``all``."""
         periods = F.array(F.col("record_day").cast("string"), F.lit("all"))
         by_period = self.table.read().withColumn("period", F.explode(periods))
@@ -190,7 +190,7 @@ class HeavyKeysJob(RevisingJob):
         combined = F.expr(f"approx_top_k_combine(sketch, {self.COUNTERS})")
         return rows.groupBy(F.lit(True)).agg(*sums("keyed_rows"), combined.alias("sketch"))
 
-    def heavy_keys(self, min_share: float = 0.0045) -> DataFrame:
+    def result(self, min_share: float = 0.0045) -> DataFrame:
         """The keys whose estimated share of all keyed rows is at least ``min_share``."""
         counters = F.inline(F.expr(f"approx_top_k_estimate(sketch, {self.COUNTERS})"))
         return (

@@ -65,6 +65,9 @@ class QuarantineJob(Job):
         self.clean.write(decode(without_defects(rows, DEFECTS)), batch_id)
         self.quarantine.write(with_defects(rows, DEFECTS), batch_id)
 
+    def result(self) -> DataFrame:
+        return self.quarantine.read()
+
 
 class ArchiveJob(AppendingJob):
     """Keeps each raw record once, in a folder for its topic and its UTC day."""

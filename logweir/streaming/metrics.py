@@ -1,6 +1,7 @@
 """The record counter and gauge of each lane, published after every batch."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.errors import SettingsError
 from logweir.schemas import COUNTER, GAUGE
 from logweir.sinks.tables import BatchTable
 
@@ -51,11 +53,14 @@ class LaneMetrics:
         if batch_id == 0:
             return [0] * self.lanes
         samples = self.samples.read_batch(batch_id - 1).where(F.col("metric_name") == COUNTER)
-        return self._by_lane(samples.select("subtask", "metric_value"))
+        totals = dict(samples.select("subtask", "metric_value").collect())
+        if len(totals) != self.lanes:
+            raise SettingsError(f"the counts so far are of {len(totals)} lanes, not {self.lanes}")
+        return [totals[lane] for lane in range(self.lanes)]
 
     def count(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, which have a column ``lane``, and publish the new readings."""
-        added = self._by_lane(rows.groupBy("lane").count())
+        added = Counter(dict(rows.groupBy("lane").count().collect()))
         readings = [
             Reading(lane, name, before + added[lane])
             for lane, before in enumerate(self.totals_before(batch_id))
@@ -80,7 +85,3 @@ class LaneMetrics:
         return samples.groupBy(F.col("subtask").alias("lane")).agg(
             last(COUNTER).alias("my_counter"), last(GAUGE).alias("my_gauge")
         )
-
-    def _by_lane(self, pairs: DataFrame) -> list[int]:
-        found = dict(pairs.collect())
-        return [found.get(lane, 0) for lane in range(self.lanes)]

@@ -100,6 +100,9 @@ class StagedJob(Job):
             for audit in stages.audit:
                 audit(stage_lines(envelopes, sent=body), batch_id)
 
+    def result(self) -> DataFrame:
+        return self.responses.read()
+
     def _in_tasks(self, envelopes: DataFrame) -> AbstractContextManager[DataFrame]:
         """The envelopes in as many tasks as the stages ask for, shuffled once for all stages."""
         if self.stages.parallelism is None:

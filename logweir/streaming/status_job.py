@@ -74,6 +74,9 @@ class StatusJob(Job):
         self._deliver(self._status_lines(called, batch_id), batch_id)
         self.metrics.count(called, batch_id)
 
+    def result(self) -> DataFrame:
+        return self.lines.read().drop("response_bytes", "ended_at")
+
     def _status_lines(self, called: DataFrame, batch_id: int) -> DataFrame:
         count_before = F.get(F.lit(self.metrics.totals_before(batch_id)), "lane")
         counted = ordered.running(called, ["lane"], POSITION_KEY, {"place": ordered.count()})

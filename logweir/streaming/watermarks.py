@@ -37,7 +37,7 @@ class WatermarkJob(Job):
         self.times.write(rows, batch_id)
         self.highs.write(self.times.read_batch(batch_id), batch_id)
 
-    def watermarks(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each partition's watermark, its topic's, and its records that are later than that."""
         own, of_topic = F.col("partition_watermark"), F.col("topic_watermark")
         marks = (

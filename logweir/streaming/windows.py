@@ -43,6 +43,9 @@ class ThroughputJob(RevisingJob):
             .withColumn("active_partitions", F.array_size("partitions").cast("bigint"))
         )
 
+    def result(self) -> DataFrame:
+        return self.table.read().drop("partitions")
+
 
 class RejectRateJob(RevisingJob):
     """The share of records without a key or a value, over 15 minutes, every 5 minutes."""
@@ -152,3 +155,6 @@ class EndpointHealthJob(RevisingJob):
                 "mean_latency_ms": F.try_divide("total_latency_ms", "timed_calls"),
             }
         )
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("timed_calls", "total_latency_ms")

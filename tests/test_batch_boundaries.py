@@ -87,7 +87,7 @@ def test_an_older_record_does_not_revive_a_deleted_key(spark, tmp_path, folder,
     older = [record(1, ts=at(hours=1)), record(2, b"", key=b"other")]
     job = LatestValueJob(Feed(spark, tmp_path / "feed", deletion, older), folder)
     job.run(restart_policy=NO_RESTARTS)
-    assert rows_of(job.values()) == [("other", "", START, "log")]
+    assert rows_of(job.result()) == [("other", "", START, "log")]
 
 
 def test_a_minute_is_written_once_when_the_watermark_has_passed_it(spark, tmp_path, folder):

@@ -47,7 +47,11 @@ def run(data_dir, folder, tmp_path):
         sasl.password = made-up
         """
     )
-    return lambda job, *more: cli.main(["run", job, "--properties", str(properties), *more])
+
+    def run(job, *more, command="run"):
+        return cli.main([command, job, "--properties", str(properties), *more])
+
+    return run
 
 
 @pytest.fixture
@@ -109,6 +113,11 @@ def test_a_job_that_gives_up_fails_the_command_and_logs_the_cause(run, caplog):
     assert "PoisonRecord: null_value at t/0/3" in caplog.text
 
 
+def test_the_result_of_a_job_is_read_with_the_same_settings(run, capsys):
+    assert run("heavy-keys", "--once") == run("heavy-keys", command="result") == 0
+    assert re.search(r"\| *k\| *3\| *3\|", capsys.readouterr().out)
+
+
 def test_a_query_is_shown_or_written(spark, data_dir, folder, capsys):
     assert cli.main(["query", "partition_offset_audit", data_dir]) == 0
     assert "rows_delivered" in capsys.readouterr().out

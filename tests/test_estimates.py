@@ -39,7 +39,7 @@ def test_distinct_keys_by_day_and_overall(spark, odd, tmp_path):
         for period in ("all", row.record_ts.date().isoformat()):
             exact[row.topic, period] += [] if row.record_key is None else [row.record_key]
 
-    found = rows_of(streamed(DistinctKeysJob, spark, tmp_path, records).estimates())
+    found = rows_of(streamed(DistinctKeysJob, spark, tmp_path, records).result())
     assert {row[:2]: row[2] for row in found} == {p: len(keys) for p, keys in exact.items() if keys}
     for topic, period, _, estimate in found:
         distinct = len(set(exact[topic, period]))
@@ -54,7 +54,7 @@ def test_heavy_keys_among_more_keys_than_counters(spark, tmp_path):
     exact = Counter(key.decode(errors="replace") for key in keys if key is not None)
 
     job = streamed(HeavyKeysJob, spark, tmp_path, [record(0, key=key) for key in keys])
-    found = rows_of(job.heavy_keys())
+    found = rows_of(job.result())
     assert [key for key, *_ in found] == ["", "hot", "\ufffd"]
     for key, estimate, keyed_rows in found:
         assert keyed_rows == exact.total()

@@ -90,6 +90,15 @@ def test_a_folder_with_tables_but_without_the_checkpoint_is_refused(spark, tmp_p
         OtherJob(feed, folder).run(restart_policy=NO_RESTARTS)
 
 
+def test_a_job_that_is_stopped_before_a_restart_starts_no_query(spark, tmp_path, folder):
+    job = OffsetsJob(feed_of(spark, tmp_path / "feed", [1]), folder, failures=1)
+    streams = []
+    job.prepare = lambda stream: streams.append(stream) or stream
+    job.pause = lambda seconds: job.stop()
+    job.run()
+    assert (len(streams), job.seen()) == (1, [])
+
+
 def test_a_following_job_takes_new_input_until_it_is_stopped(spark, tmp_path, folder):
     feed = feed_of(spark, tmp_path / "feed", [1])
     job = OffsetsJob(feed, folder)

@@ -5,6 +5,9 @@ from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from math import fmod
 
+import pytest
+
+from logweir.errors import SettingsError
 from logweir.functions import lines
 from logweir.plans.status import status_report_job, wall_clock_throughput_run
 from logweir.reports.stdout import status_lines
@@ -12,8 +15,9 @@ from logweir.schemas import POSITION
 from logweir.sinks.tables import BatchTable
 from logweir.sources.exports import Export, Replay
 from logweir.streaming.drills import Fuse
+from logweir.streaming.metrics import LaneMetrics
 from logweir.streaming.status_job import StatusJob
-from tests.building import NO_RESTARTS, QUICK_RESTARTS, START, Feed, at, record
+from tests.building import NO_RESTARTS, QUICK_RESTARTS, START, Feed, at, frame, record
 from tests.comparing import rows_of
 
 
@@ -76,6 +80,12 @@ def test_metrics_are_published_after_each_batch_and_lines_parse_back(spark, tmp_
     assert rows_of(job.lines.read_batch(1), "response_bytes") == [(len(response),)]
 
 
+def test_counts_are_not_continued_with_another_number_of_lanes(spark, folder):
+    LaneMetrics(spark, folder, lanes=2).count(frame(spark, [(1,)], "lane int"), batch_id=0)
+    with pytest.raises(SettingsError, match="of 2 lanes, not 3"):
+        LaneMetrics(spark, folder, lanes=3).totals_before(1)
+
+
 def test_a_run_by_the_real_clock_measures_each_lane(spark, odd, odd_dir):
     started = datetime.now(UTC)
     rates = rows_of(wall_clock_throughput_run(spark, odd_dir))
