@@ -89,9 +89,9 @@ class BatchTable(_Table):
             rows = rows.where(F.col("batch") < before)
         return rows.select(*self.schema.names)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one written batch of a table without ``partition_by``."""
-        return self._load(self._folder_of(batch_id))
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of one or more written batches of a table without ``partition_by``."""
+        return self._load(*map(self._folder_of, batch_ids))
 
     def _folder_of(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"

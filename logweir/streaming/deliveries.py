@@ -28,49 +28,78 @@ def first_deliveries(
     ``in_order``, a new row below an offset of an earlier batch raises ``OutOfOrder``.
     """
     with cached(batch.distinct()) as rows:
-        words = offsets.packed(rows, identity).drop("first_offset", "rows_delivered")
-        delivered = BatchTable(batch.sparkSession, folder, words.schema.toDDL())
-        delivered.write(words, batch_id)
-        earlier = delivered.read(before=batch_id)
-        if batch_id == 0 or not _any_overlap(rows, earlier, identity):
+        delivered = _Delivered(rows, identity, folder)
+        delivered.add(rows, batch_id)
+        overlapping = delivered.batches_overlapping(rows, batch_id)
+        if not overlapping:
             yield rows
             return
 
-        redelivered = _redelivered(delivered.read_batch(batch_id), earlier, identity)
-        with cached(redelivered), cached(_without(rows, redelivered, identity)) as new_rows:
-            if in_order and (overlap := _any_overlap(new_rows, earlier, identity)):
+        seen = delivered.seen_before(batch_id, overlapping)
+        with cached(seen), cached(_unseen(rows, seen, identity)) as new_rows:
+            if in_order and (overlap := delivered.overlap(new_rows, up_to=batch_id - 1)):
                 raise OutOfOrder(f"records must arrive in offset order, but got {overlap.asDict()}")
             yield new_rows
 
 
-def _any_overlap(rows: DataFrame, earlier: DataFrame, identity: Sequence[str]) -> Row | None:
-    """A series whose rows don't all lie above its earlier offsets. Usually there is none."""
-    *series, offset = identity
-    return (
-        rows.select(*identity)
-        .unionByName(earlier.select(*series, "last_offset"), allowMissingColumns=True)
-        .groupBy(*series)
-        .agg(F.min(offset).alias("offset"), F.max("last_offset").alias("after_offset"))
-        .where(F.col("offset") <= F.col("after_offset"))
-        .first()
-    )
-
-
-def _redelivered(words: DataFrame, earlier: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The words of a batch that have offsets of earlier batches, with those as bits in ``seen``."""
-    keys = [*identity[:-1], "word"]
-    in_both = F.col("bits").bitwiseAND(F.col("batch_bits"))
-    return (
-        earlier.join(words.select(*keys, F.col("bits").alias("batch_bits")), keys)
-        .where(in_both != 0)
-        .groupBy(*keys)
-        .agg(F.bit_or(in_both).alias("seen"))
-    )
-
-
-def _without(rows: DataFrame, redelivered: DataFrame, identity: Sequence[str]) -> DataFrame:
+class _Delivered:
+    """The offsets of each batch, as words of bits.
+
+    Each batch also carries forward, in a row without a word, the greatest earlier offset of each
+    series. So history is read only as far back as redeliveries reach, which is usually not at all.
+    """
+
+    def __init__(self, rows: DataFrame, identity: Sequence[str], folder: str):
+        self._identity = identity
+        *self._series, self._offset = identity
+        series_fields = (field.simpleString() for field in rows.select(self._series).schema)
+        schema = ", ".join([*series_fields, "word: bigint, bits: bigint, last_offset: bigint"])
+        self._table = BatchTable(rows.sparkSession, folder, schema)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        words = offsets.packed(rows, self._identity)
+        if batch_id > 0:
+            by_series = self._table.read_batch(batch_id - 1).groupBy(self._series)
+            carried = by_series.agg(F.max("last_offset").alias("last_offset"))
+            words = words.unionByName(carried, allowMissingColumns=True)
+        self._table.write(words, batch_id)
+
+    def overlap(self, rows: DataFrame, up_to: int) -> Row | None:
+        """A series whose ``rows`` don't all lie above the offsets of the batches up to one."""
+        earlier = self._table.read_batch(up_to).select(*self._series, "last_offset")
+        return (
+            rows.select(*self._identity)
+            .unionByName(earlier, allowMissingColumns=True)
+            .groupBy(self._series)
+            .agg(F.min(self._offset).alias("offset"), F.max("last_offset").alias("after_offset"))
+            .where(F.col("offset") <= F.col("after_offset"))
+            .first()
+        )
+
+    def batches_overlapping(self, rows: DataFrame, batch_id: int) -> range:
+        """The earlier batches that may have had some of ``rows``, found in doubling steps."""
+        back = 0
+        while back < batch_id and self.overlap(rows, up_to=batch_id - back - 1):
+            back = 2 * back + 1
+        return range(max(batch_id - back, 0), batch_id)
+
+    def seen_before(self, batch_id: int, earlier_ids: Sequence[int]) -> DataFrame:
+        """The words of a batch that share offsets with earlier ones, with those as ``seen``."""
+        keys = [*self._series, "word"]
+        words = self._table.read_batch(batch_id).select(*keys, F.col("bits").alias("own_bits"))
+        in_both = F.col("bits").bitwiseAND(F.col("own_bits"))
+        return (
+            self._table.read_batch(*earlier_ids)
+            .join(words, keys)
+            .where(in_both != 0)
+            .groupBy(keys)
+            .agg(F.bit_or(in_both).alias("seen"))
+        )
+
+
+def _unseen(rows: DataFrame, seen: DataFrame, identity: Sequence[str]) -> DataFrame:
     *series, offset = identity
     with_word = rows.withColumn("word", offsets.word_of(offset))
     is_new = offsets.without(offsets.bit_of(offset), F.coalesce("seen", F.lit(0))) != 0
-    marked = lookup(with_word, redelivered, [*series, "word"], spread_by=[offset])
+    marked = lookup(with_word, seen, [*series, "word"], spread_by=[offset])
     return marked.where(is_new).select(*rows.columns)

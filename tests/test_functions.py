@@ -1,10 +1,9 @@
 """Column expressions against plain Python."""
 
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from logweir.functions import clock, lines, records
 from logweir.operators.envelopes import decode
@@ -15,9 +14,8 @@ from tests.comparing import rows_of
 EDGE_BYTES = b"\x00A\x7f\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
 
 
-@settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(EDGE_BYTES), max_size=5).map(bytes), min_size=60))
-def test_any_bytes_decode_as_python_decodes_them(spark, raws):
+def test_any_bytes_decode_as_python_decodes_them(spark):
+    raws = [bytes(raw) for length in range(5) for raw in product(EDGE_BYTES, repeat=length)]
     decoded = frame(spark, zip(raws), "raw binary").select(
         "raw", records.utf8("raw"), records.is_malformed("raw")
     )

@@ -47,6 +47,14 @@ def test_a_record_passes_once_within_and_across_batches_and_runs(spark, tmp_path
     assert continued.seen() == [(2, [-1])]
 
 
+def test_a_redelivery_is_found_many_batches_back(spark, tmp_path, folder):
+    quiet, busy = record(7, partition=1), [[record(offset)] for offset in range(1, 5)]
+    batches = [[quiet], *busy, [record(3), record(5)], [quiet, record(6)]]
+    job = OffsetsJob(Feed(spark, tmp_path / "feed", *batches), folder)
+    job.run(restart_policy=NO_RESTARTS)
+    assert [offsets for _, offsets in job.seen()] == [[7], [1], [2], [3], [4], [5], [6]]
+
+
 def test_equal_rows_of_two_sources_are_two_records(spark, tmp_path, folder):
     both = Combined(*(feed_of(spark, tmp_path / name, [1, 1]) for name in ("a", "b")))
     job = OffsetsJob(both, folder)

@@ -2,12 +2,17 @@
 
 from types import SimpleNamespace
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 
 from logweir.errors import SettingsError
+from logweir.reports.runs import effective_settings
+from logweir.schemas import TABLE_SCHEMAS
 from logweir.session import CHECKPOINT_DIR, new_work_folder, session_settings, shared_folder
-from logweir.settings import Settings, parse_properties
-from tests.building import START
+from logweir.settings import SOURCE_DEFAULTS, Settings, parse_properties
+from tests.building import START, frame
+from tests.comparing import rows_of
 
 
 def test_properties_are_split_at_the_first_separator():
@@ -15,6 +20,15 @@ def test_properties_are_split_at_the_first_separator():
     assert parse_properties(lines) == {"c": "x:y=z", "d": "2", "verbose": "", "e": ""}
 
 
+@hypothesis.settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@hypothesis.given(st.lists(st.text("aA=: \t#!\n", max_size=6), min_size=30))
+def test_the_report_on_runs_reads_lines_as_a_job_does(spark, lines):
+    rows = [(1, "file", line_no, line) for line_no, line in enumerate(lines)]
+    report = effective_settings(frame(spark, rows, TABLE_SCHEMAS["run_properties"]))
+    found = dict(rows_of(report, "setting_name", "setting_value"))
+    assert found == {**SOURCE_DEFAULTS, **parse_properties(lines)}
+
+
 def test_each_layer_beats_those_below_it(spark, tmp_path):
     file = tmp_path / "job.properties"
     file.write_bytes(b"b=file\r\nc=file\r\nd=file\r\ne=file\r\n")
