@@ -89,7 +89,7 @@ class Job(ABC):
             if self.restarts >= policy.max_restarts:
                 raise JobFailed(self.name, self.restarts) from cause
             self.restarts += 1
-            log.warning("restart %d of job %s after %r", self.restarts, self.name, cause)
+            log.warning("restart %d of job %s after: %s", self.restarts, self.name, cause)
             self.pause(policy.delay_seconds)
 
     def pause(self, seconds: float) -> None:
@@ -173,7 +173,8 @@ class Job(ABC):
             self.handle(batch, batch_id)
         except Exception as failure:
             self._batch_failure = failure
-            raise
+            # A long text would overflow Spark's stack when the failure is due to a stop.
+            raise RuntimeError(f"batch {batch_id} failed with {type(failure).__name__}") from None
 
 
 class AppendingJob(Job):
