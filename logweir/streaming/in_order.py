@@ -4,6 +4,8 @@ Each keeps what earlier batches established in a table and works on a batch with
 windows. A stateful operator keyed by partition would put a whole partition through one task.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +17,25 @@ from logweir.operators.joins import lookup
 from logweir.schemas import PARTITION, PARTITION_FIELDS, POSITION, POSITION_FIELDS, RECORD_SCHEMA
 from logweir.session import cached
 from logweir.sources.base import Source
-from logweir.streaming.job import Job
+from logweir.streaming.job import NARROW_ROW_SETTINGS, Job
 
 _BY_OFFSET = ["record_offset"]
 
 
+def _running_on_from(
+    so_far: DataFrame, rows: DataFrame, measures: Mapping[str, ordered.Measure]
+) -> DataFrame:
+    """Running values by offset that go on from a row per partition. Its null offset is first."""
+    both = rows.unionByName(so_far, allowMissingColumns=True)
+    return ordered.running(both, PARTITION, _BY_OFFSET, measures).dropna(subset=_BY_OFFSET)
+
+
 class RunningCountJob(Job):
     """Writes each record's place in its partition, and the value bytes so far, to ``numbered``."""
 
     name = "running-count"
     needs_offset_order = True
+    sql_settings = NARROW_ROW_SETTINGS
 
     def __init__(self, source: Source, folder: str):
         super().__init__(source, folder)
@@ -38,19 +49,16 @@ class RunningCountJob(Job):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.narrow(stream, *POSITION, size=byte_count("record_value"))
+        return self.narrow(stream, *POSITION, value_bytes=byte_count("record_value"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        measures = {"place": ordered.count(), "batch_bytes": ordered.total("size")}
-        in_batch = ordered.running(rows, PARTITION, _BY_OFFSET, measures)
-        numbered = (
-            lookup(in_batch, self.totals.read(before=batch_id), PARTITION, _BY_OFFSET)
-            .fillna(0, ["records", "value_bytes"])
-            .withColumn("record_count", F.col("records") + F.col("place"))
-            .withColumn("bytes_so_far", F.col("value_bytes") + F.col("batch_bytes"))
-        )
+        added = rows.withColumn("records", F.lit(1))
+        measures = {
+            "record_count": ordered.total("records"),
+            "bytes_so_far": ordered.total("value_bytes"),
+        }
+        numbered = _running_on_from(self.totals.read(before=batch_id), added, measures)
         self.numbered.write(numbered, batch_id)
-        added = rows.withColumns({"records": F.lit(1), "value_bytes": F.col("size")})
         self.totals.write(added, batch_id)
 
     def result(self) -> DataFrame:
@@ -74,23 +82,20 @@ class LateRecordsJob(Job):
         self.late = self.batch_table("late", f"{RECORD_SCHEMA}, {lateness}")
         self.highs = self.merged_table(
             "highs",
-            f"{PARTITION_FIELDS}, high_ts timestamp",
-            lambda rows: rows.groupBy(*PARTITION).agg(F.max("high_ts").alias("high_ts")),
+            f"{PARTITION_FIELDS}, time timestamp",
+            lambda rows: rows.groupBy(*PARTITION).agg(F.max("time").alias("time")),
         )
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        time = F.when(has_timestamp(), F.col("record_ts"))
-        measures = {"batch_high_ts": ordered.highest_before(time)}
-        in_batch = ordered.running(rows, PARTITION, _BY_OFFSET, measures)
-        judged = (
-            lookup(in_batch, self.highs.read(before=batch_id), PARTITION, _BY_OFFSET)
-            .withColumn("high_ts", F.greatest("high_ts", "batch_high_ts"))
-            .withColumn("late_by_us", F.coalesce(clock.micros_between(time, "high_ts"), F.lit(0)))
+        timed = rows.withColumn("time", F.when(has_timestamp(), F.col("record_ts")))
+        measures = {"high_ts": ordered.highest_before("time")}
+        judged = _running_on_from(self.highs.read(before=batch_id), timed, measures).withColumn(
+            "late_by_us", F.coalesce(clock.micros_between("time", "high_ts"), F.lit(0))
         )
         with cached(judged):
             self.late.write(judged.where(F.col("late_by_us") > 0), batch_id)
             self.on_time.write(judged.where(F.col("late_by_us") <= 0), batch_id)
-        self.highs.write(rows.withColumn("high_ts", time), batch_id)
+        self.highs.write(timed, batch_id)
 
     def result(self) -> DataFrame:
         return self.late.read()

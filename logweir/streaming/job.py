@@ -27,6 +27,9 @@ CHECKPOINT_SECONDS = 5.0
 # The batch id under which a job writes what it starts from.
 BEFORE_FIRST_BATCH = -1
 
+# Positions shuffle to a few bytes each, so Spark would merge a busy batch into too few tasks.
+NARROW_ROW_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 @dataclass(frozen=True)
 class RestartPolicy:

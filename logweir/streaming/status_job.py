@@ -15,7 +15,7 @@ from logweir.operators.status import DEFAULT_LANES, mock_call, with_status_line
 from logweir.schemas import POSITION, POSITION_FIELDS, POSITION_KEY, REJECT_SCHEMA
 from logweir.sinks.fanout import Sink, discard, fan_out
 from logweir.sources.base import Source
-from logweir.streaming.job import Job, RestartPolicy
+from logweir.streaming.job import NARROW_ROW_SETTINGS, Job, RestartPolicy
 from logweir.streaming.metrics import LaneMetrics, Reporter, log_readings
 
 LINE_SCHEMA = (
@@ -35,6 +35,7 @@ class StatusJob(Job):
     name = "status-report"
     restart_policy = RestartPolicy(delay_seconds=5.0)
     needs_offset_order = True
+    sql_settings = NARROW_ROW_SETTINGS
 
     def __init__(
         self,

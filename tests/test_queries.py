@@ -8,7 +8,7 @@ from tests.comparing import assert_same, plan_of, run_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 
-# The reports that take another path when a group is large, or a table too large to broadcast.
+# The queries that take another path when a group is large, or a table too large to broadcast.
 WITH_PATHS_FOR_SCALE = [
     "call_deadline_match",
     "commit_delay",
@@ -22,6 +22,7 @@ WITH_PATHS_FOR_SCALE = [
     "restart_policy_audit",
     "restart_repeated_saves",
     "running_count_by_key",
+    "running_count_by_partition",
     "status_report_backfill",
     "strict_decode_halt",
 ]
