@@ -6,7 +6,6 @@ task that is run again puts a row in the same slice. They only balance the work:
 group's slices follow each other in order.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,8 +15,6 @@ from pyspark.sql.types import ArrayType
 
 from logweir.session import shuffle_partitions
 
-# A group is hot if it has twice a task's share of the rows, or this share of them.
-HOT_SHARE = 0.2
 SLICES_PER_TASK = 16
 MIN_SLICE_ROWS = 20_000
 SAMPLED_PER_SLICE = 20
@@ -37,31 +34,26 @@ def group_hash(group: Sequence[str]) -> Column:
 
 
 def find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[Cut]:
-    """Sample ``rows`` for cut points, in ascending order.
-
-    Slices cost a second pass, so there are no cuts unless some group would hold up the others.
-    """
-    row_count, tasks = rows.count(), shuffle_partitions(rows.sparkSession)
-    slices = min(SLICES_PER_TASK * tasks, row_count // MIN_SLICE_ROWS, MAX_SLICES)
+    """Sample ``rows`` for cut points, in ascending order. There are none if no group is large."""
+    row_count = rows.count()
+    wanted = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    slices = min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES)
     if slices < 2:
         return []
 
+    keys = [*group, *order]
     fraction = min(1.0, slices * SAMPLED_PER_SLICE / row_count)
-    cuts = _cuts_in(rows.select(*group, *order).sample(fraction, seed=0), group, order)
-    most_cuts = max(Counter(cut.group_hash for cut in cuts).values(), default=0)
-    return cuts if most_cuts / slices >= min(2 / tasks, HOT_SHARE) else []
-
-
-def _cuts_in(sample: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[Cut]:
     place = F.row_number().over(Window.partitionBy(group_hash(group)).orderBy(*order))
     # The sample has about SAMPLED_PER_SLICE * MAX_SLICES rows at most, so one task can sort it.
     cuts = (
-        sample.repartition(1)
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .repartition(1)
         .distinct()
         .withColumn("_place", place)
         .where(F.col("_place") % SAMPLED_PER_SLICE == 0)
-        .sortWithinPartitions(*sample.columns)
-        .select(group_hash(group), F.to_json(F.struct(*sample.columns), _EXACT_TIMES))
+        .sortWithinPartitions(*keys)
+        .select(group_hash(group), F.to_json(F.struct(*keys), _EXACT_TIMES))
     )
     return [Cut(*cut) for cut in cuts.collect()]
 

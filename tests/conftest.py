@@ -55,7 +55,6 @@ def odd_dir(spark, odd, tmp_path_factory) -> str:
 @pytest.fixture
 def as_at_scale(monkeypatch):
     """Makes small inputs take the paths of large ones: sliced groups and no broadcasts."""
-    monkeypatch.setattr(slices, "HOT_SHARE", 0)
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(slices, "SAMPLED_PER_SLICE", 3)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)

@@ -76,12 +76,6 @@ def test_a_hot_group_with_tied_times_is_spread_over_the_tasks(spark, monkeypatch
         assert largest_share_of_a_task(counted) < 0.25
 
 
-def test_groups_of_even_size_are_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 10)
-    rows = spark.range(12_000).withColumn("name", F.col("id") % 24)
-    assert slices.find_cuts(rows, ["name"], ["id"]) == []
-
-
 def test_running_over_no_rows_gives_no_rows(spark):
     counted = ordered.running(frame(spark, [], SCHEMA), [], ["serial"], {"place": ordered.count()})
     assert counted.count() == 0
