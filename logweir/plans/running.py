@@ -1,7 +1,6 @@
 """Runs a streaming job over exported tables."""
 
 from collections.abc import Sequence
-from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -10,13 +9,11 @@ from logweir.sources.base import Combined
 from logweir.sources.exports import Export, Replay
 from logweir.streaming.job import Job
 
-AnyJob = TypeVar("AnyJob", bound=Job)
-
 # The fewest batches in which one can have a committed batch before it and unread input after it.
 SEVERAL_BATCHES = 3
 
 
-def run_on(
+def run_on[AnyJob: Job](
     spark: SparkSession,
     data_dir: str,
     tables: Sequence[str],

@@ -101,47 +101,56 @@ def backlog_history(
 ) -> DataFrame:
     """Each group's backlog in each partition, at ``checks`` hourly times from ``first_check`` on.
 
-    The backlog counts the records that existed by then, from the offset committed by then on. The
-    hours up to a check are split into blocks of 1, 2, 4, ... hours, as a number is into its bits.
-    Each hour lies in few blocks and each check needs few, so records aren't copied for every check.
+    The backlog counts the records that existed by then, from the offset committed by then on. So
+    that records need not be copied for every check, they are counted in blocks of 1, 2, 4, ...
+    hours: the 13th check adds up the blocks of the hours 1 to 8, 9 to 12, and 13.
     """
-    first = clock.instant(first_check)
-
-    def next_check(moment: str) -> Column:
-        hours_after_first = -clock.floor_div(clock.micros_between(moment, first), clock.HOUR)
-        return F.greatest(hours_after_first, F.lit(0)).alias("check_no")
+    check_no = F.col("check_no")
+    positions = _hourly_positions(commits, first_check, checks).join(
+        records.select(*PARTITION).distinct(), list(PARTITION)
+    )
+    timed = records.where(has_timestamp())
+    arrived = timed.select(*POSITION, _next_check("record_ts", first_check))
+    words = offsets.packed(arrived.where(check_no < checks), ("check_no", *POSITION))
 
     def in_blocks(rows: DataFrame, number: Column, bit: int) -> DataFrame:
+        """A copy of each row for each ``level`` at which the binary ``number`` has that bit."""
         levels = rows.withColumn("level", F.explode(F.lit(list(range(checks.bit_length())))))
         block = F.call_function("shiftright", number, F.col("level") + 1)
         return levels.where(F.bit_get(number, "level") == bit).withColumn("block", block)
 
-    check_no = F.col("check_no")
-    changed_at = F.lead(check_no, 1, checks).over(Window.partitionBy(*_CONSUMER).orderBy(check_no))
-    positions = (
-        commits.groupBy(*_CONSUMER, next_check("commit_ts"))
-        .agg(_latest_offset())
-        .where(check_no < checks)
-        .withColumn("valid_for", F.sequence(check_no, changed_at - 1))
-        .withColumn("check_no", F.explode("valid_for"))
-        .drop("valid_for")
-        .join(records.select(*PARTITION).distinct(), list(PARTITION))
-    )
-    arrived = records.where(has_timestamp()).select(*POSITION, next_check("record_ts"))
-    words = offsets.packed(arrived.where(check_no < checks), ("check_no", *POSITION))
-
+    # One number is below another just if, at the highest bit in which they differ, it has the 0.
     by_block = offsets.with_records_from(
         in_blocks(positions, check_no + 1, bit=1),
         "committed_offset",
         in_blocks(words, check_no, bit=0),
         series=(*PARTITION, "level", "block"),
     )
-    check_time = clock.shifted(first, check_no * clock.HOUR).alias("check_time")
-    return by_block.groupBy(*_CONSUMER, check_time, "committed_offset").agg(
+    check_time = clock.shifted(clock.instant(first_check), check_no * clock.HOUR)
+    return by_block.groupBy(*_CONSUMER, check_time.alias("check_time"), "committed_offset").agg(
         F.sum("records_from").alias("backlog_records")
     )
 
 
+def _next_check(moment: str, first_check: datetime) -> Column:
+    """The number, from 0, of the first hourly check at or after ``moment``."""
+    before_first = clock.micros_between(moment, clock.instant(first_check))
+    return F.greatest(-clock.floor_div(before_first, clock.HOUR), F.lit(0)).alias("check_no")
+
+
+def _hourly_positions(commits: DataFrame, first_check: datetime, checks: int) -> DataFrame:
+    """Each group's ``committed_offset`` in each partition, at each check since its first commit."""
+    check_no = F.col("check_no")
+    changed_at = F.lead(check_no, 1, checks).over(Window.partitionBy(*_CONSUMER).orderBy(check_no))
+    return (
+        commits.groupBy(*_CONSUMER, _next_check("commit_ts", first_check))
+        .agg(_latest_offset())
+        .where(check_no < checks)
+        .withColumn("valid_for", F.sequence(check_no, changed_at - 1))
+        .select(*_CONSUMER, "committed_offset", F.explode("valid_for").alias("check_no"))
+    )
+
+
 def resume_offsets(records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Where a group goes on in each partition: at its commit if the log has that, else earliest."""
     ranges = records.groupBy(*PARTITION).agg(F.min("record_offset").alias("first"), _end_offset())

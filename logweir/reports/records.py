@@ -15,18 +15,14 @@ from logweir.session import materialized, session_settings
 
 def header_entries(records: DataFrame) -> DataFrame:
     """One row per header entry, in order. ``is_last`` marks the entry that a lookup would find."""
-    names_from_end = F.col("names_from_end")
+    # In a struct, a null name is equal to another null name.
+    names = F.transform("headers", lambda header: F.struct(header.header_key))
     name, value = F.col("entry.header_key"), F.col("entry.header_value")
-    place_from_end = F.coalesce(
-        F.array_position(names_from_end, name),
-        F.array_size(names_from_end) - F.col("last_unnamed_pos"),
-    )
-    unnamed_places = F.transform("headers", lambda h, pos: F.when(h.header_key.isNull(), pos))
+    last_pos = F.array_size("names_from_end") - F.array_position("names_from_end", F.struct(name))
     return (
         records.select(*POSITION, "headers")
         .distinct()
-        .withColumn("names_from_end", F.reverse("headers.header_key"))
-        .withColumn("last_unnamed_pos", F.array_max(unnamed_places))
+        .withColumn("names_from_end", F.reverse(names))
         .select("*", F.posexplode("headers").alias("header_pos", "entry"))
         .select(
             *POSITION,
@@ -34,7 +30,7 @@ def header_entries(records: DataFrame) -> DataFrame:
             name,
             utf8(value).alias("header_text"),
             F.octet_length(value).alias("header_bytes"),
-            (F.col("header_pos") + place_from_end == F.array_size(names_from_end)).alias("is_last"),
+            (F.col("header_pos") == last_pos).alias("is_last"),
         )
     )
 

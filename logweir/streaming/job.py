@@ -174,6 +174,7 @@ class Job(ABC):
         """Spark passes on only the text of a Python exception, so keep the exception itself."""
         try:
             self.handle(batch, batch_id)
+            log.info("job %s has written batch %d", self.name, batch_id)
         except Exception as failure:
             self._batch_failure = failure
             # A long text would overflow Spark's stack when the failure is due to a stop.
