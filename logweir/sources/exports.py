@@ -44,6 +44,11 @@ def read_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(*paths)
 
 
+def with_empty_topics(rows: DataFrame) -> DataFrame:
+    """Restore empty topic names, which Spark reads back from the name of a folder as null."""
+    return rows.fillna({"topic": ""})
+
+
 class Export(Source):
     """A Parquet file, or a folder that may keep receiving files, streamed oldest file first.
 
@@ -72,7 +77,7 @@ class Export(Source):
 
     def read(self) -> DataFrame:
         """Everything that the export holds now, as a batch DataFrame."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._declared(self.spark.read.schema(self.schema).parquet(self.path))
 
     def stream(self) -> DataFrame:
         path = self.path
@@ -83,7 +88,7 @@ class Export(Source):
         reader = self.spark.readStream.options(
             maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d"
         )
-        return reader.schema(self.schema).parquet(path).select(*self.schema.names)
+        return self._declared(reader.schema(self.schema).parquet(path))
 
     def in_offset_order(self, folder: str) -> Source:
         """An export that fits one batch is in order as it is. Any other is staged."""
@@ -92,6 +97,10 @@ class Export(Source):
     def size_in_bytes(self) -> int:
         return folders.size_in_bytes(self.spark, self.path)
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        """Just the declared columns, of which some may come from the names of folders."""
+        return with_empty_topics(rows.select(*self.schema.names))
+
 
 class Replay(Source):
     """Records staged as ``step=N`` folders of rising offsets, delivered one step per batch."""

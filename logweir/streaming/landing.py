@@ -18,7 +18,7 @@ from logweir.operators.envelopes import (
 )
 from logweir.schemas import ENVELOPE_SCHEMA, POSITION, POSITION_FIELDS, RECORD_SCHEMA, REJECT_SCHEMA
 from logweir.sources.base import SOURCE_NAME, Source
-from logweir.sources.exports import Export
+from logweir.sources.exports import Export, with_empty_topics
 from logweir.streaming.job import AppendingJob, Job
 
 
@@ -79,6 +79,9 @@ class ArchiveJob(AppendingJob):
     def output(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("record_day", clock.utc_date("record_ts"))
 
+    def result(self) -> DataFrame:
+        return with_empty_topics(self.table.read())
+
     def as_source(self) -> Export:
         """The archive as a source of raw records for any other job."""
         return Export(self.spark, self.table.path, name=f"archive of {self.source.name}")

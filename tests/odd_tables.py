@@ -9,8 +9,8 @@ from datetime import timedelta
 
 from tests.building import NO_TIME, Call, Record, at
 
-# Besides the usual ones: a second topic, a negative partition, and a partition in both tables.
-_INPUT_PARTITIONS = [("input-topic", n) for n in (0, 0, 0, 1, 17, -3)] + [("a b/c=%", 0)]
+# Besides the usual ones: odd topic names, a negative partition, and a partition in both tables.
+_INPUT_PARTITIONS = [("input-topic", n) for n in (0, 0, 0, 1, 17, -3)] + [("a b/c=%", 0), ("", 0)]
 _TEST_PARTITIONS = [("test-topic", 0), ("test-topic", 1), ("test-topic", 6), ("input-topic", 1)]
 
 _KEYS = [b"hot"] * 6 + [None, b"", b"Hot", b"hot ", b"\xff", b"\xfe", b"k'\x00"]
