@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch can generate more classes than the default of 100, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _CACHE_SETTINGS = {
     # Lets few rows shrink to a few tasks although they are cached, and so to a few files.
