@@ -22,7 +22,7 @@ MIN_RISK = 1e-6
 
 
 def with_traits(records: DataFrame) -> DataFrame:
-    """Each record's position, once, with the ``traits`` that the model judges it by."""
+    """Each record's position, once, with the ``traits`` that the model scores it by."""
     text = utf8("record_value")
     traits: dict[str, Column] = {
         "producer": last_header("producer"),

@@ -41,19 +41,18 @@ def find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> li
     if slices < 2:
         return []
 
-    keys = [*group, *order]
     fraction = min(1.0, slices * SAMPLED_PER_SLICE / row_count)
-    place = F.row_number().over(Window.partitionBy(group_hash(group)).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy("key.group_hash").orderBy("key"))
     # The sample has about SAMPLED_PER_SLICE * MAX_SLICES rows at most, so one task can sort it.
     cuts = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
+        rows.sample(fraction, seed=0)
+        .select(_sort_key(group, order).alias("key"))
         .repartition(1)
         .distinct()
-        .withColumn("_place", place)
-        .where(F.col("_place") % SAMPLED_PER_SLICE == 0)
-        .sortWithinPartitions(*keys)
-        .select(group_hash(group), F.to_json(F.struct(*keys), _EXACT_TIMES))
+        .withColumn("place", place)
+        .where(F.col("place") % SAMPLED_PER_SLICE == 0)
+        .sortWithinPartitions("key")
+        .select("key.group_hash", F.to_json("key", _EXACT_TIMES))
     )
     return [Cut(*cut) for cut in cuts.collect()]
 
@@ -66,7 +65,7 @@ def with_slice(
     It is found by binary search, each level of which adds one bit to it.
     """
     is_cut = group_hash(group).isin({cut.group_hash for cut in cuts})
-    rows = rows.withColumns({"_key": F.struct(*group, *order), "_slice": F.when(is_cut, 0)})
+    rows = rows.withColumns({"_key": _sort_key(group, order), "_slice": F.when(is_cut, 0)})
     key, key_list, found = F.col("_key"), ArrayType(rows.schema["_key"].dataType), F.col("_slice")
     for level in reversed(range(len(cuts).bit_length())):
         step = 1 << level
@@ -74,3 +73,8 @@ def with_slice(
         pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), key_list), found)
         rows = rows.withColumn("_slice", 2 * found + F.when(pivot <= key, 1).otherwise(0))
     return rows.drop("_key")
+
+
+def _sort_key(group: Sequence[str], order: Sequence[str]) -> Column:
+    """A group goes by its hash, which keeps a cut small. Groups that share one share their cuts."""
+    return F.struct(group_hash(group).alias("group_hash"), *order)

@@ -229,7 +229,7 @@ def partition_volume_forecast(
 ) -> DataFrame:
     """Forecast a day's hourly records for each partition from the six days before it.
 
-    This is for planning parallelism ahead. ``actual_records`` stands beside each forecast to judge
+    This is for planning parallelism ahead. ``actual_records`` stands beside each forecast to rate
     it by, and has no part in making it.
     """
     return forecast_day(read_table(spark, data_dir, "input_records"), day_start)

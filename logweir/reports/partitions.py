@@ -98,7 +98,7 @@ def late_by_delay(
     records: DataFrame, delays_seconds: Sequence[int] = (0, 1, 10, 60, 600, 3_600, 86_400)
 ) -> DataFrame:
     """For each topic and delay, the records that lag a lower offset of their partition by more."""
-    judged = ordered.running(
+    compared = ordered.running(
         records.where(has_timestamp()).select(*POSITION, "record_ts"),
         PARTITION,
         ["record_offset"],
@@ -111,7 +111,7 @@ def late_by_delay(
         for delay in delays_seconds
     )
     return (
-        judged.groupBy("topic")
+        compared.groupBy("topic")
         .agg(F.array(*counts).alias("counts"), F.count("*").alias("records"))
         .select("topic", F.inline("counts").alias("delay_seconds", "late_records"), "records")
         .withColumn("late_share", F.col("late_records") / F.col("records"))

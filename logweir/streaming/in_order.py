@@ -89,12 +89,12 @@ class LateRecordsJob(Job):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         timed = rows.withColumn("time", F.when(has_timestamp(), F.col("record_ts")))
         measures = {"high_ts": ordered.highest_before("time")}
-        judged = _running_on_from(self.highs.read(before=batch_id), timed, measures).withColumn(
+        marked = _running_on_from(self.highs.read(before=batch_id), timed, measures).withColumn(
             "late_by_us", F.coalesce(clock.micros_between("time", "high_ts"), F.lit(0))
         )
-        with cached(judged):
-            self.late.write(judged.where(F.col("late_by_us") > 0), batch_id)
-            self.on_time.write(judged.where(F.col("late_by_us") <= 0), batch_id)
+        with cached(marked):
+            self.late.write(marked.where(F.col("late_by_us") > 0), batch_id)
+            self.on_time.write(marked.where(F.col("late_by_us") <= 0), batch_id)
         self.highs.write(timed, batch_id)
 
     def result(self) -> DataFrame:

@@ -61,7 +61,8 @@ class Job(ABC):
         self.folder = folder
         self.restarts = 0
         self._checkpoint = f"{folder}/checkpoint/{type(self).name}"
-        self._query: StreamingQuery | None = None
+        # The latest streaming query, for its status and progress.
+        self.query: StreamingQuery | None = None
         self._batch_failure: Exception | None = None
         self._stop_requested = threading.Event()
 
@@ -102,8 +103,8 @@ class Job(ABC):
     def stop(self) -> None:
         """From another thread, stop a running job, so that ``run`` returns."""
         self._stop_requested.set()
-        if self._query is not None:
-            self._query.stop()
+        if self.query is not None:
+            self.query.stop()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Pass a batch on to ``process``, without its redeliveries if the job asks for that."""
@@ -156,7 +157,7 @@ class Job(ABC):
         # Spark wants the names of running queries to differ, and the folder tells jobs apart.
         name = f"{self.name} from {self.source.name} #{zlib.crc32(self.folder.encode()):08x}"
         with session_settings(self.spark, self.sql_settings):
-            self._query = (
+            self.query = (
                 self.prepare(stream)
                 .writeStream.queryName(name)
                 .option("checkpointLocation", self._checkpoint)
@@ -166,9 +167,9 @@ class Job(ABC):
             )
         try:
             if not self._stop_requested.is_set():
-                self._query.awaitTermination()
+                self.query.awaitTermination()
         finally:
-            self._query.stop()
+            self.query.stop()
 
     def _handle_and_keep_failure(self, batch: DataFrame, batch_id: int) -> None:
         """Spark passes on only the text of a Python exception, so keep the exception itself."""

@@ -2,12 +2,18 @@
 
 import queue
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from logweir.errors import JobFailed, OutOfOrder, SettingsError
+from logweir.schemas import POSITION
+from logweir.sinks.fanout import discard
 from logweir.sources.base import Combined
+from logweir.streaming.fanout_job import FanOutJob
 from logweir.streaming.job import Job, RestartPolicy
+from logweir.streaming.staged_job import StagedJob
+from logweir.streaming.status_job import StatusJob
 from tests.building import NO_RESTARTS, QUICK_RESTARTS, Feed, record
 
 
@@ -71,6 +77,21 @@ def test_a_job_that_needs_order_takes_a_redelivery_but_no_straggler(spark, tmp_p
     assert job.seen() == [(0, [1, 5]), (1, [6])]
 
 
+@pytest.mark.parametrize(
+    ("make_job", "identity"),
+    [
+        (partial(FanOutJob, sinks=[discard] * 3), POSITION),
+        (StatusJob, POSITION),
+        (StatusJob, ()),
+        (StagedJob, ()),
+    ],
+)
+def test_the_source_is_read_once_for_all_outputs(spark, tmp_path, folder, make_job, identity):
+    job = make_job(Feed(spark, tmp_path / "feed", map(record, range(5)), identity=identity), folder)
+    job.run(restart_policy=NO_RESTARTS)
+    assert job.query.lastProgress.numInputRows == 5
+
+
 def test_a_failed_batch_comes_again_whole(spark, tmp_path, folder):
     job = OffsetsJob(feed_of(spark, tmp_path / "feed", [1, 2]), folder, failures=3)
     job.run(restart_policy=QUICK_RESTARTS)

@@ -76,6 +76,14 @@ def test_a_hot_group_with_tied_times_is_spread_over_the_tasks(spark, monkeypatch
         assert largest_share_of_a_task(counted) < 0.25
 
 
+def test_groups_with_the_same_hash_are_counted_apart(spark, as_at_scale):
+    # A hash skips nulls, so these two groups collide.
+    rows = [(*group, n) for group in (("a", None), (None, "a")) for n in range(1, 200)]
+    grouped = frame(spark, rows, "x string, y string, n int")
+    counted = ordered.running(grouped, ["x", "y"], ["n"], {"place": ordered.count()})
+    assert rows_of(counted, "n", "place") == sorted((n, n) for *_, n in rows)
+
+
 def test_running_over_no_rows_gives_no_rows(spark):
     counted = ordered.running(frame(spark, [], SCHEMA), [], ["serial"], {"place": ordered.count()})
     assert counted.count() == 0
