@@ -99,17 +99,25 @@ def list_array(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def row_lists(matrix: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The rows of a matrix between each two neighbouring ``offsets``, as flat lists."""
+    return list_array(matrix.ravel(), offsets * matrix.shape[1])
+
+
 def char_positions(utf8: np.ndarray, byte_positions: np.ndarray) -> np.ndarray:
     """How many code points lie before each of some positions in UTF-8 bytes."""
     continuations = np.flatnonzero((utf8 & 0xC0) == 0x80)
     return byte_positions - np.searchsorted(continuations, byte_positions)
 
 
+def text_runs(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of whole texts, whose size bounds the memory that working on one takes."""
+    return bounded_runs(np.diff(bytes_of(texts)[1]) + ROW_BYTES, max_bytes)
+
+
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES, column: str = "text"
+    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into chunks of whole rows, which bounds the memory that working on one takes."""
+    """Batches cut into the ``text_runs`` of their column ``text``."""
     for batch in batches:
-        _, offsets = bytes_of(batch[column])
-        for rows in bounded_runs(np.diff(offsets) + ROW_BYTES, max_bytes):
-            yield batch[rows]
+        yield from (batch[rows] for rows in text_runs(batch["text"], max_bytes))

@@ -1,10 +1,14 @@
 """Reads a corpus, and takes the rows out of it that an operator has decided against."""
 
 import uuid
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.llm import arrays
 from logweir.operators.joins import fits_broadcast
 from logweir.session import materialized
 
@@ -31,6 +35,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
 
 
+def per_text(
+    compute: Callable[[pa.Array], np.ndarray | pa.Array], kind: str, text: Column | str = "text"
+) -> Column:
+    """A column of type ``kind``, computed from bounded chunks of whole texts without nulls."""
+
+    @F.arrow_udf(kind)
+    def in_chunks(texts: pa.Array) -> pa.Array:
+        results = [pa.array(compute(texts[rows])) for rows in arrays.text_runs(texts)]
+        return pa.concat_arrays(results)
+
+    return in_chunks(whole_text(text))
+
+
 def seniority(*preferences: Column) -> Column:
     """Sorts rows by ``preferences``, then by id with nulls last. ``row_no`` settles all ties."""
     return F.struct(*preferences, F.isnull("doc_id").alias("lacks_id"), *ROW_KEY, "row_no")

@@ -4,24 +4,31 @@ A query takes a session and the folder, and returns a DataFrame. Where SQL can s
 constant ``NAME_SQL`` beside it does so for DuckDB, and the tests hold the query to that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm import (
     decontamination,
     exact_dedup,
+    notices,
     packing,
+    quality,
     simhash,
     token_counts,
     token_files,
+    toxicity,
 )
 from logweir.llm.corpus import read_table
+from logweir.llm.main_text import main_text
 from logweir.llm.tokenizing import tokenizer_file
+from logweir.llm.training import is_held_out, training_labels
 from logweir.session import new_work_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+# The notices whose exact places are counted apart, as a plain phrase search would find them.
+BASE_PHRASES = ("mit license", "apache license", "general public license")
 
 
 def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +66,13 @@ def tokens_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_by_line(docs, tokenizer_file(BYTE_VOCABULARY))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page, without the furniture around it."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint and the smallest id that close fingerprints lead to."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -66,6 +80,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "group_size")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, having learnt from the labels that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity(docs, training_labels(labels, "toxic"))
+    return _scored(docs, model.score(), toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, having learnt from the labels that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality.train_quality(docs, training_labels(labels, "quality"))
+    return _scored(docs, model.score(), quality.THRESHOLD)
+
+
+def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scores = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 BENCHMARK_LEAKS_SQL = r"""
 WITH texts AS (
     SELECT 'document' AS kind, doc_id AS id, text FROM documents
@@ -128,3 +161,28 @@ def training_pieces(docs: DataFrame) -> DataFrame:
         "device",
         "ids",
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which licenses each document names, exactly or nearly, and where.
+
+    ``score`` is the share of its characters that the best-kept notice has right, or 0 without any.
+    """
+    found = notices.find_notices(read_table(spark, data_dir, "documents"))
+    base = F.filter("matches", lambda match: (match.edits == 0) & match.phrase.isin(*BASE_PHRASES))
+    likeness = F.transform("matches", lambda match: 1 - match.edits / F.length(match.phrase))
+
+    def labels_of(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches.label)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.first_word).alias("first_word"),
+        F.array_max(base.first_word).alias("last_word"),
+        labels_of(base).alias("base_labels"),
+        labels_of(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"),
+        F.size("matches").cast("long").alias("n_matches"),
+    )
