@@ -1,8 +1,18 @@
 """Folders on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    path: str
+    size: int
+    modified_ms: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -38,6 +48,32 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[File]:
+    """A file, or the files below a folder that Spark's readers do not take for hidden."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location):
+        found = status.getPath().toString()
+        if found.rpartition("/")[2].startswith(("_", ".")) or found.endswith("._COPYING_"):
+            continue
+        if status.isDirectory():
+            yield from data_files(spark, found)
+        else:
+            yield File(found, status.getLen(), status.getModificationTime())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Rename a folder to ``target``, which must not exist yet."""
     file_system, location = _locate(spark, path)

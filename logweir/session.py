@@ -1,12 +1,17 @@
 """Spark sessions, and the shared folder that holds checkpoints and intermediate tables."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir import folders
 from logweir.errors import SettingsError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -27,6 +32,8 @@ _CACHE_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+_contexts_with_package = WeakSet()
+
 
 def build_session(
     name: str, master: str | None = None, conf: Mapping[str, str] | None = None
@@ -76,6 +83,23 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/logweir/{name}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package although it is not installed on the executors.
+
+    A package that was itself loaded from an archive is taken to have come by ``--py-files``.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _contexts_with_package or not package.is_dir():
+        return
+    with zipfile.ZipFile(content := io.BytesIO(), "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{new_work_folder(spark, 'package')}.zip"
+    folders.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(folders.uri(spark, path))
+    _contexts_with_package.add(context)
+
+
 def materialized(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
     folder = new_work_folder(rows.sparkSession, name)
