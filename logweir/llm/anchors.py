@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm import arrays
 from logweir.llm.components import LINK_SCHEMA, spanning_links
+from logweir.llm.corpus import map_batches
 from logweir.session import shuffle_partitions
 
 CODE_BITS = 31
@@ -82,7 +83,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         return map(_counts, stays_of(batches))
 
     sample = fingerprints.sample(SAMPLED_SHARE, seed=0)
-    tiling = _tiling(sample.mapInArrow(count, "anchor long, residents long, visitors long"))
+    tiling = _tiling(map_batches(sample, count, "anchor long, residents long, visitors long"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_dealt(_tiled(stays, tiling), cells) for stays in stays_of(batches))
@@ -91,7 +92,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         guests = arrays.bytes_of(cell["guests"].combine_chunks())[0].view(_GUEST)
         return pa.table(list(_links(guests, max_distance)), names=["a", "b"])
 
-    dealt = fingerprints.mapInArrow(deal, "cell long, guests binary")
+    dealt = map_batches(fingerprints, deal, "cell long, guests binary")
     return dealt.groupBy("cell").applyInArrow(compare, LINK_SCHEMA)
 
 

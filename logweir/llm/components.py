@@ -17,10 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Rounds are stored, which cuts the lineage and lets Spark split the joins of a hub. A node that
     is linked only to itself is left out.
     """
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x in "ab" for y in "ab"]
     rounds = []
     links = _stored_once(links)
     while not links.isEmpty():
-        ends = (F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x in "ab" for y in "ab")
         pick = F.min_by("near", F.xxhash64("near", F.lit(len(rounds)))).alias("component")
         picks = links.select(F.inline(F.array(*ends))).groupBy("node").agg(pick)
         rounds.append(materialized(picks, "merged-nodes"))

@@ -1,16 +1,17 @@
 """Reads a corpus, and takes the rows out of it that an operator has decided against."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.llm import arrays
 from logweir.operators.joins import fits_broadcast
-from logweir.session import materialized
+from logweir.session import materialized, ship_package
 
 # What finds a row again, even if its id is null or repeated.
 ROW_KEY = ("doc_id", "text_hash")
@@ -35,12 +36,28 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for a function that needs this package on the executors."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def arrow_function(kind: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
+    """``arrow_udf`` for a function that needs this package on the executors."""
+    ship_package(SparkSession.active())
+    return F.arrow_udf(kind)
+
+
 def per_text(
     compute: Callable[[pa.Array], np.ndarray | pa.Array], kind: str, text: Column | str = "text"
 ) -> Column:
     """A column of type ``kind``, computed from bounded chunks of whole texts without nulls."""
 
-    @F.arrow_udf(kind)
+    @arrow_function(kind)
     def in_chunks(texts: pa.Array) -> pa.Array:
         results = [pa.array(compute(texts[rows])) for rows in arrays.text_runs(texts)]
         return pa.concat_arrays(results)

@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
-from logweir.llm.corpus import ROW_KEY, keyed_texts, whole_text, without
+from logweir.llm.corpus import (
+    ROW_KEY,
+    arrow_function,
+    keyed_texts,
+    map_batches,
+    whole_text,
+    without,
+)
 from logweir.llm.fm_index import END, FMIndex
 from logweir.llm.words import split_words
 from logweir.session import materialized
@@ -90,7 +97,7 @@ def drop_contaminated(
 def cut_spans(text: Column | str, spans: Column | str) -> Column:
     """A text without the ``spans`` that ``find_leaks`` gave for it, to keep its clean rest."""
 
-    @F.arrow_udf("string")
+    @arrow_function("string")
     def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         rests = texts.to_pylist()
         for row, row_spans in enumerate(span_lists.to_pylist()):
@@ -139,7 +146,7 @@ def _search(texts: DataFrame, windows: Broadcast, shard_bytes: int) -> DataFrame
         for shard in arrays.text_chunks(batches, shard_bytes):
             yield _leaks_in(shard, windows.value)
 
-    return texts.mapInArrow(search, _LEAKS_SCHEMA)
+    return map_batches(texts, search, _LEAKS_SCHEMA)
 
 
 def _leaks_in(shard: pa.RecordBatch, windows: _Windows) -> pa.RecordBatch:

@@ -12,10 +12,12 @@ import numpy as np
 
 from logweir.llm.training import sigmoid
 
-ROUNDS = 30
+ROUNDS = 50
 # Added to every count, so that no vote is ever taken as proof.
 SMOOTHING = 0.25
 
+_NEARLY_ALWAYS = 0.9
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -43,18 +45,26 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     """Fit to vote patterns, one per row, with their document counts and labels, NaN if unknown.
 
     Known labels pin down what the classes mean. So that a large corpus cannot drown them, the other
-    rows together never weigh more. Without labels, the first guess is that two votes mean positive.
+    rows together never weigh more.
     """
     is_known = ~np.isnan(labels)
     known, unknown = counts[is_known].sum(), counts[~is_known].sum()
     weights = counts * np.where(is_known, 1, known / unknown if 0 < known < unknown else 1)
-    guesses = np.minimum(votes.sum(axis=1) / 2, 1)
+    guesses = _first_guesses(votes, weights)
     for _ in range(ROUNDS):
         model = _most_likely(votes, weights, np.where(is_known, labels, guesses))
         guesses = model.posterior(votes)
     return model
 
 
+def _first_guesses(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """More than one vote means positive, where voters that nearly always agree share a vote."""
+    together = (votes.T * weights) @ votes
+    either = np.add.outer(together.diagonal(), together.diagonal()) - together
+    sharing = (together >= _NEARLY_ALWAYS * either).sum(axis=1)
+    return (votes @ (1 / sharing) > 1.5).astype(float)
+
+
 def _most_likely(votes: np.ndarray, weights: np.ndarray, positive: np.ndarray) -> LabelModel:
     voters = np.arange(votes.shape[1])
     by_class = np.stack([weights * (1 - positive), weights * positive])

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
+from logweir.llm.corpus import map_batches
 from logweir.llm.words import Words, split_words
 from logweir.session import materialized
 
@@ -79,7 +80,7 @@ def telling_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
         for chunk in arrays.text_chunks(batches, 2 * arrays.CHUNK_BYTES):
             yield _uses(split_words(chunk["text"]), chunk["label"].to_numpy())
 
-    uses = sample.select("text", "label").mapInArrow(count, "word binary, all double, own double")
+    uses = map_batches(sample, count, "word binary, all double, own double")
     words = materialized(_summed(uses, "word"), "word-uses")
     forms = words.select("*", F.explode(F.array_compact(F.array("word", *_stems()))).alias("term"))
     # The limit bounds this broadcast.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
-from logweir.llm.corpus import ROW_KEY, keyed_texts
+from logweir.llm.corpus import ROW_KEY, keyed_texts, map_batches
 from logweir.llm.tokenizing import ID_TYPE, Encoder, Tokens
 
 TIERS = (512, 1024, 2048, 4096)
@@ -82,7 +82,7 @@ def pack_sequences(
     pools = math.ceil((size.first()[0] or 1) / pool_bytes)
     dealt = texts.withColumn("pool", F.pmod(F.xxhash64(*ROW_KEY), F.lit(pools)).cast("int"))
     one_per_task = dealt.repartitionById(pools, "pool").sortWithinPartitions(*ROW_KEY)
-    return one_per_task.mapInArrow(pack, _SEQUENCE_SCHEMA)
+    return map_batches(one_per_task, pack, _SEQUENCE_SCHEMA)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

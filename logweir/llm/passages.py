@@ -77,9 +77,9 @@ def _word_measures(words: Words, bounds: np.ndarray) -> np.ndarray:
     passage, text = arrays.owners(sizes), arrays.owners(words.counts)
     lengths, vocabulary = words.ends - words.starts, len(words.vocabulary) + 1
     previous = np.where(arrays.starts_run(text), vocabulary - 1, np.roll(words.codes, 1))
-    pair_keys, order = arrays.sorted_with_order(previous.astype(np.int64) * vocabulary + words.codes)
+    pairs, order = arrays.sorted_with_order(previous.astype(np.int64) * vocabulary + words.codes)
     pair_recurs = np.empty(len(order), bool)
-    pair_recurs[order] = ~(arrays.starts_run(pair_keys) | arrays.starts_run(text[order]))
+    pair_recurs[order] = ~(arrays.starts_run(pairs) | arrays.starts_run(text[order]))
 
     per_word = (np.log(lengths), lengths <= 3, lengths >= 15, words.codes == previous, pair_recurs)
     sums = [np.bincount(passage, values, len(sizes)) for values in per_word]

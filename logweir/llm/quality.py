@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm import arrays
 from logweir.llm.attention import Bags, Pass, Weights, fit_attention, forward
-from logweir.llm.corpus import per_text
+from logweir.llm.corpus import map_batches, per_text
 from logweir.llm.passages import FEATURES, STYLE_FEATURES, encode_passages
 from logweir.llm.training import draw_sample
 
@@ -71,7 +71,7 @@ def train_quality(
             yield chunk.select(["draw", "label"]).append_column("features", features)
 
     sample = _within_bytes(draw_sample(docs, labels, max_labelled), max_sample_bytes)
-    encoded = sample.mapInArrow(encode, "draw long, label double, features array<float>")
+    encoded = map_batches(sample, encode, "draw long, label double, features array<float>")
     table = encoded.toArrow().sort_by("draw")
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, FEATURES)
     sizes = pc.list_value_length(table["features"]).to_numpy() // FEATURES

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from logweir.llm.anchors import close_links
 from logweir.llm.components import connected_components
-from logweir.llm.corpus import ROW_KEY, keyed_texts, only_kept, seniority
+from logweir.llm.corpus import ROW_KEY, arrow_function, keyed_texts, only_kept, seniority
 from logweir.operators.joins import salted_lookup
 from logweir.session import materialized
 
@@ -41,7 +41,7 @@ def simhash(utf8: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprint_of(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """``simhash`` of a text column without nulls."""
 
-    @F.arrow_udf("long")
+    @arrow_function("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         utf8 = (text.as_buffer().to_pybytes() for text in texts)
         return pa.array([simhash(text, shingle_words) for text in utf8], pa.int64())

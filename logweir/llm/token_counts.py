@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
-from logweir.llm.corpus import texts_of, whole_text
+from logweir.llm.corpus import map_batches, texts_of, whole_text
 from logweir.llm.tokenizing import Encoder, Tokens
 
 RULES = ("largest", "first")
@@ -97,7 +97,7 @@ def _count(
         for chunk in arrays.text_chunks(batches, arrays.CHUNK_BYTES // 2):
             yield from _counts(chunk, encoder.encode(chunk["text"]), sections_of(chunk), rule)
 
-    return rows.mapInArrow(count, _COUNTS_SCHEMA)
+    return map_batches(rows, count, _COUNTS_SCHEMA)
 
 
 def _text_bounds(chunk: pa.RecordBatch) -> np.ndarray:
@@ -115,7 +115,7 @@ def _lines(chunk: pa.RecordBatch) -> _Sections:
 def _given_sections(chunk: pa.RecordBatch) -> _Sections:
     bounds = _text_bounds(chunk)
     names, starts, ends = chunk["sections"].flatten().flatten()
-    docs = arrays.owners(pc.list_value_length(chunk["sections"]).to_numpy())
+    docs = arrays.owners(pc.list_value_length(chunk["sections"]).fill_null(0).to_numpy())
     origins, lengths = bounds[docs], np.diff(bounds)[docs]
     starts = np.clip(starts.fill_null(0).to_numpy(), 0, lengths)
     ends = np.clip(ends.fill_null(bounds[-1]).to_numpy(), starts, lengths)

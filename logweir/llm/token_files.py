@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from logweir import folders
 from logweir.llm import arrays
 from logweir.llm.bit_packing import BLOCK_TOKENS, TokenFile, TokenFileWriter, width_for
-from logweir.llm.corpus import ROW_KEY, keyed_texts
+from logweir.llm.corpus import ROW_KEY, keyed_texts, map_batches
 from logweir.llm.tokenizing import Encoder, load_tokenizer
 
 FILE_TOKENS = 1 << 25
@@ -80,7 +80,7 @@ def write_token_files(
     ordered = keyed_texts(docs).repartitionByRange(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
     # One task adds up the manifest, which has a row per file.
     so_far = F.sum("tokens").over(Window.orderBy("part", "file_no"))
-    files = ordered.mapInArrow(write, _FILE_FIELDS).withColumn("start", so_far - F.col("tokens"))
+    files = map_batches(ordered, write, _FILE_FIELDS).withColumn("start", so_far - F.col("tokens"))
     files.write.parquet(f"{folder}/manifest")
 
 
@@ -110,7 +110,7 @@ def read_token_files(
                 yield from _documents(TokenFile(source), entry["start"], between)
 
     one_per_task = files.select("file", "start").repartition(max(1, files.count()))
-    return one_per_task.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(one_per_task, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _documents(

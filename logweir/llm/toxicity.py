@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
-from logweir.llm.corpus import per_text
+from logweir.llm.corpus import arrow_function, map_batches, per_text
 from logweir.llm.label_model import LabelModel, fit_label_model
 from logweir.llm.lexicons import PASSAGE_WORDS, Hits, Lexicon, telling_terms
 from logweir.llm.training import Adam, draw_sample, sigmoid, without_near_copies
@@ -84,7 +84,7 @@ def train_toxicity(
     all_votes = docs.select(no_label, votes).union(voted.drop("draw").where("label IS NOT NULL"))
     label_model = _fit_to_votes(all_votes, voters)
 
-    @F.arrow_udf("double")
+    @arrow_function("double")
     def posterior(patterns: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(voters.unpack(patterns.to_numpy())))
 
@@ -144,7 +144,7 @@ def _fit_classifier(training: DataFrame, lexicon: Lexicon) -> dict[str, np.ndarr
             }
             yield pa.record_batch({"draw": chunk["draw"], "label": chunk["label"], **columns})
 
-    table = training.mapInArrow(features, _FEATURES_SCHEMA).toArrow().sort_by("draw")
+    table = map_batches(training, features, _FEATURES_SCHEMA).toArrow().sort_by("draw")
     summary, terms, values = (pc.list_flatten(column).to_numpy() for column in table.columns[2:])
     summary = summary.reshape(-1, _SUMMARY_FEATURES)
     docs, labels = pc.list_parent_indices(table["terms"]).to_numpy(), table["label"].to_numpy()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
-from logweir.llm.corpus import texts_of
+from logweir.llm.corpus import map_batches, texts_of
 from logweir.llm.words import split_words
 from logweir.session import materialized
 
@@ -60,7 +60,7 @@ def without_near_copies(sample: DataFrame) -> DataFrame:
             for band in _min_hash_bands(chunk["text"]):
                 yield pa.record_batch({"draw": chunk["draw"], "band": band})
 
-    banded = sample.mapInArrow(bands, "draw long, band long")
+    banded = map_batches(sample, bands, "draw long, band long")
     # Only the sample is windowed and broadcast here, so its bound holds for both.
     first = F.min("draw").over(Window.partitionBy("band"))
     copies = banded.withColumn("first", first).where("draw > first").select("draw")
