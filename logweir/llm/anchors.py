@@ -40,6 +40,7 @@ SAMPLED_SHARE = 1 / 256
 MAX_CROWDED_ANCHORS = 100_000
 
 _ELEMENTS_AT_ONCE = 1 << 20
+_CELL_SCHEMA = "cell long, guests binary"
 _GUEST = np.dtype([("room", "<u4"), ("is_resident", "?"), ("fingerprint", "<i8")])
 
 
@@ -92,7 +93,8 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         guests = arrays.bytes_of(cell["guests"].combine_chunks())[0].view(_GUEST)
         return pa.table(list(_links(guests, max_distance)), names=["a", "b"])
 
-    dealt = map_batches(fingerprints, deal, "cell long, guests binary")
+    # Fingerprints grow a hundredfold as they are dealt, so their files would make too few tasks.
+    dealt = map_batches(fingerprints.repartition(cells // CELLS_PER_TASK), deal, _CELL_SCHEMA)
     return dealt.groupBy("cell").applyInArrow(compare, LINK_SCHEMA)
 
 
