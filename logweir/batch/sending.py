@@ -1,14 +1,22 @@
 """Sends records to the endpoint outside the stream, to make up for an outage or to rehearse one."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir import folders
 from logweir.functions.statuses import OK, refused_for_good, succeeded
 from logweir.operators.envelopes import decode
 from logweir.schemas import CALL_ORDER, POSITION, POSITION_KEY
+from logweir.session import cached, new_work_folder
 from logweir.sinks.endpoint import ClientFactory, EchoClient, RetryPolicy, call_endpoint
 from logweir.sinks.tables import BatchTable
 
+# Outcomes are stored after at most about this many requests per core.
+PART_REQUESTS_PER_CORE = 100_000
+
 _ON_POSITION = list(POSITION_KEY)
 
 
@@ -21,24 +29,44 @@ def send_once(
     """Send the requests that no earlier run on ``folder`` has sent, and return all outcomes.
 
     Outcomes go to the table ``responses``, and the failures among them also to ``undelivered``.
+    They are stored part by part, so a run that fails repeats only the part that it was sending.
     """
     spark = requests.sparkSession
     schema = call_endpoint(requests).schema.toNullable().toDDL()
     responses = BatchTable(spark, f"{folder}/responses", schema)
     undelivered = BatchTable(spark, f"{folder}/undelivered", schema)
 
-    unsent = requests.join(responses.read(), _ON_POSITION, "anti")
-    # Earlier batches are included, in case a run failed between the two writes.
-    for batch_id in range(responses.append(call_endpoint(unsent, client, retry)) + 1):
+    with cached(requests.join(responses.read(), _ON_POSITION, "anti")) as unsent:
+        for part in _in_parts(unsent):
+            responses.append(call_endpoint(part, client, retry))
+    # Earlier runs are included, in case one failed between the two writes.
+    for batch_id in range(undelivered.next_id(), responses.next_id()):
         undelivered.write(responses.read_batch(batch_id).where(~F.col("delivered")), batch_id)
     return responses.read()
 
 
-def requests_for(records: DataFrame) -> DataFrame:
+def _in_parts(requests: DataFrame) -> Iterator[DataFrame]:
+    """Several parts are stored apart first, so that none has to read the others."""
+    spark = requests.sparkSession
+    part_size = PART_REQUESTS_PER_CORE * spark.sparkContext.defaultParallelism
+    parts = math.ceil(requests.count() / part_size)
+    if parts <= 1:
+        yield requests
+        return
+    staged = new_work_folder(spark, "requests")
+    numbered = requests.withColumn("_part", F.pmod(F.xxhash64(*POSITION), F.lit(parts)))
+    numbered.hint("rebalance", "_part").write.partitionBy("_part").parquet(staged)
+    for name in folders.matching(spark, staged, "_part=*"):
+        yield spark.read.schema(requests.schema).parquet(f"{staged}/{name}")
+    folders.remove(spark, staged)
+
+
+def requests_for(
+    records: DataFrame, transform: Callable[[Column], Column] = lambda value: value
+) -> DataFrame:
     """One request for each record that has a key and a value, with the value as its ``body``."""
-    envelopes = decode(records, on_null="drop")
-    requests = envelopes.select(*POSITION, F.col("value_text").alias("body"))
-    return requests.dropDuplicates(_ON_POSITION)
+    body = transform(F.col("value_text")).cast("string").alias("body")
+    return decode(records, on_null="drop").select(*POSITION, body).dropDuplicates(_ON_POSITION)
 
 
 def still_unsent(requests: DataFrame, calls: DataFrame) -> DataFrame:

@@ -10,18 +10,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.batch import rebuilds, sending
+from logweir.batch import rebuilds, sending, small_files
 from logweir.errors import SettingsError
 from logweir.operators.status import DEFAULT_LANES
 from logweir.reports import consumers
 from logweir.schemas import CALL_IDENTITY, TABLE_SCHEMAS
 from logweir.settings import SOURCE_DEFAULTS, Settings
 from logweir.sinks.endpoint import ClientFactory, EchoClient, RetryPolicy
-from logweir.sinks.fanout import Sink, print_lines
+from logweir.sinks.fanout import Sink
 from logweir.sinks.http import HttpClient
-from logweir.sources.base import Source
+from logweir.sinks.printing import print_lines
+from logweir.sinks.tables import BatchTable
 from logweir.sources.configured import open_topic
-from logweir.sources.exports import Export, Replay
+from logweir.sources.exports import Export
 from logweir.streaming import in_order, keyed, landing, watermarks, windows
 from logweir.streaming.deadlines import DeadlineJob
 from logweir.streaming.fanout_job import FanOutJob
@@ -62,9 +63,6 @@ def launch(name: str, spark: SparkSession, settings: Settings, follow: bool = Tr
         settings.integer("restart.attempts", job.restart_policy.max_restarts),
         settings.number("restart.delay.seconds", job.restart_policy.delay_seconds),
     )
-    if follow and isinstance(job.source, Replay):
-        log.warning("a staged export is not followed; set source.ordered or run the job again")
-        follow = False
     interval = settings.number("checkpoint.interval.seconds", CHECKPOINT_SECONDS)
     job.run(interval if follow else None, policy)
 
@@ -74,6 +72,8 @@ def build(name: str, spark: SparkSession, settings: Settings) -> Job:
     launcher = STREAMING_JOBS[name]
     job = launcher.function(spark, settings.with_defaults(launcher.defaults))
     job.name = settings.get("job.name") or job.name
+    if settings.flag("count.steps"):
+        job.count_steps()
     return job
 
 
@@ -91,8 +91,9 @@ _batch_job = partial(_register, BATCH_JOBS)
 
 @_streaming_job(StatusJob.name, _STATUS_DEFAULTS)
 def _status(spark: SparkSession, settings: Settings) -> Job:
-    """Make the mock call for each record, and print a status line with its lane's count."""
+    """Make a call for each record, and print a status line with its lane's count."""
     printing = [print_lines] if settings.flag("print.lines") else []
+    has_endpoint = settings.get("endpoint.client") or settings.get("endpoint.url")
     return _on_topic(
         StatusJob,
         spark,
@@ -100,13 +101,15 @@ def _status(spark: SparkSession, settings: Settings) -> Job:
         start_time=settings.instant("start.time"),
         lanes=settings.integer("lanes", DEFAULT_LANES),
         sinks=[*printing, *_sinks(settings)],
+        client=_client(settings) if has_endpoint else None,
     )
 
 
 @_streaming_job(StagedJob.name, _STAGED_DEFAULTS)
 def _staged(spark: SparkSession, settings: Settings) -> Job:
     """Save each record, transform its value and send that to the REST endpoint."""
-    return _on_topic(StagedJob, spark, settings, stages=_stages(settings))
+    group_id, stages = settings.get("group.id"), _stages(settings)
+    return _on_topic(StagedJob, spark, settings, group_id=group_id, stages=stages)
 
 
 @_streaming_job("resume", _STAGED_DEFAULTS)
@@ -114,7 +117,11 @@ def _resume(spark: SparkSession, settings: Settings) -> Job:
     """Run the staged job from the offsets that group.id has in the log at commits.path."""
     group_id, stages = settings.text("group.id"), _stages(settings)
     commits = _read(spark, settings.text("commits.path"), "offset_commits")
-    starts = consumers.resume_offsets(open_topic(spark, settings).read(), commits, group_id)
+    if isinstance(topic := open_topic(spark, settings), Export):
+        starts = consumers.resume_offsets(topic.read(), commits, group_id)
+    else:
+        # A broker checks the offsets against its log by itself.
+        starts = consumers.committed_offsets(commits, group_id)
     return _on_topic(SeekingJob, spark, settings, starts=starts, group_id=group_id, stages=stages)
 
 
@@ -202,7 +209,7 @@ def _merge_store(spark: SparkSession, settings: Settings) -> None:
 @_batch_job("redrive")
 def _redrive(spark: SparkSession, settings: Settings) -> None:
     """Send the records that, by the call log at calls.path, never reached the endpoint."""
-    requests = sending.requests_for(open_topic(spark, settings).read())
+    requests = sending.requests_for(open_topic(spark, settings).read(), _transform(settings))
     unsent = sending.still_unsent(requests, _call_log(spark, settings).read())
     sending.send_once(unsent, settings.text("job.folder"), _client(settings), _retry(settings))
 
@@ -214,12 +221,18 @@ def _recover_saved(spark: SparkSession, settings: Settings) -> None:
     rebuilds.recover_saved_lines(printed, settings.text("job.folder"))
 
 
+@_batch_job("merge-files")
+def _merge_files(spark: SparkSession, settings: Settings) -> None:
+    """Merge the small files of the table at table.path into files of file.target.bytes."""
+    path = settings.text("table.path")
+    table = BatchTable(spark, path, spark.read.parquet(path).drop("batch").schema.toDDL())
+    target_bytes = settings.integer("file.target.bytes", small_files.TARGET_BYTES)
+    small_files.merge_small_files(table, target_bytes)
+
+
 def _on_topic(job_class: type[Job], spark: SparkSession, settings: Settings, **options) -> Job:
     folder = settings.text("job.folder")
-    source: Source = open_topic(spark, settings)
-    if job_class.needs_offset_order and not settings.flag("source.ordered"):
-        source = source.in_offset_order(f"{folder}/input")
-    return job_class(source, folder, **options)
+    return job_class(open_topic(spark, settings), folder, **options)
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -233,7 +246,7 @@ def _call_log(spark: SparkSession, settings: Settings) -> Export:
 def _stages(settings: Settings) -> Stages:
     return Stages(
         also_save=_sinks(settings),
-        transform=_plugin(settings["transform"]) if settings.get("transform") else unchanged,
+        transform=_transform(settings),
         client=_client(settings),
         retry=_retry(settings),
         parallelism=settings.integer("parallelism"),
@@ -243,6 +256,10 @@ def _stages(settings: Settings) -> Stages:
     )
 
 
+def _transform(settings: Settings) -> Callable:
+    return _plugin(settings["transform"]) if settings.get("transform") else unchanged
+
+
 def _client(settings: Settings) -> ClientFactory:
     if settings.get("endpoint.client"):
         return _plugin(settings["endpoint.client"])

@@ -16,9 +16,14 @@ _FIELD_BYTES = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a flat table is small enough to broadcast. It is measured, so keep it at hand."""
-    texts = (byte_count(name) for name, kind in table.dtypes if kind in ("string", "binary"))
-    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(table.columns)))
+    """Whether a table is small enough to broadcast. It is measured, so keep it at hand.
+
+    Its columns are plain values, or arrays whose elements are a few numbers.
+    """
+    texts = [byte_count(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    lists = (F.array_size(name) for name, kind in table.dtypes if kind.startswith("array"))
+    elements = [2 * _FIELD_BYTES * F.zeroifnull(size) for size in lists]
+    row_bytes = sum(texts + elements, F.lit(_FIELD_BYTES * len(table.columns)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 

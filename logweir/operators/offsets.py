@@ -4,13 +4,15 @@ Neighbouring offsets share a word, so packing removes redeliveries and shrinks a
 times before anything is shuffled. Gaps cost nothing: only words that hold an offset exist.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.records import as_column
 from logweir.operators import ordered
+from logweir.operators.joins import lookup
 from logweir.schemas import PARTITION, POSITION
 from logweir.session import materialized
 
@@ -57,7 +59,7 @@ def lowest_offset(word: Column | str, bits: Column | str) -> Column:
     return F.when(as_column(bits) != 0, F.shiftleft(word, 6) + place)
 
 
-def packed(rows: DataFrame, identity: Sequence[str] = POSITION) -> DataFrame:
+def packed(rows: DataFrame, identity: Sequence[str] = POSITION, *also: Column) -> DataFrame:
     """One row per series and ``word``: its ``bits``, least and greatest offset, and row count.
 
     The last column of ``identity`` is the offset; those before it name the series.
@@ -68,9 +70,40 @@ def packed(rows: DataFrame, identity: Sequence[str] = POSITION) -> DataFrame:
         F.min(offset).alias("first_offset"),
         F.max(offset).alias("last_offset"),
         F.count("*").alias("rows_delivered"),
+        *also,
     )
 
 
+def with_mark(rows: DataFrame, words: DataFrame, identity: Sequence[str] = POSITION) -> DataFrame:
+    """Add ``is_marked``: whether ``words``, which is at hand, has the row's offset in ``bits``."""
+    *series, offset = identity
+    marks = words.select(*series, F.col("word").alias("_word"), F.col("bits").alias("_bits"))
+    located = lookup(rows.withColumn("_word", word_of(offset)), marks, [*series, "_word"], [offset])
+    is_marked = F.zeroifnull("_bits").bitwiseAND(bit_of(offset)) != 0
+    return located.select(*rows.columns, is_marked.alias("is_marked"))
+
+
+def at_or_above(starts: Mapping[tuple[str, int], int]) -> Column:
+    """Whether a record has reached its partition's start, or its partition has none.
+
+    This is made of plain comparisons, so that a scan skips the row groups that lie below.
+    """
+    number, condition = F.col("partition_no"), F.lit(True)
+    for topic, partitions in groupby(sorted(starts), key=lambda partition: partition[0]):
+        known = [partition_no for _, partition_no in partitions]
+        cases = [(number == n) & (F.col("record_offset") >= starts[topic, n]) for n in known]
+        cases += [(number > a) & (number < b) for a, b in pairwise(known) if b > a + 1]
+        cases += [number < known[0], number > known[-1], F.col("topic") != topic]
+        condition &= _any_of(cases)
+    return condition
+
+
+def _any_of(cases: Sequence[Column]) -> Column:
+    """A balanced tree, since a chain for thousands of partitions would overflow Spark's stack."""
+    half = len(cases) // 2
+    return _any_of(cases[:half]) | _any_of(cases[half:]) if half else cases[0]
+
+
 def with_records_from(
     probes: DataFrame, offset: str, words: DataFrame, series: Sequence[str] = PARTITION
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 Spark stops reading after the first JSON value and would accept ``{} junk``. So a text is parsed as
 the head of an array whose second element is the text's own hash. That element is found in second
 place only if the text is exactly one value. The column ``payload`` holds this array, and is meant
-to be read with the functions here.
+to be read with the functions here. A long text that Spark refuses may merely exceed its parser's
+limits; only those texts go to Python, to be checked and shrunk.
 
 The session needs ``JSON_SETTINGS`` until a result has been computed or its stream has started.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.errors import SettingsError
+from logweir.functions import oversized_json
 
 # Without this setting Spark rejects an object that repeats a name; with it the last entry wins.
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -36,7 +38,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     """
     state = (
         F.when(F.isnull("value_text"), "null")
-        .when(_is_one_value(), F.when(_opens_object(), "object").otherwise("other"))
+        .when(F.isnotnull("payload"), F.when(_opens_object(), "object").otherwise("other"))
         .otherwise("malformed")
     )
     return (
@@ -48,7 +50,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
 
 def objects(rows: DataFrame) -> DataFrame:
     """The rows whose ``value_text`` is one JSON object, with their ``payload``."""
-    return _with_payload(rows).where(F.when(_is_one_value(), _opens_object()))
+    return _with_payload(rows).where(F.when(F.isnotnull("payload"), _opens_object()))
 
 
 def _with_payload(rows: DataFrame) -> DataFrame:
@@ -56,8 +58,15 @@ def _with_payload(rows: DataFrame) -> DataFrame:
         if rows.sparkSession.conf.get(name).lower() != value:
             raise SettingsError(f"parsing payloads needs {name}={value}")
     array = F.concat(F.lit("["), "value_text", F.lit(","), _hash(), F.lit("]"))
+    is_oversized = F.isnull("_parsed") & (F.length("value_text") >= oversized_json.MIN_CHARS)
+    shrunk = oversized_json.shrunk(F.when(is_oversized, F.col("value_text")))
+    payload = F.coalesce(
+        F.when(_is_one_value(), F.col("_parsed")),
+        F.try_parse_json(F.concat(F.lit("["), shrunk, F.lit("]"))),
+    )
     # Filters are not pushed below a generator, so they don't parse the text again.
-    return rows.withColumn("payload", F.explode(F.array(F.try_parse_json(array))))
+    parsed = rows.withColumn("_parsed", F.explode(F.array(F.try_parse_json(array))))
+    return parsed.withColumn("payload", F.explode(F.array(payload))).drop("_parsed")
 
 
 def _hash() -> Column:
@@ -65,16 +74,28 @@ def _hash() -> Column:
 
 
 def _is_one_value() -> Column:
-    return F.to_json(F.try_variant_get("payload", "$[1]", "variant")) == _hash()
+    return F.to_json(F.try_variant_get("_parsed", "$[1]", "variant")) == _hash()
 
 
 def _opens_object() -> Column:
     return F.col("value_text").rlike(r"\A\s*\{")
 
 
-def fields() -> Column:
-    """The top-level fields of ``payload``, as a map from names to variants."""
-    return F.variant_get("payload", "$[0]", "map<string, variant>")
+def fields(rows: DataFrame, *kept: str) -> DataFrame:
+    """A row per top-level field of each ``payload``: its ``place``, ``field_name`` and ``value``.
+
+    An object without fields gives one row of nulls. Spark reads an escaped lone surrogate as ``?``,
+    and of names that become equal that way only one is given.
+    """
+    entries = F.variant_get("payload", "$[0]", "map<string, variant>")
+    long_names = F.try_variant_get("payload", "$[1]", "map<string, string>")
+    place, name = F.col("place"), F.col("field_name")
+    is_repeat = name.contains("?") & (F.array_position(F.map_keys(entries), name) <= place)
+    return (
+        rows.select("*", F.posexplode_outer(entries).alias("place", "field_name", "value"))
+        .where(F.when(is_repeat, False).otherwise(True))
+        .select(*kept, place, F.coalesce(long_names[name], name).alias("field_name"), "value")
+    )
 
 
 def json_type(value: Column | str) -> Column:

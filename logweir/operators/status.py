@@ -14,10 +14,10 @@ from logweir.schemas import POSITION
 DEFAULT_LANES = 2
 
 
-def mock_call(records: DataFrame, *also: Column) -> DataFrame:
-    """The records' envelopes, without keys, and the mock ``response`` to those with a value."""
-    response = F.when(F.isnotnull("value_text"), lines.mock_response())
-    return decode(records, *also, keep_key=False).withColumn("response", response)
+def mock_call(records: DataFrame) -> DataFrame:
+    """The envelopes of the records with a value, without keys, and the mock ``response``."""
+    envelopes = decode(records, keep_key=False, on_null="drop")
+    return envelopes.withColumn("response", lines.mock_response())
 
 
 def with_status_line(counted: DataFrame, start: datetime, end: Column) -> DataFrame:

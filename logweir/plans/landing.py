@@ -12,8 +12,8 @@ from logweir.plans.running import run_on
 from logweir.schemas import PARTITION, POSITION, RECORD_TABLES
 from logweir.session import new_work_folder
 from logweir.settings import SOURCE_DEFAULTS, Settings
-from logweir.sources.configured import open_topic
-from logweir.sources.exports import read_table
+from logweir.sources.exports import Export, read_table
+from logweir.sources.kafka import KafkaTopic
 from logweir.streaming import landing
 from logweir.streaming.in_order import RetryFilterJob
 from logweir.streaming.keyed import LatestValueJob
@@ -21,6 +21,8 @@ from logweir.streaming.keyed import LatestValueJob
 # The saved_at of rows that a merge writes, unless the caller names another time.
 MERGED_AT = datetime(2025, 3, 10, tzinfo=UTC)
 
+_PLACEHOLDERS = dict.fromkeys(("bootstrap.servers", "sasl.username", "sasl.password"), "(unset)")
+
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every row of both topics into an envelope. The test topic's job drops its keys.
@@ -48,13 +50,15 @@ def secured_broker_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a topic from its earliest offsets, and say how much of each partition was landed.
 
     With ``bootstrap.servers`` and SASL credentials among the session's job settings, this
-    subscribes to the broker as a consumer group. Without a broker it lands the exported input
-    topic.
+    subscribes to the broker as a consumer group. Without a broker it is a dry run: the subscription
+    is built and checked with placeholders, and the exported input topic is landed in its place.
+    ``source_kind`` says which it was, and ``subscription`` shows the options without credentials.
     """
     settings = Settings.load(spark).with_defaults(SOURCE_DEFAULTS)
-    if not settings.get("bootstrap.servers"):
-        settings = Settings(settings, {"source.path": f"{data_dir}/input_records.parquet"})
-    job = landing.EnvelopeJob(open_topic(spark, settings), new_work_folder(spark, "subscription"))
+    is_live = bool(settings.get("bootstrap.servers"))
+    topic = KafkaTopic(spark, settings if is_live else Settings(settings, _PLACEHOLDERS))
+    source = topic if is_live else Export.of_table(spark, data_dir, "input_records")
+    job = landing.EnvelopeJob(source, new_work_folder(spark, "subscription"))
     job.run()
     return (
         job.result()
@@ -63,17 +67,12 @@ def secured_broker_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("rows_landed"),
             F.min("record_offset").alias("first_offset"),
             (F.max("record_offset") + 1).alias("next_offset"),
+            F.lit("broker" if is_live else "export").alias("source_kind"),
+            F.lit(repr(topic)).alias("subscription"),
         )
     )
 
 
-SECURED_BROKER_SUBSCRIBE_SQL = """
-SELECT topic, partition_no, count(*) AS rows_landed, min(record_offset) AS first_offset,
-    max(record_offset) + 1 AS next_offset
-FROM input_records GROUP BY topic, partition_no
-"""
-
-
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the input topic into clean envelopes and a quarantine, and list the quarantine.
 

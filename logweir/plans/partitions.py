@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.models.volume import forecast_day
 from logweir.plans import sql
-from logweir.plans.running import SEVERAL_BATCHES, run_on
+from logweir.plans.running import SEVERAL_BATCHES, as_fetched, run_on
 from logweir.reports import partitions, quantiles
 from logweir.schemas import POSITION, RECORD_TABLES
+from logweir.session import new_work_folder
 from logweir.sources.exports import read_all_records, read_table
 from logweir.streaming import in_order, watermarks, windows
 
@@ -156,6 +157,35 @@ FROM {_TIMED_RECORDS_SQL} GROUP BY ALL
 """
 
 
+def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each minute's totals once, as the watermark passes it, over the batches as fetched.
+
+    A minute closes after the first batch that brings a time at or past its end, which is given as
+    ``closed_after``. Its records in later batches are dropped, and open minutes have no row.
+    """
+    folder = new_work_folder(spark, watermarks.ClosedWindowsJob.name)
+    job = watermarks.ClosedWindowsJob(as_fetched(spark, data_dir, "input_records", folder), folder)
+    job.run()
+    return job.result()
+
+
+CLOSED_WINDOW_COUNTS_SQL = f"""
+WITH timed AS (
+    SELECT *, date_trunc('minute', record_ts) AS minute_start
+    FROM {sql.with_batch(sql.INPUT_RECORDS)} WHERE ts_type <> -1
+), closings AS (
+    SELECT minute_start, min(batch_no) AS closed_after
+    FROM (SELECT DISTINCT minute_start FROM timed)
+    JOIN (SELECT batch_no, max(record_ts) AS high FROM timed GROUP BY batch_no)
+        ON high >= minute_start + INTERVAL 1 MINUTE
+    GROUP BY minute_start
+)
+SELECT topic, minute_start, count(*) AS records, {sql.VALUE_BYTES} AS value_bytes, closed_after
+FROM timed JOIN closings USING (minute_start) WHERE batch_no <= closed_after
+GROUP BY topic, minute_start, closed_after
+"""
+
+
 def reject_rate_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of undecodable records in the input topic over 15 minutes, every 5 minutes.
 

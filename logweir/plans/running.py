@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from logweir.session import new_work_folder
 from logweir.sources.base import Combined
-from logweir.sources.exports import Export, Replay
+from logweir.sources.exports import Export, read_table
+from logweir.sources.stepped import Stepped
 from logweir.streaming.job import Job
 
 # The fewest batches in which one can have a committed batch before it and unread input after it.
@@ -27,15 +28,23 @@ def run_on[AnyJob: Job](
     if others:
         source = Combined(source, *others)
     elif min_batches > 1:
-        source = Replay.stage(source, f"{folder}/input", min_batches)
-    elif job_class.needs_offset_order:
-        source = source.in_offset_order(f"{folder}/input")
+        source = Stepped(source, f"{folder}/input", min_batches)
     job = job_class(source, folder, **options)
     job.run()
     return job
 
 
-def in_several_batches(spark: SparkSession, data_dir: str, table: str, folder: str) -> Replay:
-    """A table of records as several batches in offset order, staged below ``folder``."""
-    export = Export.of_table(spark, data_dir, table)
-    return Replay.stage(export, f"{folder}/input", SEVERAL_BATCHES)
+def in_several_batches(spark: SparkSession, data_dir: str, table: str, folder: str) -> Stepped:
+    """A table of records as several batches in offset order, to be staged below ``folder``."""
+    return Stepped(Export.of_table(spark, data_dir, table), f"{folder}/input", SEVERAL_BATCHES)
+
+
+def as_fetched(spark: SparkSession, data_dir: str, table: str, folder: str) -> Stepped:
+    """A table of records in the batches in which, by ``batch_starts``, a consumer fetched it."""
+    schedule = read_table(spark, data_dir, "batch_starts")
+    return Stepped(Export.of_table(spark, data_dir, table), f"{folder}/input", schedule=schedule)
+
+
+def middle_batch(job: Job) -> int:
+    """Stage the stepped input of a job that has not run yet, and say which batch lies midway."""
+    return len(job.source.stage(job.prepare)) // 2

@@ -73,5 +73,16 @@ def floor_seconds(start: str, end: str) -> str:
     return f"floor({micros(start, end)} / 1e6)::BIGINT"
 
 
+def with_batch(records: str) -> str:
+    """Rows of records, each with the ``batch_no`` in which it was fetched."""
+    return f"""(
+        SELECT *, (
+            SELECT coalesce(max(batch_no), 0) FROM batch_starts starts
+            WHERE starts.topic = own.topic AND starts.partition_no = own.partition_no
+                AND start_offset <= record_offset
+        ) AS batch_no FROM {records} own
+    )"""
+
+
 def count_if(condition: str) -> str:
     return f"count(*) FILTER ({condition})"

@@ -1,27 +1,31 @@
 """The staged job, its recovery drills and its other ways to start, run over a folder of tables."""
 
+from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.batch import small_files
 from logweir.errors import PoisonRecord
 from logweir.functions import clock
 from logweir.functions.records import header_count
 from logweir.operators.joins import lookup
 from logweir.plans import sql
-from logweir.plans.running import in_several_batches, run_on
+from logweir.plans.running import as_fetched, in_several_batches, middle_batch, run_on
+from logweir.plans.status import START_TIME
 from logweir.reports import consumers
 from logweir.reports.records import poison_blocks
 from logweir.schemas import PARTITION, POSITION, POSITION_KEY
-from logweir.session import new_work_folder
+from logweir.session import materialized, new_work_folder
 from logweir.settings import SOURCE_DEFAULTS
 from logweir.sources.exports import Export, read_table
-from logweir.streaming.drills import Fuse, run_until
+from logweir.streaming.drills import Fuse, PlantedFailure, run_until
 from logweir.streaming.job import RestartPolicy
 from logweir.streaming.landing import StageAuditJob
 from logweir.streaming.staged_job import SeekingJob, StagedJob, Stages
+from logweir.streaming.status_job import StatusJob
 
 REPLAY_TIME = datetime(2025, 3, 7, 12, tzinfo=UTC)
 
@@ -80,7 +84,7 @@ def save_transform_call_restart(spark: SparkSession, data_dir: str) -> DataFrame
     """
     folder = new_work_folder(spark, "staged-drill")
     source = in_several_batches(spark, data_dir, "input_records", folder)
-    failing_batch = len(source.steps) // 2
+    failing_batch = middle_batch(StagedJob(source, folder))
     stages = Stages(
         also_save=(Fuse(failing_batch, "between its saves and its calls"),),
         audit=(Fuse(failing_batch, "between its responses and its commit"),),
@@ -145,7 +149,8 @@ def rescale_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_work_folder(spark, "staged-rescaled")
     source = in_several_batches(spark, data_dir, "input_records", folder)
-    StagedJob(source.up_to(len(source.steps) // 2), folder, Stages(parallelism=16)).run()
+    first_run = StagedJob(source, folder, Stages(parallelism=16))
+    first_run.run(max_batches=middle_batch(first_run))
     job = StagedJob(source, folder, Stages(parallelism=24))
     job.run()
     return (
@@ -249,6 +254,110 @@ FROM {sql.INPUT_RECORDS} QUALIFY record_offset >= start_offset
 """
 
 
+def staged_job_commits(
+    spark: SparkSession, data_dir: str, group_id: str = SOURCE_DEFAULTS["group.id"]
+) -> DataFrame:
+    """Run the staged job twice over the batches as fetched, and list the offsets it committed.
+
+    After each batch the group commits every partition that had records in it. ``offset_lag`` is how
+    far that commit lay from the partition's end. The second run finds nothing new and adds nothing.
+    """
+    folder = new_work_folder(spark, "staged-commits")
+    for _ in range(2):
+        source = as_fetched(spark, data_dir, "input_records", folder)
+        job = StagedJob(source, folder, group_id=group_id)
+        job.run()
+    ends = source.export.read().groupBy(*PARTITION).agg((F.max("record_offset") + 1).alias("end"))
+    lag = (F.col("end") - F.col("committed_offset")).alias("offset_lag")
+    figures = ("committed_offset", "records_saved", "records_rejected", lag)
+    commits = job.commits.read().join(ends, list(PARTITION))
+    return commits.select("group_id", *PARTITION, "batch_no", *figures)
+
+
+STAGED_JOB_COMMITS_SQL = f"""
+SELECT 'my-group' AS group_id, topic, partition_no, batch_no,
+    max(record_offset) + 1 AS committed_offset, {sql.count_if(sql.IS_COMPLETE)} AS records_saved,
+    count(*) - records_saved AS records_rejected,
+    max(committed_offset) OVER (PARTITION BY topic, partition_no) - committed_offset AS offset_lag
+FROM {sql.with_batch(sql.INPUT_RECORDS)} GROUP BY topic, partition_no, batch_no
+"""
+
+
+def named_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both main jobs over the batches as fetched, and give the rows into and out of each step.
+
+    A job's first step takes in every delivered row and passes on each usable record once, so the
+    difference is its redeliveries and rejects. The status job's last step passes nothing on.
+    """
+    jobs = {"test_records": partial(StatusJob, start_time=START_TIME), "input_records": StagedJob}
+    tables = []
+    for table, make_job in jobs.items():
+        folder = new_work_folder(spark, "step-counts")
+        job = make_job(as_fetched(spark, data_dir, table, folder), folder)
+        counts = job.count_steps()
+        job.run()
+        tables.append(counts.table.read())
+    return reduce(DataFrame.union, tables)
+
+
+NAMED_STEP_COUNTS_SQL = f"""
+WITH delivered AS (
+    SELECT 'status-report' AS job_name, ['DataSource', 'API Call', 'Sink'] AS steps, batch_no,
+        {sql.POSITION}, record_value IS NOT NULL AS is_usable
+    FROM {sql.with_batch("test_records")}
+    UNION ALL
+    SELECT 'save-transform-call', ['kafka-input', 'save', 'transform', 'call'], batch_no,
+        {sql.POSITION}, {sql.IS_COMPLETE}
+    FROM {sql.with_batch("input_records")}
+), batches AS (
+    SELECT job_name, steps, batch_no, count(*) AS all_rows,
+        count(DISTINCT ({sql.POSITION})) FILTER (is_usable) AS records
+    FROM delivered GROUP BY job_name, steps, batch_no
+)
+SELECT job_name, step_name, batch_no, if(step_name = steps[1], all_rows, records) AS rows_in,
+    if(step_name = 'Sink', 0, records) AS rows_out
+FROM batches, unnest(steps) AS names(step_name)
+"""
+
+
+def merge_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files of the saved table, once in vain, and tally the table at each ``moment``.
+
+    This is a drill. The moments are ``before`` any merge, after one that is ``broken`` off with its
+    files written, after one that has ``merged`` them, and after the job has been ``restarted``.
+    Only ``data_files`` should differ between them.
+    """
+    folder = new_work_folder(spark, "staged-merged")
+    job = StagedJob(in_several_batches(spark, data_dir, "input_records", folder), folder)
+    job.run()
+    merge = partial(small_files.merge_small_files, job.saved, committed=job.last_committed())
+
+    def break_off() -> None:
+        raise PlantedFailure("the merge fails before it takes effect")
+
+    tallies = [_saved_tally(job, "before")]
+    with suppress(PlantedFailure):
+        merge(before_switch=break_off)
+    tallies.append(_saved_tally(job, "broken"))
+    merge()
+    tallies.append(_saved_tally(job, "merged"))
+    job.run()
+    tallies.append(_saved_tally(job, "restarted"))
+    return reduce(DataFrame.union, tallies)
+
+
+def _saved_tally(job: StagedJob, moment: str) -> DataFrame:
+    saved = job.saved.read()
+    tally = saved.groupBy(F.lit(moment).alias("moment"), *PARTITION).agg(
+        F.count("*").alias("saved_rows"),
+        F.count_distinct("record_offset").alias("distinct_offsets"),
+        F.sum(F.length("key_text") + F.length("value_text")).alias("text_chars"),
+        F.sum(header_count()).alias("header_entries"),
+        F.lit(len(saved.inputFiles())).cast("bigint").alias("data_files"),
+    )
+    return materialized(tally, "saved-tally")
+
+
 def stage_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the line that each of the three stages prints for a record to an audit table.
 

@@ -7,17 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.batch.rebuilds import backfill_status_lines
+from logweir.functions import lines
 from logweir.operators.status import DEFAULT_LANES, mock_call
 from logweir.plans import sql
-from logweir.plans.running import in_several_batches, run_on
+from logweir.plans.running import as_fetched, in_several_batches, middle_batch, run_on
 from logweir.reports.records import elapsed_parts
 from logweir.schemas import POSITION
 from logweir.session import new_work_folder
-from logweir.sinks.fanout import Sink, discard
+from logweir.sinks.endpoint import ClientFactory, SummarizingClient
+from logweir.sinks.fanout import discard
+from logweir.sinks.printing import CapturedPrint, print_lines
 from logweir.sinks.tables import BatchTable
 from logweir.sources.exports import Export, read_table
 from logweir.streaming.drills import Fuse, PlantedFailure, run_until
-from logweir.streaming.fanout_job import VALUE_SCHEMA, FanOutJob, Receipted, receipt
+from logweir.streaming.fanout_job import (
+    VALUE_SCHEMA,
+    DiscardingSink,
+    FanOutJob,
+    MeasuredSink,
+    StoringSink,
+)
 from logweir.streaming.job import RestartPolicy
 from logweir.streaming.metrics import LaneMetrics
 from logweir.streaming.status_job import StatusJob
@@ -25,6 +34,11 @@ from logweir.streaming.status_job import StatusJob
 # The start time that repeatable status lines show unless the caller names another.
 START_TIME = datetime(2025, 3, 3, tzinfo=UTC)
 _START_SQL = "TIMESTAMP '2025-03-03'"
+_BACK_SQL = sql.floor_seconds("record_ts", _START_SQL)
+_MESSAGE_SQL = f"""concat(
+    'Count : ', record_count, ' StartTime : 2025-03-03T00:00:00.000000, EndTime: ',
+    strftime(record_ts, '%Y-%m-%dT%H:%M:%S.%f'), ' TimeTaken :', {_BACK_SQL} // 3600 % 24,
+    ' hours, ', {_BACK_SQL} // 60 % 60, ' minutes, ', {_BACK_SQL} % 60, ' seconds.')"""
 
 
 def status_report_job(
@@ -47,8 +61,8 @@ def status_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_work_folder(spark, "status-report-drill")
     source = in_several_batches(spark, data_dir, "test_records", folder)
-    last_but_one = max(len(source.steps) - 2, 0)
-    fuse = Fuse(last_but_one, "between its lines and its commit")
+    failing_batch = middle_batch(StatusJob(source, folder, START_TIME))
+    fuse = Fuse(failing_batch, "between its lines and its commit")
     stopped = StatusJob(source, folder, START_TIME, sinks=[fuse])
     run_until(PlantedFailure, stopped, RestartPolicy(max_restarts=0))
 
@@ -87,29 +101,62 @@ def status_report_backfill(
 
 
 STATUS_REPORT_BACKFILL_SQL = f"""
-SELECT {sql.POSITION}, lane, record_count,
-    concat('Count : ', record_count, ' StartTime : 2025-03-03T00:00:00.000000, EndTime: ',
-        strftime(record_ts, '%Y-%m-%dT%H:%M:%S.%f'), ' TimeTaken :',
-        d // 3600 % 24, ' hours, ', d // 60 % 60, ' minutes, ', d % 60, ' seconds.') AS message
-FROM (
-    SELECT *, {sql.LANE} AS lane, {sql.floor_seconds("record_ts", _START_SQL)} AS d,
-        row_number() OVER (PARTITION BY lane ORDER BY record_ts, {sql.POSITION}) AS record_count
-    FROM {sql.INPUT_RECORDS} WHERE record_value IS NOT NULL
-)
+SELECT {sql.POSITION}, {sql.LANE} AS lane,
+    row_number() OVER (PARTITION BY lane ORDER BY record_ts, {sql.POSITION}) AS record_count,
+    {_MESSAGE_SQL} AS message
+FROM {sql.INPUT_RECORDS} WHERE record_value IS NOT NULL
+"""
+
+
+def status_print_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the status lines on the workers, in the batches as fetched, and collect the output.
+
+    Each line is prefixed by its lane's number from 1. ``lane`` and ``record_count`` are read back
+    out of ``line_text``, so a line that was torn or printed twice would show.
+    """
+    folder = new_work_folder(spark, "status-printed")
+    source = as_fetched(spark, data_dir, "test_records", folder)
+    output = CapturedPrint(spark, f"{folder}/printed")
+    StatusJob(source, folder, START_TIME, sinks=[output]).run()
+
+    numbers = {"lane_number": r"(\d+)", "count": r"(\d+)"}
+    rest = dict.fromkeys(("start", "end", "time_taken"), ".*")
+    pattern = lines.pattern(lines.LANE_PREFIX + lines.STATUS, **numbers, **rest)
+    lane_number, count = (F.regexp_extract("line_text", pattern, group) for group in (1, 2))
+    return output.table.read().select(
+        (lane_number.try_cast("int") - 1).alias("lane"),
+        count.try_cast("bigint").alias("record_count"),
+        "line_text",
+    )
+
+
+STATUS_PRINT_SINK_SQL = f"""
+SELECT {sql.LANE} AS lane,
+    row_number() OVER (PARTITION BY lane ORDER BY batch_no, {sql.POSITION}) AS record_count,
+    concat(lane + 1, '> ', {_MESSAGE_SQL}) AS line_text
+FROM {sql.with_batch(sql.TEST_RECORDS)} WHERE record_value IS NOT NULL
 """
 
 
 def wall_clock_throughput_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the status job by the real clock, printing to text files, and measure each lane's rate.
+    """Run the status job by the real clock, printing its lines, and measure each lane's rate.
 
-    This is the load test. ``elapsed_seconds`` runs from the job's start to the lane's last line.
+    The clock is read at each call. ``elapsed_seconds`` runs from a lane's first call to its last,
+    and ``startup_seconds`` from the job's start to the first.
     """
-    folder = new_work_folder(spark, "status-report-timed")
-    source = Export.of_table(spark, data_dir, "test_records").in_offset_order(f"{folder}/input")
-    printed = BatchTable(spark, f"{folder}/printed", "line string", file_format="text")
-    job = StatusJob(source, folder, sinks=[printed.write])
-    job.run()
-    return job.throughput()
+    return run_on(spark, data_dir, ["test_records"], StatusJob, sinks=[print_lines]).throughput()
+
+
+def endpoint_load_test(
+    spark: SparkSession, data_dir: str, client: ClientFactory = SummarizingClient
+) -> DataFrame:
+    """Load-test an endpoint with the status job, and give each call's outcome and duration.
+
+    Every record with a value is sent once through ``client``, without retries. A call that raised
+    has not ``succeeded`` and has no ``response``.
+    """
+    job = run_on(spark, data_dir, ["test_records"], StatusJob, client=client)
+    return job.calls.read().select(*POSITION, "lane", "succeeded", "response", "latency_us")
 
 
 def mock_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +165,8 @@ def mock_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``response`` quotes the whole envelope as the job sees it, that is without its key. Records
     without a value are never sent.
     """
-    valued = read_table(spark, data_dir, "test_records").where(F.isnotnull("record_value"))
-    return mock_call(valued).select(*POSITION, "response").distinct()
+    records = read_table(spark, data_dir, "test_records").drop("record_key", "ts_type").distinct()
+    return mock_call(records).select(*POSITION, "response")
 
 
 MOCK_API_RESPONSES_SQL = f"""
@@ -172,27 +219,25 @@ FROM range(2) lanes(lane) LEFT JOIN test_records ON lane = {sql.LANE} GROUP BY l
 """
 
 
-def fanout_to_sinks(spark: SparkSession, data_dir: str, custom: Sink | None = None) -> DataFrame:
-    """Stream the test topic to three sinks, and give a receipt for what each of them got.
+def fanout_to_sinks(
+    spark: SparkSession, data_dir: str, custom: MeasuredSink | None = None
+) -> DataFrame:
+    """Stream the test topic to three sinks, and give each one's own receipt for what it got.
 
     One discards, one writes JSON lines, and one is the caller's; by default it writes Parquet.
-    There is a row per sink and partition, and the three sinks should agree on every figure.
+    There is a row per sink and partition, and a sink that loses rows disagrees with the others.
     """
     folder = new_work_folder(spark, FanOutJob.name)
-    custom = custom or BatchTable(spark, f"{folder}/custom", VALUE_SCHEMA).write
-    discarding = Receipted(discard, spark, f"{folder}/discard_receipts")
-    lines = BatchTable(spark, f"{folder}/lines", VALUE_SCHEMA, file_format="json")
-    callers = Receipted(custom, spark, f"{folder}/custom_receipts")
-    source = Export.of_table(spark, data_dir, "test_records")
-    FanOutJob(source, folder, [discarding, lines.write, callers]).run()
-
-    receipts = {
-        "discard": discarding.total(),
-        "lines": receipt(lines.read()),
-        "custom": callers.total(),
+    sinks = {
+        "discard": DiscardingSink(spark, f"{folder}/discard_receipts"),
+        "lines": StoringSink(spark, f"{folder}/lines", file_format="json"),
+        "custom": custom or StoringSink(spark, f"{folder}/custom"),
     }
-    named = (rows.select(F.lit(name).alias("sink_name"), "*") for name, rows in receipts.items())
-    return reduce(DataFrame.union, named)
+    FanOutJob(Export.of_table(spark, data_dir, "test_records"), folder, [*sinks.values()]).run()
+    receipts = (
+        sink.received().select(F.lit(name).alias("sink_name"), "*") for name, sink in sinks.items()
+    )
+    return reduce(DataFrame.union, receipts)
 
 
 FANOUT_TO_SINKS_SQL = f"""

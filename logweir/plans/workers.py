@@ -1,6 +1,7 @@
 """What workers printed, in a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.batch.rebuilds import recover_saved_lines
 from logweir.models.templates import templates_by_attempt
@@ -128,6 +129,47 @@ GROUP BY attempt_id, run_id, end_state HAVING saved + transformed + called > 0
 """
 
 
+def stage_line_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the records whose three stage lines were printed out of order or not at all.
+
+    The workers' own output and the collected one are checked apart, as ``source_table`` says. A
+    record is the nth ``occurrence`` of its value in an attempt, and only a save line gives its
+    position.
+    """
+    own, collected = (
+        read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
+        for name in ("stdout_lines", "collected_lines")
+    )
+    return stdout.stage_order_faults(own.union(collected), "source_table")
+
+
+STAGE_LINE_ORDER_SQL = rf"""
+WITH matched AS (
+    SELECT *, regexp_extract(line_text, '{_SAVE_LINE}', ['k', 'v', 'p', 'o']) AS saved,
+        regexp_extract(line_text, '(?s)^(Transformation|REST call): (.*)\.$', ['s', 'v']) AS other,
+        if(saved['p'] <> '', 'save', other['s']) AS stage,
+        if(stage = 'save', saved['v'], other['v']) AS value_text
+    FROM (
+        SELECT 'stdout_lines' AS source_table, * FROM stdout_lines
+        UNION SELECT 'collected_lines', * FROM collected_lines
+    )
+), numbered AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY source_table, attempt_id, value_text, stage ORDER BY line_no) AS occurrence
+    FROM matched WHERE stage <> ''
+)
+SELECT source_table, attempt_id, value_text, occurrence,
+    max(try_cast(saved.p AS INT)) AS partition_no,
+    max(try_cast(saved.o AS BIGINT)) AS record_offset,
+    max(line_no) FILTER (stage = 'save') AS save_line,
+    max(line_no) FILTER (stage = 'Transformation') AS transform_line,
+    max(line_no) FILTER (stage = 'REST call') AS call_line,
+    if(count(*) < 3, 'missing', 'out_of_order') AS fault
+FROM numbered GROUP BY source_table, attempt_id, value_text, occurrence
+HAVING count(*) < 3 OR save_line > transform_line OR transform_line > call_line
+"""
+
+
 def stdout_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the recurring line shapes and count them per attempt, so that new ones stand out.
 

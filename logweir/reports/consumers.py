@@ -151,14 +151,19 @@ def _hourly_positions(commits: DataFrame, first_check: datetime, checks: int) ->
     )
 
 
+def committed_offsets(commits: DataFrame, group_id: str) -> DataFrame:
+    """A group's latest commit in each partition, as the start for a job that takes over."""
+    positions = commits.where(F.col("group_id") == group_id).groupBy(*PARTITION)
+    latest = positions.agg(F.lit("commit").alias("start_from"), _latest_offset())
+    return latest.withColumnRenamed("committed_offset", "start_offset")
+
+
 def resume_offsets(records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Where a group goes on in each partition: at its commit if the log has that, else earliest."""
     ranges = records.groupBy(*PARTITION).agg(F.min("record_offset").alias("first"), _end_offset())
-    own_commits = commits.where(F.col("group_id") == group_id)
-    positions = own_commits.groupBy(*PARTITION).agg(_latest_offset())
-    committed, first = F.col("committed_offset"), F.col("first")
+    committed, first = F.col("start_offset"), F.col("first")
     is_usable = committed.between(first, F.col("end_offset"))
-    return ranges.join(positions, list(PARTITION), "left").select(
+    return ranges.join(committed_offsets(commits, group_id), list(PARTITION), "left").select(
         *PARTITION,
         F.when(is_usable, "commit").otherwise("earliest").alias("start_from"),
         F.when(is_usable, committed).otherwise(first).alias("start_offset"),

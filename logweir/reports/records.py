@@ -103,8 +103,7 @@ def payload_profile(records: DataFrame) -> DataFrame:
     timed = records.select(*POSITION, "record_ts", "record_value").distinct()
     texts = timed.select("record_ts", utf8("record_value").alias("value_text"))
     with session_settings(records.sparkSession, payloads.JSON_SETTINGS):
-        entries = F.posexplode_outer(payloads.fields()).alias("place", "field_name", "value")
-        fields = payloads.objects(texts).select("record_ts", entries)
+        fields = payloads.fields(payloads.objects(texts), "record_ts")
         # Each object is counted at its first field, or at the null row of an empty object.
         counts = fields.groupBy("field_name", payloads.json_type("value").alias("json_type")).agg(
             F.count("*").alias("records"),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from logweir.functions import clock, lines
 from logweir.functions.aggregates import greatest_row, sums
-from logweir.operators import offsets
+from logweir.operators import offsets, ordered
 from logweir.operators.joins import lookup
+from logweir.session import materialized
 
 LINE = ("attempt_id", "line_no")
 
@@ -156,6 +157,55 @@ def repeated_saves(printed: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def stage_order_faults(printed: DataFrame, *output: str) -> DataFrame:
+    """The records of which a stage line is ``missing``, or whose lines are ``out_of_order``.
+
+    Only a save line names its record. So within an attempt, the nth line of each stage with the
+    same value is taken for the same record. The columns ``output`` tell separate outputs apart.
+    """
+    record = [*output, "attempt_id", "value_text"]
+    numbered = ordered.running(
+        materialized(_whole_stage_lines(printed), "stage-lines"),
+        [*record, "stage"],
+        ["line_no"],
+        {"occurrence": ordered.count()},
+        distinct=True,
+    )
+    line_of = {
+        f"{stage}_line": F.max(F.when(F.col("stage") == stage, F.col("line_no")))
+        for stage in lines.STAGE_PREFIXES
+    }
+    records = numbered.groupBy(*record, "occurrence").agg(
+        *(F.max(name).alias(name) for name in ("partition_no", "record_offset")),
+        *(line.alias(name) for name, line in line_of.items()),
+    )
+    save, transform, call = map(F.col, line_of)
+    is_missing = save.isNull() | transform.isNull() | call.isNull()
+    rises = (save < transform) & (transform < call)
+    fault = F.when(is_missing, "missing").when(~rises, "out_of_order")
+    return records.withColumn("fault", fault).dropna(subset=["fault"])
+
+
+def _whole_stage_lines(printed: DataFrame) -> DataFrame:
+    """The lines that are exactly a stage's line, with the value and any position they name."""
+    text = F.col("line_text")
+    saved = [F.regexp_extract(text, _whole(_SAVE_LINE), group) for group in (2, 3, 4)]
+    fields = F.when(text.rlike(_whole(_SAVE_LINE)), F.array(F.lit("save"), *saved))
+    for stage in ("transform", "call"):
+        pattern = _whole(lines.pattern(lines.stage_template(stage), subject="(.*)"))
+        value = F.regexp_extract(text, pattern, 1)
+        fields = fields.when(text.rlike(pattern), F.array(F.lit(stage), value))
+    # The filter is not pushed below a generator, so it doesn't match the patterns again.
+    parsed = printed.withColumn("fields", F.explode(F.array(fields))).dropna(subset=["fields"])
+    named = {
+        "stage": F.get("fields", 0),
+        "value_text": F.get("fields", 1),
+        "partition_no": F.get("fields", 2).cast("int"),
+        "record_offset": F.get("fields", 3).cast("bigint"),
+    }
+    return parsed.withColumns(named).drop("fields", "line_text")
+
+
 def stage_balance(printed: DataFrame, attempts: DataFrame) -> DataFrame:
     """How many lines each attempt printed at its three stages, and how many lines were lost."""
     stages = dict(zip(("saved", "transformed", "called"), lines.STAGE_PREFIXES.values()))

@@ -31,6 +31,7 @@ ENVELOPE_SCHEMA = (
 )
 REJECT_SCHEMA = f"{RECORD_SCHEMA}, reasons string"
 COMMIT_SCHEMA = f"group_id string, {PARTITION_FIELDS}, committed_offset bigint, commit_ts timestamp"
+_LINE_SCHEMA = "attempt_id bigint, line_no bigint, line_text string"
 
 RECORD_TABLES = ("input_records", "test_records")
 TABLE_SCHEMAS = {
@@ -53,5 +54,7 @@ TABLE_SCHEMAS = {
     "metric_samples": (
         "run_id bigint, subtask int, metric_name string, sample_ts timestamp, metric_value bigint"
     ),
-    "stdout_lines": "attempt_id bigint, line_no bigint, line_text string",
+    "stdout_lines": _LINE_SCHEMA,
+    "collected_lines": _LINE_SCHEMA,
+    "batch_starts": f"{PARTITION_FIELDS}, batch_no bigint, start_offset bigint",
 }

@@ -110,6 +110,9 @@ def materialized(rows: DataFrame, name: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside a block. Lost blocks are computed again from the lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     with session_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:

@@ -5,11 +5,12 @@ overlap or bundle its requests. A task that Spark runs again repeats its calls.
 therefore carries its record's position, by which the endpoint can recognize a repeat.
 """
 
+import heapq
 import sys
 import time
 from collections.abc import Callable, Iterator
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _REPLY_FIELDS = "calls int, http_status int, response string"
 OUTCOME_FIELDS = f"{_REPLY_FIELDS}, delivered boolean"
+TIMED_FIELDS = "succeeded boolean, response string, latency_us bigint, ended_at timestamp"
+
+# While requests of this size wait for a retry, a task takes no new ones.
+MAX_WAITING_BYTES = 64 << 20
 
 
 class Replies(NamedTuple):
@@ -43,6 +48,13 @@ class Client:
         """Send the column ``body`` of each request. ``attempt`` counts a record's tries from 1."""
         raise NotImplementedError
 
+    def call(self, request: dict) -> str | None:
+        """Send one request and return the reply's body, or raise if it was not accepted."""
+        replies = self.send(pa.RecordBatch.from_pylist([request]), attempt=1)
+        if not OK <= (status := replies.statuses[0].as_py() or 0) <= 299:
+            raise ConnectionError(f"the endpoint answered {status or 'nothing'}")
+        return replies.bodies[0].as_py()
+
     def close(self) -> None:
         """Release connections and threads."""
 
@@ -67,6 +79,24 @@ class ScriptedClient(Client):
         return Replies(pc.list_element(requests["script"], attempt - 1), requests["body"])
 
 
+class SummarizingClient(Client):
+    """Stands in for an endpoint under load: it refuses empty values and is slow on long ones.
+
+    It answers an envelope with its partition, offset, number of headers and value.
+    """
+
+    SLOW_ABOVE_CHARS = 1000
+    SLOW_SECONDS = 0.001
+
+    def call(self, request: dict) -> str:
+        if not request["body"]:
+            raise ValueError("the value is empty")
+        if len(request["body"]) > self.SLOW_ABOVE_CHARS:
+            time.sleep(self.SLOW_SECONDS)
+        position = f"{request['partition_no']}:{request['record_offset']}"
+        return f"{position}:{len(request['headers'])}:{request['body']}"
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """Timeouts, throttling and server errors are retried, after a pause that doubles each time."""
@@ -87,8 +117,11 @@ def call_endpoint(
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(client()) as connection:
+            sender = _Sender(connection, retry)
             for batch in batches:
-                yield from _call_with_retries(connection, batch, retry)
+                yield sender.send(batch)
+                yield from sender.retry(leaving_bytes=MAX_WAITING_BYTES)
+            yield from sender.retry(leaving_bytes=0)
 
     schema = StructType([*requests.schema, *StructType.fromDDL(_REPLY_FIELDS)])
     return requests.mapInArrow(call_all, schema).withColumns(
@@ -96,26 +129,83 @@ def call_endpoint(
     )
 
 
-def _call_with_retries(
-    client: Client, pending: pa.RecordBatch, retry: RetryPolicy
-) -> Iterator[pa.RecordBatch]:
-    """After each try, yield the requests that are settled. The others wait together."""
-    for attempt in range(1, retry.max_retries + 2):
-        replies = client.send(pending, attempt)
+def time_calls(requests: DataFrame, client: ClientFactory, *kept: str) -> DataFrame:
+    """Send each row on its own, once, and give the columns ``kept`` with ``TIMED_FIELDS``.
+
+    The clock is read around each call. Whatever a call raises only marks it as failed.
+    """
+    timed_type = pa.struct(
+        {
+            "succeeded": pa.bool_(),
+            "response": pa.string(),
+            "latency_us": pa.int64(),
+            "ended_at": pa.timestamp("us", "UTC"),
+        }
+    )
+
+    def timed(connection: Client, request: dict) -> tuple:
+        started = time.perf_counter_ns()
+        try:
+            outcome = True, connection.call(request)
+        except Exception:
+            outcome = False, None
+        return *outcome, (time.perf_counter_ns() - started) // 1000, time.time_ns() // 1000
+
+    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(client()) as connection:
+            for batch in batches:
+                outcomes = [timed(connection, request) for request in batch.to_pylist()]
+                columns = [*batch.select(kept).columns, *pa.array(outcomes, timed_type).flatten()]
+                yield pa.record_batch(columns, [*kept, *timed_type.names])
+
+    schema = StructType([*requests.select(*kept).schema, *StructType.fromDDL(TIMED_FIELDS)])
+    return requests.mapInArrow(call_all, schema)
+
+
+@dataclass(order=True)
+class _Retry:
+    due: float
+    attempt: int
+    requests: pa.RecordBatch = field(compare=False)
+
+
+class _Sender:
+    """Sends batches of requests. Those that must be tried again wait without holding up others."""
+
+    def __init__(self, client: Client, policy: RetryPolicy):
+        self._client, self._policy = client, policy
+        self._waiting: list[_Retry] = []
+        self._waiting_bytes = 0
+
+    def send(self, requests: pa.RecordBatch, attempt: int = 1) -> pa.RecordBatch:
+        """Try the requests once, and return the outcomes of those that are settled."""
+        replies = self._client.send(requests, attempt)
         statuses = replies.statuses.cast(pa.int32())
-        calls = pa.repeat(pa.scalar(attempt, pa.int32()), len(pending))
+        calls = pa.repeat(pa.scalar(attempt, pa.int32()), len(requests))
         outcomes = (
-            pending.append_column("calls", calls)
+            requests.append_column("calls", calls)
             .append_column("http_status", statuses)
-            .append_column("response", replies.bodies.cast(pending["body"].type))
+            .append_column("response", replies.bodies.cast(requests["body"].type))
         )
-        again = _is_retryable(statuses) & (attempt <= retry.max_retries)
+        again = _is_retryable(statuses) & (attempt <= self._policy.max_retries)
         if not again.any():
-            yield outcomes
-            return
-        yield outcomes.filter(pa.array(~again))
-        pending = pending.filter(pa.array(again))
-        time.sleep(retry.first_delay_seconds * 2 ** (attempt - 1))
+            return outcomes
+        due = time.monotonic() + self._policy.first_delay_seconds * 2 ** (attempt - 1)
+        unsettled = requests.filter(pa.array(again))
+        heapq.heappush(self._waiting, _Retry(due, attempt + 1, unsettled))
+        self._waiting_bytes += unsettled.nbytes
+        return outcomes.filter(pa.array(~again))
+
+    def retry(self, leaving_bytes: int) -> Iterator[pa.RecordBatch]:
+        """Send what is due, and wait for more only while over ``leaving_bytes`` are left."""
+        while self._waiting:
+            pause = self._waiting[0].due - time.monotonic()
+            if pause > 0 and self._waiting_bytes <= leaving_bytes:
+                return
+            time.sleep(max(pause, 0))
+            retry = heapq.heappop(self._waiting)
+            self._waiting_bytes -= retry.requests.nbytes
+            yield self.send(retry.requests, retry.attempt)
 
 
 def _is_retryable(statuses: pa.Array) -> np.ndarray:

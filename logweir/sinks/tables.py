@@ -3,10 +3,13 @@
 After a failure Spark replays a batch under the same id. These tables write rows to a hidden folder
 and then rename it to a name made from that id, so readers never see half-written files and a replay
 finds its work done. Like Spark's checkpoints, this needs an atomic rename.
+
+A folder ``batch=N`` holds one batch. A folder ``batch=M..N`` holds all batches from M to N, and
+from the moment it appears it stands in for the folders that held them before.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +19,50 @@ from pyspark.sql.types import StructType
 from logweir import folders
 
 
+class Batches(NamedTuple):
+    """The batches that one folder holds."""
+
+    first: int
+    last: int
+    is_merged: bool = False
+
+    @classmethod
+    def of_folder(cls, name: str) -> "Batches":
+        first, dots, last = name.removeprefix("batch=").partition("..")
+        return cls(int(first), int(last or first), bool(dots))
+
+    @property
+    def folder(self) -> str:
+        return f"batch={self.first}..{self.last}" if self.is_merged else f"batch={self.first}"
+
+
+def _in_use(written: Iterable[Batches], before: int | None = None) -> list[Batches]:
+    """In order, the folders that end before a batch and for which no other such one stands in."""
+    chosen = []
+    for part in sorted(written, key=lambda part: (part.first, -part.last, not part.is_merged)):
+        if (before is None or part.last < before) and not (chosen and part.last <= chosen[-1].last):
+            chosen.append(part)
+    return chosen
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.file_format = file_format
+        # Only these folders are ever removed.
+        self._made_in_this_run: set[str] = set()
+
+    def parts(self, before: int | None = None) -> list[Batches]:
+        """The folders that make up the table, or that did so before a given batch."""
+        return _in_use(self._written(), before)
+
+    def folder_of(self, part: Batches) -> str:
+        return f"{self.path}/{part.folder}"
+
+    def _written(self) -> list[Batches]:
+        return list(map(Batches.of_folder, folders.matching(self.spark, self.path, "batch=*")))
 
     def _write_hidden(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         hidden = f"{self.path}/_pending/{uuid.uuid4().hex}"
@@ -29,50 +70,90 @@ class _Table:
         writer.partitionBy(*partition_by).save(hidden)
         return hidden
 
+    def _reveal(self, hidden: str, part: Batches) -> None:
+        folders.move(self.spark, hidden, self.folder_of(part))
+        self._made_in_this_run.add(self.folder_of(part))
+
+    def _remove_if_own(self, folder: str) -> bool:
+        is_own = folder in self._made_in_this_run
+        if is_own:
+            folders.remove(self.spark, folder)
+            self._made_in_this_run.remove(folder)
+        return is_own
+
     def _load(self, *paths: str) -> DataFrame:
+        if not paths:
+            # With the limit, Spark knows that there are no rows and drops joins with them.
+            return self.spark.range(0).to(self.schema.toNullable()).limit(0)
         return self.spark.read.schema(self.schema).format(self.file_format).load(list(paths))
 
-    def _highest_number(self, kind: str, default: int) -> int:
-        names = folders.matching(self.spark, self.path, f"{kind}=*")
-        return max((int(name.partition("=")[2]) for name in names), default=default)
 
-    def _empty(self) -> DataFrame:
-        # With the limit, Spark knows that there are no rows and drops joins with them from a plan.
-        return self.spark.range(0).to(self.schema.toNullable()).limit(0)
+class BatchTable(_Table):
+    """An append-only table with a folder per micro-batch, which any Spark job can read."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+        super().__init__(spark, path, schema, file_format)
+        self._abandoned: list[str] = []
 
-class BatchTable(_Table):
-    """An append-only table with a folder ``batch=N`` per micro-batch, which any Spark job can read.
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, unless it is there already."""
+        part = Batches(batch_id, batch_id)
+        if not folders.exists(self.spark, self.folder_of(part)):
+            self._reveal(self._write_hidden(rows), part)
 
-    With ``partition_by``, the batch folders lie inside the folders of those columns.
-    """
+    def append(self, rows: DataFrame) -> None:
+        """Outside a stream, add rows as the next batch."""
+        self.write(rows, self.next_id())
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema, file_format)
+    def next_id(self) -> int:
+        return max((part.last for part in self._written()), default=-1) + 1
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before a given one."""
+        return self._load(*map(self.folder_of, self.parts(before)))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of a written batch that has not been merged with others."""
+        return self._load(self.folder_of(Batches(batch_id, batch_id)))
+
+    def read_at_least(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some batches, and of any that have been merged with them."""
+        wanted = (p for p in self.parts() if any(p.first <= n <= p.last for n in batch_ids))
+        return self._load(*map(self.folder_of, wanted))
+
+    def rewrite(
+        self, run: Sequence[Batches], files: int, before_switch: Callable[[], None]
+    ) -> None:
+        """Replace neighbouring folders by one with the same rows in so many files."""
+        hidden = self._write_hidden(self._load(*map(self.folder_of, run)).coalesce(files))
+        self._abandoned.append(hidden)
+        before_switch()
+        self._reveal(self._abandoned.pop(), Batches(run[0].first, run[-1].last, is_merged=True))
+        self.retire_superseded()
+
+    def retire_superseded(self) -> None:
+        """Remove what this run wrote and no longer needs.
+
+        Superseded folders of other runs are kept, under ``_replaced``, where no reader looks.
+        """
+        while self._abandoned:
+            folders.remove(self.spark, self._abandoned.pop())
+        written = self._written()
+        for part in set(written).difference(_in_use(written)):
+            if not self._remove_if_own(folder := self.folder_of(part)):
+                folders.move(self.spark, folder, f"{self.path}/_replaced/{part.folder}")
+
+
+class PartitionedTable(_Table):
+    """An append-only table whose batch folders lie inside folders for some of its columns."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
+        super().__init__(spark, path, schema)
         self.partition_by = tuple(partition_by)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is there already."""
-        if self.partition_by:
-            self._write_partitioned(rows, batch_id)
-        elif not folders.exists(self.spark, self._folder_of(batch_id)):
-            folders.move(self.spark, self._write_hidden(rows), self._folder_of(batch_id))
-
-    def append(self, rows: DataFrame) -> int:
-        """Outside a stream, add rows as the next batch, and return its id."""
-        batch_id = self._highest_number("batch", default=-1) + 1
-        self.write(rows, batch_id)
-        return batch_id
-
-    def _write_partitioned(self, rows: DataFrame, batch_id: int) -> None:
-        hidden = self._write_hidden(rows, self.partition_by)
+        """Add a batch to the folders that lack it, in few files however the rows were split."""
+        hidden = self._write_hidden(rows.hint("rebalance", *self.partition_by), self.partition_by)
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
         for partition in folders.matching(self.spark, hidden, pattern):
             target = f"{self.path}/{partition}/batch={batch_id}"
@@ -82,41 +163,22 @@ class BatchTable(_Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a given one."""
-        if before == 0 or not folders.exists(self.spark, self.path):
-            return self._empty()
-        rows = self._load(self.path)
+        rows = self._load(self.path) if folders.exists(self.spark, self.path) else self._load()
         if before is not None and "batch" in rows.columns:
             rows = rows.where(F.col("batch") < before)
         return rows.select(*self.schema.names)
 
-    def read_batch(self, *batch_ids: int) -> DataFrame:
-        """The rows of one or more written batches of a table without ``partition_by``."""
-        return self._load(*map(self._folder_of, batch_ids))
-
-    def _folder_of(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
-
-
-class _Version(NamedTuple):
-    batch_id: int
-    kind: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.kind}={self.batch_id}"
-
 
 class MergedTable(_Table):
-    """A Parquet table whose rows every micro-batch can revise.
+    """A Parquet table whose rows every micro-batch can revise. It is only ever read by ``read``.
 
-    ``merge`` reduces changes and rows of the table to one row per key, in whatever order and groups
-    they come. A small table is merged with each batch and written anew, as ``snapshot=N``. A large
-    one is rewritten only now and then; batches in between are added as ``changes=N`` and merged
-    when the table is read.
+    Each folder holds the changes of its batches, and the table is the ``merge`` of them all, which
+    reduces rows to one per key in whatever order and groups they come. A batch takes in the newest
+    folders as long as each is not much larger than all newer ones together. So folders stay few,
+    and a large one is rewritten only once the changes since amount to a fixed share of it.
     """
 
-    SMALL_BYTES = 64 << 20
-    MAX_CHANGES = 20
+    SHARE_TO_REWRITE = 0.5
     # A superseded folder stays this many batches, for replays and for readers that have opened it.
     RETAINED_BATCHES = 100
 
@@ -125,51 +187,37 @@ class MergedTable(_Table):
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
-        self._made_in_this_run: list[_Version] = []
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch's changes, unless they have been applied already."""
-        versions = self._versions()
-        if any(version.batch_id == batch_id for version in versions):
+        written = self._written()
+        if any(part.first <= batch_id <= part.last for part in written):
             return
-        current = self._folders(_in_use(versions, batch_id))
-        is_snapshot = len(current) > self.MAX_CHANGES or self._is_small(current)
-        if is_snapshot and current:
-            changes = changes.unionByName(self._load(*current), allowMissingColumns=True)
-        version = _Version(batch_id, "snapshot" if is_snapshot else "changes")
-        hidden = self._write_hidden(self._merge(changes))
-        folders.move(self.spark, hidden, f"{self.path}/{version.name}")
-        self._made_in_this_run.append(version)
-        self._remove_superseded(_in_use(versions, batch_id - self.RETAINED_BATCHES))
+        own = Batches(batch_id, batch_id)
+        if taken_in := self._due_for_merging(_in_use(written, batch_id)):
+            earlier = self._load(*map(self.folder_of, taken_in))
+            changes = changes.unionByName(earlier, allowMissingColumns=True)
+            own = Batches(taken_in[0].first, batch_id, is_merged=True)
+        self._reveal(self._write_hidden(self._merge(changes)), own)
+
+        settled = {part for part in written if part.last < batch_id - self.RETAINED_BATCHES}
+        for part in settled.difference(_in_use(settled)):
+            self._remove_if_own(self.folder_of(part))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a given batch."""
-        current = self._folders(_in_use(self._versions(), before))
-        if not current:
-            return self._empty()
-        rows = self._load(*current)
-        return rows if len(current) == 1 else self._merge(rows).select(*self.schema.names)
-
-    def _versions(self) -> list[_Version]:
-        names = (name.split("=") for name in folders.matching(self.spark, self.path, "*=*"))
-        return sorted(_Version(int(batch_id), kind) for kind, batch_id in names)
-
-    def _folders(self, versions: Sequence[_Version]) -> list[str]:
-        return [f"{self.path}/{version.name}" for version in versions]
-
-    def _is_small(self, paths: Sequence[str]) -> bool:
-        return sum(folders.size_in_bytes(self.spark, path) for path in paths) <= self.SMALL_BYTES
-
-    def _remove_superseded(self, oldest_needed: Sequence[_Version]) -> None:
-        while oldest_needed and self._made_in_this_run[0] < oldest_needed[0]:
-            folders.remove(self.spark, f"{self.path}/{self._made_in_this_run.pop(0).name}")
-
+        parts = self.parts(before)
+        rows = self._load(*map(self.folder_of, parts))
+        return self._merge(rows).select(*self.schema.names) if len(parts) > 1 else rows
 
-def _in_use(versions: Sequence[_Version], before: int | None) -> Sequence[_Version]:
-    """The last snapshot before a batch, and the changes since."""
-    earlier = [version for version in versions if before is None or version.batch_id < before]
-    snapshots = [place for place, version in enumerate(earlier) if version.kind == "snapshot"]
-    return earlier[snapshots[-1] :] if snapshots else []
+    def _due_for_merging(self, parts: Sequence[Batches]) -> Sequence[Batches]:
+        newer_bytes = count = 0
+        for part in reversed(parts):
+            size = folders.size_in_bytes(self.spark, self.folder_of(part))
+            if count and newer_bytes < self.SHARE_TO_REWRITE * size:
+                break
+            newer_bytes, count = newer_bytes + size, count + 1
+        return parts[-count:] if count > 1 else []
 
 
 class ReplacedTable(_Table):
@@ -186,7 +234,8 @@ class ReplacedTable(_Table):
 
     def read(self) -> DataFrame:
         latest = self._latest()
-        return self._load(f"{self.path}/version={latest}") if latest else self._empty()
+        return self._load(f"{self.path}/version={latest}") if latest else self._load()
 
     def _latest(self) -> int:
-        return self._highest_number("version", default=0)
+        names = folders.matching(self.spark, self.path, "version=*")
+        return max((int(name.removeprefix("version=")) for name in names), default=0)

@@ -1,7 +1,7 @@
 """What a streaming job needs to know about its input."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 SOURCE_NAME = "source_name"
 
+# Filters and narrows rows, each on its own.
+Prepare = Callable[[DataFrame], DataFrame]
+# An offset for each topic and partition number.
+Offsets = Mapping[tuple[str, int], int]
+
 
 class Source(ABC):
     """A named stream of rows.
@@ -17,23 +22,37 @@ class Source(ABC):
     whole number such as an offset. It is empty for a source that never delivers a row twice.
     """
 
+    # Whether rows appear in the stream only as ``releases`` lets them.
+    is_paced = False
+
     def __init__(self, spark: SparkSession, name: str, identity: tuple[str, ...]):
         self.spark = spark
         self.name = name
         self.identity = identity
 
     @abstractmethod
-    def stream(self) -> DataFrame:
-        """The whole source as a streaming DataFrame, from its earliest rows on."""
+    def stream(self, prepare: Prepare) -> DataFrame:
+        """The whole source, prepared, as a streaming DataFrame from its earliest rows on."""
+
+    def releases(self, prepare: Prepare) -> Iterator[int]:
+        """Release the batches that wait, one at a time. The job handles each before the next."""
+        return iter(())
+
+    def batch_number(self, batch_id: int) -> int:
+        """What the source calls the batch that the job is handling under Spark's ``batch_id``."""
+        return batch_id
 
-    def arrivals(self) -> Iterator[DataFrame]:
-        """The stream in parts. A job drains each of them before it asks for the next."""
-        yield self.stream()
+    def may_repeat(self) -> bool:
+        """Whether the batch that the job is handling can hold a row of an earlier one."""
+        return bool(self.identity)
 
     def in_offset_order(self, folder: str) -> "Source":
         """The source with higher offsets in later batches, staged in ``folder`` if need be."""
         return self
 
+    def seek(self, offsets: Offsets) -> None:
+        """A hint that a new stream needs nothing below ``offsets``."""
+
 
 class Combined(Source):
     """Several sources as one stream, with ``source_name`` saying where a row came from.
@@ -50,6 +69,10 @@ class Combined(Source):
         )
         self.sources = sources
 
-    def stream(self) -> DataFrame:
-        named = (part.stream().withColumn(SOURCE_NAME, F.lit(part.name)) for part in self.sources)
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    def stream(self, prepare: Prepare) -> DataFrame:
+        named = (part.stream(partial(_named, part.name)) for part in self.sources)
+        return prepare(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named))
+
+
+def _named(name: str, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SOURCE_NAME, F.lit(name))

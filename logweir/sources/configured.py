@@ -16,4 +16,5 @@ def open_topic(spark: SparkSession, settings: Settings) -> Export | KafkaTopic:
         settings["source.path"],
         name=settings.get("source.name"),
         batch_bytes=settings.integer("batch.max.bytes"),
+        is_ordered=settings.flag("source.ordered"),
     )

@@ -1,36 +1,18 @@
 """Topics and logs that were exported to Parquet, read as tables or as streams."""
 
-import math
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir import folders
-from logweir.operators.joins import lookup
-from logweir.schemas import (
-    CALL_IDENTITY,
-    PARTITION,
-    POSITION,
-    RECORD_SCHEMA,
-    RECORD_TABLES,
-    TABLE_SCHEMAS,
-)
-from logweir.session import cached, shuffle_partitions
-from logweir.sources.base import Source
+from logweir.schemas import CALL_IDENTITY, POSITION, RECORD_SCHEMA, RECORD_TABLES, TABLE_SCHEMAS
+from logweir.sources.base import Prepare, Source
+from logweir.sources.stepped import Stepped
 
-# How much Parquet one micro-batch may hold for each task that works on it.
-BATCH_BYTES_PER_TASK = 256 << 20
-# With more steps than this, staging shuffles, lest every task write a small file to each step.
-MAX_STEPS_WITHOUT_SHUFFLE = 8
-
-
-def default_batch_bytes(spark: SparkSession) -> int:
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return BATCH_BYTES_PER_TASK * tasks
+# How much Parquet one micro-batch may hold for each core of the cluster.
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,7 +34,8 @@ def with_empty_topics(rows: DataFrame) -> DataFrame:
 class Export(Source):
     """A Parquet file, or a folder that may keep receiving files, streamed oldest file first.
 
-    Rows may be in any order and may be repeated.
+    Rows may be repeated. They may be in any order too, unless ``is_ordered`` promises that a later
+    file brings no new record below an offset of an earlier one.
     """
 
     def __init__(
@@ -63,10 +46,13 @@ class Export(Source):
         identity: tuple[str, ...] = POSITION,
         name: str | None = None,
         batch_bytes: int | None = None,
+        is_ordered: bool = False,
     ):
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
-        self.batch_bytes = batch_bytes or default_batch_bytes(spark)
+        cores = spark.sparkContext.defaultParallelism
+        self.batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * cores
+        self.is_ordered = is_ordered
         super().__init__(spark, name or basename(self.path).removesuffix(".parquet"), identity)
 
     @classmethod
@@ -79,7 +65,17 @@ class Export(Source):
         """Everything that the export holds now, as a batch DataFrame."""
         return self._declared(self.spark.read.schema(self.schema).parquet(self.path))
 
-    def stream(self) -> DataFrame:
+    def files(self) -> list[folders.File]:
+        return list(folders.data_files(self.spark, self.path))
+
+    def read_files(self, files: Sequence[folders.File]) -> DataFrame:
+        """The rows of some of the export's ``files``."""
+        reader = self.spark.read.schema(self.schema)
+        if not folders.is_file(self.spark, self.path):
+            reader = reader.option("basePath", self.path)
+        return self._declared(reader.parquet(*(file.path for file in files)))
+
+    def stream(self, prepare: Prepare) -> DataFrame:
         path = self.path
         if folders.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so name the file by a pattern.
@@ -88,70 +84,14 @@ class Export(Source):
         reader = self.spark.readStream.options(
             maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d"
         )
-        return self._declared(reader.schema(self.schema).parquet(path))
+        return prepare(self._declared(reader.schema(self.schema).parquet(path)))
 
     def in_offset_order(self, folder: str) -> Source:
-        """An export that fits one batch is in order as it is. Any other is staged."""
-        return self if self.size_in_bytes() <= self.batch_bytes else Replay.stage(self, folder)
-
-    def size_in_bytes(self) -> int:
-        return folders.size_in_bytes(self.spark, self.path)
+        return self if self.is_ordered else Stepped(self, folder)
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         """Just the declared columns, of which some may come from the names of folders."""
-        return with_empty_topics(rows.select(*self.schema.names))
-
-
-class Replay(Source):
-    """Records staged as ``step=N`` folders of rising offsets, delivered one step per batch."""
-
-    def __init__(self, spark: SparkSession, name: str, folder: str, steps: Sequence[int]):
-        super().__init__(spark, name, POSITION)
-        self.folder = folder
-        self.steps = list(steps)
-
-    @classmethod
-    def stage(cls, export: Export, folder: str, min_steps: int = 1) -> "Replay":
-        """Copy an export into steps that each make about one batch.
-
-        An export is staged once, so that a job can be continued, and again only if it has grown.
-        """
-        spark, size = export.spark, export.size_in_bytes()
-        folder = f"{folder}/{size}-bytes"
-        if not folders.exists(spark, folder):
-            pending = f"{folder}-pending-{uuid.uuid4().hex}"
-            steps = max(min_steps, math.ceil(size / export.batch_bytes))
-            _write_in_steps(export.read(), steps, pending)
-            folders.move(spark, pending, folder)
-        found = (name.removeprefix("step=") for name in folders.matching(spark, folder, "step=*"))
-        return cls(spark, export.name, folder, sorted(map(int, found)))
-
-    def up_to(self, steps: int) -> "Replay":
-        """The source at the time when only its first steps had arrived."""
-        return Replay(self.spark, self.name, self.folder, self.steps[:steps])
-
-    def stream(self) -> DataFrame:
-        return self._stream_of(self.steps)
-
-    def arrivals(self) -> Iterator[DataFrame]:
-        return (self._stream_of([step]) for step in self.steps)
-
-    def _stream_of(self, steps: Sequence[int]) -> DataFrame:
-        pattern = "{" + ",".join(map(str, steps)) + "}"
-        return self.spark.readStream.schema(RECORD_SCHEMA).parquet(f"{self.folder}/step={pattern}")
-
-
-def _write_in_steps(records: DataFrame, steps: int, folder: str) -> None:
-    """Split the offset range of each partition into equal steps."""
-    offset = F.col("record_offset").cast("double")
-    ranges = records.groupBy(*PARTITION).agg(
-        F.min(offset).alias("low"), (F.max(offset) - F.min(offset) + 1).alias("width")
-    )
-    step = F.floor((offset - F.col("low")) / F.col("width") * steps).alias("step")
-    with cached(ranges):
-        located = lookup(records, ranges, PARTITION, ["record_offset"])
-        stepped = located.select(*records.columns, step)
-        if steps > MAX_STEPS_WITHOUT_SHUFFLE:
-            files = shuffle_partitions(records.sparkSession)
-            stepped = stepped.repartition(steps * files, "step", F.spark_partition_id() % files)
-        stepped.write.partitionBy("step").parquet(folder)
+        declared = rows.select(*self.schema.names)
+        # A restored column would keep filters on it from reaching the scan.
+        has_topic_folders = folders.matching(self.spark, self.path, "topic=*")
+        return with_empty_topics(declared) if has_topic_folders else declared

@@ -1,15 +1,23 @@
 """A live Kafka topic. Reading one needs Spark's Kafka connector on the class path."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.errors import SettingsError
 from logweir.functions import clock
 from logweir.settings import Settings, masked
-from logweir.sources.base import Source
+from logweir.sources.base import Offsets, Prepare, Source
 
 CONNECTOR = "kafka"
 
+# Unless settings say otherwise, a batch is bounded and each partition is read by many tasks.
+BATCH_RECORDS_PER_CORE = 250_000
+TASKS_PER_CORE = 2
+# The offset by which the connector means a partition's earliest.
+_EARLIEST = -2
+
 # Settings that go to the Kafka client under their own names.
 _CLIENT_SETTINGS = (
     "bootstrap.servers",
@@ -23,6 +31,7 @@ _CONNECTOR_OPTIONS = {
     "starting.offsets": "startingOffsets",
     "batch.max.records": "maxOffsetsPerTrigger",
     "source.parallelism": "minPartitions",
+    "fail.on.data.loss": "failOnDataLoss",
 }
 _PLAIN_LOGIN = (
     "org.apache.kafka.common.security.plain.PlainLoginModule required "
@@ -30,8 +39,8 @@ _PLAIN_LOGIN = (
 )
 
 
-def reader_options(settings: Settings) -> dict[str, str]:
-    """The connector's options for a job's settings.
+def reader_options(settings: Settings, cores: int) -> dict[str, str]:
+    """The connector's options for a job's settings, on a cluster of so many cores.
 
     A setting ``kafka.NAME`` passes any consumer property through; the named settings win over it.
     ``sasl.username`` and ``sasl.password`` make a PLAIN login unless ``sasl.jaas.config`` is set.
@@ -42,6 +51,8 @@ def reader_options(settings: Settings) -> dict[str, str]:
         "subscribe": settings.text("topic"),
         "startingOffsets": "earliest",
         "includeHeaders": "true",
+        "maxOffsetsPerTrigger": str(BATCH_RECORDS_PER_CORE * cores),
+        "minPartitions": str(TASKS_PER_CORE * cores),
     }
     if settings.get("sasl.password"):
         options["kafka.sasl.jaas.config"] = _PLAIN_LOGIN.format(
@@ -82,15 +93,30 @@ class KafkaTopic(Source):
     """A subscription. Spark reads each offset in one batch only, so no record is redelivered."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
-        self._options = reader_options(settings)
+        self._options = reader_options(settings, spark.sparkContext.defaultParallelism)
+        self._partitions = settings.integer("topic.partitions", 0)
         super().__init__(spark, settings.get("source.name") or settings["topic"], identity=())
 
     def read(self) -> DataFrame:
         """Everything that the topic holds now, as a batch DataFrame."""
         return as_records(self.spark.read.format(CONNECTOR).options(**self._options).load())
 
-    def stream(self) -> DataFrame:
-        return as_records(self.spark.readStream.format(CONNECTOR).options(**self._options).load())
+    def stream(self, prepare: Prepare) -> DataFrame:
+        reader = self.spark.readStream.format(CONNECTOR).options(**self._options)
+        return prepare(as_records(reader.load()))
+
+    def seek(self, offsets: Offsets) -> None:
+        """Have the broker start at ``offsets``, and in any other partition at the earliest.
+
+        The connector wants every partition named, so ``topic.partitions`` must be set if the
+        highest has no offset. A starting time, which takes precedence, needs no such list.
+        """
+        topic = self._options["subscribe"]
+        known = {number: offset for (name, number), offset in offsets.items() if name == topic}
+        if known:
+            numbers = range(max(self._partitions, max(known) + 1))
+            starts = {number: known.get(number, _EARLIEST) for number in numbers}
+            self._options["startingOffsets"] = json.dumps({topic: starts})
 
     def __repr__(self) -> str:
         return f"KafkaTopic({masked(self._options)})"

@@ -7,10 +7,15 @@ from logweir.functions import clock
 from logweir.functions.records import has_timestamp, is_complete
 from logweir.functions.statuses import succeeded
 from logweir.operators import ordered
-from logweir.schemas import POSITION, POSITION_FIELDS, POSITION_KEY
+from logweir.schemas import PARTITION, PARTITION_FIELDS, POSITION, POSITION_FIELDS, POSITION_KEY
+from logweir.session import cached
 from logweir.sources.base import Combined, Source
 from logweir.streaming.job import Job
 
+# The index of earlier events has a row for each stretch of 2^20 offsets.
+_STRETCH_BITS = 20
+_STRETCH = (*PARTITION, "stretch")
+
 
 class DeadlineJob(Job):
     """Keeps, for each record that is due at the endpoint, its earliest successful call in time.
@@ -19,6 +24,9 @@ class DeadlineJob(Job):
     ``deadline_minutes`` after it. Either stream may be any amount behind the other: a record is in
     ``matches`` from its own batch on, and is revised when its call turns up. A join of streams
     would need a watermark, and would drop what comes later than that.
+
+    Earlier ``events`` are kept for good, but a batch reads only those of the batches whose offsets
+    overlap its own, which a small index names.
     """
 
     name = "call-deadlines"
@@ -37,6 +45,10 @@ class DeadlineJob(Job):
         self.deadline = deadline_minutes * clock.MINUTE
         event = f"{POSITION_FIELDS}, record_ts timestamp, called_at timestamp, call_id bigint"
         self.events = self.batch_table("events", event)
+        spans = "spans array<struct<batch_id: bigint, low: bigint, high: bigint>>"
+        self.index = self.merged_table(
+            "index", f"{PARTITION_FIELDS}, stretch bigint, {spans}", _all_spans
+        )
         self.matches = self.merged_table(
             "matches", f"{event}, on_time boolean, delay_us bigint", _earliest_match
         )
@@ -51,12 +63,22 @@ class DeadlineJob(Job):
         self.events.write(rows, batch_id)
         new = self.events.read_batch(batch_id)
         positions = new.select(*POSITION).distinct()
-        concerned = self.events.read(before=batch_id).join(positions, list(POSITION_KEY), "semi")
-        self.matches.write(self._match(new.unionByName(concerned)), batch_id)
+        spans = _spans(new, batch_id)
+        earlier = self.events.read_at_least(self._batches_overlapping(spans, batch_id))
+        with cached(earlier.join(positions, list(POSITION_KEY), "semi")) as concerned:
+            self.matches.write(self._match(new.unionByName(concerned)), batch_id)
+        self.index.write(spans, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().select(*POSITION, "on_time", "call_id", "delay_us")
 
+    def _batches_overlapping(self, spans: DataFrame, batch_id: int) -> list[int]:
+        own = spans.select(*_STRETCH, F.col("spans")[0].alias("own"))
+        earlier = self.index.read(before=batch_id).join(own, list(_STRETCH))
+        pairs = earlier.select("own", F.inline("spans"))
+        overlapping = pairs.where("low <= own.high AND high >= own.low").select("batch_id")
+        return [row.batch_id for row in overlapping.distinct().collect()]
+
     def _match(self, events: DataFrame) -> DataFrame:
         """Go back in time through each position's calls, to where its record's window opens."""
         moment = F.coalesce("called_at", clock.shifted("record_ts", -self.early))
@@ -76,6 +98,21 @@ class DeadlineJob(Job):
         return matched.select(*POSITION, "record_ts", "call.*")
 
 
+def _spans(events: DataFrame, batch_id: int) -> DataFrame:
+    """The lowest and the highest offset that a batch has in each stretch."""
+    span = F.struct(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.min("record_offset").alias("low"),
+        F.max("record_offset").alias("high"),
+    )
+    stretch = F.shiftright("record_offset", _STRETCH_BITS).alias("stretch")
+    return events.groupBy(*PARTITION, stretch).agg(F.array(span).alias("spans"))
+
+
+def _all_spans(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_STRETCH).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
 def _earliest_match(rows: DataFrame) -> DataFrame:
     call = F.when(F.isnotnull("call_id"), F.struct("called_at", "call_id"))
     return (

@@ -6,40 +6,63 @@ table keeps one bit for each offset that a batch delivered.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logweir.errors import OutOfOrder
 from logweir.operators import offsets
-from logweir.operators.joins import lookup
 from logweir.session import cached
 from logweir.sinks.tables import BatchTable
+from logweir.sources.base import Source
 
 
 @contextmanager
 def first_deliveries(
-    batch: DataFrame, batch_id: int, identity: Sequence[str], folder: str, in_order: bool = False
+    batch: DataFrame, batch_id: int, source: Source, folder: str, in_order: bool = False
 ) -> Iterator[DataFrame]:
     """Give the rows of a batch that no batch before it had, each once, cached inside the block.
 
-    The last column of ``identity`` is the offset, and those before it name its series. With
-    ``in_order``, a new row below an offset of an earlier batch raises ``OutOfOrder``.
+    With ``in_order``, a new row below an offset of an earlier batch raises ``OutOfOrder``.
     """
-    with cached(batch.distinct()) as rows:
-        delivered = _Delivered(rows, identity, folder)
-        delivered.add(rows, batch_id)
-        overlapping = delivered.batches_overlapping(rows, batch_id)
-        if not overlapping:
-            yield rows
-            return
-
-        seen = delivered.seen_before(batch_id, overlapping)
-        with cached(seen), cached(_unseen(rows, seen, identity)) as new_rows:
-            if in_order and (overlap := delivered.overlap(new_rows, up_to=batch_id - 1)):
+    identity, delivered = source.identity, _Delivered(batch, source.identity, folder)
+    with ExitStack() as stack:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return stack.enter_context(cached(rows))
+
+        if _is_best_left_in_place(batch):
+            delivered.add(keep(batch), batch_id)
+            marked = offsets.with_mark(batch, delivered.repeated_within(batch_id), identity)
+            once_each = marked.where("NOT is_marked").union(marked.where("is_marked").distinct())
+            rows = keep(once_each.drop("is_marked"))
+        else:
+            rows = keep(batch.distinct())
+            delivered.add(rows, batch_id)
+
+        if source.may_repeat() and (overlapping := delivered.batches_overlapping(rows, batch_id)):
+            seen = keep(delivered.seen_before(batch_id, overlapping))
+            marked = offsets.with_mark(rows, seen, identity)
+            rows = keep(marked.where("NOT is_marked").drop("is_marked"))
+            if in_order and (overlap := delivered.overlap(rows, up_to=batch_id - 1)):
                 raise OutOfOrder(f"records must arrive in offset order, but got {overlap.asDict()}")
-            yield new_rows
+        yield rows
+
+
+def _is_best_left_in_place(batch: DataFrame) -> bool:
+    """Whether to shuffle only the repeated rows. It pays for payloads that fill all cores."""
+    has_payloads = any(kind == "binary" for _, kind in batch.dtypes)
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return has_payloads and batch.rdd.getNumPartitions() >= cores
+
+
+def _maybe_repeated(offset: str) -> Column:
+    """Aggregate: the bits of a word that came twice, or all its bits if any came more often."""
+    present = F.bit_or(offsets.bit_of(offset))
+    even = offsets.without(present, F.bit_xor(offsets.bit_of(offset)))
+    is_explained = F.count("*") == F.bit_count(present) + F.bit_count(even)
+    return F.when(is_explained, even).otherwise(present)
 
 
 class _Delivered:
@@ -53,20 +76,27 @@ class _Delivered:
         self._identity = identity
         *self._series, self._offset = identity
         series_fields = (field.simpleString() for field in rows.select(self._series).schema)
-        schema = ", ".join([*series_fields, "word: bigint, bits: bigint, last_offset: bigint"])
+        word_fields = "word: bigint, bits: bigint, repeated: bigint, last_offset: bigint"
+        schema = ", ".join([*series_fields, word_fields])
         self._table = BatchTable(rows.sparkSession, folder, schema)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        words = offsets.packed(rows, self._identity)
+        repeated = _maybe_repeated(self._offset).alias("repeated")
+        words = offsets.packed(rows, self._identity, repeated)
         if batch_id > 0:
             by_series = self._table.read_batch(batch_id - 1).groupBy(self._series)
             carried = by_series.agg(F.max("last_offset").alias("last_offset"))
             words = words.unionByName(carried, allowMissingColumns=True)
         self._table.write(words, batch_id)
 
+    def repeated_within(self, batch_id: int) -> DataFrame:
+        """Words whose ``bits`` include every offset that a batch had more than once."""
+        words = self._table.read_batch(batch_id).where(F.col("repeated") != 0)
+        return words.withColumn("bits", F.col("repeated"))
+
     def overlap(self, rows: DataFrame, up_to: int) -> Row | None:
         """A series whose ``rows`` don't all lie above the offsets of the batches up to one."""
-        earlier = self._table.read_batch(up_to).select(*self._series, "last_offset")
+        earlier = self._table.read_at_least([up_to]).select(*self._series, "last_offset")
         return (
             rows.select(*self._identity)
             .unionByName(earlier, allowMissingColumns=True)
@@ -84,22 +114,14 @@ class _Delivered:
         return range(max(batch_id - back, 0), batch_id)
 
     def seen_before(self, batch_id: int, earlier_ids: Sequence[int]) -> DataFrame:
-        """The words of a batch that share offsets with earlier ones, with those as ``seen``."""
+        """The words of a batch that share offsets with earlier ones, with those as ``bits``."""
         keys = [*self._series, "word"]
         words = self._table.read_batch(batch_id).select(*keys, F.col("bits").alias("own_bits"))
         in_both = F.col("bits").bitwiseAND(F.col("own_bits"))
         return (
-            self._table.read_batch(*earlier_ids)
+            self._table.read_at_least(earlier_ids)
             .join(words, keys)
             .where(in_both != 0)
             .groupBy(keys)
-            .agg(F.bit_or(in_both).alias("seen"))
+            .agg(F.bit_or(in_both).alias("bits"))
         )
-
-
-def _unseen(rows: DataFrame, seen: DataFrame, identity: Sequence[str]) -> DataFrame:
-    *series, offset = identity
-    with_word = rows.withColumn("word", offsets.word_of(offset))
-    is_new = offsets.without(offsets.bit_of(offset), F.coalesce("seen", F.lit(0))) != 0
-    marked = lookup(with_word, seen, [*series, "word"], spread_by=[offset])
-    return marked.where(is_new).select(*rows.columns)

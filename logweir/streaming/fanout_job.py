@@ -1,6 +1,7 @@
 """A job that delivers one stream to several sinks, and receipts that show what each sink got."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +53,32 @@ def receipt(values: DataFrame) -> DataFrame:
     )
 
 
-class Receipted:
-    """Wraps a sink whose content cannot be read back, and keeps a receipt for each batch."""
+class MeasuredSink(Protocol):
+    """A sink that can say, from its own work, what it has received."""
 
-    def __init__(self, sink: Sink, spark: SparkSession, path: str):
-        self._sink = sink
+    def __call__(self, values: DataFrame, batch_id: int) -> None: ...
+
+    def received(self) -> DataFrame:
+        """One ``receipt`` for all batches."""
+
+
+class StoringSink:
+    """Writes the values to a folder, and is measured by reading them back."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self.table = BatchTable(spark, path, VALUE_SCHEMA, file_format)
+
+    def __call__(self, values: DataFrame, batch_id: int) -> None:
+        self.table.write(values, batch_id)
+
+    def received(self) -> DataFrame:
+        return receipt(self.table.read())
+
+
+class DiscardingSink:
+    """Reads every value and keeps none. The one action that reads them also takes the receipt."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self._receipts = BatchTable(
             spark,
             path,
@@ -65,11 +87,9 @@ class Receipted:
         )
 
     def __call__(self, values: DataFrame, batch_id: int) -> None:
-        self._sink(values, batch_id)
         self._receipts.write(receipt(values), batch_id)
 
-    def total(self) -> DataFrame:
-        """One receipt for all batches."""
+    def received(self) -> DataFrame:
         receipts = self._receipts.read()
         return receipts.groupBy(*PARTITION).agg(
             F.sum("rows_received").alias("rows_received"),

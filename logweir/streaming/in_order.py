@@ -1,7 +1,7 @@
 """Jobs in which a record's result depends on the lower offsets of its partition.
 
-Each keeps what earlier batches established in a table and works on a batch with ordinary joins and
-windows. A stateful operator keyed by partition would put a whole partition through one task.
+What holds for a whole partition is kept in a table, and a batch is worked on with ordinary joins
+and windows. A stateful operator keyed by partition would put a whole partition through one task.
 """
 
 from collections.abc import Mapping
@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from logweir.functions import clock
 from logweir.functions.aggregates import sums
 from logweir.functions.records import byte_count, has_timestamp, id_header
-from logweir.operators import ordered
+from logweir.operators import offsets, ordered
 from logweir.operators.joins import lookup
-from logweir.schemas import PARTITION, PARTITION_FIELDS, POSITION, POSITION_FIELDS, RECORD_SCHEMA
+from logweir.schemas import (
+    PARTITION,
+    PARTITION_FIELDS,
+    POSITION,
+    POSITION_FIELDS,
+    POSITION_KEY,
+    RECORD_SCHEMA,
+)
 from logweir.session import cached
 from logweir.sources.base import Source
-from logweir.streaming.job import NARROW_ROW_SETTINGS, Job
+from logweir.streaming.job import NARROW_ROW_SETTINGS, Job, keyed_state_settings
 
 _BY_OFFSET = ["record_offset"]
 
@@ -87,14 +94,18 @@ class LateRecordsJob(Job):
         )
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        timed = rows.withColumn("time", F.when(has_timestamp(), F.col("record_ts")))
+        """Lateness is found on positions and times, so only late payloads are ever shuffled."""
+        timed = rows.select(*POSITION, F.when(has_timestamp(), F.col("record_ts")).alias("time"))
         measures = {"high_ts": ordered.highest_before("time")}
-        marked = _running_on_from(self.highs.read(before=batch_id), timed, measures).withColumn(
-            "late_by_us", F.coalesce(clock.micros_between("time", "high_ts"), F.lit(0))
+        late = (
+            _running_on_from(self.highs.read(before=batch_id), timed, measures)
+            .withColumn("late_by_us", clock.micros_between("time", "high_ts"))
+            .where(F.col("late_by_us") > 0)
         )
-        with cached(marked):
-            self.late.write(marked.where(F.col("late_by_us") > 0), batch_id)
-            self.on_time.write(marked.where(F.col("late_by_us") <= 0), batch_id)
+        with cached(late), cached(offsets.packed(late)) as late_words:
+            marked = offsets.with_mark(rows, late_words)
+            self.late.write(marked.where("is_marked").join(late, list(POSITION_KEY)), batch_id)
+            self.on_time.write(marked.where("NOT is_marked"), batch_id)
         self.highs.write(timed, batch_id)
 
     def result(self) -> DataFrame:
@@ -105,34 +116,46 @@ class RetryFilterJob(Job):
     """Writes each message to ``passed`` once, although its producer appended it several times.
 
     Records of one partition with the same ``message-id`` header are one message, however far apart
-    they are, and the lowest offset passes. The ids in ``passed`` are the job's memory.
+    they are, and the lowest offset passes. Spark's keyed state remembers each message's offsets for
+    good, and a batch looks up only its own messages. The first run fixes the number of stores.
     """
 
     name = "drop-retries"
     needs_offset_order = True
+    output_mode = "update"
+    _MESSAGE = ("message_id", *PARTITION)
 
     def __init__(self, source: Source, folder: str):
         super().__init__(source, folder)
+        self.sql_settings = keyed_state_settings(self.spark)
         self.passed = self.batch_table("passed", f"{RECORD_SCHEMA}, message_id string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("message_id", id_header("message-id"))
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        message = ["message_id", *PARTITION]
-        sent = rows.where(F.isnotnull("message_id")).select(*message, "record_offset")
-        before = self.passed.read(before=batch_id).select(*sent.columns).dropna()
-        passed_before = before.join(sent.select(*message).distinct(), message, "semi")
+    def with_state(self, stream: DataFrame) -> DataFrame:
+        """The records, and a row with the ``first_offset`` of each retried message among them."""
+        first = F.min("record_offset")
         retried = (
-            sent.unionByName(passed_before)
-            .groupBy(*message)
-            .agg(F.min("record_offset").alias("first_offset"), F.count("*").alias("appends"))
-            .where(F.col("appends") > 1)
+            stream.where(F.isnotnull("message_id"))
+            .groupBy(*self._MESSAGE)
+            .agg(F.when(first < F.max("record_offset"), first).alias("first_offset"))
+            .where(F.isnotnull("first_offset"))
         )
+        return stream.unionByName(retried, allowMissingColumns=True)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         # Retries are found on ids alone and are usually few, so the payloads stay where they are.
-        with cached(retried):
-            is_first = F.isnull("appends") | (F.col("record_offset") == F.col("first_offset"))
-            self.passed.write(lookup(rows, retried, message, _BY_OFFSET).where(is_first), batch_id)
+        first_offset = F.col("first_offset")
+        with cached(batch):
+            records = batch.where(first_offset.isNull()).drop("first_offset")
+            retried = batch.where(first_offset.isNotNull()).select(*self._MESSAGE, first_offset)
+            located = lookup(records, retried, self._MESSAGE, _BY_OFFSET)
+            is_first = first_offset.isNull() | (F.col("record_offset") == first_offset)
+            super().handle(located.where(is_first).drop("first_offset"), batch_id)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self.passed.write(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.passed.read()

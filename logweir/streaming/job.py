@@ -5,11 +5,13 @@ import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir import folders
@@ -18,6 +20,7 @@ from logweir.session import cached, session_settings
 from logweir.sinks.tables import BatchTable, MergedTable
 from logweir.sources.base import Source
 from logweir.streaming.deliveries import first_deliveries
+from logweir.streaming.steps import StepCounts, labelled
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +33,19 @@ BEFORE_FIRST_BATCH = -1
 # Positions shuffle to a few bytes each, so Spark would merge a busy batch into too few tasks.
 NARROW_ROW_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A paced source is followed by the job, so Spark only has to notice each release soon.
+_LOOKS_PER_INTERVAL = 10
+
+
+def keyed_state_settings(spark: SparkSession) -> dict[str, str]:
+    """For state that Spark keeps: on disk, a store per core, and only changes in the checkpoint."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
 
 @dataclass(frozen=True)
 class RestartPolicy:
@@ -46,6 +62,8 @@ class Job(ABC):
     """
 
     name: str
+    # What the step that reads the source is called in labels and step counts.
+    source_step = "source"
     restart_policy = RestartPolicy()
     # Whether ``process`` must see each record once only, although the source may redeliver it.
     # Its rows are then also cached, so that the source is read once however often they are used.
@@ -54,8 +72,11 @@ class Job(ABC):
     needs_offset_order = False
     # SQL settings for the job's own session, which Spark clones from the caller's at the start.
     sql_settings: Mapping[str, str] = {}
+    output_mode = "append"
 
     def __init__(self, source: Source, folder: str):
+        if self.needs_offset_order:
+            source = source.in_offset_order(f"{folder}/input")
         self.source = source
         self.spark = source.spark
         self.folder = folder
@@ -63,11 +84,19 @@ class Job(ABC):
         self._checkpoint = f"{folder}/checkpoint/{type(self).name}"
         # The latest streaming query, for its status and progress.
         self.query: StreamingQuery | None = None
+        self.step_counts: StepCounts | None = None
         self._batch_failure: Exception | None = None
         self._stop_requested = threading.Event()
 
+    def set_up(self) -> None:
+        """Write what the job starts from. Merely creating a job, to read it, writes nothing."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Filter and narrow the stream. Only what happens here is pushed down to the source."""
+        """Filter and narrow each row. Only what happens here is pushed down to the source."""
+        return stream
+
+    def with_state(self, stream: DataFrame) -> DataFrame:
+        """Apply any of Spark's stateful operators to the prepared stream."""
         return stream
 
     @abstractmethod
@@ -79,17 +108,24 @@ class Job(ABC):
         raise NotImplementedError(f"job {self.name!r} keeps no result of its own")
 
     def run(
-        self, follow_every: float | None = None, restart_policy: RestartPolicy | None = None
+        self,
+        follow_every: float | None = None,
+        restart_policy: RestartPolicy | None = None,
+        max_batches: int | None = None,
     ) -> None:
         """Handle all that the source has now, or follow it with a batch every so many seconds.
 
+        Of a paced source, at most ``max_batches`` are taken each time that the job looks for any.
         Raises ``JobFailed``, caused by the last failure, when the restarts are used up.
         """
         self._require_own_folder()
+        self.set_up()
         policy = restart_policy or self.restart_policy
         self.restarts = 0
         self._stop_requested.clear()
-        while (cause := self._attempt(follow_every)) and not self._stop_requested.is_set():
+        while cause := self._attempt(follow_every, max_batches):
+            if self._stop_requested.is_set():
+                return
             if self.restarts >= policy.max_restarts:
                 raise JobFailed(self.name, self.restarts) from cause
             self.restarts += 1
@@ -114,17 +150,38 @@ class Job(ABC):
             records = cached(batch)
         else:
             folder, in_order = f"{self.folder}/delivered", self.needs_offset_order
-            records = first_deliveries(batch, batch_id, self.source.identity, folder, in_order)
+            records = first_deliveries(batch, batch_id, self.source, folder, in_order)
         with records as rows:
             self.process(rows, batch_id)
+            if self.step_counts:
+                self.step_counts.publish(self.name, self.source.batch_number(batch_id), batch_id)
+
+    def step(self, name: str, batch_id: int) -> AbstractContextManager[None]:
+        """Label the work inside a block, so that an event log tells the job's steps apart."""
+        return labelled(self.spark, f"{self.name}: {name}, batch {batch_id}")
+
+    def count_steps(self) -> StepCounts:
+        """From now on, count the rows at each step into the table ``step_counts``."""
+        self.step_counts = StepCounts(self.spark, f"{self.folder}/step_counts")
+        return self.step_counts
+
+    def count(self, step: str, **sides: DataFrame) -> None:
+        """Report a step's ``rows_in`` or ``rows_out``, if steps are being counted."""
+        if self.step_counts:
+            self.step_counts.note(step, **sides)
+
+    def last_committed(self) -> int:
+        """The id of the last batch that Spark will not replay."""
+        commits = folders.matching(self.spark, f"{self._checkpoint}/commits", "[0-9]*")
+        return max(map(int, filter(str.isdigit, commits)), default=BEFORE_FIRST_BATCH)
 
     def narrow(self, stream: DataFrame, *names: str, **derived: Column) -> DataFrame:
         """Select some columns of the stream, and those by which redeliveries are recognized."""
         kept = dict.fromkeys((*self.source.identity, *names))
         return stream.select(*kept, *(column.alias(name) for name, column in derived.items()))
 
-    def batch_table(self, name: str, schema: str, **options) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, **options)
+    def batch_table(self, name: str, schema: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
 
     def merged_table(
         self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]
@@ -135,62 +192,86 @@ class Job(ABC):
         """Without a checkpoint batch ids begin at 0, which old tables would take for replays."""
         if folders.exists(self.spark, self._checkpoint):
             return
-        if folders.matching(self.spark, self.folder, "*/{batch,snapshot,changes}=[0-9]*"):
+        if folders.matching(self.spark, self.folder, "*/batch=[0-9]*"):
             raise SettingsError(f"{self.folder} has tables, but no checkpoint of this job")
 
-    def _attempt(self, follow_every: float | None) -> Exception | None:
+    def _attempt(self, follow_every: float | None, max_batches: int | None) -> Exception | None:
         """Run from the checkpoint on, and return the failure that ended the attempt, if any."""
         self._batch_failure = None
         try:
-            for stream in self.source.arrivals():
-                self._consume(stream, availableNow=True)
+            self._consume(None, max_batches)
             if follow_every is not None:
-                interval = f"{round(follow_every * 1000)} milliseconds"
-                self._consume(self.source.stream(), processingTime=interval)
-        except StreamingQueryException as failure:
+                self._consume(follow_every, max_batches)
+        except (StreamingQueryException, Py4JJavaError) as failure:
             return self._batch_failure or failure
         return None
 
-    def _consume(self, stream: DataFrame, **trigger) -> None:
+    def _consume(self, follow_every: float | None, max_batches: int | None) -> None:
+        """Run one query, until it has caught up or, if it follows the source, is stopped."""
         if self._stop_requested.is_set():
             return
+        self.query = self._start(follow_every)
+        try:
+            if self.source.is_paced:
+                self._take_releases(max_batches)
+                while follow_every is not None and not self._stop_requested.wait(follow_every):
+                    self._take_releases(max_batches)
+            elif not self._stop_requested.is_set():
+                self.query.awaitTermination()
+        finally:
+            self.query.stop()
+
+    def _start(self, follow_every: float | None) -> StreamingQuery:
+        if self.source.is_paced:
+            follow_every = (follow_every or 0) / _LOOKS_PER_INTERVAL
+        trigger = {"availableNow": True}
+        if follow_every is not None:
+            trigger = {"processingTime": f"{round(follow_every * 1000)} milliseconds"}
         # Spark wants the names of running queries to differ, and the folder tells jobs apart.
         name = f"{self.name} from {self.source.name} #{zlib.crc32(self.folder.encode()):08x}"
         with session_settings(self.spark, self.sql_settings):
-            self.query = (
-                self.prepare(stream)
+            return (
+                self.with_state(self.source.stream(self.prepare))
                 .writeStream.queryName(name)
+                .outputMode(self.output_mode)
                 .option("checkpointLocation", self._checkpoint)
                 .trigger(**trigger)
                 .foreachBatch(self._handle_and_keep_failure)
                 .start()
             )
-        try:
-            if not self._stop_requested.is_set():
-                self.query.awaitTermination()
-        finally:
-            self.query.stop()
+
+    def _take_releases(self, max_batches: int | None) -> None:
+        """Handle what was released before, and then each batch that the source has waiting."""
+        releases = islice(self.source.releases(self.prepare), max_batches)
+        self.query.processAllAvailable()
+        while not self._stop_requested.is_set() and next(releases, None) is not None:
+            self.query.processAllAvailable()
 
     def _handle_and_keep_failure(self, batch: DataFrame, batch_id: int) -> None:
         """Spark passes on only the text of a Python exception, so keep the exception itself."""
         try:
-            self.handle(batch, batch_id)
+            with self.step("bookkeeping", batch_id):
+                self._handle_and_count(batch, batch_id)
             log.info("job %s has written batch %d", self.name, batch_id)
         except Exception as failure:
             self._batch_failure = failure
             # A long text would overflow Spark's stack when the failure is due to a stop.
             raise RuntimeError(f"batch {batch_id} failed with {type(failure).__name__}") from None
 
+    def _handle_and_count(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) if self.step_counts else nullcontext():
+            self.count(self.source_step, rows_in=batch)
+            self.handle(batch, batch_id)
+
 
 class AppendingJob(Job):
     """A job that adds the ``output`` of each batch to one table."""
 
     schema: str
-    partition_by: tuple[str, ...] = ()
 
     def __init__(self, source: Source, folder: str):
         super().__init__(source, folder)
-        self.table = self.batch_table("table", self.schema, partition_by=self.partition_by)
+        self.table = self.batch_table("table", self.schema)
 
     def output(self, rows: DataFrame) -> DataFrame:
         return rows

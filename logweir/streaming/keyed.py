@@ -32,8 +32,11 @@ class LatestValueJob(RevisingJob):
 
     def __init__(self, source: Source, folder: str, initial: DataFrame | None = None):
         super().__init__(source, folder)
-        if initial is not None:
-            stored = initial.withColumn("from_log", F.lit(False)).to(self.table.schema)
+        self._initial = initial
+
+    def set_up(self) -> None:
+        if self._initial is not None:
+            stored = self._initial.withColumn("from_log", F.lit(False)).to(self.table.schema)
             self.table.write(stored, BEFORE_FIRST_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

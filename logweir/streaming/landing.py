@@ -17,6 +17,7 @@ from logweir.operators.envelopes import (
     without_defects,
 )
 from logweir.schemas import ENVELOPE_SCHEMA, POSITION, POSITION_FIELDS, RECORD_SCHEMA, REJECT_SCHEMA
+from logweir.sinks.tables import PartitionedTable
 from logweir.sources.base import SOURCE_NAME, Source
 from logweir.sources.exports import Export, with_empty_topics
 from logweir.streaming.job import AppendingJob, Job
@@ -74,7 +75,11 @@ class ArchiveJob(AppendingJob):
 
     name = "archive"
     schema = f"{RECORD_SCHEMA}, record_day date"
-    partition_by = ("topic", "record_day")
+
+    def __init__(self, source: Source, folder: str):
+        super().__init__(source, folder)
+        by_day = ("topic", "record_day")
+        self.table = PartitionedTable(self.spark, self.table.path, self.schema, by_day)
 
     def output(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("record_day", clock.utc_date("record_ts"))
@@ -119,19 +124,18 @@ class PayloadJob(AppendingJob):
     sql_settings = payloads.JSON_SETTINGS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.narrow(stream, *POSITION, value_text=utf8("record_value"))
-
-    def output(self, rows: DataFrame) -> DataFrame:
-        return payloads.parse_payloads(rows).withColumns(
-            {
-                "payload_id": payloads.integer_field("id"),
-                "payload_type": payloads.string_field("type"),
-                "amount": payloads.number_field("amount"),
-                "region": payloads.string_field("origin.region"),
-                "tag_count": payloads.array_length("tags"),
-                "note": payloads.string_field("note"),
-                "malformed_text": F.when(F.col("parse_state") == "malformed", F.col("value_text")),
-            }
+        """Parse where the records are read, so that only typed fields are shuffled."""
+        return self.narrow(
+            payloads.parse_payloads(stream.withColumn("value_text", utf8("record_value"))),
+            *POSITION,
+            "parse_state",
+            payload_id=payloads.integer_field("id"),
+            payload_type=payloads.string_field("type"),
+            amount=payloads.number_field("amount"),
+            region=payloads.string_field("origin.region"),
+            tag_count=payloads.array_length("tags"),
+            note=payloads.string_field("note"),
+            malformed_text=F.when(F.col("parse_state") == "malformed", F.col("value_text")),
         )
 
 

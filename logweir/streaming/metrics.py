@@ -47,23 +47,29 @@ class LaneMetrics:
         self.samples = BatchTable(spark, path, schema)
         self.lanes = lanes
         self.reporters = reporters
+        # The totals before the latest batches. The table is read only after a start.
+        self._totals = {0: [0] * lanes}
 
     def totals_before(self, batch_id: int) -> list[int]:
         """How many rows each lane had handled when a batch began."""
-        if batch_id == 0:
-            return [0] * self.lanes
-        samples = self.samples.read_batch(batch_id - 1).where(F.col("metric_name") == COUNTER)
-        totals = dict(samples.select("subtask", "metric_value").collect())
-        if len(totals) != self.lanes:
-            raise SettingsError(f"the counts so far are of {len(totals)} lanes, not {self.lanes}")
-        return [totals[lane] for lane in range(self.lanes)]
+        if batch_id not in self._totals:
+            samples = self.samples.read_batch(batch_id - 1).where(F.col("metric_name") == COUNTER)
+            totals = dict(samples.select("subtask", "metric_value").collect())
+            if len(totals) != self.lanes:
+                found = len(totals)
+                raise SettingsError(f"the counts so far are of {found} lanes, not {self.lanes}")
+            self._totals[batch_id] = [totals[lane] for lane in range(self.lanes)]
+        return self._totals[batch_id]
 
     def count(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, which have a column ``lane``, and publish the new readings."""
         added = Counter(dict(rows.groupBy("lane").count().collect()))
+        before = self.totals_before(batch_id)
+        after = [total + added[lane] for lane, total in enumerate(before)]
+        self._totals = {batch_id: before, batch_id + 1: after}
         readings = [
-            Reading(lane, name, before + added[lane])
-            for lane, before in enumerate(self.totals_before(batch_id))
+            Reading(lane, name, total)
+            for lane, total in enumerate(after)
             for name in (COUNTER, GAUGE)
         ]
         table = pa.Table.from_pylist([reading._asdict() for reading in readings])

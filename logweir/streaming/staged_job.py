@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.errors import PoisonRecord, SettingsError
+from logweir.functions.records import is_complete
 from logweir.operators.envelopes import MISSING, decode, stage_lines, with_defects
-from logweir.operators.joins import lookup
+from logweir.operators.offsets import at_or_above
 from logweir.schemas import (
     COMMIT_SCHEMA,
     ENVELOPE_SCHEMA,
@@ -28,10 +29,14 @@ from logweir.sinks.endpoint import (
     call_endpoint,
 )
 from logweir.sinks.fanout import Sink
-from logweir.sources.base import Source
+from logweir.sources.base import Offsets, Source
 from logweir.streaming.job import BEFORE_FIRST_BATCH, Job
 
-RESPONSE_SCHEMA = f"{POSITION_FIELDS}, record_ts timestamp, body string, {OUTCOME_FIELDS}"
+# With its last two columns, the table of responses is also a call log from which to redrive.
+RESPONSE_SCHEMA = (
+    f"{POSITION_FIELDS}, record_ts timestamp, body string, {OUTCOME_FIELDS}, "
+    "call_id bigint, called_at timestamp"
+)
 START_SCHEMA = f"{PARTITION_FIELDS}, start_from string, start_offset bigint"
 
 
@@ -70,13 +75,25 @@ class StagedJob(Job):
     A replayed batch skips the stages whose table already has it, so only a failure in the middle
     of the calls makes the endpoint see a record twice. No state depends on the parallelism, which
     may therefore change between runs.
+
+    With a ``group_id``, each batch ends by adding the group's new offsets to ``commits``. A commit
+    says that all lower offsets are done, so the job then takes its records in offset order.
     """
 
     name = "save-transform-call"
+    source_step = "kafka-input"
 
-    def __init__(self, source: Source, folder: str, stages: Stages = Stages()):
+    def __init__(
+        self, source: Source, folder: str, stages: Stages = Stages(), group_id: str | None = None
+    ):
+        self.needs_offset_order = bool(group_id)
         super().__init__(source, folder)
         self.stages = stages
+        self.group_id = group_id
+        self.commits = self.batch_table(
+            "commits",
+            f"{COMMIT_SCHEMA}, batch_no bigint, records_saved bigint, records_rejected bigint",
+        )
         self.rejects = self.batch_table("rejects", REJECT_SCHEMA)
         self.saved = self.batch_table("saved", ENVELOPE_SCHEMA)
         self.responses = self.batch_table("responses", RESPONSE_SCHEMA)
@@ -90,19 +107,48 @@ class StagedJob(Job):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         stages = self.stages
-        self.rejects.write(with_defects(rows, MISSING), batch_id)
+        with self.step(self.source_step, batch_id):
+            self.rejects.write(with_defects(rows, MISSING), batch_id)
         body = stages.transform(F.col("value_text")).cast("string")
         with self._in_tasks(decode(rows, on_null="drop")) as envelopes:
-            for save in (self.saved.write, *stages.also_save):
-                save(envelopes, batch_id)
+            self.count(self.source_step, rows_out=envelopes)
+            with self.step("save", batch_id):
+                for save in (self.saved.write, *stages.also_save):
+                    save(envelopes, batch_id)
+                self.count("save", rows_in=envelopes, rows_out=self.saved.read_batch(batch_id))
             requests = envelopes.select(*POSITION, "record_ts", body.alias("body"))
-            self.responses.write(call_endpoint(requests, stages.client, stages.retry), batch_id)
+            self.count("transform", rows_in=envelopes, rows_out=requests)
+            # The transformation runs in the tasks that make the calls.
+            with self.step("transform and call", batch_id):
+                self.responses.write(self._called(requests), batch_id)
+                self.count("call", rows_in=requests, rows_out=self.responses.read_batch(batch_id))
             for audit in stages.audit:
                 audit(stage_lines(envelopes, sent=body), batch_id)
+        if self.group_id:
+            self._commit(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.responses.read()
 
+    def undelivered(self) -> DataFrame:
+        """The responses of the records that the endpoint did not take."""
+        return self.responses.read().where(~F.col("delivered"))
+
+    def _called(self, requests: DataFrame) -> DataFrame:
+        outcomes = call_endpoint(requests, self.stages.client, self.stages.retry)
+        return outcomes.withColumns({"call_id": F.xxhash64(*POSITION), "called_at": F.now()})
+
+    def _commit(self, rows: DataFrame, batch_id: int) -> None:
+        commits = rows.groupBy(*PARTITION).agg(
+            F.lit(self.group_id).alias("group_id"),
+            (F.max("record_offset") + 1).alias("committed_offset"),
+            F.now().alias("commit_ts"),
+            F.lit(self.source.batch_number(batch_id)).cast("bigint").alias("batch_no"),
+            F.count_if(is_complete()).alias("records_saved"),
+            F.count_if(~is_complete()).alias("records_rejected"),
+        )
+        self.commits.write(commits, batch_id)
+
     def _in_tasks(self, envelopes: DataFrame) -> AbstractContextManager[DataFrame]:
         """The envelopes in as many tasks as the stages ask for, shuffled once for all stages."""
         if self.stages.parallelism is None:
@@ -111,15 +157,12 @@ class StagedJob(Job):
 
 
 class SeekingJob(StagedJob):
-    """The staged job from given offsets on, as a consumer group that logs its ``commits``.
+    """The staged job from given offsets on. What lies below them is skipped at the source.
 
     ``starts`` has a ``start_offset`` for each partition; any other partition is read whole. The
     first run keeps the offsets in the job's folder, and later runs go on from those.
     """
 
-    # A commit says that all lower offsets are done.
-    needs_offset_order = True
-
     def __init__(
         self,
         source: Source,
@@ -128,22 +171,16 @@ class SeekingJob(StagedJob):
         group_id: str,
         stages: Stages = Stages(),
     ):
-        super().__init__(source, folder, stages)
-        self.group_id = group_id
-        self.commits = self.batch_table("commits", COMMIT_SCHEMA)
+        super().__init__(source, folder, stages, group_id)
         self.starts = self.batch_table("starts", START_SCHEMA)
-        self.starts.write(starts, BEFORE_FIRST_BATCH)
+        self._given_starts = starts
+        self._offsets: Offsets = {}
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        located = lookup(batch, self.starts.read(), PARTITION, ["record_offset"])
-        is_due = F.isnull("start_offset") | (F.col("record_offset") >= F.col("start_offset"))
-        super().handle(located.where(is_due).select(*batch.columns), batch_id)
+    def set_up(self) -> None:
+        self.starts.write(self._given_starts, BEFORE_FIRST_BATCH)
+        kept = self.starts.read().collect()
+        self._offsets = {(row.topic, row.partition_no): row.start_offset for row in kept}
+        self.source.seek(self._offsets)
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        super().process(rows, batch_id)
-        positions = rows.groupBy(*PARTITION).agg(
-            (F.max("record_offset") + 1).alias("committed_offset"),
-            F.lit(self.group_id).alias("group_id"),
-            F.current_timestamp().alias("commit_ts"),
-        )
-        self.commits.write(positions, batch_id)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(at_or_above(self._offsets))

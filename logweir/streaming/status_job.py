@@ -1,18 +1,19 @@
-"""The status job: make a mock call for each record and report a running count for its lane."""
+"""The status job: make a call for each record and report a running count for its lane."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.errors import SettingsError
 from logweir.functions import clock, lines
 from logweir.functions.records import lane_of
 from logweir.operators import ordered
-from logweir.operators.envelopes import with_defects
-from logweir.operators.status import DEFAULT_LANES, mock_call, with_status_line
-from logweir.schemas import POSITION, POSITION_FIELDS, POSITION_KEY, REJECT_SCHEMA
+from logweir.operators.envelopes import decode, with_defects
+from logweir.operators.status import DEFAULT_LANES, with_status_line
+from logweir.schemas import POSITION, POSITION_FIELDS, REJECT_SCHEMA
+from logweir.sinks.endpoint import TIMED_FIELDS, ClientFactory, time_calls
 from logweir.sinks.fanout import Sink, discard, fan_out
 from logweir.sources.base import Source
 from logweir.streaming.job import NARROW_ROW_SETTINGS, Job, RestartPolicy
@@ -22,6 +23,7 @@ LINE_SCHEMA = (
     f"{POSITION_FIELDS}, lane int, record_count bigint, response_bytes int, "
     "ended_at timestamp, end_time string, time_taken string, message string"
 )
+_CALLED = (*POSITION, "record_ts", "lane")
 
 
 class StatusJob(Job):
@@ -30,9 +32,14 @@ class StatusJob(Job):
     A lane is a share of the partitions with a count of its own; it does not limit how many tasks
     run. Records without a value go to ``rejects``. With ``start_time``, each record's timestamp
     stands in for the clock, which makes the lines repeatable. Without it they show the real time.
+
+    The call is a mock unless a ``client`` is given, which gets each envelope with its value as
+    ``body``. Calls that cannot be repeated alike, by a client or by the real clock, are written to
+    ``calls`` with their times. A record whose call failed still gets its line.
     """
 
     name = "status-report"
+    source_step = "DataSource"
     restart_policy = RestartPolicy(delay_seconds=5.0)
     needs_offset_order = True
     sql_settings = NARROW_ROW_SETTINGS
@@ -45,42 +52,65 @@ class StatusJob(Job):
         lanes: int = DEFAULT_LANES,
         sinks: Sequence[Sink] = (),
         reporters: Sequence[Reporter] = (log_readings,),
+        client: ClientFactory | None = None,
     ):
         if lanes < 1:
             raise SettingsError(f"the number of lanes must be at least 1, not {lanes}")
         super().__init__(source, folder)
         self.lanes = lanes
         self.start_time = start_time or datetime.now(UTC)
-        self._clock = F.col("record_ts") if start_time else clock.wall_clock()
+        self._clock = F.col("record_ts" if start_time else "ended_at")
+        self._client = client
+        self._is_repeatable = start_time is not None and client is None
+        self.calls = self.batch_table(
+            "calls",
+            f"{POSITION_FIELDS}, record_ts timestamp, lane int, response_bytes int, {TIMED_FIELDS}",
+        )
         self.lines = self.batch_table("lines", LINE_SCHEMA)
         self.rejects = self.batch_table("rejects", REJECT_SCHEMA)
         self.metrics = LaneMetrics(self.spark, f"{folder}/metrics", lanes, reporters)
         self._deliver = fan_out(discard, self.lines.write, *sinks)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Make the mock calls where the records are read, so that no value has to be shuffled."""
+        """A repeatable call is made where the records are read, so that no value is shuffled."""
         rejected = F.when(F.isnull("record_value"), F.struct("*")).alias("rejected")
-        return mock_call(stream, rejected).select(
-            *POSITION,
-            "record_ts",
-            lane_of(self.lanes).alias("lane"),
-            F.octet_length("response").alias("response_bytes"),
-            "rejected",
-        )
+        envelopes = decode(stream, rejected, lane_of(self.lanes).alias("lane"), keep_key=False)
+        if self._is_repeatable:
+            return envelopes.select(*_CALLED, "rejected", _mock_response_bytes())
+        return envelopes
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        rejected = rows.where(F.isnotnull("rejected")).select("rejected.*")
-        self.rejects.write(with_defects(rejected, ["null_value"]), batch_id)
-        called = rows.where(F.isnotnull("response_bytes")).drop("rejected")
-        self._deliver(self._status_lines(called, batch_id), batch_id)
+        with self.step(self.source_step, batch_id):
+            rejected = rows.where(F.isnotnull("rejected")).select("rejected.*")
+            self.rejects.write(with_defects(rejected, ["null_value"]), batch_id)
+            accepted = rows.where(F.isnull("rejected")).drop("rejected")
+            self.count(self.source_step, rows_out=accepted)
+        with self.step("API Call", batch_id):
+            called = accepted if self._is_repeatable else self._call(accepted, batch_id)
+            status_lines = self._status_lines(called, batch_id)
+            self.count("API Call", rows_in=accepted, rows_out=called)
+        with self.step("Sink", batch_id):
+            self._deliver(status_lines, batch_id)
+            self.count("Sink", rows_in=self.lines.read_batch(batch_id))
         self.metrics.count(called, batch_id)
 
     def result(self) -> DataFrame:
         return self.lines.read().drop("response_bytes", "ended_at")
 
+    def _call(self, envelopes: DataFrame, batch_id: int) -> DataFrame:
+        if self._client:
+            requests = envelopes.withColumnRenamed("value_text", "body")
+            calls = time_calls(requests, self._client, *_CALLED)
+            calls = calls.withColumn("response_bytes", F.octet_length("response"))
+        else:
+            outcome = F.lit(True).alias("succeeded"), clock.wall_clock().alias("ended_at")
+            calls = envelopes.select(*_CALLED, _mock_response_bytes(), *outcome)
+        self.calls.write(calls.to(self.calls.schema), batch_id)
+        return self.calls.read_batch(batch_id).select(*_CALLED, "response_bytes", "ended_at")
+
     def _status_lines(self, called: DataFrame, batch_id: int) -> DataFrame:
         count_before = F.get(F.lit(self.metrics.totals_before(batch_id)), "lane")
-        counted = ordered.running(called, ["lane"], POSITION_KEY, {"place": ordered.count()})
+        counted = ordered.running(called, ["lane"], POSITION, {"place": ordered.count()})
         counted = counted.withColumn("record_count", count_before + F.col("place")).drop("place")
         prefix = lines.fill(lines.LANE_PREFIX, lane_number=F.col("lane") + 1)
         return with_status_line(counted, self.start_time, self._clock).withColumn(
@@ -88,12 +118,25 @@ class StatusJob(Job):
         )
 
     def throughput(self) -> DataFrame:
-        """Each lane's records per second, from the start time to the lane's last line."""
-        started = clock.instant(self.start_time)
-        seconds = clock.micros_between(started, F.max("ended_at")) / clock.SECOND
+        """Each lane's records per second between its first and its last timed call.
+
+        The time that the job took to get to the first is given apart, as ``startup_seconds``.
+        """
+        first, last = F.min("ended_at"), F.max("ended_at")
+        startup = clock.micros_between(clock.instant(self.start_time), first)
+        # The mock call's clock ticks in milliseconds, and the last tick counts in full.
+        elapsed = clock.micros_between(first, last) + clock.MILLISECOND
         return (
-            self.lines.read()
+            self.calls.read()
             .groupBy("lane")
-            .agg(F.count("*").alias("records"), seconds.alias("elapsed_seconds"))
-            .withColumn("records_per_second", F.try_divide("records", "elapsed_seconds"))
+            .agg(
+                F.count("*").alias("records"),
+                (startup / clock.SECOND).alias("startup_seconds"),
+                (elapsed / clock.SECOND).alias("elapsed_seconds"),
+            )
+            .withColumn("records_per_second", F.col("records") / F.col("elapsed_seconds"))
         )
+
+
+def _mock_response_bytes() -> Column:
+    return F.octet_length(lines.mock_response()).alias("response_bytes")

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from logweir.functions import clock
 from logweir.functions.records import byte_count, has_timestamp
 from logweir.operators.joins import lookup
-from logweir.schemas import PARTITION, PARTITION_FIELDS
+from logweir.schemas import PARTITION, PARTITION_FIELDS, POSITION
 from logweir.sources.base import Source
-from logweir.streaming.job import AppendingJob, Job
+from logweir.streaming.job import AppendingJob, Job, keyed_state_settings
+
+# Spark's watermark starts in 1970, so times are moved on by whole days until none is earlier.
+_SHIFT = 720_000 * clock.DAY
 
 
 class WatermarkJob(Job):
@@ -56,29 +59,43 @@ class WatermarkJob(Job):
 
 
 class ClosedWindowsJob(AppendingJob):
-    """Writes the rows and bytes of each minute once, when the watermark has passed that minute.
+    """Writes the records and bytes of each minute once, when the watermark has passed that minute.
 
-    This is for readers that cannot take a figure back, and its state stays small however long it
-    runs. The price is that a row whose minute is closed no longer counts; ``ThroughputJob`` counts
-    every row. The watermark is the latest timestamp of the batches so far, less ``delay_seconds``.
+    This is for readers that cannot take a figure back, and it keeps state for open minutes only.
+    The price is that a record whose minute is closed no longer counts; ``ThroughputJob`` counts
+    every one. The watermark is the latest timestamp of the batches so far, less ``delay_seconds``,
+    and ``closed_after`` is the source's number for the batch after which a minute was written.
     """
 
     name = "closed-windows"
-    schema = "topic string, minute_start timestamp, rows_delivered bigint, value_bytes bigint"
+    schema = (
+        "topic string, minute_start timestamp, records bigint, value_bytes bigint, "
+        "closed_after bigint"
+    )
     once_each = False
 
     def __init__(self, source: Source, folder: str, delay_seconds: int = 0):
         super().__init__(source, folder)
         self.delay_seconds = delay_seconds
+        self.sql_settings = keyed_state_settings(self.spark)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(has_timestamp()).select(
+            *POSITION, "record_ts", byte_count("record_value").alias("value_bytes")
+        )
+
+    def with_state(self, stream: DataFrame) -> DataFrame:
+        """The first aggregation merges the copies of a record, the second totals the minute."""
         return (
-            stream.where(has_timestamp())
-            .withWatermark("record_ts", f"{self.delay_seconds} seconds")
-            .groupBy("topic", F.window("record_ts", "1 minute"))
-            .agg(
-                F.count("*").alias("rows_delivered"),
-                F.sum(byte_count("record_value")).alias("value_bytes"),
-            )
-            .withColumn("minute_start", F.col("window.start"))
+            stream.withColumn("time", clock.shifted("record_ts", _SHIFT))
+            .withWatermark("time", f"{self.delay_seconds} seconds")
+            .groupBy(F.window("time", "1 minute"), *POSITION)
+            .agg(F.max("value_bytes").alias("value_bytes"))
+            .groupBy("window", "topic")
+            .agg(F.count("*").alias("records"), F.sum("value_bytes").alias("value_bytes"))
+            .withColumn("minute_start", clock.shifted("window.start", -_SHIFT))
         )
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        closed_after = F.lit(self.source.batch_number(batch_id)).cast("bigint")
+        self.table.write(rows.withColumn("closed_after", closed_after), batch_id)

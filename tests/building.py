@@ -80,7 +80,7 @@ class Feed(Export):
 
     def __init__(self, spark, path: Path, *batches, schema=RECORD_SCHEMA, identity=POSITION):
         path.mkdir(parents=True)
-        super().__init__(spark, str(path), schema, identity, batch_bytes=1)
+        super().__init__(spark, str(path), schema, identity, batch_bytes=1, is_ordered=True)
         self.add(*batches)
 
     def add(self, *batches: Iterable[tuple]) -> None:

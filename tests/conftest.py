@@ -5,7 +5,7 @@ import pytest
 
 from logweir.operators import joins, slices
 from logweir.session import CHECKPOINT_DIR, build_session
-from logweir.sinks.tables import MergedTable
+from logweir.streaming import deliveries
 from tests.building import write_tables
 from tests.odd_tables import odd_tables
 
@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,4 +60,4 @@ def as_at_scale(monkeypatch):
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(slices, "SAMPLED_PER_SLICE", 3)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(MergedTable, "SMALL_BYTES", 0)
+    monkeypatch.setattr(deliveries, "_is_best_left_in_place", lambda batch: True)

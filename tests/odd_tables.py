@@ -55,6 +55,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "metric_samples": _with_repeats(pick, _samples(pick)),
         "stdout_lines": _with_repeats(pick, _printed(pick)),
+        "collected_lines": _with_repeats(pick, _collected(pick)),
+        "batch_starts": _batch_starts(pick, records + tests),
     }
 
 
@@ -113,6 +115,23 @@ def _commits(pick: random.Random, records: list[Record]) -> list[tuple]:
     ]
 
 
+def _batch_starts(pick: random.Random, records: list[Record]) -> list[tuple]:
+    """Starts that need not rise with their batches, of which some are missing or past the end."""
+    starts = {(*found[:2], pick.choice([1, 4])): found[2] for found in pick.sample(records, 20)}
+    return [(*batch, start) for batch, start in starts.items()] + [("input-topic", 0, 7, 2**50)]
+
+
+def _collected(pick: random.Random) -> list[tuple]:
+    envelope = "KafkaInput{headers=[], key='k', value='%s', partition=1, offset=2}"
+    forms = [f"Saving to database: {envelope}.", "Transformation: %s.", "REST call: %s."] * 5
+    values = ["ping"] * 8 + ["Ping", "ping.", "", "a\rb", "REST call: ping."]
+    return [
+        (attempt_id, line_no, pick.choice([*forms, "REST call: %s"]) % pick.choice(values))
+        for attempt_id in (1, 900)
+        for line_no in range(1, 120)
+    ]
+
+
 def _stored_records(pick: random.Random, records: list[Record]) -> list[tuple]:
     def stored(raw):
         text = (raw or b"").decode(errors="replace")

@@ -1,16 +1,21 @@
 """A job that gets its input in pieces, and has to redo one, gives what one big batch gives."""
 
+from datetime import timedelta
+
 import pytest
 
 from logweir.plans import calls, running
 from logweir.plans.catalog import QUERIES
 from logweir.schemas import TABLE_SCHEMAS
-from logweir.sources.exports import Export, Replay
+from logweir.sources.exports import Export
+from logweir.sources.stepped import Stepped
+from logweir.streaming.deadlines import DeadlineJob
 from logweir.streaming.drills import Fuse
+from logweir.streaming.in_order import RetryFilterJob
 from logweir.streaming.job import Job
 from logweir.streaming.keyed import LatestValueJob, SessionJob
 from logweir.streaming.watermarks import ClosedWindowsJob
-from tests.building import NO_RESTARTS, QUICK_RESTARTS, START, Feed, at, record
+from tests.building import NO_RESTARTS, QUICK_RESTARTS, START, Feed, at, frame, record, write_tables
 from tests.comparing import assert_same, rows_of, run_sql
 
 STATEFUL_QUERIES = [
@@ -42,12 +47,10 @@ def in_pieces(odd, tmp_path, monkeypatch):
             schema = TABLE_SCHEMAS[name]
             return cls(spark, tmp_path / name, *pieces, schema=schema, identity=identity)
 
-        def size_in_bytes(self):
-            return 3 * self.batch_bytes
-
-        def in_offset_order(self, folder):
-            return Replay.stage(self, folder)
+        def in_offset_order(self, folder, min_steps=3):
+            return Stepped(Export(self.spark, self.path), folder, min_steps)
 
+    monkeypatch.setattr(running, "Stepped", Pieces.in_offset_order)
     for module in (running, calls):
         monkeypatch.setattr(module, "Export", Pieces)
 
@@ -95,4 +98,50 @@ def test_a_minute_is_written_once_when_the_watermark_has_passed_it(spark, tmp_pa
     batches = ([record(second, ts=at(seconds=second)) for second in batch] for batch in seconds)
     job = ClosedWindowsJob(Feed(spark, tmp_path / "feed", *batches), folder, delay_seconds=30)
     job.run(restart_policy=NO_RESTARTS)
-    assert rows_of(job.table.read()) == [("t", START, 2, 2), ("t", at(minutes=1), 2, 2)]
+    totals = job.result().drop("closed_after")
+    assert rows_of(totals) == [("t", START, 2, 2), ("t", at(minutes=1), 2, 2)]
+
+
+def test_a_closed_minute_takes_nothing_from_the_very_next_batch(spark, tmp_path):
+    long_ago = at(days=-30_000)
+    seconds = {1: 59, 2: 60, 3: 0, 4: 119, 5: 120}
+    records = [record(n, ts=long_ago + timedelta(seconds=second)) for n, second in seconds.items()]
+    starts = [("t", 0, 2, 3), ("t", 0, 5, 5)]
+    data_dir = write_tables(tmp_path, input_records=records * 2, batch_starts=starts)
+    assert rows_of(QUERIES["closed_window_counts"].run(spark, data_dir)) == [
+        ("t", long_ago, 1, 1, 0),
+        ("t", long_ago + timedelta(minutes=1), 2, 2, 5),
+    ]
+
+
+def test_dropping_retries_reads_no_history_however_old_the_message(spark, tmp_path, folder):
+    def message(offset, number):
+        return record(offset, headers=[("message-id", b"%d" % number)])
+
+    batches = ([message(2 * n, n), message(2 * n + 1, 0)] for n in range(20))
+    job = RetryFilterJob(Feed(spark, tmp_path / "feed", *batches, identity=()), folder)
+    job.sql_settings |= {"spark.sql.shuffle.partitions": "1"}
+    job.passed.read = None
+    job.run(restart_policy=NO_RESTARTS)
+    work = [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in job.query.recentProgress]
+    assert len(work) == 20 and len(set(work[1:])) == 1
+    passed = rows_of(spark.read.parquet(job.passed.path), "record_offset")
+    assert passed == [(2 * n,) for n in range(20)]
+
+
+def test_matching_deadlines_reads_only_the_batches_that_overlap(spark, folder):
+    job = DeadlineJob(Export(spark, "records"), Export(spark, "calls"), folder)
+    read, batches_read = job.events.read_at_least, []
+    job.events.read_at_least = lambda ids: batches_read.append(sorted(ids)) or read(ids)
+
+    def process(batch_id, records, called):
+        events = [("t", 0, offset, START, None, None) for offset in records]
+        events += [("t", 0, offset, None, START, offset) for offset in called]
+        job.process(frame(spark, events, job.events.schema.toDDL()).coalesce(1), batch_id)
+
+    for n in range(20):
+        process(n, records=[2 * n, 2 * n + 1], called=[2 * n - 1])
+    process(20, records=[], called=[4])
+    assert batches_read == [[], *([n] for n in range(19)), [2]]
+    on_time = rows_of(job.result().where("on_time"), "record_offset")
+    assert on_time == sorted([(4,), *zip(range(1, 39, 2))])

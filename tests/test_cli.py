@@ -10,6 +10,7 @@ import pytest
 from logweir import cli
 from logweir.launch import JOBS
 from logweir.plans.catalog import QUERIES
+from logweir.sinks.tables import BatchTable
 from logweir.streaming.job import Job, RestartPolicy
 from tests.building import START, call, record, write_tables
 from tests.comparing import rows_of
@@ -84,11 +85,27 @@ def test_the_main_jobs_follow_their_topic_under_their_own_restart_policy(run, st
     assert staged_options == [5.0, RestartPolicy(3, 30.0)]
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_every_job_can_be_set_up_from_settings(run, started, data_dir, folder, job):
+@pytest.mark.parametrize("job", [job for job in JOBS if job != "merge-files"])
+def test_every_job_runs_from_its_settings(run, data_dir, folder, job):
     store = "stored_records" if job == "merge-store" else "stored_keys"
-    assert run(job, f"-Dstore.path={data_dir}/{store}.parquet") == 0
-    assert started or os.listdir(folder)
+    store_path = f"-Dstore.path={data_dir}/{store}.parquet"
+    assert run(job, "--once", "-Drestart.attempts=0", store_path) == 0
+    assert os.listdir(folder)
+
+
+@pytest.mark.parametrize("job", ["status-report", "resume", "latest-values"])
+def test_reading_a_result_writes_nothing(run, data_dir, folder, job):
+    assert run(job, f"-Dstore.path={data_dir}/stored_keys.parquet", command="result") == 0
+    assert not os.path.exists(folder)
+
+
+def test_the_files_of_any_written_table_can_be_merged(spark, run, folder):
+    table = BatchTable(spark, folder, "id bigint")
+    for batch_id in range(3):
+        table.write(spark.range(2), batch_id)
+    assert run("merge-files", f"-Dtable.path={folder}") == 0
+    assert [part.folder for part in table.parts()] == ["batch=0..1", "batch=2"]
+    assert table.read().count() == 6
 
 
 @pytest.mark.parametrize(

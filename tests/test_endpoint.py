@@ -9,6 +9,7 @@ import pytest
 from logweir.errors import SettingsError
 from logweir.schemas import POSITION_FIELDS
 from logweir.session import session_settings
+from logweir.sinks import endpoint
 from logweir.sinks.endpoint import RetryPolicy, ScriptedClient, call_endpoint
 from logweir.sinks.http import HttpClient
 from tests.building import LoggingClient, frame
@@ -82,3 +83,13 @@ def test_the_http_client_takes_only_http_urls():
     assert (connection.host, connection.port, connection.timeout) == ("endpoint.invalid", 81, 5.0)
     with pytest.raises(SettingsError, match="http://"):
         HttpClient.factory("file:///records")
+
+
+@pytest.mark.parametrize(("waiting_bytes", "order"), [(1 << 20, [1, 2, 3, 0]), (0, [0, 1, 2, 3])])
+def test_a_waiting_retry_holds_up_nothing_while_it_fits(spark, monkeypatch, waiting_bytes, order):
+    monkeypatch.setattr(endpoint, "MAX_WAITING_BYTES", waiting_bytes)
+    rows = [("t", 0, offset, "body", [200 if offset else 503, 200]) for offset in range(4)]
+    requests = frame(spark, rows, f"{POSITION_FIELDS}, body string, script array<int>").coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        settled = call_endpoint(requests, ScriptedClient, RetryPolicy(1, 0.5)).collect()
+    assert [row.record_offset for row in settled] == order

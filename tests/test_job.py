@@ -3,6 +3,7 @@
 import queue
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -10,11 +11,14 @@ from logweir.errors import JobFailed, OutOfOrder, SettingsError
 from logweir.schemas import POSITION
 from logweir.sinks.fanout import discard
 from logweir.sources.base import Combined
+from logweir.sources.exports import Export
+from logweir.streaming import deliveries
 from logweir.streaming.fanout_job import FanOutJob
 from logweir.streaming.job import Job, RestartPolicy
-from logweir.streaming.staged_job import StagedJob
+from logweir.streaming.staged_job import StagedJob, Stages
 from logweir.streaming.status_job import StatusJob
-from tests.building import NO_RESTARTS, QUICK_RESTARTS, Feed, record
+from tests.building import NO_RESTARTS, QUICK_RESTARTS, Feed, frame, record
+from tests.comparing import rows_of
 
 
 class OffsetsJob(Job):
@@ -141,3 +145,52 @@ def test_a_following_job_takes_new_input_until_it_is_stopped(spark, tmp_path, fo
             job.stop()
         running.result(timeout=120)
     assert spark.streams.active == []
+
+
+def test_a_large_export_in_no_order_is_followed_by_one_query(spark, tmp_path, folder):
+    class OrderedJob(OffsetsJob):
+        needs_offset_order = True
+
+    feed = feed_of(spark, tmp_path / "feed", [4, 3], [2, 1])
+    half = sum(file.size for file in feed.files()) // 2 + 1
+    job = OrderedJob(Export(spark, feed.path, batch_bytes=half), folder)
+    assert not Path(folder).exists()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, follow_every=0.1, restart_policy=NO_RESTARTS)
+        try:
+            assert [job.batches.get(timeout=120) for _ in range(2)] == [(0, [1, 2]), (1, [3, 4])]
+            feed.add([record(5), record(1)])
+            assert job.batches.get(timeout=120) == (2, [5])
+            following = job.query.runId
+            feed.add([record(6)])
+            assert (job.batches.get(timeout=120)[1], job.query.runId) == ([6], following)
+        finally:
+            job.stop()
+        running.result(timeout=120)
+    assert len(list(Path(folder, "input", "released").iterdir())) <= 2
+
+
+def test_of_well_spread_payloads_only_the_repeated_ones_are_shuffled(spark, folder, monkeypatch):
+    offsets = [*range(0, 640, 5), 5, 70, *[600] * 4]
+    batch = frame(spark, map(record, offsets)).repartition(spark.sparkContext.defaultParallelism)
+    shuffled, distinct = [], type(batch).distinct
+
+    def note_and_merge(rows):
+        shuffled.extend(offset for (offset,) in rows_of(rows, "record_offset"))
+        return distinct(rows)
+
+    monkeypatch.setattr(type(batch), "distinct", note_and_merge)
+    with deliveries.first_deliveries(batch, 0, Export(spark, "unused"), folder) as rows:
+        assert rows_of(rows) == rows_of(frame(spark, map(record, set(offsets))))
+    assert {offset for offset in shuffled if offset // 64 != 600 // 64} == {5, 70}
+
+
+def test_work_is_labelled_by_job_and_step(spark, tmp_path, folder):
+    labels = []
+
+    def note_label(rows, batch_id):
+        labels.append(spark.sparkContext.getLocalProperty("spark.job.description"))
+
+    stages = Stages(also_save=(note_label,), audit=(note_label,))
+    StagedJob(feed_of(spark, tmp_path / "feed", [1]), folder, stages).run()
+    assert labels == [f"save-transform-call: {step}, batch 0" for step in ("save", "bookkeeping")]

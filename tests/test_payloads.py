@@ -3,11 +3,15 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from logweir.errors import SettingsError
+from logweir.functions import oversized_json
 from logweir.operators import payloads
+from logweir.plans import contents
 from logweir.session import session_settings
-from tests.building import frame
+from tests.building import START, frame, record, write_tables
 from tests.comparing import rows_of
 
 # All made up for the test, most of them broken on purpose.
@@ -22,6 +26,7 @@ FIELD_VALUES = [
     *("0." + "3" * 45, "123456789.123456789", '"1"', '""', '"\\n\\u00e9\\ud83d\\ude00\\u0000"'),
     *('"raw\nbreak"', '"\\x"', "true", "null", "[]", '[1,null,[2],{"b":3}]', '"[1]"', '{"b":1}'),
 ]
+SCRAPS = [*"{}[],: 1-.e", '"a"', '"a":', "null", "0"]
 TEXTS = WHOLE_TEXTS + ['{"a":%s}' % value for value in FIELD_VALUES]
 
 
@@ -61,3 +66,58 @@ def test_states_and_fields_agree_with_python(spark):
 def test_parsing_refuses_a_session_that_would_reject_repeated_names(spark):
     with pytest.raises(SettingsError, match="allowDuplicateKeys"):
         payloads.parse_payloads(frame(spark, [("{}",)], "value_text string"))
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=9).map("".join))
+def test_shrinking_accepts_what_python_accepts_and_keeps_it(text):
+    is_valid = parsed_by_python(text)[0] != "malformed"
+    assert oversized_json.shrink(text) == (text.replace(" ", "") + ",{}" if is_valid else None)
+
+
+def test_shrinking_is_as_strict_as_python_on_the_awkward_texts():
+    for text in TEXTS[1:]:
+        assert (oversized_json.shrink(text) is None) == (parsed_by_python(text)[0] == "malformed")
+
+
+def test_valid_json_counts_beyond_the_limits_of_sparks_parser(spark, tmp_path):
+    long_name, deep = "n" * 60_000, "[" * 1100 + "]" * 1100
+    texts = [
+        '{"id":1,"amount":0.25%s}' % ("0" * 1200),
+        '{"id":2,"%s":true,"type":"t"}' % long_name,
+        '{"id":%s,"tags":[%s,1]}' % ("3" * 1200, deep),
+        deep,
+        deep + "]",
+        '{"\\ud800":1,"\\ud801":2}',
+    ]
+    records = [record(offset, text.encode()) for offset, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, input_records=records)
+
+    fields = contents.payload_json_fields(spark, data_dir)
+    assert rows_of(fields, "record_offset", "parse_state", "payload_id", "amount", "tag_count") == [
+        (0, "object", 1, 0.25, None),
+        (1, "object", 2, None, None),
+        (2, "object", None, None, 2),
+        (3, "other", None, None, None),
+        (4, "malformed", None, None, None),
+        (5, "object", None, None, None),
+    ]
+    profile = contents.payload_field_profile(spark, data_dir)
+    assert rows_of(profile, "field_name", "json_type", "records", "share") == [
+        ("?", "number", 1, 0.25),
+        ("amount", "number", 1, 0.25),
+        ("id", "number", 3, 0.75),
+        (long_name, "boolean", 1, 0.25),
+        ("tags", "array", 1, 0.25),
+        ("type", "string", 1, 0.25),
+    ]
+    totals = contents.payload_totals_hourly(spark, data_dir)
+    assert rows_of(totals) == [(START, "(none)", 3, 1, 0.25), (START, "t", 1, 0, None)]
+
+
+def test_texts_that_spark_accepts_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(oversized_json, "shrink", lambda text: 1 / 0)
+    texts = frame(spark, [('{"a":"%s"}' % ("x" * 5000),), ("{short",)], "value_text string")
+    with session_settings(spark, payloads.JSON_SETTINGS):
+        states = rows_of(payloads.parse_payloads(texts), "parse_state")
+    assert states == [("malformed",), ("object",)]

@@ -1,5 +1,8 @@
 """Each named query against the SQL that states its result."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 
 from logweir.plans.catalog import QUERIES
@@ -16,6 +19,7 @@ WITH_PATHS_FOR_SCALE = [
     "consumer_backlog_history",
     "counter_rate_windows",
     "key_partition_drift",
+    "late_records",
     "offset_gap_ranges",
     "peak_calls_in_flight",
     "rest_call_outcomes",
@@ -23,16 +27,27 @@ WITH_PATHS_FOR_SCALE = [
     "restart_repeated_saves",
     "running_count_by_key",
     "running_count_by_partition",
+    "save_transform_call_job",
+    "stage_line_order",
     "status_report_backfill",
     "strict_decode_halt",
 ]
 
 
 def check(spark, name, data_dir):
-    result = QUERIES[name].run(spark, str(data_dir))
+    """Also looks at the plan of everything that the query writes, which is where its work is."""
+    frame_class, plans = type(spark.range(0)), []
+    write = frame_class.write.fget
+
+    def note_plan_and_write(rows):
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    with patch.object(frame_class, "write", property(note_plan_and_write)):
+        result = QUERIES[name].run(spark, str(data_dir))
     assert_same(result, run_sql(QUERIES[name].sql, data_dir))
-    plan = plan_of(result)
-    assert not [step for step in ("Cartesian", "NestedLoopJoin", "EvalPython") if step in plan]
+    for plan in (*plans, plan_of(result)):
+        assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -51,7 +66,9 @@ def test_on_the_paths_for_large_tables(spark, odd_dir, as_at_scale, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["archive_topic", "lane_counter_and_gauge", "lane_load_skew", "rescale_restart"]
+    "name",
+    ["archive_topic", "lane_counter_and_gauge", "lane_load_skew", "rescale_restart"]
+    + ["closed_window_counts", "named_step_counts", "staged_job_commits", "status_print_sink"],
 )
 def test_on_empty_tables(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path))

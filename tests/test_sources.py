@@ -1,6 +1,9 @@
 """The Kafka source and exports. Brokers and credentials are made up for the tests."""
 
+import json
+import os
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import datasource
@@ -12,7 +15,8 @@ from logweir.schemas import PARTITION
 from logweir.session import session_settings
 from logweir.settings import SOURCE_DEFAULTS, Settings
 from logweir.sources import kafka
-from logweir.sources.exports import MAX_STEPS_WITHOUT_SHUFFLE, Export, Replay
+from logweir.sources.exports import BATCH_BYTES_PER_CORE, Export
+from logweir.sources.stepped import MAX_STEPS_WITHOUT_SHUFFLE, Stepped
 from tests.building import START, Feed, frame, record
 from tests.comparing import assert_same, plan_of, rows_of
 
@@ -72,12 +76,18 @@ def stand_in_connector(spark, monkeypatch):
     monkeypatch.setattr(kafka, "CONNECTOR", StandInConnector.name())
 
 
-def test_a_secured_subscription_starts_at_the_earliest_offsets():
-    assert kafka.reader_options(Settings(SOURCE_DEFAULTS, BROKER)) == {
+def options_for(given=None):
+    return kafka.reader_options(Settings(SOURCE_DEFAULTS, BROKER, given or {}), cores=100)
+
+
+def test_a_secured_subscription_starts_at_the_earliest_offsets_in_bounded_split_batches():
+    assert options_for() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "input-topic",
         "startingOffsets": "earliest",
         "includeHeaders": "true",
+        "maxOffsetsPerTrigger": "25000000",
+        "minPartitions": "200",
         "kafka.group.id": "my-group",
         "kafka.security.protocol": "SASL_PLAINTEXT",
         "kafka.sasl.mechanism": "PLAIN",
@@ -88,19 +98,19 @@ def test_a_secured_subscription_starts_at_the_earliest_offsets():
 
 def test_consumer_properties_pass_through_but_named_settings_win():
     given = {"kafka.group.id": "other", "kafka.max.poll.records": "9", "batch.max.records": "50"}
-    options = kafka.reader_options(Settings(SOURCE_DEFAULTS, BROKER, given))
+    options = options_for(given)
     assert options["kafka.group.id"] == "my-group"
     assert (options["kafka.max.poll.records"], options["maxOffsetsPerTrigger"]) == ("9", "50")
 
 
 def test_a_subscription_can_start_at_a_time():
-    options = kafka.reader_options(Settings(BROKER, {"topic": "t", "starting.time": "1970-01-02"}))
+    options = options_for({"starting.time": "1970-01-02"})
     assert options["startingTimestamp"] == "86400000"
 
 
 def test_sasl_without_credentials_is_refused():
     with pytest.raises(SettingsError, match="SASL needs"):
-        kafka.reader_options(Settings(SOURCE_DEFAULTS, BROKER, {"sasl.password": ""}))
+        options_for({"sasl.password": ""})
 
 
 def test_a_topic_is_read_as_raw_records_and_hides_its_credentials(spark, stand_in_connector):
@@ -113,23 +123,78 @@ def test_a_topic_is_read_as_raw_records_and_hides_its_credentials(spark, stand_i
 
 def test_a_subscription_lands_the_topic_of_the_configured_broker(spark, stand_in_connector):
     with session_settings(spark, {f"spark.logweir.{name}": BROKER[name] for name in BROKER}):
-        assert rows_of(secured_broker_subscribe(spark, "unused")) == [("input-topic", 3, 1, 7, 8)]
+        ((*landed, subscription),) = rows_of(secured_broker_subscribe(spark, "unused"))
+    assert landed == ["input-topic", 3, 1, 7, 8, "broker"]
+    assert "broker.invalid" in subscription and "made" not in subscription
+
+
+def test_without_a_broker_the_subscription_is_built_and_the_export_is_landed(spark, odd, odd_dir):
+    landed = rows_of(secured_broker_subscribe(spark, odd_dir))
+    for *partition, rows, first, following, kind, subscription in landed:
+        own = [row.record_offset for row in odd["input_records"] if list(row[:2]) == partition]
+        assert (rows, first, following, kind) == (len(own), min(own), max(own) + 1, "export")
+        assert "'my-group'" in subscription and "'kafka.sasl.jaas.config': '***'" in subscription
+    assert sum(row[2] for row in landed) == len(odd["input_records"])
+
+
+def test_a_broker_is_told_where_to_start_in_every_partition(spark):
+    topic = kafka.KafkaTopic(spark, Settings(BROKER, {"topic": "t", "topic.partitions": "3"}))
+    topic.seek({("t", 1): 70, ("other", 0): 5})
+    assert json.dumps({"t": {"0": -2, "1": 70, "2": -2}}) in repr(topic)
+
+
+def test_the_batch_of_an_export_follows_the_cores_alone(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        per_core = Export(spark, "unused").batch_bytes / spark.sparkContext.defaultParallelism
+    assert per_core == BATCH_BYTES_PER_CORE
+
+
+def staged(source, prepare=lambda rows: rows):
+    """The rows of each step that waits."""
+    return [source.spark.read.parquet(path) for path in source.stage(prepare).values()]
+
+
+def offsets_by_step(source):
+    return [[offset for (offset,) in rows_of(step, "record_offset")] for step in staged(source)]
 
 
 @pytest.mark.parametrize("steps", [3, MAX_STEPS_WITHOUT_SHUFFLE + 1])
-def test_a_replay_has_every_row_and_rising_offsets(spark, odd_dir, folder, steps):
+def test_steps_have_every_row_and_rising_offsets(spark, odd_dir, folder, steps):
     export = Export.of_table(spark, odd_dir, "input_records")
-    staged = spark.read.parquet(Replay.stage(export, folder, steps).folder)
-    assert_same(staged.drop("step"), export.read())
-    spans = staged.groupBy(*PARTITION, "step").agg(F.min("record_offset"), F.max("record_offset"))
+    assert len(staged(Stepped(export, folder, steps))) == steps
+    rows = spark.read.option("basePath", f"{folder}/arrival=0").parquet(f"{folder}/*/step=*")
+    assert_same(rows.drop("step"), export.read())
+    spans = rows.groupBy(*PARTITION, "step").agg(F.min("record_offset"), F.max("record_offset"))
     for earlier, later in pairwise(rows_of(spans)):
         assert earlier[:2] != later[:2] or earlier[-1] < later[-2]
 
 
-def test_an_export_is_staged_again_only_when_it_has_grown(spark, tmp_path, folder):
+def test_steps_have_equal_bytes_despite_a_wide_gap_and_large_values(spark, tmp_path, folder):
+    records = [record(n, b"x" * (4000 if n < 200 else 100)) for n in [*range(3000), 2**50]]
+    feed = Feed(spark, tmp_path / "feed", records)
+    steps = staged(Stepped(Export(spark, feed.path), folder, 5))
+    sizes = [sum(len(value) + 64 for (value,) in rows_of(step, "record_value")) for step in steps]
+    assert len(sizes) == 5 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_only_what_the_job_needs_is_staged(spark, tmp_path, folder):
+    source = Export(spark, Feed(spark, tmp_path / "feed", [record(1), record(2)]).path)
+    (step,) = staged(Stepped(source, folder), lambda rows: rows.select("record_offset").limit(1))
+    assert rows_of(step) == [(1,)]
+
+
+def test_only_new_and_replaced_files_are_staged(spark, tmp_path, folder):
     feed = Feed(spark, tmp_path / "feed", [record(1), record(2)])
     export = Export(spark, feed.path)
-    first = Replay.stage(export, folder)
-    assert Replay.stage(export, folder).folder == first.folder
-    feed.add([record(3)])
-    assert spark.read.parquet(Replay.stage(export, folder).folder).count() == 3
+    assert offsets_by_step(Stepped(export, folder)) == [[1, 2]]
+    assert offsets_by_step(Stepped(export, folder)) == [[1, 2]]
+
+    first_file, size = Path(feed.path, "0.parquet"), export.files()[0].size
+    first_file.unlink()
+    feed.add([record(3), record(4)])
+    os.utime(first_file)
+    assert export.files()[0].size == size
+    assert offsets_by_step(Stepped(export, folder)) == [[1, 2], [3, 4]]
+
+    feed.add([record(5)])
+    assert offsets_by_step(Stepped(export, folder)) == [[1, 2], [3, 4], [5]]

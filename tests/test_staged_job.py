@@ -3,16 +3,21 @@
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from logweir.batch import sending
 from logweir.errors import JobFailed, PoisonRecord, SettingsError
-from logweir.reports.consumers import resume_offsets
-from logweir.schemas import COMMIT_SCHEMA
+from logweir.operators.offsets import at_or_above
+from logweir.reports.consumers import lag, resume_offsets
+from logweir.schemas import COMMIT_SCHEMA, TABLE_SCHEMAS
+from logweir.session import session_settings
+from logweir.sinks.endpoint import Client, Replies, RetryPolicy
 from logweir.streaming.drills import Fuse
 from logweir.streaming.staged_job import SeekingJob, StagedJob, Stages
 from tests.building import NO_RESTARTS, QUICK_RESTARTS, START, Feed, LoggingClient, frame, record
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 class DyingClient(LoggingClient):
@@ -110,5 +115,47 @@ def test_a_resumed_group_sends_only_the_rest_and_commits_the_end(spark, tmp_path
         job = SeekingJob(feed, folder, starts, "group", stages)
         job.run(restart_policy=NO_RESTARTS)
     assert LoggingClient.offsets_sent(tmp_path) == offsets_in(job.responses) == [2, 5]
-    next_starts = resume_offsets(feed.read(), commits.union(job.commits.read()), "group")
+    all_commits = commits.union(job.commits.read().select(commits.columns))
+    next_starts = resume_offsets(feed.read(), all_commits, "group")
     assert rows_of(next_starts) == [("t", 0, "commit", 7)]
+
+
+def test_start_offsets_reach_the_scan_and_spare_other_partitions(spark, tmp_path):
+    places = [(topic, number) for topic in "tu" for number in range(-1, 5)]
+    records = [record(n, topic=topic, partition=number) for topic, number in places for n in (1, 2)]
+    starts = {("t", 0): 2, ("t", 1): 3, ("t", 3): 1, ("u", 2): 2}
+    rest = Feed(spark, tmp_path / "feed", records).read().where(at_or_above(starts))
+    assert rows_of(rest) == sorted(row for row in records if row[2] >= starts.get(row[:2], 0))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        assert "GreaterThanOrEqual(record_offset,3)" in plan_of(rest.select("*"))
+
+
+def test_the_commits_of_the_plain_job_give_its_lag_and_a_start(spark, tmp_path, folder):
+    feed = Feed(spark, tmp_path / "feed", [record(1), record(4, None)], [record(5), record(6)])
+    job = StagedJob(feed, folder, Stages(audit=(Fuse(1, "before its commit"),)), group_id="group")
+    with pytest.raises(JobFailed):
+        job.run(restart_policy=NO_RESTARTS)
+
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(job.commits.path)
+    partitions = frame(spark, [("t", 0, 0, "broker")], TABLE_SCHEMAS["topic_partitions"])
+    behind = lag(commits, feed.read(), partitions)
+    assert rows_of(behind) == [("group", "t", 0, 5, 7, 2, 2, "behind")]
+    assert rows_of(resume_offsets(feed.read(), commits, "group")) == [("t", 0, "commit", 5)]
+
+
+class StatusClient(Client):
+    """Answers each request with the status that its body names."""
+
+    def send(self, requests, attempt):
+        return Replies(requests["body"].cast(pa.int32()), requests["body"])
+
+
+def test_what_the_job_could_not_deliver_can_be_redriven(spark, tmp_path, folder):
+    feed = Feed(spark, tmp_path / "feed", [record(n, b"%d" % n) for n in (200, 400, 503)])
+    job = StagedJob(feed, folder, Stages(client=StatusClient, retry=RetryPolicy(1, 0.0)))
+    job.run(restart_policy=NO_RESTARTS)
+    assert rows_of(job.undelivered(), "record_offset", "calls") == [(400, 1), (503, 2)]
+
+    call_log = spark.read.schema(TABLE_SCHEMAS["rest_calls"]).parquet(job.responses.path)
+    unsent = sending.still_unsent(sending.requests_for(feed.read()), call_log)
+    assert rows_of(unsent, "record_offset", "reason") == [(503, "gave_up")]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from itertools import pairwise
 from math import fmod
 
@@ -9,15 +10,26 @@ import pytest
 
 from logweir.errors import SettingsError
 from logweir.functions import lines
-from logweir.plans.status import status_report_job, wall_clock_throughput_run
+from logweir.plans.status import endpoint_load_test, status_report_job, wall_clock_throughput_run
 from logweir.reports.stdout import status_lines
 from logweir.schemas import POSITION
 from logweir.sinks.tables import BatchTable
-from logweir.sources.exports import Export, Replay
+from logweir.sources.exports import Export
+from logweir.sources.stepped import Stepped
 from logweir.streaming.drills import Fuse
 from logweir.streaming.metrics import LaneMetrics
 from logweir.streaming.status_job import StatusJob
-from tests.building import NO_RESTARTS, QUICK_RESTARTS, START, Feed, at, frame, record
+from tests.building import (
+    NO_RESTARTS,
+    QUICK_RESTARTS,
+    START,
+    Feed,
+    LoggingClient,
+    at,
+    frame,
+    record,
+    write_tables,
+)
 from tests.comparing import rows_of
 
 
@@ -48,7 +60,7 @@ def test_each_record_with_a_value_gets_its_line(spark, odd, odd_dir):
 
 
 def test_counts_go_on_across_slices_batches_and_a_failure(spark, odd, odd_dir, folder, as_at_scale):
-    source = Replay.stage(Export.of_table(spark, odd_dir, "input_records"), f"{folder}/input", 2)
+    source = Stepped(Export.of_table(spark, odd_dir, "input_records"), f"{folder}/input", 2)
     job = StatusJob(source, folder, START, sinks=[Fuse(1, "after its lines")])
     job.run(restart_policy=QUICK_RESTARTS)
     assert job.restarts == 1
@@ -92,6 +104,29 @@ def test_a_run_by_the_real_clock_measures_each_lane(spark, odd, odd_dir):
     took = (datetime.now(UTC) - started).total_seconds()
     valued = (row for row in set(odd["test_records"]) if row.record_value is not None)
     assert dict(rate[:2] for rate in rates) == Counter(row.partition_no % 2 for row in valued)
-    for _, records, seconds, per_second in rates:
-        assert 0 < seconds < took
+    for _, records, startup, seconds, per_second in rates:
+        assert 0 < startup < startup + seconds < took
         assert per_second == records / seconds
+
+
+def test_a_load_test_times_every_call_and_survives_failed_ones(spark, tmp_path):
+    slow = "é" * 1001
+    records = [record(1, b" a\xff", headers=[("h", None)]), record(2, b""), record(3, None)]
+    records += [record(4, slow.encode(), partition=1)] * 2
+    found = rows_of(endpoint_load_test(spark, write_tables(tmp_path, test_records=records)))
+    assert [row[1:-1] for row in found] == [
+        (0, 1, 0, True, "0:1:1: a\ufffd"),
+        (0, 2, 0, False, None),
+        (1, 4, 1, True, f"1:4:0:{slow}"),
+    ]
+    assert min(row[-1] for row in found) >= 0 and found[-1][-1] >= 1000
+
+
+def test_a_client_is_called_once_per_record_although_a_batch_is_replayed(spark, tmp_path, folder):
+    feed = Feed(spark, tmp_path / "feed", [record(1), record(1), record(2, None), record(3)])
+    client, fuse = partial(LoggingClient, tmp_path), Fuse(0, "after its lines")
+    job = StatusJob(feed, folder, START, sinks=[fuse], client=client)
+    job.run(restart_policy=QUICK_RESTARTS)
+    assert (LoggingClient.clients(tmp_path), LoggingClient.offsets_sent(tmp_path)) == (1, [1, 3])
+    assert rows_of(job.calls.read(), "succeeded", "response") == [(True, "v")] * 2
+    check_lines(job.lines.read(), [record(1), record(3)])

@@ -3,9 +3,12 @@
 import os
 from functools import partial
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logweir.batch import rebuilds, sending
+from logweir.plans.staged import merge_small_files
 from logweir.schemas import POSITION, TABLE_SCHEMAS
 from logweir.sinks.endpoint import RetryPolicy, ScriptedClient
 from logweir.sources.exports import Export, read_table
@@ -107,3 +110,39 @@ def test_undelivered_records_get_a_table_of_their_own(spark, folder):
     sending.send_once(sending.with_logged_answers(requests, logged, retry), folder, ScriptedClient)
     undelivered = spark.read.parquet(f"{folder}/undelivered")
     assert rows_of(undelivered, "record_offset", "http_status", "body") == [(2, 413, "v")]
+
+
+class TiringClient(LoggingClient):
+    """Works only until some client has finished its part."""
+
+    def send(self, requests, attempt):
+        if LoggingClient.offsets_sent(self.log_dir):
+            raise ConnectionResetError
+        return super().send(requests, attempt)
+
+
+def test_a_redrive_that_fails_midway_keeps_its_finished_parts(spark, tmp_path, folder, monkeypatch):
+    part_size = 10 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sending, "PART_REQUESTS_PER_CORE", part_size)
+    requests = sending.requests_for(frame(spark, map(record, range(30))))
+    with pytest.raises(PySparkException):
+        sending.send_once(requests, folder, partial(TiringClient, tmp_path))
+    assert 0 < len(LoggingClient.offsets_sent(tmp_path)) < 30
+
+    assert sending.send_once(requests, folder, partial(LoggingClient, tmp_path)).count() == 30
+    assert LoggingClient.offsets_sent(tmp_path) == list(range(30))
+
+
+def test_merging_files_changes_only_their_number(spark, odd, odd_dir):
+    saved = [row for row in set(odd["input_records"]) if None not in row[5:7]]
+    expected = []
+    for partition in sorted({row[:2] for row in saved}):
+        own = [row for row in saved if row[:2] == partition]
+        chars = sum(len(raw.decode(errors="replace")) for row in own for raw in row[5:7])
+        entries = sum(len(row.headers or ()) for row in own)
+        expected.append((*partition, len(own), len(own), chars, entries))
+
+    found = rows_of(merge_small_files(spark, odd_dir))
+    files = {row[0]: row[-1] for row in found}
+    assert files["before"] == files["broken"] > files["merged"] == files["restarted"] == 1
+    assert [row[1:-1] for row in found] == 4 * expected
