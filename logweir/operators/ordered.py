@@ -83,14 +83,16 @@ def running(
     measures: Mapping[str, Measure],
     distinct: bool = False,
     sample_from: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add a column per measure, computed over each group in ascending ``order``.
 
     ``order`` should tell a group's rows apart: rows that tie stay in one slice, in no fixed order.
     With ``distinct``, copies of a row count once. The call counts and samples ``rows`` at once.
     Where they are costly to read, ``sample_from`` names cheaper rows with about the same keys.
+    A rough ``row_count`` saves counting them.
     """
-    cuts = slices.find_cuts(rows if sample_from is None else sample_from, group, order)
+    cuts = slices.find_cuts(rows if sample_from is None else sample_from, group, order, row_count)
     sliced = slices.with_slice(rows, group, order, cuts) if cuts else rows
     if distinct:
         sliced = sliced.distinct()

@@ -33,9 +33,11 @@ def group_hash(group: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *group)
 
 
-def find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[Cut]:
+def find_cuts(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> list[Cut]:
     """Sample ``rows`` for cut points, in ascending order. There are none if no group is large."""
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     wanted = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     slices = min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES)
     if slices < 2:

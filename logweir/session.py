@@ -6,6 +6,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakSet
 
@@ -33,6 +34,7 @@ _CACHE_SETTINGS = {
 }
 
 _contexts_with_package = WeakSet()
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 def build_session(
@@ -100,13 +102,30 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
-def materialized(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
+def materialized(rows: DataFrame, name: str, lasting: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Inside ``temporary_tables``, only a ``lasting`` table outlives the block.
+    """
     folder = new_work_folder(rows.sparkSession, name)
+    if not lasting:
+        _temporary_folders.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the tables that were ``materialized`` in it."""
+    token = _temporary_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            folders.remove(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside a block. Lost blocks are computed again from the lineage."""

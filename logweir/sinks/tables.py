@@ -97,9 +97,11 @@ class BatchTable(_Table):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it is there already."""
-        part = Batches(batch_id, batch_id)
-        if not folders.exists(self.spark, self.folder_of(part)):
-            self._reveal(self._write_hidden(rows), part)
+        if not self.has_batch(batch_id):
+            self._reveal(self._write_hidden(rows), Batches(batch_id, batch_id))
+
+    def has_batch(self, batch_id: int) -> bool:
+        return folders.exists(self.spark, self.folder_of(Batches(batch_id, batch_id)))
 
     def append(self, rows: DataFrame) -> None:
         """Outside a stream, add rows as the next batch."""

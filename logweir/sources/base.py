@@ -34,6 +34,10 @@ class Source(ABC):
     def stream(self, prepare: Prepare) -> DataFrame:
         """The whole source, prepared, as a streaming DataFrame from its earliest rows on."""
 
+    def on_all_cores(self, stream: DataFrame) -> DataFrame:
+        """For costly work on each row: the stream, spread out if it is too small to be split."""
+        return stream
+
     def releases(self, prepare: Prepare) -> Iterator[int]:
         """Release the batches that wait, one at a time. The job handles each before the next."""
         return iter(())

@@ -13,6 +13,8 @@ from logweir.sources.stepped import Stepped
 
 # How much Parquet one micro-batch may hold for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 << 20
+# A file up to this size usually has one row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,6 +88,14 @@ class Export(Source):
         )
         return prepare(self._declared(reader.schema(self.schema).parquet(path)))
 
+    def on_all_cores(self, stream: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small_file = (
+            folders.is_file(self.spark, self.path)
+            and folders.size_in_bytes(self.spark, self.path) <= _ROW_GROUP_BYTES
+        )
+        return stream.repartition(cores, "record_offset") if is_small_file else stream
+
     def in_offset_order(self, folder: str) -> Source:
         return self if self.is_ordered else Stepped(self, folder)
 

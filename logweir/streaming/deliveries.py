@@ -8,7 +8,7 @@ table keeps one bit for each offset that a batch delivered.
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from logweir.errors import OutOfOrder
@@ -21,9 +21,10 @@ from logweir.sources.base import Source
 @contextmanager
 def first_deliveries(
     batch: DataFrame, batch_id: int, source: Source, folder: str, in_order: bool = False
-) -> Iterator[DataFrame]:
+) -> Iterator[tuple[DataFrame, int | None]]:
     """Give the rows of a batch that no batch before it had, each once, cached inside the block.
 
+    With them comes the number of the batch's records, unless it is being replayed.
     With ``in_order``, a new row below an offset of an earlier batch raises ``OutOfOrder``.
     """
     identity, delivered = source.identity, _Delivered(batch, source.identity, folder)
@@ -33,13 +34,13 @@ def first_deliveries(
             return stack.enter_context(cached(rows))
 
         if _is_best_left_in_place(batch):
-            delivered.add(keep(batch), batch_id)
+            count = delivered.add(keep(batch), batch_id)
             marked = offsets.with_mark(batch, delivered.repeated_within(batch_id), identity)
             once_each = marked.where("NOT is_marked").union(marked.where("is_marked").distinct())
             rows = keep(once_each.drop("is_marked"))
         else:
             rows = keep(batch.distinct())
-            delivered.add(rows, batch_id)
+            count = delivered.add(rows, batch_id)
 
         if source.may_repeat() and (overlapping := delivered.batches_overlapping(rows, batch_id)):
             seen = keep(delivered.seen_before(batch_id, overlapping))
@@ -47,7 +48,7 @@ def first_deliveries(
             rows = keep(marked.where("NOT is_marked").drop("is_marked"))
             if in_order and (overlap := delivered.overlap(rows, up_to=batch_id - 1)):
                 raise OutOfOrder(f"records must arrive in offset order, but got {overlap.asDict()}")
-        yield rows
+        yield rows, count
 
 
 def _is_best_left_in_place(batch: DataFrame) -> bool:
@@ -80,14 +81,19 @@ class _Delivered:
         schema = ", ".join([*series_fields, word_fields])
         self._table = BatchTable(rows.sparkSession, folder, schema)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
+    def add(self, rows: DataFrame, batch_id: int) -> int | None:
+        """Note a new batch's offsets, and return how many there are."""
+        if self._table.has_batch(batch_id):
+            return None
         repeated = _maybe_repeated(self._offset).alias("repeated")
         words = offsets.packed(rows, self._identity, repeated)
         if batch_id > 0:
             by_series = self._table.read_batch(batch_id - 1).groupBy(self._series)
             carried = by_series.agg(F.max("last_offset").alias("last_offset"))
             words = words.unionByName(carried, allowMissingColumns=True)
-        self._table.write(words, batch_id)
+        seen = Observation()
+        self._table.write(words.observe(seen, offsets.count_bits("bits").alias("n")), batch_id)
+        return seen.get["n"] or 0
 
     def repeated_within(self, batch_id: int) -> DataFrame:
         """Words whose ``bits`` include every offset that a batch had more than once."""

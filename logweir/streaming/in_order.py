@@ -30,11 +30,12 @@ _BY_OFFSET = ["record_offset"]
 
 
 def _running_on_from(
-    so_far: DataFrame, rows: DataFrame, measures: Mapping[str, ordered.Measure]
+    so_far: DataFrame, rows: DataFrame, measures: Mapping[str, ordered.Measure], count: int | None
 ) -> DataFrame:
     """Running values by offset that go on from a row per partition. Its null offset is first."""
     both = rows.unionByName(so_far, allowMissingColumns=True)
-    return ordered.running(both, PARTITION, _BY_OFFSET, measures).dropna(subset=_BY_OFFSET)
+    running = ordered.running(both, PARTITION, _BY_OFFSET, measures, row_count=count)
+    return running.dropna(subset=_BY_OFFSET)
 
 
 class RunningCountJob(Job):
@@ -64,8 +65,8 @@ class RunningCountJob(Job):
             "record_count": ordered.total("records"),
             "bytes_so_far": ordered.total("value_bytes"),
         }
-        numbered = _running_on_from(self.totals.read(before=batch_id), added, measures)
-        self.numbered.write(numbered, batch_id)
+        so_far = self.totals.read(before=batch_id)
+        self.numbered.write(_running_on_from(so_far, added, measures, self.row_count), batch_id)
         self.totals.write(added, batch_id)
 
     def result(self) -> DataFrame:
@@ -98,7 +99,7 @@ class LateRecordsJob(Job):
         timed = rows.select(*POSITION, F.when(has_timestamp(), F.col("record_ts")).alias("time"))
         measures = {"high_ts": ordered.highest_before("time")}
         late = (
-            _running_on_from(self.highs.read(before=batch_id), timed, measures)
+            _running_on_from(self.highs.read(before=batch_id), timed, measures, self.row_count)
             .withColumn("late_by_us", clock.micros_between("time", "high_ts"))
             .where(F.col("late_by_us") > 0)
         )

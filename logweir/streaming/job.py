@@ -5,7 +5,7 @@ import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from itertools import islice
 
@@ -85,6 +85,8 @@ class Job(ABC):
         # The latest streaming query, for its status and progress.
         self.query: StreamingQuery | None = None
         self.step_counts: StepCounts | None = None
+        # About how many rows ``process`` has been given, if that is known without counting them.
+        self.row_count: int | None = None
         self._batch_failure: Exception | None = None
         self._stop_requested = threading.Event()
 
@@ -144,14 +146,14 @@ class Job(ABC):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Pass a batch on to ``process``, without its redeliveries if the job asks for that."""
-        if not self.once_each:
-            records = nullcontext(batch)
-        elif not self.source.identity:
-            records = cached(batch)
-        else:
-            folder, in_order = f"{self.folder}/delivered", self.needs_offset_order
-            records = first_deliveries(batch, batch_id, self.source, folder, in_order)
-        with records as rows:
+        with ExitStack() as stack:
+            rows, self.row_count = batch, None
+            if self.once_each and self.source.identity:
+                folder, in_order = f"{self.folder}/delivered", self.needs_offset_order
+                deliveries = first_deliveries(batch, batch_id, self.source, folder, in_order)
+                rows, self.row_count = stack.enter_context(deliveries)
+            elif self.once_each:
+                stack.enter_context(cached(batch))
             self.process(rows, batch_id)
             if self.step_counts:
                 self.step_counts.publish(self.name, self.source.batch_number(batch_id), batch_id)
@@ -214,7 +216,7 @@ class Job(ABC):
         try:
             if self.source.is_paced:
                 self._take_releases(max_batches)
-                while follow_every is not None and not self._stop_requested.wait(follow_every):
+                while follow_every is not None and self._is_still_running(after=follow_every):
                     self._take_releases(max_batches)
             elif not self._stop_requested.is_set():
                 self.query.awaitTermination()
@@ -244,9 +246,17 @@ class Job(ABC):
         """Handle what was released before, and then each batch that the source has waiting."""
         releases = islice(self.source.releases(self.prepare), max_batches)
         self.query.processAllAvailable()
-        while not self._stop_requested.is_set() and next(releases, None) is not None:
+        while self._is_still_running() and next(releases, None) is not None:
             self.query.processAllAvailable()
 
+    def _is_still_running(self, after: float = 0) -> bool:
+        if self._stop_requested.wait(after):
+            return False
+        if not self.query.isActive:
+            # This raises the query's failure, if that is what ended it.
+            self.query.awaitTermination()
+        return self.query.isActive
+
     def _handle_and_keep_failure(self, batch: DataFrame, batch_id: int) -> None:
         """Spark passes on only the text of a Python exception, so keep the exception itself."""
         try:

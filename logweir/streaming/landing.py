@@ -125,8 +125,9 @@ class PayloadJob(AppendingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Parse where the records are read, so that only typed fields are shuffled."""
+        texts = self.source.on_all_cores(stream).withColumn("value_text", utf8("record_value"))
         return self.narrow(
-            payloads.parse_payloads(stream.withColumn("value_text", utf8("record_value"))),
+            payloads.parse_payloads(texts),
             *POSITION,
             "parse_state",
             payload_id=payloads.integer_field("id"),

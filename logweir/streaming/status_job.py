@@ -110,7 +110,8 @@ class StatusJob(Job):
 
     def _status_lines(self, called: DataFrame, batch_id: int) -> DataFrame:
         count_before = F.get(F.lit(self.metrics.totals_before(batch_id)), "lane")
-        counted = ordered.running(called, ["lane"], POSITION, {"place": ordered.count()})
+        place = {"place": ordered.count()}
+        counted = ordered.running(called, ["lane"], POSITION, place, row_count=self.row_count)
         counted = counted.withColumn("record_count", count_before + F.col("place")).drop("place")
         prefix = lines.fill(lines.LANE_PREFIX, lane_number=F.col("lane") + 1)
         return with_status_line(counted, self.start_time, self._clock).withColumn(

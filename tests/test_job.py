@@ -12,6 +12,7 @@ from logweir.schemas import POSITION
 from logweir.sinks.fanout import discard
 from logweir.sources.base import Combined
 from logweir.sources.exports import Export
+from logweir.sources.stepped import Stepped
 from logweir.streaming import deliveries
 from logweir.streaming.fanout_job import FanOutJob
 from logweir.streaming.job import Job, RestartPolicy
@@ -180,7 +181,8 @@ def test_of_well_spread_payloads_only_the_repeated_ones_are_shuffled(spark, fold
         return distinct(rows)
 
     monkeypatch.setattr(type(batch), "distinct", note_and_merge)
-    with deliveries.first_deliveries(batch, 0, Export(spark, "unused"), folder) as rows:
+    with deliveries.first_deliveries(batch, 0, Export(spark, "unused"), folder) as (rows, count):
+        assert count == len(set(offsets))
         assert rows_of(rows) == rows_of(frame(spark, map(record, set(offsets))))
     assert {offset for offset in shuffled if offset // 64 != 600 // 64} == {5, 70}
 
@@ -194,3 +196,15 @@ def test_work_is_labelled_by_job_and_step(spark, tmp_path, folder):
     stages = Stages(also_save=(note_label,), audit=(note_label,))
     StagedJob(feed_of(spark, tmp_path / "feed", [1]), folder, stages).run()
     assert labels == [f"save-transform-call: {step}, batch 0" for step in ("save", "bookkeeping")]
+
+
+def test_a_query_that_is_stopped_from_outside_loses_no_waiting_step(spark, tmp_path, folder):
+    export = Export(spark, feed_of(spark, tmp_path / "feed", [1, 2, 3]).path)
+    job = OffsetsJob(Stepped(export, f"{folder}/input", min_steps=3), folder)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, restart_policy=NO_RESTARTS)
+        first = job.batches.get(timeout=120)
+        job.query.stop()
+        running.exception(timeout=120)
+    job.run(restart_policy=NO_RESTARTS)
+    assert dict([first, *job.seen()]) == {0: [1], 1: [2], 2: [3]}

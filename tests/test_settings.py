@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 from logweir.errors import SettingsError
 from logweir.reports.runs import effective_settings
 from logweir.schemas import TABLE_SCHEMAS
-from logweir.session import CHECKPOINT_DIR, new_work_folder, session_settings, shared_folder
+from logweir.session import (
+    CHECKPOINT_DIR,
+    materialized,
+    new_work_folder,
+    session_settings,
+    shared_folder,
+    temporary_tables,
+)
 from logweir.settings import SOURCE_DEFAULTS, Settings, parse_properties
 from tests.building import START, frame
 from tests.comparing import rows_of
@@ -76,3 +83,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_temporary_tables_end_with_their_block_unless_lasting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logweir.session.shared_folder", lambda spark: str(tmp_path))
+    materialized(spark.range(1), "outside")
+    with temporary_tables(spark):
+        result = materialized(materialized(spark.range(3), "step"), "result", lasting=True)
+    kept = sorted(path.name.split("-")[0] for path in tmp_path.glob("*/*"))
+    assert (kept, result.count()) == (["outside", "result"], 3)
