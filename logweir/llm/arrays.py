@@ -118,6 +118,15 @@ def text_runs(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 def text_chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Batches cut into the ``text_runs`` of their column ``text``."""
+    """Batches cut and joined into ``text_runs`` of their column ``text``."""
+    held, held_bytes = [], 0
     for batch in batches:
-        yield from (batch[rows] for rows in text_runs(batch["text"], max_bytes))
+        for part in (batch[rows] for rows in text_runs(batch["text"], max_bytes)):
+            size = len(bytes_of(part["text"])[0]) + ROW_BYTES * len(part)
+            if held and held_bytes + size > max_bytes:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+            held.append(part)
+            held_bytes += size
+    if held:
+        yield pa.concat_batches(held)

@@ -16,6 +16,9 @@ from logweir.session import materialized, ship_package
 # What finds a row again, even if its id is null or repeated.
 ROW_KEY = ("doc_id", "text_hash")
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 1_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -42,16 +45,33 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the executors."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With one allocator, Arrow and numpy reuse what the other has freed. Workers outlive tasks.
+        pa.set_memory_pool(pool := pa.system_memory_pool())
+        yield from function(batches)
+        pool.release_unused()
+
+    _ready_for_python(rows.sparkSession)
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def arrow_function(kind: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
     """``arrow_udf`` for a function that needs this package on the executors."""
-    ship_package(SparkSession.active())
+    _ready_for_python(SparkSession.active())
     return F.arrow_udf(kind)
 
 
+def _ready_for_python(spark: SparkSession) -> None:
+    """Send the package, and keep Arrow batches small unless the session has chosen their size.
+
+    Spark's default of 64 MB is held several times over by each task, all outside the JVM's heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def per_text(
     compute: Callable[[pa.Array], np.ndarray | pa.Array], kind: str, text: Column | str = "text"
 ) -> Column:

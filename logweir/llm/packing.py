@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from logweir.llm import arrays
 from logweir.llm.corpus import ROW_KEY, keyed_texts, map_batches
-from logweir.llm.tokenizing import ID_TYPE, Encoder, Tokens
+from logweir.llm.tokenizing import ID_TYPE, Encoder, Tokens, highest_id
 
 TIERS = (512, 1024, 2048, 4096)
 DEVICES = 8
 POOL_BYTES = 24 << 20
 
-_SEQUENCES_PER_BATCH = 256
+_SEQUENCES_PER_BATCH = 64
 _SEQUENCE_SCHEMA = (
     "sequence_id long, step_id long, device long, context long, ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
@@ -147,16 +147,18 @@ def _balanced(windows: list[list[Piece]], devices: int) -> Iterator[tuple[int, l
 def _encode_pool(
     batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int
 ) -> tuple[int, pa.Array, Tokens] | None:
-    encoder, doc_ids, encoded = Encoder(tokenizer_path), [], []
+    encoder, doc_ids, lengths, ids = Encoder(tokenizer_path), [], [], bytearray()
+    # A pool's ids are most of a task's memory, so they are held as narrow as they can be.
+    narrow = np.min_scalar_type(max(end_id, highest_id(tokenizer_path)))
     for chunk in arrays.text_chunks(batches):
-        pool = chunk["pool"][0].as_py()
+        pool, tokens = chunk["pool"][0].as_py(), encoder.encode(chunk["text"]).ended_by(end_id)
         doc_ids += chunk["doc_id"].to_pylist()
-        encoded.append(encoder.encode(chunk["text"]).ended_by(end_id))
-    if not encoded:
+        lengths += np.diff(tokens.offsets).tolist()
+        ids += tokens.ids.astype(narrow).tobytes()
+    if not doc_ids:
         return None
-    ids = np.concatenate([tokens.ids for tokens in encoded])
-    lengths = np.concatenate([np.diff(tokens.offsets) for tokens in encoded])
-    return pool, pa.array(doc_ids, pa.int64()), Tokens(ids, arrays.offsets_of(lengths))
+    tokens = Tokens(np.frombuffer(ids, narrow), arrays.offsets_of(lengths))
+    return pool, pa.array(doc_ids, pa.int64()), tokens
 
 
 def _sequences(
@@ -175,7 +177,7 @@ def _sequences(
         "offset": id_offsets[:-1] - np.repeat(sequence_offsets[:-1], counts),
     }
     pieces = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    ids = tokens.ids[arrays.ranges(tokens.offsets[doc] + start, length)]
+    ids = tokens.ids[arrays.ranges(tokens.offsets[doc] + start, length)].astype(ID_TYPE)
     columns = {
         "sequence_id": id_base + first + np.arange(len(placements)),
         "step_id": id_base + np.array(steps),

@@ -20,7 +20,7 @@ from logweir import folders
 from logweir.llm import arrays
 from logweir.llm.bit_packing import BLOCK_TOKENS, TokenFile, TokenFileWriter, width_for
 from logweir.llm.corpus import ROW_KEY, keyed_texts, map_batches
-from logweir.llm.tokenizing import Encoder, load_tokenizer
+from logweir.llm.tokenizing import Encoder, highest_id
 
 FILE_TOKENS = 1 << 25
 
@@ -49,7 +49,7 @@ def write_token_files(
     if folders.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
     data_uri = folders.uri(spark, f"{folder}/data")
-    width = width_for(max(end_id, *load_tokenizer(tokenizer_path).get_vocab().values()))
+    width = width_for(max(end_id, highest_id(tokenizer_path)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encoder = TaskContext.get().partitionId(), Encoder(tokenizer_path)

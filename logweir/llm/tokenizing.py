@@ -13,15 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from logweir.errors import SettingsError
 from logweir.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_FRAGMENTS = 400_000
+# About 40 bytes each, or twice that with spans.
+MAX_REMEMBERED_FRAGMENTS = 500_000
 
-_FRAGMENTS_PER_CALL = 2_000
+_FRAGMENTS_PER_CALL = 1_000
+_NO_BYTES = pa.array([], pa.binary())
 # The published split pattern of lower-casing word BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {
@@ -72,6 +75,11 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+@cache
+def highest_id(path: str) -> int:
+    return max(load_tokenizer(path).get_vocab().values())
+
+
 class Encoder:
     """Encodes the chunks of one task. Unknown kinds of tokenizer get each text as one fragment."""
 
@@ -80,7 +88,7 @@ class Encoder:
         self._may_cut = _has_known_borders(path)
         self._with_spans = with_spans
         self._columns = 3 if with_spans else 1
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.table({"fragment": _NO_BYTES, "tokens": _NO_BYTES})
 
     def encode(self, texts: pa.Array) -> Tokens:
         utf8, text_offsets = arrays.bytes_of(texts)
@@ -103,28 +111,37 @@ class Encoder:
 
     def _look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row per token of the distinct fragments, and where each fragment's rows begin."""
-        if not self._may_cut or len(self._known) > MAX_REMEMBERED_FRAGMENTS:
-            self._known.clear()
-        fragments = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, fragments))
-        missing = [place for place, rows in enumerate(found) if rows is None]
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[start : start + _FRAGMENTS_PER_CALL]
-            encoded = self._tokenize([fragments[place].decode() for place in places])
-            for place, rows in zip(places, encoded):
-                found[place] = self._known[fragments[place]] = rows
-        table = np.frombuffer(b"".join(found), ID_TYPE).reshape(-1, self._columns)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return table, arrays.offsets_of(sizes // (ID_TYPE.itemsize * self._columns))
-
-    def _tokenize(self, fragments: list[str]) -> list[bytes]:
+        place = pc.index_in(self._known["fragment"], distinct)
+        known_places = place.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        new = distinct.take(new_places)
+        calls = range(0, len(new), _FRAGMENTS_PER_CALL)
+        encoded = (self._tokenize(new.slice(start, _FRAGMENTS_PER_CALL)) for start in calls)
+        new_tokens = pa.concat_arrays([_NO_BYTES, *encoded])
+        found = [*self._known["tokens"].filter(place.is_valid()).chunks, new_tokens]
+        self._remember(pa.table({"fragment": new, "tokens": new_tokens}))
+
+        _, order = arrays.sorted_with_order(np.concatenate([known_places, new_places]))
+        rows, offsets = arrays.bytes_of(pa.concat_arrays(found).take(order))
+        row_bytes = ID_TYPE.itemsize * self._columns
+        return rows.view(ID_TYPE).reshape(-1, self._columns), offsets // row_bytes
+
+    def _remember(self, new: pa.Table) -> None:
+        """A full memory keeps its older half, which has the common fragments."""
+        if len(self._known) > MAX_REMEMBERED_FRAGMENTS:
+            self._known = self._known[: MAX_REMEMBERED_FRAGMENTS // 2]
+        if self._may_cut and len(new):
+            self._known = pa.concat_tables([self._known, new])
+
+    def _tokenize(self, some: pa.Array) -> pa.Array:
+        fragments = some.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
         rows = np.array(encoding.ids, ID_TYPE)
         if self._with_spans:
             spans = np.fromiter(chain.from_iterable(encoding.offsets), ID_TYPE).reshape(-1, 2)
             rows = np.column_stack([rows, spans]).ravel()
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
-        return arrays.binary_array(rows, offsets * self._columns).to_numpy(False).tolist()
+        return arrays.binary_array(rows, offsets * self._columns)
 
 
 def _is_safe_border(before: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.ndarray:
