@@ -1,20 +1,20 @@
 """Extracts the article of a web page by the ratios of its tag paths.
 
 1. *Aggregate* the length and the punctuation of the text that is not in links, per tag path.
-2. *Fuse* both totals and both ratios per block into one value. Prose has the highest by far.
+2. *Fuse* their totals and their ratios per block and per container into one value. An article has
+   much prose in one container, a menu short blocks, and a comment thread many containers.
 3. *Smooth* the values over the tree of paths, so that a heading, a list or a short paragraph shares
    in the value of the prose beside it, while little reaches other parts of the layout.
 4. *Threshold* the paths against the page's best one, and keep every block on those that pass.
 
-Paths that the markup itself declares to be furniture, such as menus and comments, have no value and
-receive none. If it declares an article, only the paths inside have a value of their own. Paths
-belong to one page, so the work needs no shuffle.
+What the markup itself says weighs in: furniture such as menus has no value, and neither has prose
+outside a declared article. Paths belong to one page, so the work needs no shuffle.
 """
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,6 +28,8 @@ MAX_LINK_SHARE = 0.6
 # The share of a value that passes into a layout element, and out of one. Less passes out of an
 # article, the main element or a child of the body.
 INWARDS, OUTWARDS, OUTERMOST = 0.6, 0.45, 0.2
+# The headline's section is the nearest with this share of the best value. Other prose counts less.
+HEADLINE_SECTION, AWAY_FROM_HEADLINE = 0.2, 0.2
 
 # The elements, and the words in ids, roles and classes, by which pages mark what is not content.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -38,6 +40,8 @@ FURNITURE_WORDS = frozenset(
     "pagination popup promo recommended related replies reply share sharing side sidebar signup "
     "social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
+# The words that make a header the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _PUNCTUATION = ".,;:!?…。、，！？؟।"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -52,12 +56,18 @@ class _Totals:
     link_chars: int = 0
     marks: int = 0
 
-    def fused(self) -> float:
-        """Length times punctuation, each as the geometric mean of its total and its ratio."""
-        prose = self.chars - self.link_chars
+    @property
+    def prose(self) -> int:
+        return self.chars - self.link_chars
+
+    def fused(self, containers: int) -> float:
+        """Length times punctuation, each as the geometric mean of its total and its two ratios."""
         # Each block counts as one mark more, so that unpunctuated text keeps some value.
-        marks = (self.marks + self.blocks) * prose / self.chars
-        return math.sqrt(prose * prose / self.blocks) * math.sqrt(marks * marks / self.blocks)
+        marks = (self.marks + self.blocks) * self.prose / self.chars
+        return math.prod(
+            math.cbrt(total * (total / self.blocks) * (total / containers))
+            for total in (self.prose, marks)
+        )
 
 
 def main_text(html: Column | str = "html", threshold: float = THRESHOLD) -> Column:
@@ -76,17 +86,22 @@ def main_text(html: Column | str = "html", threshold: float = THRESHOLD) -> Colu
 def extract(html: str, threshold: float = THRESHOLD) -> str:
     page = read_page(html)
     totals = _totals(page)
-    furniture, in_article = _regions(page, totals)
-    candidates = {path: sums for path, sums in totals.items() if path not in furniture}
-    fused = {path: sums.fused() for path, sums in candidates.items()}
-    if any(value for path, value in fused.items() if path in in_article):
-        fused = {path: value for path, value in fused.items() if path in in_article}
+    in_article = _within(page, lambda path: path.tag == "article")
+    for path in _furniture(page, totals, in_article):
+        totals.pop(path, None)
+
+    fused = {path: sums.fused((path.parent or path).elements) for path, sums in totals.items()}
+    for declared in (_within(page, lambda path: path.tag == "main"), in_article):
+        if any(value for path, value in fused.items() if path in declared):
+            fused = {path: value for path, value in fused.items() if path in declared}
+    for path in fused.keys() - _headline_section(page, fused):
+        fused[path] *= AWAY_FROM_HEADLINE
 
     smoothed = _smoothed(page, fused, in_article)
     least = threshold * max(fused.values(), default=0)
     content = {
         path
-        for path, sums in candidates.items()
+        for path, sums in totals.items()
         if smoothed[path] >= least > 0
         and (sums.link_chars <= MAX_LINK_SHARE * sums.chars or path.tag == "h1")
     }
@@ -104,30 +119,33 @@ def _totals(page: Page) -> dict[Path, _Totals]:
     return totals
 
 
-def _regions(page: Page, totals: dict[Path, _Totals]) -> tuple[set[Path], set[Path]]:
-    """The paths within furniture, and those within an article.
+def _within(page: Page, is_root: Callable[[Path], bool]) -> set[Path]:
+    """The paths that meet a condition, and all below them."""
+    found = set()
+    for path in page.paths:
+        if path.parent in found or is_root(path):
+            found.add(path)
+    return found
 
-    An article's own header is no furniture, and neither is an element that wraps the content.
-    """
+
+def _furniture(page: Page, totals: dict[Path, _Totals], in_article: set[Path]) -> set[Path]:
+    """An article's own header is no furniture, and neither is an element that wraps the content."""
     wrappers = set(_wrappers(page, totals))
-    furniture, in_article = set(), set()
-    for path in page.paths[1:]:
-        names = _NAME_WORD.findall(_NAME_OF_STATE.sub("", path.names)) if path.names else ()
-        marks = FURNITURE_WORDS.intersection(map(str.lower, names)) | FURNITURE_TAGS & {path.tag}
-        if path.parent in in_article:
-            marks -= {"header"}
-        if path.parent in furniture or (marks and path not in wrappers):
-            furniture.add(path)
-        elif path.tag == "article" or path.parent in in_article:
-            in_article.add(path)
-    return furniture, in_article
+
+    def is_marked(path: Path) -> bool:
+        words = set(map(str.lower, _NAME_WORD.findall(_NAME_OF_STATE.sub("", path.names))))
+        marks = (words & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
+        if path in in_article or words & ARTICLE_WORDS:
+            marks.discard("header")
+        return bool(marks) and path not in wrappers
+
+    return _within(page, is_marked)
 
 
 def _wrappers(page: Page, totals: dict[Path, _Totals]) -> Iterator[Path]:
     """The paths that hold the main element, or a headline together with most of the prose."""
-    prose = defaultdict(int, {path: sums.chars - sums.link_chars for path, sums in totals.items()})
-    all_prose = sum(prose.values())
-    holds = defaultdict(set)
+    prose = Counter({path: sums.prose for path, sums in totals.items()})
+    all_prose, holds = prose.total(), defaultdict(set)
     for path in reversed(page.paths):
         holds[path] |= {path.tag} & {"main", "h1"}
         has_most = 2 * prose[path] > all_prose and path.tag != "header"
@@ -137,6 +155,20 @@ def _wrappers(page: Page, totals: dict[Path, _Totals]) -> Iterator[Path]:
         prose[path.parent] += prose[path]
 
 
+def _headline_section(page: Page, fused: dict[Path, float]) -> set[Path]:
+    """The paths around the longest ``h1``, out to the first notable prose; without one, all."""
+    best_below = Counter({path: value for path, value in fused.items() if path.tag != "h1"})
+    for path in reversed(page.paths[1:]):
+        best_below[path.parent] = max(best_below[path.parent], best_below[path])
+    headlines = [block for block in page.blocks if block.path.tag == "h1" and block.path in fused]
+    section = root = page.paths[0]
+    if headlines:
+        section = max(headlines, key=lambda block: len(block.text)).path.parent
+    while best_below[section] < HEADLINE_SECTION * best_below[root]:
+        section = section.parent
+    return _within(page, lambda path: path is section)
+
+
 def _smoothed(page: Page, fused: dict[Path, float], in_article: set[Path]) -> dict[Path, float]:
     """Give each path the highest value that reaches it, up the tree and then down again."""
 
@@ -150,6 +182,7 @@ def _smoothed(page: Page, fused: dict[Path, float], in_article: set[Path]) -> di
         passing = (OUTERMOST if is_outermost else OUTWARDS) if is_border(path) else 1
         values[path.parent] = max(values[path.parent], passing * values[path])
     for path in page.paths[1:]:
-        passing = INWARDS if is_border(path) else 1
+        holds_headline = any(tag == "h1" for tag, _ in path.children)
+        passing = INWARDS if is_border(path) and not holds_headline else 1
         values[path] = max(values[path], passing * values[path.parent])
     return values

@@ -41,11 +41,12 @@ _DIGITS = re.compile(r"\d+")
 
 @dataclass(eq=False)
 class Path:
-    """A node of the tree of paths. ``names`` are its element's id, role and classes."""
+    """A node of the tree of paths, for so many ``elements`` with the same id, role and classes."""
 
     tag: str
     names: str
     parent: "Path | None"
+    elements: int = 0
     children: dict[tuple[str, str], "Path"] = field(default_factory=dict, repr=False)
 
 
@@ -80,7 +81,7 @@ class _Open(NamedTuple):
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        root = Path("body", "", None)
+        root = Path("body", "", None, elements=1)
         self.page = Page([root], [])
         self._open, self._open_tags = [_Open("", root, False)], Counter()
         self._parts: list[str] = []
@@ -128,6 +129,7 @@ class _Reader(HTMLParser):
         if step not in parent.children:
             parent.children[step] = Path(*step, parent)
             self.page.paths.append(parent.children[step])
+        parent.children[step].elements += 1
         return parent.children[step]
 
     def _close_innermost(self) -> str:

@@ -19,6 +19,7 @@ PARTS = {
     "prose": "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS),
     "links": "<ul>" + '<li><a href="/">A section, with news.</a></li>' * 12 + "</ul>",
     "chatter": "<p>First! I took it once, and, honestly, it was late, cold, and dear.</p>" * 9,
+    "thread": "<div><b>Kim</b><p>I took it once and, honestly, it was late.</p></div>" * 9,
 }
 SCRAPS = "< > </ <p> </p> <a <td> <![ <!-- <svg/> &# x . </div> <li>".split()
 LAYOUTS = {
@@ -30,6 +31,10 @@ LAYOUTS = {
     "<div class='comment-list'>{chatter}</div><div id='footer'>All, rights.</div>",
     "nameless": "<div class='a'>{links}</div><div class='b'><div class='c'>{title}{prose}{links}"
     "</div><div class='d'><p>Weather, in brief.</p></div></div><div class='e'>Since 1990.</div>",
+    "thread": "<div class='t'><h1>Site</h1><p>All news.</p></div><div class='u'><div class='v'>"
+    "{title}{prose}</div><div class='w'>{thread}</div></div>",
+    "blog": "<div class='post'><div class='post-header'>{title}</div><div class='body'>{prose}"
+    "</div><div class='post-footer'>Filed, today.</div></div><div class='x'>About us.</div>",
     "table": "<table><tr><td class='l'>{links}<td class='r'>{title}{prose}<tr><td class='z'>"
     "<p>Hosted, kindly.</table>",
     "one form": "<form id='whole'><div>{title}{prose}</div><div class='menu'>{links}</div></form>",
