@@ -22,28 +22,28 @@ from logweir.llm.training import training_labels
 from logweir.session import build_session, materialized
 
 
-def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the toxicity model on these documents and known labels, and drop what it rejects."""
-    labels = training_labels(read_table(spark, data_dir, "labels"), "toxic")
+    labels = training_labels(read_table(spark, sf_dir, "labels"), "toxic")
     return drop_toxic(docs, train_toxicity(docs, labels))
 
 
-def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, white space aside. That goes for repeated and empty rows too."""
     return drop_exact_duplicates(docs)
 
 
-def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that close SimHash fingerprints link."""
     return drop_near_duplicates(docs)
 
 
-def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and lay them out in sequences and training steps."""
     return training_pieces(docs)
 
@@ -57,13 +57,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing what each one keeps in the shared folder."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     for name, stage in filters:
-        docs = materialized(stage(spark, docs, data_dir), name)
-    return last(spark, docs, data_dir)
+        docs = materialized(stage(spark, docs, sf_dir), name)
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:

@@ -69,10 +69,8 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     visits_each = sum(np.diff(_flips(radius)[1]).max() for radius in _radii(max_distance))
-    cells = max(
-        CELLS_PER_TASK * shuffle_partitions(fingerprints.sparkSession),
-        math.ceil(fingerprints.count() * visits_each / CELL_VISITS),
-    )
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    cells = max(CELLS_PER_TASK * tasks, math.ceil(fingerprints.count() * visits_each / CELL_VISITS))
 
     def stays_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stays]:
         step = _ELEMENTS_AT_ONCE // visits_each
@@ -94,7 +92,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         return pa.table(list(_links(guests, max_distance)), names=["a", "b"])
 
     # Fingerprints grow a hundredfold as they are dealt, so their files would make too few tasks.
-    dealt = map_batches(fingerprints.repartition(cells // CELLS_PER_TASK), deal, _CELL_SCHEMA)
+    dealt = map_batches(fingerprints.repartition(tasks), deal, _CELL_SCHEMA)
     return dealt.groupBy("cell").applyInArrow(compare, LINK_SCHEMA)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm.corpus import ROW_KEY, keyed_texts, only_kept, seniority
 from logweir.operators.joins import SALTS_PER_TASK, salted_lookup
-from logweir.session import materialized, shuffle_partitions
+from logweir.session import materialized, shuffle_partitions, temporary_tables
 
 BLOCK_BYTES = 2048
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -33,7 +33,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     group. The row with the most code points is ``kept``, then the one with the smallest id, null
     coming last. Of repeated rows exactly one is kept. ``text_sha256`` digests the compared bytes.
     """
-    documents = materialized(identities(docs, block_bytes), "identities")
+    with temporary_tables(docs.sparkSession):
+        documents = materialized(identities(docs, block_bytes), "identities", lasting=True)
     groups = documents.groupBy(*_IDENTITY).agg(
         F.count("*").alias("group_size"), F.min(seniority(-F.col("n_chars"))).alias("winner")
     )

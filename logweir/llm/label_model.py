@@ -58,11 +58,11 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
 
 
 def _first_guesses(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """More than one vote means positive, where voters that nearly always agree share a vote."""
+    """Two votes mean positive, where n voters that nearly always agree have the root of n."""
     together = (votes.T * weights) @ votes
     either = np.add.outer(together.diagonal(), together.diagonal()) - together
     sharing = (together >= _NEARLY_ALWAYS * either).sum(axis=1)
-    return (votes @ (1 / sharing) > 1.5).astype(float)
+    return (votes @ sharing**-0.5 >= 2).astype(float)
 
 
 def _most_likely(votes: np.ndarray, weights: np.ndarray, positive: np.ndarray) -> LabelModel:

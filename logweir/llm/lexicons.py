@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,6 @@ STEM_MARK = b"*"
 PASSAGE_WORDS = 250
 
 MIN_PRECISION = 0.55
-# How often a term may look as telling as it does by chance alone.
-MAX_CHANCE = 1 / 3000
 
 
 class Hits(NamedTuple):
@@ -83,23 +82,25 @@ def telling_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
     uses = map_batches(sample, count, "word binary, all double, own double")
     words = materialized(_summed(uses, "word"), "word-uses")
     forms = words.select("*", F.explode(F.array_compact(F.array("word", *_stems()))).alias("term"))
+    # Of so many words, fewer than one would reach this evidence by chance.
+    telling = partial(_telling, base_rate=base_rate, min_evidence=math.log(1 + words.count()))
     # The limit bounds this broadcast.
-    candidates = F.broadcast(_telling(forms, base_rate).limit(max_terms).select("term", "rank"))
+    candidates = F.broadcast(telling(forms).limit(max_terms).select("term", "rank"))
     clearest = F.min_by("term", "rank").alias("term")
     assigned = forms.join(candidates, "term").groupBy(*words.columns).agg(clearest)
-    return [bytes(row.term) for row in _telling(assigned, base_rate).take(max_terms)]
+    return [bytes(row.term) for row in telling(assigned).take(max_terms)]
 
 
 def _summed(uses: DataFrame, key: str) -> DataFrame:
     return uses.groupBy(key).agg(F.sum("all").alias("all"), F.sum("own").alias("own"))
 
 
-def _telling(uses: DataFrame, base_rate: float) -> DataFrame:
+def _telling(uses: DataFrame, base_rate: float, min_evidence: float) -> DataFrame:
     """Ranked by the log-likelihood ratio against ``base_rate``, then the narrowest term first."""
     own, other, share = F.col("own"), F.col("all") - F.col("own"), F.col("own") / F.col("all")
     against = F.zeroifnull(other * F.ln((1 - share) / (1 - base_rate)))
     evidence = F.round(own * F.ln(share / base_rate) + against, 6)
-    is_telling = (share > max(MIN_PRECISION, base_rate)) & (evidence >= -math.log(MAX_CHANCE))
+    is_telling = (share > max(MIN_PRECISION, base_rate)) & (evidence >= min_evidence)
     rank = F.struct(-evidence, F.endswith("term", F.lit(STEM_MARK)), -F.length("term"), "term")
     return _summed(uses, "term").where(is_telling).withColumn("rank", rank).orderBy("rank")
 

@@ -9,6 +9,7 @@ windows of one tier with about the same attention cost, so that no device waits
 import math
 from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from logweir.llm import arrays
 from logweir.llm.corpus import ROW_KEY, keyed_texts, map_batches
 from logweir.llm.tokenizing import ID_TYPE, Encoder, Tokens, highest_id
+from logweir.session import shuffle_partitions
 
 TIERS = (512, 1024, 2048, 4096)
 DEVICES = 8
@@ -70,8 +72,7 @@ def pack_sequences(
         raise ValueError("there must be a device, and each tier must divide the longest")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if encoded := _encode_pool(batches, tokenizer_path, end_id):
-            pool, doc_ids, tokens = encoded
+        for pool, doc_ids, tokens in _encoded_pools(batches, tokenizer_path, end_id):
             placements = list(plan(np.diff(tokens.offsets).tolist(), tiers, devices))
             for first in range(0, len(placements), _SEQUENCES_PER_BATCH):
                 some = placements[first : first + _SEQUENCES_PER_BATCH]
@@ -81,8 +82,9 @@ def pack_sequences(
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + arrays.ROW_BYTES))
     pools = math.ceil((size.first()[0] or 1) / pool_bytes)
     dealt = texts.withColumn("pool", F.pmod(F.xxhash64(*ROW_KEY), F.lit(pools)).cast("int"))
-    one_per_task = dealt.repartitionById(pools, "pool").sortWithinPartitions(*ROW_KEY)
-    return map_batches(one_per_task, pack, _SEQUENCE_SCHEMA)
+    tasks = min(pools, shuffle_partitions(docs.sparkSession))
+    pool_by_pool = dealt.repartitionById(tasks, "pool").sortWithinPartitions("pool", *ROW_KEY)
+    return map_batches(pool_by_pool, pack, _SEQUENCE_SCHEMA)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -144,21 +146,28 @@ def _balanced(windows: list[list[Piece]], devices: int) -> Iterator[tuple[int, l
             yield device, window
 
 
-def _encode_pool(
+def _encoded_pools(
     batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int
-) -> tuple[int, pa.Array, Tokens] | None:
-    encoder, doc_ids, lengths, ids = Encoder(tokenizer_path), [], [], bytearray()
-    # A pool's ids are most of a task's memory, so they are held as narrow as they can be.
+) -> Iterator[tuple[int, pa.Array, Tokens]]:
+    """One after the other, each pool of a task with its documents' ids and their tokens."""
+    encoder = Encoder(tokenizer_path)
+    # A pool's tokens are most of a task's memory, so they are held as narrow as they can be.
     narrow = np.min_scalar_type(max(end_id, highest_id(tokenizer_path)))
-    for chunk in arrays.text_chunks(batches):
-        pool, tokens = chunk["pool"][0].as_py(), encoder.encode(chunk["text"]).ended_by(end_id)
-        doc_ids += chunk["doc_id"].to_pylist()
-        lengths += np.diff(tokens.offsets).tolist()
-        ids += tokens.ids.astype(narrow).tobytes()
-    if not doc_ids:
-        return None
-    tokens = Tokens(np.frombuffer(ids, narrow), arrays.offsets_of(lengths))
-    return pool, pa.array(doc_ids, pa.int64()), tokens
+    for pool, parts in groupby(_cut_between_pools(batches), lambda part: part["pool"][0].as_py()):
+        doc_ids, lengths, ids = [], [], bytearray()
+        for chunk in arrays.text_chunks(parts):
+            tokens = encoder.encode(chunk["text"]).ended_by(end_id)
+            doc_ids += chunk["doc_id"].to_pylist()
+            lengths += np.diff(tokens.offsets).tolist()
+            ids += tokens.ids.astype(narrow).tobytes()
+        tokens = Tokens(np.frombuffer(ids, narrow), arrays.offsets_of(lengths))
+        yield pool, pa.array(doc_ids, pa.int64()), tokens
+
+
+def _cut_between_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(arrays.starts_run(batch["pool"].to_numpy()))
+        yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 
 
 def _sequences(

@@ -18,6 +18,7 @@ from logweir.llm.attention import Bags, Pass, Weights, fit_attention, forward
 from logweir.llm.corpus import map_batches, per_text
 from logweir.llm.passages import FEATURES, STYLE_FEATURES, encode_passages
 from logweir.llm.training import draw_sample
+from logweir.session import temporary_tables
 
 THRESHOLD = 0.7
 MAX_LABELLED = 10_000
@@ -70,9 +71,10 @@ def train_quality(
             features = arrays.row_lists(*encode_passages(chunk["text"]))
             yield chunk.select(["draw", "label"]).append_column("features", features)
 
-    sample = _within_bytes(draw_sample(docs, labels, max_labelled), max_sample_bytes)
-    encoded = map_batches(sample, encode, "draw long, label double, features array<float>")
-    table = encoded.toArrow().sort_by("draw")
+    with temporary_tables(docs.sparkSession):
+        sample = _within_bytes(draw_sample(docs, labels, max_labelled), max_sample_bytes)
+        encoded = map_batches(sample, encode, "draw long, label double, features array<float>")
+        table = encoded.toArrow().sort_by("draw")
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, FEATURES)
     sizes = pc.list_value_length(table["features"]).to_numpy() // FEATURES
 

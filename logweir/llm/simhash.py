@@ -12,7 +12,7 @@ from logweir.llm.anchors import close_links
 from logweir.llm.components import connected_components
 from logweir.llm.corpus import ROW_KEY, arrow_function, keyed_texts, only_kept, seniority
 from logweir.operators.joins import salted_lookup
-from logweir.session import materialized
+from logweir.session import materialized, temporary_tables
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -59,15 +59,10 @@ def near_duplicates(
     even if it is repeated. Null, empty and blank texts share the fingerprint 0.
     """
     fingerprint = fingerprint_of("text", shingle_words).alias("fingerprint")
-    rows = keyed_texts(docs).select(*ROW_KEY, fingerprint)
-    rows = materialized(rows.withColumn("row_no", F.monotonically_increasing_id()), "fingerprints")
-    # Equal fingerprints travel as one, however many documents have them.
-    distinct = materialized(rows.select("fingerprint").distinct(), "distinct-fingerprints")
-    components = connected_components(close_links(distinct, max_distance))
-    members = rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
-    members = materialized(members, "members")
-
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    with temporary_tables(docs.sparkSession):
+        rows = materialized(keyed_texts(docs).select(*ROW_KEY, row_no, fingerprint), "fingerprints")
+        members = materialized(_with_component(rows, max_distance), "members", lasting=True)
     groups = members.groupBy("component").agg(
         F.min(seniority()).alias("first"), F.count("*").alias("group_size")
     )
@@ -87,3 +82,11 @@ def drop_near_duplicates(
     """One document of each group of ``near_duplicates``, with all its columns."""
     decisions = near_duplicates(docs, shingle_words, max_distance)
     return only_kept(docs, decisions.where("group_size > 1"))
+
+
+def _with_component(rows: DataFrame, max_distance: int) -> DataFrame:
+    # Equal fingerprints travel as one, however many documents have them.
+    distinct = materialized(rows.select("fingerprint").distinct(), "distinct-fingerprints")
+    components = connected_components(close_links(distinct, max_distance))
+    members = rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return members.withColumn("component", F.coalesce("component", "fingerprint"))

@@ -22,7 +22,7 @@ from logweir.llm.lexicons import PASSAGE_WORDS, Hits, Lexicon, telling_terms
 from logweir.llm.training import Adam, draw_sample, sigmoid, without_near_copies
 from logweir.llm.voters import ABUSIVE_PATTERNS, ABUSIVE_WORDS, Voters
 from logweir.llm.words import split_words
-from logweir.session import materialized
+from logweir.session import materialized, temporary_tables
 
 THRESHOLD = 0.3
 MAX_LABELLED = 12_000
@@ -72,27 +72,19 @@ def train_toxicity(
     ``max_labelled`` labelled documents and ``max_unlabelled`` others, in which near copies count
     once; see ``draw_sample`` for null and repeated rows. Without documents, every score is 0.5.
     """
-    sample = without_near_copies(draw_sample(docs, labels, max_labelled, max_unlabelled))
-    learnt = telling_terms(sample.where("label IS NOT NULL"), MAX_TERMS)
-    lexicons = {kind: words.encode().lower().split() for kind, words in word_lists.items()}
-    lexicons |= {f"learnt {n + 1}": learnt[n::LEARNT_LEXICONS] for n in range(LEARNT_LEXICONS)}
-    voters = Voters(lexicons, patterns)
+    with temporary_tables(docs.sparkSession):
+        sample = without_near_copies(draw_sample(docs, labels, max_labelled, max_unlabelled))
+        voters = _voters(sample.where("label IS NOT NULL"), word_lists, patterns)
 
-    votes = per_text(voters.vote, "long").alias("votes")
-    voted = materialized(sample.select("draw", "label", votes), "votes")
-    no_label = F.lit(None).alias("label")
-    all_votes = docs.select(no_label, votes).union(voted.drop("draw").where("label IS NOT NULL"))
-    label_model = _fit_to_votes(all_votes, voters)
+        votes = per_text(voters.vote, "long").alias("votes")
+        voted = materialized(sample.select("draw", "label", votes), "votes")
+        label_model = _fit_to_votes(docs.select(votes), voted.where("label IS NOT NULL"), voters)
 
-    @arrow_function("double")
-    def posterior(patterns: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(voters.unpack(patterns.to_numpy())))
-
-    targets = voted.select("draw", F.coalesce("label", posterior("votes")).alias("label"))
-    # There is a row for each document of the sample, which bounds this broadcast.
-    training = sample.drop("label").join(F.broadcast(materialized(targets, "posteriors")), "draw")
-    lexicon = Lexicon([*telling_terms(training, MAX_TERMS), *voters.lexicon.terms])
-    return ToxicityModel(voters, label_model, lexicon, _fit_classifier(training, lexicon))
+        # There is a row for each document of the sample, which bounds this broadcast.
+        posteriors = F.broadcast(_posterior_labels(voted, voters, label_model))
+        training = sample.drop("label").join(posteriors, "draw")
+        lexicon = Lexicon([*telling_terms(training, MAX_TERMS), *voters.lexicon.terms])
+        return ToxicityModel(voters, label_model, lexicon, _fit_classifier(training, lexicon))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -100,14 +92,36 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(docs["text"]) < threshold)
 
 
-def _fit_to_votes(votes: DataFrame, voters: Voters) -> LabelModel:
+def _voters(
+    labelled: DataFrame, word_lists: Mapping[str, str], patterns: Mapping[str, str]
+) -> Voters:
+    """The given voters, and several more among which the terms that tell the labels are dealt."""
+    learnt = telling_terms(labelled, MAX_TERMS)
+    lexicons = {kind: words.encode().lower().split() for kind, words in word_lists.items()}
+    lexicons |= {f"learnt {n + 1}": learnt[n::LEARNT_LEXICONS] for n in range(LEARNT_LEXICONS)}
+    return Voters(lexicons, patterns)
+
+
+def _fit_to_votes(of_corpus: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
     """Only the count of each pattern of votes is collected, so ``MAX_VOTERS`` bounds the rows."""
+    votes = of_corpus.unionByName(labelled, allowMissingColumns=True)
     table = votes.groupBy("votes", "label").count().toArrow()
     table = table.sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in table.columns)
     return fit_label_model(voters.unpack(patterns), counts, labels)
 
 
+def _posterior_labels(voted: DataFrame, voters: Voters, label_model: LabelModel) -> DataFrame:
+    """Each ``draw`` with how likely it is toxic, given its votes and any known ``label``."""
+
+    @arrow_function("double")
+    def posterior(patterns: pa.Array) -> pa.Array:
+        return pa.array(label_model.posterior(voters.unpack(patterns.to_numpy())))
+
+    label = F.coalesce("label", posterior("votes")).alias("label")
+    return materialized(voted.select("draw", label), "posteriors")
+
+
 def _summary(hits: Hits) -> np.ndarray:
     """Features of all terms together. The peak shows a toxic passage in a text of any length."""
     per_passage = hits.total * PASSAGE_WORDS / np.maximum(hits.words, 1)

@@ -41,17 +41,28 @@ def draw_sample(
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     label = F.col("label").cast("double")
-    draw = F.xxhash64("doc_id")
     labelled = labels.where(label.isin(0, 1)).groupBy(doc_id).agg(F.avg(label).alias("label"))
-    others = docs.select(doc_id, F.lit(None).cast("double").alias("label"))
-    drawn = labelled.orderBy(draw).limit(max_labelled).union(others.orderBy(draw).limit(max_others))
+    drawn = _first_drawn(labelled, max_labelled)
+    if max_others:
+        others = _first_drawn(docs.select(doc_id), max_others)
+        drawn = drawn.unionByName(others, allowMissingColumns=True)
     # The two limits bound this broadcast.
     chosen = F.broadcast(drawn.groupBy("doc_id").agg(F.max("label").alias("label")))
     rows = texts_of(docs).join(chosen, "doc_id")
-    sample = rows.groupBy(draw.alias("draw"), "label").agg(F.max("text").alias("text"))
+    sample = rows.groupBy(_draw().alias("draw"), "label").agg(F.max("text").alias("text"))
     return materialized(sample, "training-sample")
 
 
+def _draw() -> Column:
+    return F.xxhash64("doc_id")
+
+
+def _first_drawn(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows with the lowest draws. Only about twice as many reach the task that picks them."""
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(_draw() / 2.0**64 + 0.5 <= share).orderBy(_draw()).limit(limit)
+
+
 def without_near_copies(sample: DataFrame) -> DataFrame:
     """One of each group of similar texts, so that a large group is not learnt by rote."""
 

@@ -40,8 +40,8 @@ def stored(monkeypatch):
     """Notes the plan and the content of each table that the operator stores."""
     tables, store = [], exact_dedup.materialized
 
-    def note(rows, name):
-        tables.append((plan_of(rows), store(rows, name)))
+    def note(rows, name, lasting=False):
+        tables.append((plan_of(rows), store(rows, name, lasting=True)))
         return tables[-1][1]
 
     monkeypatch.setattr(exact_dedup, "materialized", note)

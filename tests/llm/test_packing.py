@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logweir.llm.packing import TIERS, attention_cost, pack_sequences, pieces_of, plan
+from logweir.session import session_settings
 from tests.comparing import assert_same, rows_of
 from tests.llm import plainly
 from tests.llm.documents import ODD_ROWS, corpus, prose
@@ -72,7 +73,8 @@ def test_the_pieces_give_each_document_back(spark, word_bpe):
         own = sorted((p["offset"], p["length"]) for p in pieces if p["sequence_id"] == sequence)
         assert [offset for offset, _ in own] == [0, *accumulate(length for _, length in own[:-1])]
     reordered = corpus(spark, rows[::-1]).repartition(5)
-    assert_same(pack_sequences(reordered, word_bpe, 2, **options), sequences)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert_same(pack_sequences(reordered, word_bpe, 2, **options), sequences)
 
 
 def test_odd_rows_are_all_packed(odd_docs, no_docs, word_bpe):

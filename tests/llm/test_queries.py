@@ -119,6 +119,16 @@ def test_held_out_labels_are_predicted_unseen(spark, sample_tables, tmp_path, qu
         assert outcomes[value, value] >= 9 * outcomes[value, 1 - value] and outcomes[value, value]
 
 
+@pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.simhash_groups])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, data_dir, query):
+    result = query(spark, data_dir)
+    before = rows_of(result)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    spark.catalog.clearCache()
+    assert rows_of(result) == before
+
+
 def test_each_stage_drops_what_its_operator_rejects_and_the_rest_is_packed(spark, sample_tables):
     data_dir = str(sample_tables / "sf0.01")
     docs = read_table(spark, data_dir, "documents")
