@@ -2,11 +2,13 @@
 
 A BPE model never merges across the borders that its pre-tokenizer draws, and most words of a corpus
 repeat. So texts are cut at points that are sure to be such borders, each distinct fragment goes
-through the library once, and numpy lays the results out again in text order.
+through the library once, and numpy lays the results out again in text order. A fragment that is
+one word goes straight to the library's model, which is much faster than its whole pipeline.
 """
 
 import json
 import os
+from collections.abc import Callable
 from functools import cache
 from itertools import chain
 from typing import NamedTuple
@@ -23,8 +25,11 @@ ID_TYPE = np.dtype("<u4")
 # About 40 bytes each, or twice that with spans.
 MAX_REMEMBERED_FRAGMENTS = 500_000
 
-_FRAGMENTS_PER_CALL = 1_000
+# How many fragments go to the library at a time.
+_PER_CALL = 500
 _NO_BYTES = pa.array([], pa.binary())
+# Among the letters of Latin, Greek and Cyrillic, normalizing never joins two into one.
+_END_OF_SIMPLE_ALPHABETS = 0x530
 # The published split pattern of lower-casing word BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {
@@ -87,14 +92,14 @@ class Encoder:
         self._tokenizer = load_tokenizer(path)
         self._may_cut = _has_known_borders(path)
         self._with_spans = with_spans
+        # The model alone knows nothing of a token's place in the text.
+        self._spelling = _spelling(path) if self._may_cut and not with_spans else {}
         self._columns = 3 if with_spans else 1
         self._known = pa.table({"fragment": _NO_BYTES, "tokens": _NO_BYTES})
 
     def encode(self, texts: pa.Array) -> Tokens:
         utf8, text_offsets = arrays.bytes_of(texts)
-        is_border = np.zeros(len(utf8) + 1, bool)
-        if self._may_cut:
-            is_border[1:-2] = _is_safe_border(utf8[:-2], utf8[1:-1], utf8[2:])
+        is_border = _safe_borders(utf8) if self._may_cut else np.zeros(len(utf8) + 1, bool)
         is_border[text_offsets] = True
         borders = np.flatnonzero(is_border)
 
@@ -114,12 +119,13 @@ class Encoder:
         place = pc.index_in(self._known["fragment"], distinct)
         known_places = place.drop_null().to_numpy()
         new_places = np.delete(np.arange(len(distinct)), known_places)
-        new = distinct.take(new_places)
-        calls = range(0, len(new), _FRAGMENTS_PER_CALL)
-        encoded = (self._tokenize(new.slice(start, _FRAGMENTS_PER_CALL)) for start in calls)
+        is_word = self._is_one_word(distinct.take(new_places))
+        words, others = distinct.take(new_places[is_word]), distinct.take(new_places[~is_word])
+        new_places = np.concatenate([new_places[is_word], new_places[~is_word]])
+        encoded = *_in_calls(self._tokenize_words, words), *_in_calls(self._tokenize, others)
         new_tokens = pa.concat_arrays([_NO_BYTES, *encoded])
         found = [*self._known["tokens"].filter(place.is_valid()).chunks, new_tokens]
-        self._remember(pa.table({"fragment": new, "tokens": new_tokens}))
+        self._remember(pa.table({"fragment": distinct.take(new_places), "tokens": new_tokens}))
 
         _, order = arrays.sorted_with_order(np.concatenate([known_places, new_places]))
         rows, offsets = arrays.bytes_of(pa.concat_arrays(found).take(order))
@@ -133,8 +139,19 @@ class Encoder:
         if self._may_cut and len(new):
             self._known = pa.concat_tables([self._known, new])
 
-    def _tokenize(self, some: pa.Array) -> pa.Array:
-        fragments = some.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    def _is_one_word(self, fragments: pa.Array) -> np.ndarray:
+        if not self._spelling:
+            return np.zeros(len(fragments), bool)
+        one_word = f"^ ?[{''.join(map(chr, self._spelling)).strip()}]+$"
+        return np.asarray(pc.match_substring_regex(fragments.cast(pa.string()), one_word))
+
+    def _tokenize_words(self, words: list[str]) -> pa.Array:
+        spelt = "\n".join(words).translate(self._spelling).split("\n")
+        tokens = list(map(self._tokenizer.model.tokenize, spelt))
+        ids = np.array([token.id for token in chain.from_iterable(tokens)], ID_TYPE)
+        return arrays.binary_array(ids, arrays.offsets_of(list(map(len, tokens))))
+
+    def _tokenize(self, fragments: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
         rows = np.array(encoding.ids, ID_TYPE)
         if self._with_spans:
@@ -144,19 +161,43 @@ class Encoder:
         return arrays.binary_array(rows, offsets * self._columns)
 
 
-def _is_safe_border(before: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Whether a fragment may begin with the byte ``at``, given its two neighbours.
+def _in_calls(tokenize: Callable[[list[str]], pa.Array], fragments: pa.Array) -> list[pa.Array]:
+    texts = fragments.cast(pa.string())
+    parts = (texts.slice(at, _PER_CALL) for at in range(0, len(texts), _PER_CALL))
+    return [tokenize(part.to_numpy(zero_copy_only=False).tolist()) for part in parts]
+
+
+@cache
+def _spelling(path: str) -> dict[int, str]:
+    """How a word's leading space and its letters reach the model, as the tokenizer itself shows."""
+    tokenizer = load_tokenizer(path)
+
+    def as_seen(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    It may at a space in front of a word, at a line feed behind one, and at a full stop or comma
-    behind a letter. No white space begins with 0xC3 to 0xE0, the lead bytes of most alphabets.
+    letters = filter(str.isalpha, map(chr, range(_END_OF_SIMPLE_ALPHABETS)))
+    in_a_word = {ord(letter): as_seen(f"a{letter}a") for letter in letters}
+    spelling = {code: words[0][1:-1] for code, words in in_a_word.items() if len(words) == 1}
+    return {ord(" "): as_seen(" a")[0][:-1]} | spelling
+
+
+def _safe_borders(utf8: np.ndarray) -> np.ndarray:
+    """For each byte, and for the end, whether a fragment may begin there.
+
+    It may at a space in front of a word, where ASCII letters end, and around a single line feed.
+    No white space begins with 0xC3 to 0xE0, the lead bytes of most alphabets.
     """
+    before, at, after = utf8[:-2], utf8[1:-1], utf8[2:]
+    is_letter = _between(utf8 | 0x20, ord("a"), ord("z"))
     word_follows = _between(after, 0x21, 0x7E) | _between(after, 0xC3, 0xE0)
-    is_stop = (at == ord(".")) | (at == ord(","))
-    return (
-        ((at == ord(" ")) & word_follows)
-        | ((at == ord("\n")) & _between(before, 0x21, 0x7E))
-        | (is_stop & _between(before | 0x20, ord("a"), ord("z")))
-    )
+    ends_letters = is_letter[:-2] & ~is_letter[1:-1] & (at < 0x80)
+    ends_line = (at == ord("\n")) & _between(before, 0x21, 0x7E)
+
+    is_border = np.zeros(len(utf8) + 1, bool)
+    is_border[1:-2] = ((at == ord(" ")) & word_follows) | ends_letters | ends_line
+    is_border[2:-1] |= ends_line & word_follows
+    return is_border
 
 
 def _between(values: np.ndarray, low: int, high: int) -> np.ndarray:
@@ -165,7 +206,7 @@ def _between(values: np.ndarray, low: int, high: int) -> np.ndarray:
 
 @cache
 def _has_known_borders(path: str) -> bool:
-    """Whether the tokenizer is a byte-level or word BPE, for which ``_is_safe_border`` holds."""
+    """Whether the tokenizer is a byte-level or word BPE, for which ``_safe_borders`` holds."""
     tokenizer = load_tokenizer(path)
     normalizers = _steps(tokenizer.normalizer, "normalizers")
     *splits, last = _steps(tokenizer.pre_tokenizer, "pretokenizers") or [{}]

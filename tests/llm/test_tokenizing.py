@@ -1,7 +1,9 @@
 """Encoding by fragments and splitting into words, against the plain way for each text."""
 
+import random
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -21,6 +23,7 @@ TEXTS = st.lists(_TEXT | st.text(), max_size=6)
 
 def check(path, texts):
     tokens = Encoder(path, with_spans=True).encode(pa.array(["skipped", *texts])[1:])
+    assert np.array_equal(Encoder(path).encode(pa.array(texts, pa.string())).ids, tokens.ids)
     origin = 0
     for text, (start, stop) in zip(texts, pairwise(tokens.offsets), strict=True):
         expected = plainly.encode(path, text)
@@ -36,6 +39,13 @@ def test_ids_and_spans_are_those_of_the_library(byte_bpe, word_bpe, texts):
     check(word_bpe, texts)
 
 
+def test_words_of_any_letters_are_encoded_as_the_library_does(byte_bpe, word_bpe):
+    pick, letters = random.Random(0), list(map(chr, range(0x41, 0x600)))
+    text = " ".join("".join(pick.choices(letters, k=pick.randint(1, 4))) for _ in range(20_000))
+    check(byte_bpe, [text, "ΟΔΟΣ İstanbul"])
+    check(word_bpe, [text, "ΟΔΟΣ İstanbul"])
+
+
 def test_a_tokenizer_with_other_borders_gets_whole_texts(byte_bpe, tmp_path):
     tokenizer, path = Tokenizer.from_file(byte_bpe), str(tmp_path / "prefixing.json")
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
