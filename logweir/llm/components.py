@@ -12,22 +12,22 @@ LINK_SCHEMA = "a long, b long"
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``a``-``b`` with its ``component``, which one of its nodes names.
 
-    In each round every node picks the one with the lowest hash among itself and its neighbours, and
-    nodes that pick alike merge. Fresh hashes shrink even a long chain by a fixed share per round.
-    Rounds are stored, which cuts the lineage and lets Spark split the joins of a hub. A node that
+    In each pass every node picks the one with the lowest hash among itself and its neighbours, and
+    nodes that pick alike merge. Fresh hashes shrink even a long chain by a fixed share per pass.
+    Passes are stored, which cuts the lineage and lets Spark split the joins of a hub. A node that
     is linked only to itself is left out.
     """
     ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x in "ab" for y in "ab"]
-    rounds = []
+    passes = []
     links = _stored_once(links)
     while not links.isEmpty():
-        pick = F.min_by("near", F.xxhash64("near", F.lit(len(rounds)))).alias("component")
+        pick = F.min_by("near", F.xxhash64("near", F.lit(len(passes)))).alias("component")
         picks = links.select(F.inline(F.array(*ends))).groupBy("node").agg(pick)
-        rounds.append(materialized(picks, "merged-nodes"))
-        links = _stored_once(_renamed(_renamed(links, "a", rounds[-1]), "b", rounds[-1]))
+        passes.append(materialized(picks, "merged-nodes"))
+        links = _stored_once(_renamed(_renamed(links, "a", passes[-1]), "b", passes[-1]))
 
-    components = rounds.pop() if rounds else links.toDF("node", "component")
-    for picks in reversed(rounds):
+    components = passes.pop() if passes else links.toDF("node", "component")
+    for picks in reversed(passes):
         components = _renamed(picks, "component", components)
     return components
 

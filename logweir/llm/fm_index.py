@@ -12,7 +12,7 @@ SAMPLE_EVERY = 16
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The start of each suffix in sorted order, where an earlier ``END`` sorts below a later one.
 
-    The sequence must end with ``END``. Each round doubles the length by which the suffixes are
+    The sequence must end with ``END``. Each pass doubles the length by which the suffixes are
     sorted, and works only on those that are still tied.
     """
     count = len(symbols)

@@ -12,7 +12,7 @@ import numpy as np
 
 from logweir.llm.training import sigmoid
 
-ROUNDS = 50
+ITERATIONS = 50
 # Added to every count, so that no vote is ever taken as proof.
 SMOOTHING = 0.25
 
@@ -51,7 +51,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     known, unknown = counts[is_known].sum(), counts[~is_known].sum()
     weights = counts * np.where(is_known, 1, known / unknown if 0 < known < unknown else 1)
     guesses = _first_guesses(votes, weights)
-    for _ in range(ROUNDS):
+    for _ in range(ITERATIONS):
         model = _most_likely(votes, weights, np.where(is_known, labels, guesses))
         guesses = model.posterior(votes)
     return model

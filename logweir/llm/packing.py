@@ -137,7 +137,7 @@ def _fill_window(waiting: list[Piece], context: int) -> list[Piece]:
 
 
 def _balanced(windows: list[list[Piece]], devices: int) -> Iterator[tuple[int, list[Piece]]]:
-    """Deal windows, costliest first, a round at a time to the devices with the least work."""
+    """Deal windows, costliest first and one to each device at a time, to the idlest first."""
     loads = [0] * devices
     for first in range(0, len(windows), devices):
         idlest_first = sorted(range(devices), key=loads.__getitem__)

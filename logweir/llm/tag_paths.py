@@ -7,7 +7,7 @@ All paragraphs of an article share one path, and so do all entries of a menu.
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # The elements of HTML, by what they mean for a page's text. Any others are inline.
@@ -20,8 +20,7 @@ _FLOW_TAGS = frozenset(
     "pre summary table tbody td tfoot th thead tr ul".split()
 )
 _SILENT_TAGS = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea "
-    "title video".split()
+    "audio button canvas datalist iframe noscript object select svg template video".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FRAME_TAGS = frozenset(("html", "head", "body"))
@@ -35,6 +34,18 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
+# As in a browser, whatever is left open runs to the end of the page. So no alternative fails once
+# it has begun, and the scan is linear, which Python's own HTML parser is not on broken pages.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:-->|\Z))
+    | <(?P<raw>script|style|textarea|title)(?=[\s>])(?![^>]*/>).*?(?:</(?P=raw)[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# No code point has more digits, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 
@@ -65,10 +76,17 @@ class Page(NamedTuple):
 
 def read_page(html: str) -> Page:
     """Parse any text as a browser would tolerate it: tags may be unclosed, stray or misnested."""
-    reader = _Reader()
-    # Browsers read such a section as a comment, whereas Python's parser may reject it.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    reader, position = _Reader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if tag and not markup["end"]:
+            found = _ATTRIBUTE.findall(markup["rest"])
+            reader.start(tag, {name.lower(): value.strip("\"'") for name, value in found})
+        if tag and (markup["end"] or markup["rest"].endswith("/")):
+            reader.end(tag)
+    reader.add_text(html[position:])
+    reader.end_block()
     return reader.page
 
 
@@ -78,28 +96,28 @@ class _Open(NamedTuple):
     is_silent: bool
 
 
-class _Reader(HTMLParser):
+class _Reader:
+    """Follows which elements are open, and gathers the text between block borders."""
+
     def __init__(self):
-        super().__init__()
         root = Path("body", "", None, elements=1)
         self.page = Page([root], [])
         self._open, self._open_tags = [_Open("", root, False)], Counter()
         self._parts: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr"):
-            self._end_block()
+            self.end_block()
         if tag in _VOID_TAGS or tag in _FRAME_TAGS:
             return
         is_block = tag in LAYOUT_TAGS or tag in _FLOW_TAGS
         if is_block and not self._open[-1].is_silent:
-            self._end_block()
-            self.handle_endtag("p")
+            self.end_block()
+            self.end("p")
         while self._open[-1].tag in _ENDED_BY.get(tag, ("p",) if is_block else ()):
             self._close_innermost()
 
-        attributes = dict(attrs)
         _, path, is_silent = self._open[-1]
         is_silent = is_silent or tag in _SILENT_TAGS or _is_hidden(attributes)
         if is_block and not is_silent:
@@ -107,22 +125,18 @@ class _Reader(HTMLParser):
         self._open.append(_Open(tag, path, is_silent))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._close_innermost() != tag:
                 continue
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_silent:
-            self._parts.append(data)
+    def add_text(self, text: str) -> None:
+        if text and not self._open[-1].is_silent:
+            self._parts.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)))
             if self._open_tags["a"]:
-                self._link_chars += len(data)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+                self._link_chars += len(self._parts[-1])
 
-    def _below(self, parent: Path, tag: str, attributes: dict[str, str | None]) -> Path:
+    def _below(self, parent: Path, tag: str, attributes: dict[str, str]) -> Path:
         """Numbers are left out of names, so that ``post-1`` and ``post-2`` share a path."""
         given = filter(None, map(attributes.get, ("id", "role", "class")))
         step = tag, _DIGITS.sub("", " ".join(given))
@@ -134,21 +148,21 @@ class _Reader(HTMLParser):
 
     def _close_innermost(self) -> str:
         if self._open[-1].path is not self._open[-2].path:
-            self._end_block()
+            self.end_block()
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         return tag
 
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             link_chars = min(self._link_chars, len(text))
             self.page.blocks.append(Block(self._open[-1].path, text, link_chars))
         self._parts, self._link_chars = [], 0
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
+def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or _HIDING_STYLE.search(attributes.get("style") or "") is not None
+        or _HIDING_STYLE.search(attributes.get("style", "")) is not None
     )

@@ -119,11 +119,7 @@ class Encoder:
         place = pc.index_in(self._known["fragment"], distinct)
         known_places = place.drop_null().to_numpy()
         new_places = np.delete(np.arange(len(distinct)), known_places)
-        is_word = self._is_one_word(distinct.take(new_places))
-        words, others = distinct.take(new_places[is_word]), distinct.take(new_places[~is_word])
-        new_places = np.concatenate([new_places[is_word], new_places[~is_word]])
-        encoded = *_in_calls(self._tokenize_words, words), *_in_calls(self._tokenize, others)
-        new_tokens = pa.concat_arrays([_NO_BYTES, *encoded])
+        new_places, new_tokens = self._tokenize_new(distinct, new_places)
         found = [*self._known["tokens"].filter(place.is_valid()).chunks, new_tokens]
         self._remember(pa.table({"fragment": distinct.take(new_places), "tokens": new_tokens}))
 
@@ -139,6 +135,14 @@ class Encoder:
         if self._may_cut and len(new):
             self._known = pa.concat_tables([self._known, new])
 
+    def _tokenize_new(self, distinct: pa.Array, places: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The same places, those of single words first, and the tokens of the fragment at each."""
+        is_word = self._is_one_word(distinct.take(places))
+        words = _in_calls(self._tokenize_words, distinct.take(places[is_word]))
+        others = _in_calls(self._tokenize, distinct.take(places[~is_word]))
+        reordered = np.concatenate([places[is_word], places[~is_word]])
+        return reordered, pa.concat_arrays([_NO_BYTES, *words, *others])
+
     def _is_one_word(self, fragments: pa.Array) -> np.ndarray:
         if not self._spelling:
             return np.zeros(len(fragments), bool)

@@ -1,6 +1,6 @@
 """Scores toxicity by weak supervision.
 
-1. Voters judge every document: word lists, patterns, and word lists drawn from any known labels.
+1. Voters look at every document: word lists, patterns, and word lists drawn from any known labels.
 2. A label model learns from the whole corpus how accurate and how correlated the voters are.
 3. A linear classifier is trained on that model's posterior labels. It chooses its own terms from
    them, so it also learns the words that merely go with those which the voters know.

@@ -1,5 +1,7 @@
 """Article extraction on several common layouts. The pages are made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,6 +68,18 @@ def test_no_markup_is_too_broken(parts):
     assert all(line == line.strip() for line in extract("".join(parts)).split("\n"))
 
 
+@pytest.mark.parametrize("scrap", ["<a ", "<!--", "<b><div>", "<script ", "<a b='", "</"])
+def test_markup_that_is_never_closed_takes_little_time(scrap):
+    started = time.process_time()
+    assert extract("<p>Text.</p>" + scrap * 30_000) == "Text."
+    assert time.process_time() - started < 10
+
+
+def test_odd_references_and_attributes_are_read_as_a_browser_would():
+    page = f"<P title='a > b' CLASS=x>1 < 2 &#0000000065; &#{'9' * 5000};<svg/> end</p><p HIDDEN>No"
+    assert extract(page) == "1 < 2 A \ufffd end"
+
+
 def test_odd_pages_each_get_a_text(spark):
     long_page = "<article>" + "<p>On, and on.</p>" * 20_000
     pages = {
