@@ -34,7 +34,8 @@ _CACHE_SETTINGS = {
 }
 
 _contexts_with_package = WeakSet()
-_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+# The folders to remove at the end of each open ``temporary_tables`` block, the innermost first.
+_temporary_folders: ContextVar[tuple[list[str], ...]] = ContextVar("temporary_folders", default=())
 
 
 def build_session(
@@ -105,11 +106,11 @@ def ship_package(spark: SparkSession) -> None:
 def materialized(rows: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
-    Inside ``temporary_tables``, only a ``lasting`` table outlives the block.
+    Inside ``temporary_tables``, a ``lasting`` table outlives the block, but not one around that.
     """
     folder = new_work_folder(rows.sparkSession, name)
-    if not lasting:
-        _temporary_folders.get([]).append(folder)
+    if blocks := _temporary_folders.get()[1 if lasting else 0 :]:
+        blocks[0].append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -117,7 +118,7 @@ def materialized(rows: DataFrame, name: str, lasting: bool = False) -> DataFrame
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """At the end of a block, remove the tables that were ``materialized`` in it."""
-    token = _temporary_folders.set(made := [])
+    token = _temporary_folders.set((made := [], *_temporary_folders.get()))
     try:
         yield
     finally:

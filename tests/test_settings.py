@@ -92,3 +92,12 @@ def test_temporary_tables_end_with_their_block_unless_lasting(spark, tmp_path, m
         result = materialized(materialized(spark.range(3), "step"), "result", lasting=True)
     kept = sorted(path.name.split("-")[0] for path in tmp_path.glob("*/*"))
     assert (kept, result.count()) == (["outside", "result"], 3)
+
+
+def test_a_lasting_table_ends_with_the_block_around_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logweir.session.shared_folder", lambda spark: str(tmp_path))
+    with temporary_tables(spark):
+        with temporary_tables(spark):
+            result = materialized(spark.range(3), "result", lasting=True)
+        assert result.count() == 3
+    assert list(tmp_path.glob("*/*")) == []
