@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from logweir.llm import arrays
-from logweir.llm.corpus import texts_of
+from logweir.llm.corpus import map_batches, texts_of
 from logweir.llm.words import NOT_ALPHANUMERIC, folding
 
 
@@ -88,7 +88,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = LICENSE_NOTICES) -
             word_counts, matches = zip(*map(scanner.scan, chunk["text"].to_pylist()))
             yield pa.record_batch([chunk["doc_id"], word_counts, matches], schema=_SCHEMA)
 
-    return texts_of(docs).mapInArrow(scan, from_arrow_schema(_SCHEMA))
+    return map_batches(texts_of(docs), scan, from_arrow_schema(_SCHEMA))
 
 
 class Scanner:

@@ -63,3 +63,10 @@ def test_odd_rows_each_get_their_words_and_matches(spark, no_docs):
 def test_a_notice_that_anything_would_match_is_refused(no_docs):
     with pytest.raises(ValueError, match="longer than its edits"):
         find_notices(no_docs, [Notice("x", "ab", 2)])
+
+
+def test_the_scan_sends_its_own_code_to_the_executors(no_docs, monkeypatch):
+    sessions = []
+    monkeypatch.setattr("logweir.llm.corpus.ship_package", sessions.append)
+    find_notices(no_docs)
+    assert sessions == [no_docs.sparkSession]
