@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.joins import lookup
 from logweir.session import materialized
 
 LINK_SCHEMA = "a long, b long"
@@ -14,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node picks the one with the lowest hash among itself and its neighbours, and
     nodes that pick alike merge. Fresh hashes shrink even a long chain by a fixed share per pass.
-    Passes are stored, which cuts the lineage and lets Spark split the joins of a hub. A node that
-    is linked only to itself is left out.
+    Passes are stored, which cuts the lineage, and so is the result. A hub's links never meet in one
+    task. A node that is linked only to itself is left out.
     """
     ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x in "ab" for y in "ab"]
     passes = []
@@ -28,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = passes.pop() if passes else links.toDF("node", "component")
     for picks in reversed(passes):
-        components = _renamed(picks, "component", components)
+        components = materialized(_renamed(picks, "component", components), "components")
     return components
 
 
@@ -38,7 +39,7 @@ def _stored_once(links: DataFrame) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.toDF(column, "_new"), column, "left")
+    joined = lookup(rows, components.toDF(column, "_new"), [column], spread_by=rows.columns)
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 

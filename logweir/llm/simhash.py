@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from logweir.llm.anchors import close_links
 from logweir.llm.components import connected_components
 from logweir.llm.corpus import ROW_KEY, arrow_function, keyed_texts, only_kept, seniority
-from logweir.operators.joins import salted_lookup
+from logweir.operators.joins import lookup, salted_lookup
 from logweir.session import materialized, temporary_tables
 
 SHINGLE_WORDS = 4
@@ -88,5 +88,6 @@ def _with_component(rows: DataFrame, max_distance: int) -> DataFrame:
     # Equal fingerprints travel as one, however many documents have them.
     distinct = materialized(rows.select("fingerprint").distinct(), "distinct-fingerprints")
     components = connected_components(close_links(distinct, max_distance))
-    members = rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    by_fingerprint = components.withColumnRenamed("node", "fingerprint")
+    members = lookup(rows, by_fingerprint, ["fingerprint"], spread_by=["row_no"])
     return members.withColumn("component", F.coalesce("component", "fingerprint"))

@@ -6,10 +6,12 @@ from itertools import combinations, combinations_with_replacement, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logweir.llm import anchors
 from logweir.llm.components import LINK_SCHEMA, connected_components
 from logweir.llm.simhash import drop_near_duplicates, near_duplicates, simhash
+from logweir.session import session_settings
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm import plainly
@@ -79,6 +81,16 @@ def test_chains_and_hubs_are_connected(spark):
     assert set(map(frozenset, members.values())) == plainly.groups(links)
 
 
+def test_the_nodes_of_one_large_component_are_spread_over_tasks(spark, as_at_scale):
+    star = spark.range(1, 4000).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unaided):
+        components = connected_components(star)
+    assert rows_of(components.groupBy("component").count(), "count") == [(4000,)]
+    per_task = components.withColumn("file", F.input_file_name()).groupBy("file").count()
+    assert max(rows_of(per_task, "count")) < (2000,)
+
+
 def test_each_document_is_named_by_the_least_id_that_it_reaches(spark):
     edited = [(100 + n, f"{prose(n % 3, 900)} ending {n}") for n in range(30)]
     rows = [*(row for row in ODD_ROWS if row[0] != 9), *edited]
