@@ -23,6 +23,7 @@ from logweir.session import temporary_tables
 THRESHOLD = 0.7
 MAX_LABELLED = 10_000
 MAX_SAMPLE_BYTES = 48 << 20
+MAX_SHARE_OF_SAMPLE = 0.1
 
 # A feature that hardly varies in the sample is not magnified beyond this.
 _MIN_SPREAD = 0.05
@@ -62,8 +63,10 @@ def train_quality(
 ) -> QualityModel:
     """Train on a sample of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
-    The sample has at most ``max_labelled`` whole documents and ``max_sample_bytes`` of text; see
-    ``draw_sample`` for null and repeated rows. Without labels, every text with words scores 0.5.
+    The sample has at most ``max_labelled`` whole documents and ``max_sample_bytes`` of text. A text
+    that alone exceeds ``MAX_SHARE_OF_SAMPLE`` of that is scored like any other, but not learnt
+    from, lest it crowd out the rest. See ``draw_sample`` for null and repeated rows. Without
+    labels, every text with words scores 0.5.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +92,12 @@ def train_quality(
 
 def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
     """The first documents drawn. One task adds up their sizes, of which the sample has few."""
-    so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw"))
-    fitting = sample.select("draw", so_far.alias("bytes")).where(F.col("bytes") <= max_bytes)
+    sizes = sample.select("draw", F.octet_length("text").alias("bytes"))
+    fitting = (
+        sizes.where(F.col("bytes") <= MAX_SHARE_OF_SAMPLE * max_bytes)
+        .withColumn("so_far", F.sum("bytes").over(Window.orderBy("draw")))
+        .where(F.col("so_far") <= max_bytes)
+    )
     return sample.join(F.broadcast(fitting), "draw", "left_semi")
 
 

@@ -74,6 +74,15 @@ def test_without_labels_nothing_is_known(spark, no_docs):
     assert rows_of(corpus(spark, [(1, "text")]).select(model.score())) == [(0.5,)]
 
 
+def test_texts_that_outgrow_the_sample_do_not_crowd_out_the_others(spark):
+    rows = [(n, prose(n, 290) if n % 2 else spoilt(n, n % 5)) for n in range(60)]
+    rows += [(n, "long " * 50_000) for n in range(60, 180)]
+    labels = label_table(spark, [(n, n % 2) for n, _ in rows])
+    model = train_quality(corpus(spark, rows), labels, max_sample_bytes=200_000)
+    bad, good = model.probabilities(pa.array([spoilt(999, 2), prose(999, 290)]))
+    assert bad < 1 - THRESHOLD and good >= THRESHOLD
+
+
 def test_a_sample_is_bounded_and_the_same_however_the_rows_lie(spark):
     docs = corpus(spark, [(n, f"text {n}") for n in range(100)])
     labels = label_table(spark, [(n, n % 2) for n in range(0, 100, 3)])
