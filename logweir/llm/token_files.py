@@ -5,6 +5,7 @@ task attempt writes under new names, and the manifest is written last from the a
 accepted. What a lost executor left behind is therefore never read.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -48,7 +49,7 @@ def write_token_files(
     spark = docs.sparkSession
     if folders.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
-    data_uri = folders.uri(spark, f"{folder}/data")
+    data_uri = arrow_uri(folders.uri(spark, f"{folder}/data"))
     width = width_for(max(end_id, highest_id(tokenizer_path)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +99,7 @@ def read_token_files(
     32-bit numbers. With ``between``, only the files and blocks of those ``doc_id``s are read, both
     ends included.
     """
-    data_uri = folders.uri(spark, f"{folder}/data")
+    data_uri = arrow_uri(folders.uri(spark, f"{folder}/data"))
     files = read_manifest(spark, folder)
     if between:
         files = files.where((files.last_doc_id >= between[0]) & (files.first_doc_id <= between[1]))
@@ -113,6 +114,11 @@ def read_token_files(
     return map_batches(one_per_task, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as Arrow names it, through whose file systems tasks open the files."""
+    return re.sub("^s3[an]:", "s3:", hadoop_uri)
+
+
 def _documents(
     file: TokenFile, file_start: int, between: tuple[int, int] | None
 ) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from logweir.llm.bit_packing import TokenFile, TokenFileWriter, pack, unpack, width_for
-from logweir.llm.token_files import read_manifest, read_token_files, write_token_files
+from logweir.llm.token_files import arrow_uri, read_manifest, read_token_files, write_token_files
 from logweir.llm.tokenizing import Tokens
 from logweir.session import session_settings
 from tests.comparing import rows_of
@@ -92,3 +92,9 @@ def test_no_documents_give_no_files_and_a_folder_is_written_once(spark, no_docs,
     assert rows_of(read_token_files(spark, folder)) == []
     with pytest.raises(FileExistsError):
         write_token_files(no_docs, folder, byte_bpe, end_id=2)
+
+
+def test_object_stores_are_opened_under_the_scheme_that_arrow_knows():
+    # The addresses are made up for the test.
+    assert arrow_uri("s3a://bucket/s3a:tokens") == "s3://bucket/s3a:tokens"
+    assert arrow_uri("hdfs://names:8020/tokens") == "hdfs://names:8020/tokens"
