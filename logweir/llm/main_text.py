@@ -12,41 +12,27 @@ outside a declared article. Paths belong to one page, so the work needs no shuff
 """
 
 import math
-import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Container
 from dataclasses import dataclass
+from itertools import dropwhile, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from logweir.llm.corpus import per_text
-from logweir.llm.tag_paths import LAYOUT_TAGS, Page, Path, read_page
+from logweir.llm.furniture import furniture_of
+from logweir.llm.tag_paths import HEADING_TAGS, LAYOUT_TAGS, Block, Page, Path, read_page
 
 THRESHOLD = 0.35
 MAX_LINK_SHARE = 0.6
 # The share of a value that passes into a layout element, and out of one. Less passes out of an
-# article, the main element or a child of the body.
+# article, the main element or a child of the body, and into an article within another.
 INWARDS, OUTWARDS, OUTERMOST = 0.6, 0.45, 0.2
 # The headline's section is the nearest with this share of the best value. Other prose counts less.
 HEADLINE_SECTION, AWAY_FROM_HEADLINE = 0.2, 0.2
 
-# The elements, and the words in ids, roles and classes, by which pages mark what is not content.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus "
-    "foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply share sharing side sidebar signup "
-    "social sponsor sponsored subscribe teaser toolbar topbar widget".split()
-)
-# The words that make a header the article's own.
-ARTICLE_WORDS = frozenset("article entry post story".split())
-
 _PUNCTUATION = ".,;:!?…。、，！？؟।"
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A class such as has-sidebar describes an element's neighbours, not the element.
-_NAME_OF_STATE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
 
 @dataclass
@@ -86,15 +72,16 @@ def main_text(html: Column | str = "html", threshold: float = THRESHOLD) -> Colu
 def extract(html: str, threshold: float = THRESHOLD) -> str:
     page = read_page(html)
     totals = _totals(page)
-    in_article = _within(page, lambda path: path.tag == "article")
-    for path in _furniture(page, totals, in_article):
+    for path in furniture_of(page):
         totals.pop(path, None)
 
     fused = {path: sums.fused((path.parent or path).elements) for path, sums in totals.items()}
-    for declared in (_within(page, lambda path: path.tag == "main"), in_article):
-        if any(value for path, value in fused.items() if path in declared):
+    in_article = page.within(lambda path: path.tag == "article")
+    for declared in (page.within(lambda path: path.tag == "main"), in_article):
+        if _is_believed(page, fused, declared):
             fused = {path: value for path, value in fused.items() if path in declared}
-    for path in fused.keys() - _headline_section(page, fused):
+    replies = page.within(lambda path: _is_reply(path, in_article))
+    for path in fused.keys() - (_headline_section(page, fused) - replies):
         fused[path] *= AWAY_FROM_HEADLINE
 
     smoothed = _smoothed(page, fused, in_article)
@@ -105,7 +92,7 @@ def extract(html: str, threshold: float = THRESHOLD) -> str:
         if smoothed[path] >= least > 0
         and (sums.link_chars <= MAX_LINK_SHARE * sums.chars or path.tag == "h1")
     }
-    return "\n".join(block.text for block in page.blocks if block.path in content)
+    return "\n".join(block.text for block in _article_blocks(page, content, totals))
 
 
 def _totals(page: Page) -> dict[Path, _Totals]:
@@ -119,54 +106,37 @@ def _totals(page: Page) -> dict[Path, _Totals]:
     return totals
 
 
-def _within(page: Page, is_root: Callable[[Path], bool]) -> set[Path]:
-    """The paths that meet a condition, and all below them."""
-    found = set()
-    for path in page.paths:
-        if path.parent in found or is_root(path):
-            found.add(path)
-    return found
-
-
-def _furniture(page: Page, totals: dict[Path, _Totals], in_article: set[Path]) -> set[Path]:
-    """An article's own header is no furniture, and neither is an element that wraps the content."""
-    wrappers = set(_wrappers(page, totals))
+def _headline(page: Page, fused: dict[Path, float]) -> Block | None:
+    """The longest ``h1`` that has a value."""
+    headlines = (block for block in page.blocks if block.path.tag == "h1" and block.path in fused)
+    return max(headlines, key=lambda block: len(block.text), default=None)
 
-    def is_marked(path: Path) -> bool:
-        words = set(map(str.lower, _NAME_WORD.findall(_NAME_OF_STATE.sub("", path.names))))
-        marks = (words & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
-        if path in in_article or words & ARTICLE_WORDS:
-            marks.discard("header")
-        return bool(marks) and path not in wrappers
 
-    return _within(page, is_marked)
+def _is_believed(page: Page, fused: dict[Path, float], declared: set[Path]) -> bool:
+    """Declared content is a mere teaser if much better prose follows the headline before it."""
+    headline = _headline(page, fused)
+    from_headline = dropwhile(lambda block: block is not headline, page.blocks)
+    ahead = takewhile(lambda block: block.path not in declared, from_headline)
+    best_ahead = max((fused.get(block.path, 0) for block in ahead), default=0)
+    return any(fused.get(path, 0) > THRESHOLD * best_ahead for path in declared)
 
 
-def _wrappers(page: Page, totals: dict[Path, _Totals]) -> Iterator[Path]:
-    """The paths that hold the main element, or a headline together with most of the prose."""
-    prose = Counter({path: sums.prose for path, sums in totals.items()})
-    all_prose, holds = prose.total(), defaultdict(set)
-    for path in reversed(page.paths):
-        holds[path] |= {path.tag} & {"main", "h1"}
-        has_most = 2 * prose[path] > all_prose and path.tag != "header"
-        if "main" in holds[path] or ("h1" in holds[path] and has_most):
-            yield path
-        holds[path.parent] |= holds[path]
-        prose[path.parent] += prose[path]
+def _is_reply(path: Path, in_article: set[Path]) -> bool:
+    """An article within another is how HTML marks a comment on it."""
+    return path.tag == "article" and path.parent in in_article and not path.has_headline
 
 
 def _headline_section(page: Page, fused: dict[Path, float]) -> set[Path]:
-    """The paths around the longest ``h1``, out to the first notable prose; without one, all."""
+    """The paths around the headline, out to the first notable prose; without one, all."""
     best_below = Counter({path: value for path, value in fused.items() if path.tag != "h1"})
     for path in reversed(page.paths[1:]):
         best_below[path.parent] = max(best_below[path.parent], best_below[path])
-    headlines = [block for block in page.blocks if block.path.tag == "h1" and block.path in fused]
-    section = root = page.paths[0]
-    if headlines:
-        section = max(headlines, key=lambda block: len(block.text)).path.parent
-    while best_below[section] < HEADLINE_SECTION * best_below[root]:
-        section = section.parent
-    return _within(page, lambda path: path is section)
+    root, headline = page.paths[0], _headline(page, fused)
+    around = headline.path.parent.lineage() if headline else [root]
+    section = next(p for p in around if best_below[p] >= HEADLINE_SECTION * best_below[root])
+    # An article may go on in further containers like its first, but not in another article.
+    sequel = section if section.tag == "article" else section.twin
+    return page.within(lambda path: path in (section, sequel))
 
 
 def _smoothed(page: Page, fused: dict[Path, float], in_article: set[Path]) -> dict[Path, float]:
@@ -182,7 +152,20 @@ def _smoothed(page: Page, fused: dict[Path, float], in_article: set[Path]) -> di
         passing = (OUTERMOST if is_outermost else OUTWARDS) if is_border(path) else 1
         values[path.parent] = max(values[path.parent], passing * values[path])
     for path in page.paths[1:]:
-        holds_headline = any(tag == "h1" for tag, _ in path.children)
-        passing = INWARDS if is_border(path) and not holds_headline else 1
-        values[path] = max(values[path], passing * values[path.parent])
+        if any(child.tag == "h1" for child in path.children.values()):
+            reaching = max(values[path.parent], values[path.twin] if path.tag == "div" else 0)
+        elif _is_reply(path, in_article):
+            reaching = OUTERMOST * values[path.parent]
+        else:
+            reaching = (INWARDS if is_border(path) else 1) * values[path.parent]
+        values[path] = max(values[path], reaching)
     return values
+
+
+def _article_blocks(page: Page, content: set[Path], unmarked: Container[Path]) -> list[Block]:
+    """The blocks on content paths. If no heading opens them, an ``h1`` just before them does."""
+    blocks = [block for block in page.blocks if block.path in content]
+    before = list(takewhile(lambda block: block.path not in content, page.blocks))[-1:]
+    if not blocks or blocks[0].path.tag in HEADING_TAGS:
+        return blocks
+    return [block for block in before if block.path.tag == "h1" and block.path in unmarked] + blocks

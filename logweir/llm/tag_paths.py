@@ -1,11 +1,13 @@
 """Reads a web page into its blocks of text and the tree of tag paths that lead to them.
 
 A path is the chain of block elements from the root to a text, each with its ``id`` and ``class``.
-All paragraphs of an article share one path, and so do all entries of a menu.
+All paragraphs of an article share one path, and so do all entries of a menu. A ``div`` or
+``article`` around a headline has a path apart from its siblings, even if they are named alike.
 """
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -13,11 +15,12 @@ from typing import NamedTuple
 # The elements of HTML, by what they mean for a page's text. Any others are inline.
 LAYOUT_TAGS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav "
-    "section".split()
+    "search section".split()
 )
-_FLOW_TAGS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p "
-    "pre summary table tbody td tfoot th thead tr ul".split()
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_FLOW_TAGS = HEADING_TAGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure hgroup legend li ol p pre summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 _SILENT_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object select svg template video".split()
@@ -47,6 +50,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?"
 # No code point has more digits, and Python refuses to read thousands.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"\b(?:ads?\b|adsby|advert)", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 
 
@@ -57,8 +61,22 @@ class Path:
     tag: str
     names: str
     parent: "Path | None"
+    has_headline: bool = False
     elements: int = 0
-    children: dict[tuple[str, str], "Path"] = field(default_factory=dict, repr=False)
+    children: dict[tuple[str, str, bool], "Path"] = field(default_factory=dict, repr=False)
+
+    @property
+    def twin(self) -> "Path":
+        """The path of the siblings that are named alike but have no headline; else this one."""
+        siblings = self.parent.children if self.parent else {}
+        return siblings.get((self.tag, self.names, False), self)
+
+    def lineage(self) -> Iterator["Path"]:
+        """This path and those above it."""
+        path = self
+        while path:
+            yield path
+            path = path.parent
 
 
 class Block(NamedTuple):
@@ -73,6 +91,14 @@ class Page(NamedTuple):
     paths: list[Path]
     blocks: list[Block]
 
+    def within(self, is_root: Callable[[Path], bool]) -> set[Path]:
+        """The paths that meet a condition, and all below them."""
+        found = set()
+        for path in self.paths:
+            if path.parent in found or is_root(path):
+                found.add(path)
+        return found
+
 
 def read_page(html: str) -> Page:
     """Parse any text as a browser would tolerate it: tags may be unclosed, stray or misnested."""
@@ -87,12 +113,22 @@ def read_page(html: str) -> Page:
             reader.end(tag)
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.page
+    return reader.page()
+
+
+@dataclass(eq=False, slots=True)
+class _Element:
+    tag: str
+    names: str
+    parent: "_Element | None"
+    has_headline: bool = False
 
 
 class _Open(NamedTuple):
+    """An open tag, and the innermost block element at it."""
+
     tag: str
-    path: Path
+    element: _Element
     is_silent: bool
 
 
@@ -100,12 +136,27 @@ class _Reader:
     """Follows which elements are open, and gathers the text between block borders."""
 
     def __init__(self):
-        root = Path("body", "", None, elements=1)
-        self.page = Page([root], [])
-        self._open, self._open_tags = [_Open("", root, False)], Counter()
+        self._elements = [_Element("body", "", None)]
+        self._blocks: list[tuple[_Element, str, int]] = []
+        self._open, self._open_tags = [_Open("", self._elements[0], False)], Counter()
         self._parts: list[str] = []
         self._link_chars = 0
 
+    def page(self) -> Page:
+        """What has been read, with the elements that are alike merged into paths."""
+        root = Path("body", "", None, elements=1)
+        paths, path_of = [root], {self._elements[0]: root}
+        for element in self._elements[1:]:
+            parent, tag = path_of[element.parent], element.tag
+            step = tag, element.names, element.has_headline and tag in ("article", "div")
+            if step not in parent.children:
+                parent.children[step] = Path(tag, element.names, parent)
+                paths.append(parent.children[step])
+            path = path_of[element] = parent.children[step]
+            path.elements += 1
+            path.has_headline |= element.has_headline
+        return Page(paths, [Block(path_of[element], *rest) for element, *rest in self._blocks])
+
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr"):
             self.end_block()
@@ -118,11 +169,14 @@ class _Reader:
         while self._open[-1].tag in _ENDED_BY.get(tag, ("p",) if is_block else ()):
             self._close_innermost()
 
-        _, path, is_silent = self._open[-1]
+        _, element, is_silent = self._open[-1]
         is_silent = is_silent or tag in _SILENT_TAGS or _is_hidden(attributes)
-        if is_block and not is_silent:
-            path = self._below(path, tag, attributes)
-        self._open.append(_Open(tag, path, is_silent))
+        if not is_block:
+            # An inline advert has no path by which it could be left out later.
+            is_silent = is_silent or bool(_ADVERT_CLASS.search(attributes.get("class", "")))
+        elif not is_silent:
+            element = self._below(element, tag, attributes)
+        self._open.append(_Open(tag, element, is_silent))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -136,18 +190,17 @@ class _Reader:
             if self._open_tags["a"]:
                 self._link_chars += len(self._parts[-1])
 
-    def _below(self, parent: Path, tag: str, attributes: dict[str, str]) -> Path:
-        """Numbers are left out of names, so that ``post-1`` and ``post-2`` share a path."""
-        given = filter(None, map(attributes.get, ("id", "role", "class")))
-        step = tag, _DIGITS.sub("", " ".join(given))
-        if step not in parent.children:
-            parent.children[step] = Path(*step, parent)
-            self.page.paths.append(parent.children[step])
-        parent.children[step].elements += 1
-        return parent.children[step]
+    def _below(self, parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+        if attributes.get("role") in ("article", "main") and tag in ("div", "section"):
+            tag = attributes["role"]
+        holder = element = _Element(tag, _names(tag, attributes), parent)
+        self._elements.append(element)
+        while tag == "h1" and holder and not holder.has_headline:
+            holder.has_headline, holder = True, holder.parent
+        return element
 
     def _close_innermost(self) -> str:
-        if self._open[-1].path is not self._open[-2].path:
+        if self._open[-1].element is not self._open[-2].element:
             self.end_block()
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
@@ -155,11 +208,22 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            link_chars = min(self._link_chars, len(text))
-            self.page.blocks.append(Block(self._open[-1].path, text, link_chars))
+            self._blocks.append((self._open[-1].element, text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
 
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """What an element is called, without numbers, so that ``post-1`` and ``post-2`` share a path.
+
+    The id of a heading and a label of several words tell its topic, not its part in the page.
+    """
+    label = attributes.get("aria-label", "")
+    given = [attributes.get("role"), attributes.get("class")]
+    given += [attributes.get("id")] if tag not in HEADING_TAGS else []
+    given += [label] if len(label.split()) <= 2 else []
+    return _DIGITS.sub("", " ".join(filter(None, given)))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes

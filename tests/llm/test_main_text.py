@@ -22,6 +22,8 @@ PARTS = {
     "links": "<ul>" + '<li><a href="/">A section, with news.</a></li>' * 12 + "</ul>",
     "chatter": "<p>First! I took it once, and, honestly, it was late, cold, and dear.</p>" * 9,
     "thread": "<div><b>Kim</b><p>I took it once and, honestly, it was late.</p></div>" * 9,
+    "teaser": "<article><h3>Elsewhere</h3><p>A bridge opened.</p></article>",
+    "reply": "<article><p>I took it once and, honestly, it was late.</p></article>",
 }
 SCRAPS = "< > </ <p> </p> <a <td> <![ <!-- <svg/> &# x . </div> <li>".split()
 LAYOUTS = {
@@ -43,6 +45,35 @@ LAYOUTS = {
     "hidden": "<head><title>Tab</title><style>p{{}}</style></head><article>{title}<!-- <p>no -->"
     "<script>'</p><p>no'</script>{prose}<p hidden>No.</p><div style='display: none'>{chatter}</div>"
     "<form><p>Your name, please.</p><button>Send</button></form></article>",
+    "teasers": "<div class='a'>{title}{prose}</div><div class='b'>{teaser}</div>",
+    "teaser first": "{teaser}<div class='a'>{title}{prose}</div>",
+    "teaser alike": "<article>{title}{prose}</article>{teaser}",
+    "misnamed": "<article class='post comments-open'>{title}{prose}</article>"
+    "<div id='comments'>{chatter}</div>",
+    "misnamed wrapper": "<div class='content-sidebar-wrap'><article>{title}{prose}</article></div>"
+    "<div id='comments'>{chatter}</div>",
+    "headline aside": "<div class='a'>{title}{prose}</div>"
+    "<div class='related'><article><h1>Elsewhere</h1><p>A bridge opened.</p></article></div>",
+    "roles": "<div role='main'><h2>Ferry on time</h2>{prose}<div role='search'>Look, here.</div>"
+    "</div><div class='z'>{chatter}</div>",
+    "labels": "<div class='c'>{title}{prose}</div><section aria-label='Comments'>{chatter}",
+    "anchor": "<div><h1 id='ferry-notice' class='page-header'>Ferry on time</h1>{prose}</div>",
+    "replies": "<article>{title}{prose}<section>{reply}{reply}{reply}</section></article>",
+    "inner article": "<article>{title}<article class='body'>{prose}</article></article>",
+    "header of main": "<main><header>{title}</header>{prose}</main><footer>All, rights.</footer>",
+    "headline outside": "<nav>{links}</nav><main>{title}<article>{prose}</article></main>",
+    "site's name": "<h1>The Island Times</h1><article><h2>Ferry on time</h2>{prose}</article>"
+    "<div class='z'>{chatter}</div>",
+    "form without h1": "<form><nav>{links}</nav><div><h2>Ferry on time</h2>{prose}</div>"
+    "<footer>All, rights.</footer></form>",
+    "glued names": "<div class='commentary'>{title}{prose}<div class='commentlist'>{chatter}</div>"
+    "<div id='cookiebar'>We use cookies, sorry.</div></div>",
+    "inline adverts": "<article>{title}{prose}<ins class='ad-unit'>Buy, now!</ins>"
+    "<span class='advertisement'>Advertisement</span></article>",
+    "bare": "<div>{links}</div><div>{title}{prose}</div><div><p>Since 1990.</p></div>",
+    "bare and nested": "<div><div>{links}</div><div>{title}{prose}</div>"
+    "<div><p>Weather, in brief.</p></div></div><div>Since 1990.</div>",
+    "bare in two parts": "<div>{title}</div><div>{prose}</div>",
 }
 
 
@@ -57,6 +88,11 @@ def test_short_blocks_share_in_the_value_of_the_prose_beside_them():
     assert extract(page).split("\n") == [*PARAGRAPHS, "Fares", "Adult", "Child", "Day", "4", "a b"]
 
 
+def test_an_article_goes_on_in_containers_like_its_first():
+    page = "<div>{title}{prose}</div><div>{prose}</div>".format(**PARTS)
+    assert extract(page).split("\n") == LINES + PARAGRAPHS
+
+
 def test_references_are_decoded_and_inline_tags_split_nothing():
     page = "<p><b>Fish &amp;\n\t chips<br><p>un<i>usu</i>al &lt;p&gt; <a href=x>&#233;</a>&nbsp; "
     assert extract(page) == "Fish & chips\nunusual <p> é"
