@@ -5,13 +5,18 @@ columns that they were given. The last returns a row per piece of a document, wi
 its place in a sequence. A null text counts as empty, and an empty table passes through all stages.
 
     spark-submit --py-files logweir.zip --conf spark.checkpoint.dir=SHARED_FOLDER \\
-        corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
+        corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER [--work-folder FOLDER]
 """
 
 import argparse
+import uuid
+from collections.abc import Callable
+from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir import folders
 from logweir.llm.corpus import read_table
 from logweir.llm.decontamination import drop_contaminated
 from logweir.llm.exact_dedup import drop_exact_duplicates
@@ -19,7 +24,9 @@ from logweir.llm.queries import training_pieces
 from logweir.llm.simhash import drop_near_duplicates
 from logweir.llm.toxicity import drop_toxic, train_toxicity
 from logweir.llm.training import training_labels
-from logweir.session import build_session, materialized
+from logweir.session import build_session, new_work_folder, temporary_tables
+
+_COMPLETE = "_COMPLETE"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,21 +64,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing what each one keeps in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing what each one keeps in ``work_folder``.
+
+    That is a new one in the shared folder by default. Given the folder of a run over the same
+    tables that broke off, this one goes on after the last stage that was complete.
+    """
+    work_folder = work_folder or new_work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     for name, stage in filters:
-        docs = materialized(stage(spark, docs, sf_dir), name)
+        kept = _written_once(spark, f"{work_folder}/{name}", partial(stage, spark, docs, sf_dir))
+        docs = spark.read.schema(docs.schema).parquet(kept)
     return last(spark, docs, sf_dir)
 
 
+def _written_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of a complete table below ``folder``. Each attempt at it has a path of its own."""
+    if marks := folders.matching(spark, folder, f"*/{_COMPLETE}"):
+        return f"{folder}/{dirname(marks[0])}"
+    path = f"{folder}/{uuid.uuid4().hex}"
+    with temporary_tables(spark):
+        compute().write.parquet(path)
+    folders.write_bytes(spark, f"{path}/{_COMPLETE}", b"")
+    return path
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work-folder", help="where stages are kept; name it again to resume")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    pieces = run(build_session("corpus-pipeline"), arguments.tables, arguments.work_folder)
+    pieces.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

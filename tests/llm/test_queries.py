@@ -156,3 +156,23 @@ def test_the_pipeline_takes_odd_rows_and_none(spark, data_dir, odd_docs, no_docs
 
     assert packed_ids("odd", odd_docs) == [None, 5, 6, 6, 7, 8, 9, 10, 2**40]
     assert packed_ids("none", no_docs) == []
+
+
+def test_a_pipeline_that_broke_off_repeats_no_complete_stage(spark, data_dir, folder, monkeypatch):
+    calls = []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return materialized(docs.where("doc_id % 2 = 0"), "even")
+
+    def keep_low(spark, docs, sf_dir):
+        calls.append("low")
+        is_retry = calls.count("low") > 1
+        return docs.where(f"doc_id < 6 AND assert_true({is_retry} OR doc_id < 4) IS NULL")
+
+    stages = [("even", keep_even), ("low", keep_low), ("last", lambda spark, docs, sf_dir: docs)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, data_dir, folder)
+    assert rows_of(corpus_pipeline.run(spark, data_dir, folder), "doc_id") == [(0,), (2,), (4,)]
+    assert calls == ["even", "low", "low"]
