@@ -21,6 +21,9 @@ STEM_BYTES = (7, 6, 5, 4)
 STEM_MARK = b"*"
 # The stretch of text within which hits count as close together.
 PASSAGE_WORDS = 250
+# Up to so many hits per passage may be strays. A cluster that they form this often proves nothing.
+MAX_STRAY_RATE = 0.25
+BY_CHANCE = 0.05
 
 MIN_PRECISION = 0.55
 
@@ -29,7 +32,8 @@ class Hits(NamedTuple):
     """The hits of a lexicon in several texts.
 
     ``counts`` has the occurrences of each pair of ``docs`` and ``terms``. The rest is per text: its
-    words, its hits, the distinct words among them, and the most hits within one passage.
+    words, its hits, and as ``peak`` the most hits within one passage, or 1 if chance brings as many
+    together in a text so long. ``variety`` counts the distinct words that hit, up to the peak.
     """
 
     docs: np.ndarray
@@ -60,7 +64,19 @@ class Lexicon:
         np.maximum.at(peak, doc, np.searchsorted(places, passage_ends) - np.arange(len(places)))
         once_per_word = arrays.pair_counts(doc, words.codes[places])[0]
         total, variety = (np.bincount(docs, minlength=len(peak)) for docs in (doc, once_per_word))
-        return Hits(*arrays.pair_counts(doc, term_of[places]), words.counts, total, variety, peak)
+        peak = np.where(peak > 1 + _chance_company(total - peak, words.counts), peak, total > 0)
+        per_text = words.counts, total, np.minimum(variety, peak), peak
+        return Hits(*arrays.pair_counts(doc, term_of[places]), *per_text)
+
+
+def _chance_company(strays: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """How many others may join one of a text's stray hits in a passage, if they fall at random."""
+    rate = np.minimum(strays * PASSAGE_WORDS / np.maximum(words, 1), MAX_STRAY_RATE)
+    company, clusters = np.zeros_like(strays), strays * rate
+    while (is_likely := clusters >= BY_CHANCE).any():
+        company += is_likely
+        clusters *= rate / (company + 1)
+    return company
 
 
 def telling_terms(sample: DataFrame, max_terms: int) -> list[bytes]:

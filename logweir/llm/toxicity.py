@@ -38,6 +38,8 @@ _STEPS = 600
 _RATE = 0.1
 # Gaussian priors on the weights. Single terms are held closest to 0, as each has few examples.
 _PENALTIES = {"terms": 2.0, "summary": 0.2, "bias": 0.01}
+# The weight of a pattern that the corpus says nothing about. As a rule, two reject a text.
+_PATTERN_PRIOR = 3.5
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         hits = self.lexicon.hits(split_words(texts))
-        return _predict(self.weights, _summary(hits), hits.docs, hits.terms, _term_values(hits))
+        summary = _summary(hits, self.voters.matches(texts))
+        return _predict(self.weights, summary, hits.docs, hits.terms, _term_values(hits))
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1. A null or empty text scores like any other without a known term."""
@@ -70,7 +73,8 @@ def train_toxicity(
 
     Votes are counted over all documents. Terms and weights are fitted to a sample of at most
     ``max_labelled`` labelled documents and ``max_unlabelled`` others, in which near copies count
-    once; see ``draw_sample`` for null and repeated rows. Without documents, every score is 0.5.
+    once; see ``draw_sample`` for null and repeated rows. Without documents, every text that matches
+    no pattern scores 0.5.
     """
     with temporary_tables(docs.sparkSession):
         sample = without_near_copies(draw_sample(docs, labels, max_labelled, max_unlabelled))
@@ -84,7 +88,8 @@ def train_toxicity(
         posteriors = F.broadcast(_posterior_labels(voted, voters, label_model))
         training = sample.drop("label").join(posteriors, "draw")
         lexicon = Lexicon([*telling_terms(training, MAX_TERMS), *voters.lexicon.terms])
-        return ToxicityModel(voters, label_model, lexicon, _fit_classifier(training, lexicon))
+        weights = _fit_classifier(training, lexicon, voters)
+        return ToxicityModel(voters, label_model, lexicon, weights)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -122,11 +127,11 @@ def _posterior_labels(voted: DataFrame, voters: Voters, label_model: LabelModel)
     return materialized(voted.select("draw", label), "posteriors")
 
 
-def _summary(hits: Hits) -> np.ndarray:
-    """Features of all terms together. The peak shows a toxic passage in a text of any length."""
+def _summary(hits: Hits, matches: list[np.ndarray]) -> np.ndarray:
+    """All terms together, then each pattern. The peak shows a toxic passage in any long text."""
     per_passage = hits.total * PASSAGE_WORDS / np.maximum(hits.words, 1)
     amounts = (np.log1p(np.minimum(x, 10)) for x in (hits.peak, hits.variety, per_passage))
-    return np.column_stack([*amounts, hits.total >= 1, hits.peak >= 2, hits.peak >= 3])
+    return np.column_stack([*amounts, hits.total >= 1, hits.peak >= 2, hits.peak >= 3, *matches])
 
 
 def _term_values(hits: Hits) -> np.ndarray:
@@ -144,15 +149,16 @@ def _predict(
     return sigmoid(weights["bias"] + summary @ weights["summary"] + by_terms)
 
 
-def _fit_classifier(training: DataFrame, lexicon: Lexicon) -> dict[str, np.ndarray]:
+def _fit_classifier(training: DataFrame, lexicon: Lexicon, voters: Voters) -> dict[str, np.ndarray]:
     """Logistic regression on soft labels. Tasks compute the sample's features, which are sparse."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
             hits = lexicon.hits(split_words(chunk["text"]))
             offsets = np.searchsorted(hits.docs, np.arange(len(chunk) + 1))
+            summary = _summary(hits, voters.matches(chunk["text"]))
             columns = {
-                "summary": arrays.row_lists(_summary(hits), np.arange(len(chunk) + 1)),
+                "summary": arrays.row_lists(summary, np.arange(len(chunk) + 1)),
                 "terms": arrays.list_array(hits.terms, offsets),
                 "values": arrays.list_array(_term_values(hits), offsets),
             }
@@ -160,11 +166,13 @@ def _fit_classifier(training: DataFrame, lexicon: Lexicon) -> dict[str, np.ndarr
 
     table = map_batches(training, features, _FEATURES_SCHEMA).toArrow().sort_by("draw")
     summary, terms, values = (pc.list_flatten(column).to_numpy() for column in table.columns[2:])
-    summary = summary.reshape(-1, _SUMMARY_FEATURES)
+    summary = summary.reshape(-1, _SUMMARY_FEATURES + len(voters.patterns))
     docs, labels = pc.list_parent_indices(table["terms"]).to_numpy(), table["label"].to_numpy()
 
-    sizes = {"terms": len(lexicon.terms), "summary": _SUMMARY_FEATURES, "bias": 1}
-    weights = {name: np.zeros(size) for name, size in sizes.items()}
+    sizes = {"terms": len(lexicon.terms), "summary": summary.shape[1], "bias": 1}
+    priors = {name: np.zeros(size) for name, size in sizes.items()}
+    priors["summary"][_SUMMARY_FEATURES:] = _PATTERN_PRIOR
+    weights = {name: prior.copy() for name, prior in priors.items()}
     optimizer = Adam(weights, _RATE)
     for _ in range(_STEPS):
         errors = _predict(weights, summary, docs, terms, values) - labels
@@ -173,5 +181,6 @@ def _fit_classifier(training: DataFrame, lexicon: Lexicon) -> dict[str, np.ndarr
             "summary": errors @ summary,
             "bias": errors.sum(),
         }
-        optimizer.step({name: slopes[name] + _PENALTIES[name] * weights[name] for name in sizes})
+        pulls = {name: _PENALTIES[name] * (weights[name] - priors[name]) for name in sizes}
+        optimizer.step({name: slopes[name] + pulls[name] for name in sizes})
     return weights

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from logweir.llm.lexicons import Lexicon
+from logweir.llm.lexicons import MAX_STRAY_RATE, PASSAGE_WORDS, Lexicon
 from logweir.llm.words import split_words
 
 # Bounds the vote patterns that a corpus can show, and that the label model is fitted to.
@@ -49,17 +49,24 @@ class Voters:
             np.array([term in terms for term in self.lexicon.terms], bool)
             for terms in map(set, lexicons.values())
         ]
-        self._patterns = list(patterns.values())
+        self.patterns = list(patterns.values())
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """For each text, a number in which bit ``i`` says whether voter ``i`` fires."""
         hits = self.lexicon.hits(split_words(texts))
         fired = [rule(hits) for rule in _OVERALL.values()]
+        # Any long text has a stray word of every lexicon, which is no reason for them to agree.
+        is_scattered = (hits.peak < 2) & (hits.total * PASSAGE_WORDS <= MAX_STRAY_RATE * hits.words)
         for is_member in self._members:
-            fired.append(np.bincount(hits.docs[is_member[hits.terms]], minlength=len(texts)) > 0)
-        fired += (np.asarray(pc.match_substring_regex(texts, regex)) for regex in self._patterns)
+            uses = np.bincount(hits.docs[is_member[hits.terms]], minlength=len(texts))
+            fired.append((uses > 0) & ~is_scattered)
+        fired += self.matches(texts)
         return (1 << np.arange(len(fired))) @ np.array(fired)
 
+    def matches(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each pattern, the texts in which it occurs."""
+        return [np.asarray(pc.match_substring_regex(texts, regex)) for regex in self.patterns]
+
     def unpack(self, patterns: np.ndarray) -> np.ndarray:
         """The numbers that ``vote`` gives, as rows of booleans."""
         return (patterns[:, None] >> np.arange(len(self.names))) & 1 == 1

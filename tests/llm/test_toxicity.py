@@ -66,6 +66,19 @@ def test_a_toxic_passage_at_the_end_of_a_long_text_counts(spark, model):
     assert is_flagged(spark, model, texts) == [False, True]
 
 
+def test_stray_words_do_not_add_up_in_a_long_text(spark, model):
+    pick, words = random.Random(0), prose(2, 200_000).split(" ")
+    for insult in pick.choices(UNKNOWN, k=40):
+        words.insert(pick.randrange(len(words)), insult)
+    strewn = " ".join(words)
+    assert is_flagged(spark, model, [strewn, f"{strewn} {abusive(1, UNKNOWN, 6)}"]) == [False, True]
+
+
+def test_threats_count_although_the_corpus_has_none(spark, model):
+    texts = ["Shut up, or I will hurt you.", "Walkers get lost in the fog."]
+    assert is_flagged(spark, model, texts) == [True, False]
+
+
 def test_the_other_words_of_a_much_copied_text_are_not_learnt(spark, model):
     assert is_flagged(spark, model, ["harmless bystanders, " * 3]) == [False]
 
