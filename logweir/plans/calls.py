@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,6 +228,8 @@ def call_failure_risk(
     called = failure_risk.with_first_call(failure_risk.with_traits(records), logged)
     called = materialized(called, "first-calls")
     is_earlier = F.col("first_called_at") < clock.instant(train_until)
-    model = failure_risk.fit(called.where(is_earlier))
-    model.save(model_path or new_work_folder(spark, "failure-model"))
+    model_path = model_path or new_work_folder(spark, "failure-model")
+    failure_risk.fit(called.where(is_earlier)).save(model_path)
+    # A model fresh from fitting holds its session, which cannot go to tasks once it has observed.
+    model = PipelineModel.load(model_path)
     return failure_risk.score(model, called.where(~is_earlier)).select(*POSITION, "failed", "risk")
