@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder that holds checkpoints and intermediate tables."""
 
 import io
+import re
 import tempfile
 import uuid
 import zipfile
@@ -62,10 +63,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the present settings of ``spark``, apart from the given ones."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a setting such as ``16m`` stands for."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

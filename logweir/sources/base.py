@@ -1,14 +1,20 @@
 """What a streaming job needs to know about its input."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from logweir.session import session_with, size_setting
 
 SOURCE_NAME = "source_name"
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 # Filters and narrows rows, each on its own.
 Prepare = Callable[[DataFrame], DataFrame]
 # An offset for each topic and partition number.
@@ -24,6 +30,8 @@ class Source(ABC):
 
     # Whether rows appear in the stream only as ``releases`` lets them.
     is_paced = False
+    # How much Parquet one task may take of a batch. Once cached, the rows are many times larger.
+    task_bytes = 16 << 20
 
     def __init__(self, spark: SparkSession, name: str, identity: tuple[str, ...]):
         self.spark = spark
@@ -57,6 +65,22 @@ class Source(ABC):
     def seek(self, offsets: Offsets) -> None:
         """A hint that a new stream needs nothing below ``offsets``."""
 
+    def _parquet_stream(self, path: str, schema: StructType, **options) -> DataFrame:
+        """A stream of files in which a larger batch has more tasks, and not larger ones.
+
+        Spark splits each batch by the settings of the session that defined the stream. To leave the
+        caller's as they are, another session defines it and hands it over in a view.
+        """
+        split_bytes = min(self.task_bytes, size_setting(self.spark, _SPLIT_BYTES))
+        reader = session_with(self.spark, {_SPLIT_BYTES: str(split_bytes)}).readStream
+        database = self.spark.conf.get("spark.sql.globalTempDatabase")
+        view = f"stream_{uuid.uuid4().hex}"
+        reader.options(**options).schema(schema).parquet(path).createGlobalTempView(view)
+        try:
+            return self.spark.table(f"{database}.{view}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
+
 
 class Combined(Source):
     """Several sources as one stream, with ``source_name`` saying where a row came from.

@@ -83,10 +83,10 @@ class Export(Source):
             # A file stream takes a folder or a pattern, so name the file by a pattern.
             path = f"{dirname(path) or '.'}/{{{basename(path)}}}"
         # By default Spark would pass over a new file that is a week older than the newest.
-        reader = self.spark.readStream.options(
-            maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d"
+        rows = self._parquet_stream(
+            path, self.schema, maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d"
         )
-        return prepare(self._declared(reader.schema(self.schema).parquet(path)))
+        return prepare(self._declared(rows))
 
     def on_all_cores(self, stream: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism

@@ -34,6 +34,8 @@ MAX_STEPS_WITHOUT_SHUFFLE = 8
 # What a record counts for besides its value, and about how many weighted offsets define a step.
 _RECORD_BYTES = 64
 _SAMPLED_PER_STEP = 20_000
+# A task reads whole row groups, so they must be well below its share for a step to split evenly.
+_ROW_GROUPS_PER_TASK = 4
 
 
 class Stepped(Source):
@@ -59,8 +61,7 @@ class Stepped(Source):
     def stream(self, prepare: Prepare) -> DataFrame:
         schema = prepare(self.export.read_files([])).schema
         # A step may have waited for longer than Spark would by default look back.
-        reader = self.spark.readStream.option("maxFileAge", "36500d").schema(schema)
-        return reader.parquet(f"{self.folder}/released/step=*")
+        return self._parquet_stream(f"{self.folder}/released/step=*", schema, maxFileAge="36500d")
 
     def releases(self, prepare: Prepare) -> Iterator[int]:
         for step, path in self.stage(prepare).items():
@@ -106,7 +107,7 @@ class Stepped(Source):
         steps = max(self._min_steps, math.ceil(size / self.export.batch_bytes))
         first_step = F.lit(max(self._numbers("{arrival=*,released}/step=*"), default=-1) + 1)
         if self._schedule is None and steps == 1:
-            prepare(records).withColumn("step", first_step).write.partitionBy("step").parquet(path)
+            self._write_by_step(prepare(records).withColumn("step", first_step), path)
             return
 
         schedule = self._schedule or _even_schedule(records, steps, size)
@@ -118,7 +119,11 @@ class Stepped(Source):
             stepped = located.withColumn("step", step).drop("_starts")
             if steps > MAX_STEPS_WITHOUT_SHUFFLE:
                 stepped = stepped.hint("rebalance", "step")
-            stepped.write.partitionBy("step").parquet(path)
+            self._write_by_step(stepped, path)
+
+    def _write_by_step(self, rows: DataFrame, path: str) -> None:
+        row_group_bytes = self.task_bytes // _ROW_GROUPS_PER_TASK
+        rows.write.option("parquet.block.size", row_group_bytes).partitionBy("step").parquet(path)
 
 
 def _even_schedule(records: DataFrame, steps: int, size: int) -> DataFrame:
