@@ -65,6 +65,9 @@ class Source(ABC):
     def seek(self, offsets: Offsets) -> None:
         """A hint that a new stream needs nothing below ``offsets``."""
 
+    def fit_batches_to(self, tasks: int) -> None:
+        """A hint that each batch will go through just so many tasks, whatever the cluster."""
+
     def _parquet_stream(self, path: str, schema: StructType, **options) -> DataFrame:
         """A stream of files in which a larger batch has more tasks, and not larger ones.
 

@@ -13,6 +13,8 @@ from logweir.sources.stepped import Stepped
 
 # How much Parquet one micro-batch may hold for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 << 20
+# How much it may hold for each task, where a job fixes their number.
+BATCH_BYTES_PER_TASK = 32 << 20
 # A file up to this size usually has one row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -54,6 +56,7 @@ class Export(Source):
         self.schema = StructType.fromDDL(schema)
         cores = spark.sparkContext.defaultParallelism
         self.batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * cores
+        self._is_sized_by_caller = bool(batch_bytes)
         self.is_ordered = is_ordered
         super().__init__(spark, name or basename(self.path).removesuffix(".parquet"), identity)
 
@@ -99,6 +102,10 @@ class Export(Source):
     def in_offset_order(self, folder: str) -> Source:
         return self if self.is_ordered else Stepped(self, folder)
 
+    def fit_batches_to(self, tasks: int) -> None:
+        if not self._is_sized_by_caller:
+            self.batch_bytes = min(self.batch_bytes, BATCH_BYTES_PER_TASK * tasks)
+
     def _declared(self, rows: DataFrame) -> DataFrame:
         """Just the declared columns, of which some may come from the names of folders."""
         declared = rows.select(*self.schema.names)

@@ -79,6 +79,9 @@ class Stepped(Source):
         """Within one arrival, all copies of a record share a step."""
         return len(self._numbers("arrival=*")) > 1
 
+    def fit_batches_to(self, tasks: int) -> None:
+        self.export.fit_batches_to(tasks)
+
     def stage(self, prepare: Prepare) -> dict[int, str]:
         """Stage any new files, and return the folder of each step that waits, in order.
 

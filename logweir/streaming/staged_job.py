@@ -88,6 +88,8 @@ class StagedJob(Job):
     ):
         self.needs_offset_order = bool(group_id)
         super().__init__(source, folder)
+        if stages.parallelism:
+            self.source.fit_batches_to(stages.parallelism)
         self.stages = stages
         self.group_id = group_id
         self.commits = self.batch_table(

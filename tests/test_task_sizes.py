@@ -11,6 +11,7 @@ from logweir.functions.records import byte_count
 from logweir.plans import staged
 from logweir.schemas import TABLE_SCHEMAS
 from logweir.session import session_settings
+from logweir.sources import exports
 from logweir.sources.base import Source
 from logweir.sources.exports import Export
 from logweir.streaming import deliveries
@@ -60,6 +61,7 @@ def held(monkeypatch):
     "query",
     [
         staged.save_transform_call_restart,
+        staged.rescale_restart,
     ],
 )
 def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypatch, query):
@@ -84,3 +86,24 @@ def test_a_stream_only_narrows_splits_and_only_its_own(spark, data_dir, folder,
     with session_settings(spark, {SPLIT_BYTES: given, "spark.sql.files.minPartitionNum": "1"}):
         StagedJob(source, folder, Stages(also_save=(note,))).run(restart_policy=NO_RESTARTS)
     assert seen == [(tasks, given, 1)]
+
+
+@pytest.mark.parametrize("group_id", [None, "group"])
+def test_a_fixed_parallelism_takes_more_batches(spark, data_dir, folder, monkeypatch, group_id):
+    source, tasks = Export.of_table(spark, data_dir, "input_records"), []
+    per_task = sum(file.size for file in source.files()) * 3 // 10
+    monkeypatch.setattr(exports, "BATCH_BYTES_PER_TASK", per_task)
+
+    def note_tasks(envelopes, batch_id):
+        tasks.extend(n for _, n in envelopes.groupBy(F.spark_partition_id()).count().collect())
+
+    stages = Stages(also_save=(note_tasks,), parallelism=2)
+    StagedJob(source, folder, stages, group_id).run(restart_policy=NO_RESTARTS)
+    assert (len(tasks), sum(tasks)) == (4, RECORDS)
+    assert max(tasks) <= RECORDS // 3
+
+
+def test_a_fixed_parallelism_keeps_a_given_batch_size(spark, folder):
+    source = Export(spark, "unused", batch_bytes=1 << 30)
+    StagedJob(source, folder, Stages(parallelism=1))
+    assert source.batch_bytes == 1 << 30
