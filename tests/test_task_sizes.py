@@ -62,6 +62,7 @@ def held(monkeypatch):
     [
         staged.save_transform_call_restart,
         staged.rescale_restart,
+        staged.replay_from_timestamp,
     ],
 )
 def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypatch, query):
