@@ -63,6 +63,7 @@ def held(monkeypatch):
         staged.save_transform_call_restart,
         staged.rescale_restart,
         staged.replay_from_timestamp,
+        staged.staged_job_commits,
     ],
 )
 def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypatch, query):
