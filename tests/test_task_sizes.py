@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.functions.records import byte_count
-from logweir.plans import staged
+from logweir.plans import landing, staged
 from logweir.schemas import TABLE_SCHEMAS
 from logweir.session import session_settings
 from logweir.sources import exports
@@ -64,6 +64,7 @@ def held(monkeypatch):
         staged.rescale_restart,
         staged.replay_from_timestamp,
         staged.staged_job_commits,
+        landing.archive_topic,
     ],
 )
 def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypatch, query):
