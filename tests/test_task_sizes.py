@@ -65,6 +65,7 @@ def held(monkeypatch):
         staged.replay_from_timestamp,
         staged.staged_job_commits,
         landing.archive_topic,
+        landing.quarantine_bad_records,
     ],
 )
 def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypatch, query):
