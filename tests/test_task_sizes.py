@@ -66,6 +66,7 @@ def held(monkeypatch):
         staged.staged_job_commits,
         landing.archive_topic,
         landing.quarantine_bad_records,
+        staged.save_transform_call_job,
     ],
 )
 def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypatch, query):
