@@ -67,6 +67,7 @@ def held(monkeypatch):
         landing.archive_topic,
         landing.quarantine_bad_records,
         staged.save_transform_call_job,
+        staged.stage_audit_lines,
     ],
 )
 def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypatch, query):
