@@ -22,11 +22,13 @@ from logweir.schemas import (
     POSITION_KEY,
     RECORD_SCHEMA,
 )
-from logweir.session import cached
+from logweir.session import cached, session_settings
 from logweir.sources.base import Source
 from logweir.streaming.job import NARROW_ROW_SETTINGS, Job, keyed_state_settings
 
 _BY_OFFSET = ["record_offset"]
+# A stream with keyed state overrides these, which leaves every shuffle with one task per store.
+_SHUFFLE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
 
 
 def _running_on_from(
@@ -129,6 +131,7 @@ class RetryFilterJob(Job):
     def __init__(self, source: Source, folder: str):
         super().__init__(source, folder)
         self.sql_settings = keyed_state_settings(self.spark)
+        self._batch_settings = {name: self.spark.conf.get(name) for name in _SHUFFLE_SETTINGS}
         self.passed = self.batch_table("passed", f"{RECORD_SCHEMA}, message_id string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -147,8 +150,9 @@ class RetryFilterJob(Job):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # Retries are found on ids alone and are usually few, so the payloads stay where they are.
+        # If they are too many to broadcast, the payloads are shuffled by the caller's settings.
         first_offset = F.col("first_offset")
-        with cached(batch):
+        with session_settings(batch.sparkSession, self._batch_settings), cached(batch):
             records = batch.where(first_offset.isNull()).drop("first_offset")
             retried = batch.where(first_offset.isNotNull()).select(*self._MESSAGE, first_offset)
             located = lookup(records, retried, self._MESSAGE, _BY_OFFSET)

@@ -68,6 +68,7 @@ def held(monkeypatch):
         landing.quarantine_bad_records,
         staged.save_transform_call_job,
         staged.stage_audit_lines,
+        landing.drop_producer_retries,
     ],
 )
 def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypatch, query):
@@ -113,3 +114,15 @@ def test_a_fixed_parallelism_keeps_a_given_batch_size(spark, folder):
     source = Export(spark, "unused", batch_bytes=1 << 30)
     StagedJob(source, folder, Stages(parallelism=1))
     assert source.batch_bytes == 1 << 30
+
+
+def test_payloads_are_not_shuffled_into_one_task_per_store(spark, data_dir, held, as_at_scale):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        assert landing.drop_producer_retries(spark, data_dir).count() == RECORDS
+    assert (len(held), sum(held)) == (tasks, RECORDS * VALUE_BYTES)
