@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.functions.records import byte_count
-from logweir.plans import landing, staged
+from logweir.plans import landing, partitions, staged
 from logweir.schemas import TABLE_SCHEMAS
 from logweir.session import session_settings
 from logweir.sources import exports
@@ -69,6 +69,7 @@ def held(monkeypatch):
         staged.save_transform_call_job,
         staged.stage_audit_lines,
         landing.drop_producer_retries,
+        partitions.late_records,
     ],
 )
 def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypatch, query):
