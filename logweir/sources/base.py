@@ -46,6 +46,10 @@ class Source(ABC):
         """For costly work on each row: the stream, spread out if it is too small to be split."""
         return stream
 
+    def splits_evenly(self) -> bool:
+        """Whether no task that reads a batch gets much more than ``task_bytes`` of it."""
+        return True
+
     def releases(self, prepare: Prepare) -> Iterator[int]:
         """Release the batches that wait, one at a time. The job handles each before the next."""
         return iter(())
@@ -68,14 +72,18 @@ class Source(ABC):
     def fit_batches_to(self, tasks: int) -> None:
         """A hint that each batch will go through just so many tasks, whatever the cluster."""
 
+    def _splitting_session(self) -> SparkSession:
+        """A session that reads files in splits of at most ``task_bytes``."""
+        split_bytes = min(self.task_bytes, size_setting(self.spark, _SPLIT_BYTES))
+        return session_with(self.spark, {_SPLIT_BYTES: str(split_bytes)})
+
     def _parquet_stream(self, path: str, schema: StructType, **options) -> DataFrame:
         """A stream of files in which a larger batch has more tasks, and not larger ones.
 
         Spark splits each batch by the settings of the session that defined the stream. To leave the
         caller's as they are, another session defines it and hands it over in a view.
         """
-        split_bytes = min(self.task_bytes, size_setting(self.spark, _SPLIT_BYTES))
-        reader = session_with(self.spark, {_SPLIT_BYTES: str(split_bytes)}).readStream
+        reader = self._splitting_session().readStream
         database = self.spark.conf.get("spark.sql.globalTempDatabase")
         view = f"stream_{uuid.uuid4().hex}"
         reader.options(**options).schema(schema).parquet(path).createGlobalTempView(view)
@@ -104,6 +112,9 @@ class Combined(Source):
         named = (part.stream(partial(_named, part.name)) for part in self.sources)
         return prepare(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named))
 
+    def splits_evenly(self) -> bool:
+        return all(part.splits_evenly() for part in self.sources)
+
 
 def _named(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn(SOURCE_NAME, F.lit(name))

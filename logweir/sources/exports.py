@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir import folders
@@ -17,6 +18,8 @@ BATCH_BYTES_PER_CORE = 256 << 20
 BATCH_BYTES_PER_TASK = 32 << 20
 # A file up to this size usually has one row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
+# Row groups that each fit into a split give a task less than so many times its share.
+_MAX_SHARES_PER_TASK = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,6 +61,8 @@ class Export(Source):
         self.batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * cores
         self._is_sized_by_caller = bool(batch_bytes)
         self.is_ordered = is_ordered
+        self._measured: set[folders.File] = set()
+        self._fullest_split = 0.0
         super().__init__(spark, name or basename(self.path).removesuffix(".parquet"), identity)
 
     @classmethod
@@ -99,6 +104,16 @@ class Export(Source):
         )
         return stream.repartition(cores, "record_offset") if is_small_file else stream
 
+    def splits_evenly(self) -> bool:
+        """A task reads whole row groups, so a large one leaves the splits beside it empty."""
+        limit = _MAX_SHARES_PER_TASK * self.task_bytes
+        # A stream also takes a pattern for its path, and that cannot be listed.
+        files = self.files() if folders.exists(self.spark, self.path) else []
+        if new := sorted({file for file in files if file.size > limit} - self._measured):
+            self._fullest_split = max(self._fullest_split, self._most_bytes_in_a_split(new))
+            self._measured.update(new)
+        return self._fullest_split <= limit
+
     def in_offset_order(self, folder: str) -> Source:
         return self if self.is_ordered else Stepped(self, folder)
 
@@ -106,6 +121,17 @@ class Export(Source):
         if not self._is_sized_by_caller:
             self.batch_bytes = min(self.batch_bytes, BATCH_BYTES_PER_TASK * tasks)
 
+    def _most_bytes_in_a_split(self, files: Sequence[folders.File]) -> float:
+        """Estimated from each split's share of its file's rows, for which no column is read."""
+        reader = self._splitting_session().read.schema(self.schema)
+        rows = reader.parquet(*(file.path for file in files))
+        splits = rows.groupBy(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"
+        ).count()
+        share = F.max("count") / F.sum("count")
+        by_file = splits.groupBy("file_path", "file_size").agg(share.alias("share"))
+        return by_file.agg(F.max(F.col("share") * F.col("file_size"))).first()[0] or 0.0
+
     def _declared(self, rows: DataFrame) -> DataFrame:
         """Just the declared columns, of which some may come from the names of folders."""
         declared = rows.select(*self.schema.names)

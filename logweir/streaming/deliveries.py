@@ -34,6 +34,9 @@ def first_deliveries(
             return stack.enter_context(cached(rows))
 
         if _is_best_left_in_place(batch):
+            if not source.splits_evenly():
+                # There are splits enough for the batch's size, but a few of them hold all its rows.
+                batch = batch.repartition(batch.rdd.getNumPartitions())
             count = delivered.add(keep(batch), batch_id)
             marked = offsets.with_mark(batch, delivered.repeated_within(batch_id), identity)
             once_each = marked.where("NOT is_marked").union(marked.where("is_marked").distinct())

@@ -12,7 +12,7 @@ from logweir.plans import landing, partitions, staged
 from logweir.schemas import TABLE_SCHEMAS
 from logweir.session import session_settings
 from logweir.sources import exports
-from logweir.sources.base import Source
+from logweir.sources.base import Combined, Source
 from logweir.sources.exports import Export
 from logweir.streaming import deliveries
 from logweir.streaming.staged_job import StagedJob, Stages
@@ -42,6 +42,17 @@ def data_dir(spark, tmp_path_factory):
     return str(path)
 
 
+@pytest.fixture(scope="module")
+def one_row_group_dir(data_dir, tmp_path_factory):
+    """The same topic as a single row group, with its first record delivered many times."""
+    path = tmp_path_factory.mktemp("one-row-group")
+    records = pq.read_table(f"{data_dir}/input_records.parquet")
+    delivered = records.take([*range(RECORDS), *[0] * RECORDS])
+    pq.write_table(delivered, path / "input_records.parquet", row_group_size=len(delivered))
+    pq.write_table(arrow_table([], TABLE_SCHEMAS["batch_starts"]), path / "batch_starts.parquet")
+    return str(path)
+
+
 @pytest.fixture
 def held(monkeypatch):
     """Gathers the value bytes that each task holds of each batch of any job."""
@@ -82,6 +93,36 @@ def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypat
     assert max(held) <= 2 * TASK_BYTES
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        landing.archive_topic,
+    ],
+)
+def test_a_large_row_group_is_shared_among_tasks(
+    spark, data_dir, one_row_group_dir, held, monkeypatch, query
+):
+    expected = sorted(query(spark, data_dir).collect())
+    held.clear()
+    monkeypatch.setattr(Source, "task_bytes", TASK_BYTES)
+    monkeypatch.setattr(deliveries, "_is_best_left_in_place", lambda batch: True)
+    assert sorted(query(spark, one_row_group_dir).collect()) == expected
+    assert sum(held) == RECORDS * VALUE_BYTES
+    assert max(held) <= 2 * TASK_BYTES
+
+
+def test_only_large_row_groups_make_an_export_uneven(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Source, "task_bytes", TASK_BYTES)
+    records = pq.read_table(f"{data_dir}/input_records.parquet")
+    export = Export(spark, str(tmp_path))
+    both = Combined(Export.of_table(spark, data_dir, "input_records"), export)
+
+    pq.write_table(records, tmp_path / "small-groups.parquet", row_group_size=RECORDS_PER_FILE)
+    assert (export.splits_evenly(), both.splits_evenly()) == (True, True)
+    pq.write_table(records, tmp_path / "one-group.parquet", row_group_size=RECORDS)
+    assert (export.splits_evenly(), both.splits_evenly()) == (False, False)
+
+
 @pytest.mark.parametrize(("given", "tasks"), [("1GB", 6), ("8m", 12), ("50000", 24)])
 def test_a_stream_only_narrows_splits_and_only_its_own(spark, data_dir, folder, given, tasks):
     seen = []
