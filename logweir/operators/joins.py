@@ -1,5 +1,6 @@
-"""Joins that attach one row per key to rows whose keys are badly skewed."""
+"""Joins that attach one row per key to rows that are large, or whose keys are badly skewed."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from logweir.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 SALTS_PER_TASK = 4
+# How much Parquet one task of a ``sized_lookup`` may take of both sides together.
+JOIN_TASK_BYTES = 32 << 20
 
 # What a field takes in a broadcast hash table, apart from the bytes of a text.
 _FIELD_BYTES = 16
@@ -41,6 +44,14 @@ def salted_lookup(
     return salted.join(answers, [*on, "_salt"], "left").drop("_salt")
 
 
+def sized_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], size: int) -> DataFrame:
+    """Left-join ``table`` in more tasks than the session's, if ``size`` bytes in all need them."""
+    tasks = math.ceil(size / JOIN_TASK_BYTES)
+    if tasks > shuffle_partitions(rows.sparkSession):
+        rows, table = rows.repartition(tasks, *on), table.repartition(tasks, *on)
+    return rows.join(table, list(on), "left")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from logweir.batch import small_files
 from logweir.errors import PoisonRecord
 from logweir.functions import clock
 from logweir.functions.records import header_count
-from logweir.operators.joins import lookup
+from logweir.operators.joins import lookup, sized_lookup
 from logweir.plans import sql
 from logweir.plans.running import as_fetched, in_several_batches, middle_batch, run_on
 from logweir.plans.status import START_TIME
@@ -47,21 +47,16 @@ def save_transform_call_job(spark: SparkSession, data_dir: str) -> DataFrame:
     endpoint is a stand-in that echoes.
     """
     job = run_on(spark, data_dir, ["input_records"], StagedJob)
-    called = (
-        job.saved.read()
-        .select(
-            *POSITION,
-            F.lit("called").alias("outcome"),
-            F.col("key_text").alias("saved_key"),
-            F.col("value_text").alias("saved_value"),
-            header_count().alias("saved_headers"),
-        )
-        .join(
-            job.responses.read().select(*POSITION, F.col("body").alias("transformed"), "response"),
-            list(POSITION_KEY),
-            "left",
-        )
+    saved = job.saved.read().select(
+        *POSITION,
+        F.lit("called").alias("outcome"),
+        F.col("key_text").alias("saved_key"),
+        F.col("value_text").alias("saved_value"),
+        header_count().alias("saved_headers"),
     )
+    sent = job.responses.read().select(*POSITION, F.col("body").alias("transformed"), "response")
+    size = job.saved.size_in_bytes() + job.responses.size_in_bytes()
+    called = sized_lookup(saved, sent, POSITION_KEY, size)
     rejected = job.rejects.read().select(*POSITION, F.lit("rejected").alias("outcome"))
     return rejected.unionByName(called, allowMissingColumns=True)
 

@@ -114,6 +114,9 @@ class BatchTable(_Table):
         """All rows, or those of the batches before a given one."""
         return self._load(*map(self.folder_of, self.parts(before)))
 
+    def size_in_bytes(self) -> int:
+        return sum(folders.size_in_bytes(self.spark, self.folder_of(part)) for part in self.parts())
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of a written batch that has not been merged with others."""
         return self._load(self.folder_of(Batches(batch_id, batch_id)))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.functions.records import byte_count
+from logweir.operators import joins
 from logweir.plans import landing, partitions, staged
 from logweir.schemas import TABLE_SCHEMAS
 from logweir.session import session_settings
@@ -98,6 +99,7 @@ def test_a_task_holds_a_bounded_part_of_a_batch(spark, data_dir, held, monkeypat
     [
         landing.archive_topic,
         landing.quarantine_bad_records,
+        staged.save_transform_call_job,
     ],
 )
 def test_a_large_row_group_is_shared_among_tasks(
@@ -169,3 +171,13 @@ def test_payloads_are_not_shuffled_into_one_task_per_store(spark, data_dir, held
     with session_settings(spark, settings):
         assert landing.drop_producer_retries(spark, data_dir).count() == RECORDS
     assert (len(held), sum(held)) == (tasks, RECORDS * VALUE_BYTES)
+
+
+def test_saved_rows_meet_their_responses_in_tasks_of_bounded_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "JOIN_TASK_BYTES", TASK_BYTES)
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        outcomes = staged.save_transform_call_job(spark, data_dir)
+        sizes = bytes_by_task(outcomes.withColumnRenamed("response", "record_value"))
+    assert sum(sizes) >= RECORDS * VALUE_BYTES
+    assert max(sizes) <= TASK_BYTES
