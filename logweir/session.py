@@ -6,7 +6,7 @@ import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakSet
@@ -75,6 +75,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shuffles_in_at_least(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Widen the shuffles of what is run or cached in a block. Spark still merges small tasks."""
+    partitions = max(tasks, shuffle_partitions(spark))
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def size_setting(spark: SparkSession, name: str) -> int:
     """The bytes that a setting such as ``16m`` stands for."""
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logweir.errors import OutOfOrder
 from logweir.operators import offsets
-from logweir.session import cached
+from logweir.session import cached, shuffles_in_at_least
 from logweir.sinks.tables import BatchTable
 from logweir.sources.base import Source
 
@@ -34,13 +34,16 @@ def first_deliveries(
             return stack.enter_context(cached(rows))
 
         if _is_best_left_in_place(batch):
+            tasks = batch.rdd.getNumPartitions()
             if not source.splits_evenly():
                 # There are splits enough for the batch's size, but a few of them hold all its rows.
-                batch = batch.repartition(batch.rdd.getNumPartitions())
+                batch = batch.repartition(tasks)
             count = delivered.add(keep(batch), batch_id)
-            marked = offsets.with_mark(batch, delivered.repeated_within(batch_id), identity)
-            once_each = marked.where("NOT is_marked").union(marked.where("is_marked").distinct())
-            rows = keep(once_each.drop("is_marked"))
+            # Where many records are repeated, all payloads of the batch may be shuffled.
+            with shuffles_in_at_least(batch.sparkSession, tasks):
+                marked = offsets.with_mark(batch, delivered.repeated_within(batch_id), identity)
+                merged = marked.where("is_marked").distinct()
+                rows = keep(marked.where("NOT is_marked").union(merged).drop("is_marked"))
         else:
             rows = keep(batch.distinct())
             count = delivered.add(rows, batch_id)

@@ -22,6 +22,12 @@ from tests.building import NO_RESTARTS, Feed, arrow_table, at, record
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 TASK_BYTES = 64 << 10
 RECORDS, RECORDS_PER_FILE, VALUE_BYTES = 2400, 100, 256
+FEW_SHUFFLE_TASKS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def bytes_by_task(rows):
@@ -115,6 +121,22 @@ def test_a_large_row_group_is_shared_among_tasks(
     assert max(held) <= 2 * TASK_BYTES
 
 
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_copies_in_a_batch_are_merged_in_tasks_of_bounded_size(
+    spark, data_dir, tmp_path, held, monkeypatch, broadcast_limit
+):
+    twice = pq.read_table(f"{data_dir}/input_records.parquet").take([*range(RECORDS)] * 2)
+    pq.write_table(twice, tmp_path / "input_records.parquet", row_group_size=RECORDS_PER_FILE)
+    monkeypatch.setattr(Source, "task_bytes", TASK_BYTES)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(deliveries, "_is_best_left_in_place", lambda batch: True)
+    with session_settings(spark, FEW_SHUFFLE_TASKS):
+        quarantined = landing.quarantine_bad_records(spark, str(tmp_path)).collect()
+    assert sorted(row.record_offset for row in quarantined) == list(range(RECORDS))
+    assert sum(held) == RECORDS * VALUE_BYTES
+    assert max(held) <= 2 * TASK_BYTES
+
+
 def test_only_large_row_groups_make_an_export_uneven(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(Source, "task_bytes", TASK_BYTES)
     records = pq.read_table(f"{data_dir}/input_records.parquet")
