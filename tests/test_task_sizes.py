@@ -137,6 +137,23 @@ def test_copies_in_a_batch_are_merged_in_tasks_of_bounded_size(
     assert max(held) <= 2 * TASK_BYTES
 
 
+def test_records_of_earlier_batches_are_dropped_in_tasks_of_bounded_size(
+    spark, tmp_path, held, as_at_scale, monkeypatch
+):
+    # Made-up values, which hardly compress.
+    rng = random.Random(0)
+    records = [record(n, rng.randbytes(VALUE_BYTES)) for n in range(RECORDS)]
+    Feed(spark, tmp_path / "input_records.parquet", records[::RECORDS_PER_FILE], records)
+    monkeypatch.setattr(exports, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(Source, "task_bytes", TASK_BYTES)
+    with session_settings(spark, FEW_SHUFFLE_TASKS):
+        lines = staged.stage_audit_lines(spark, str(tmp_path)).collect()
+    expected = [(n, stage) for n in range(RECORDS) for stage in ("call", "save", "transform")]
+    assert sorted((line.record_offset, line.stage) for line in lines) == expected
+    assert sum(held) == RECORDS * VALUE_BYTES
+    assert max(held) <= 2 * TASK_BYTES
+
+
 def test_only_large_row_groups_make_an_export_uneven(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(Source, "task_bytes", TASK_BYTES)
     records = pq.read_table(f"{data_dir}/input_records.parquet")
