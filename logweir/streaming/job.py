named_step_counts: count rows while they are written

Symptom: With step counts on, each batch was scanned again for every figure, and the tables just written were read back only to be counted.
Evidence: On 1.3 million input rows the query read 4,778,900 rows in 340 stages, of which 258 scanned files or caches; a batch took five counting scans in the status job and eight in the staged job.
Fix: Observe the counts in the tasks that write lines, calls, saved rows and responses, and reuse the lane counts for the mock call; only the raw batch, and a replay whose write is skipped, still get a counting pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1121 -> 1334 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 60.37 -> 36.40 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3732 -> 3679 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 377.51 -> 232.70 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1099 -> 1207 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 60.37 -> 36.40 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -167,7 +167,7 @@ class Job(ABC):
         self.step_counts = StepCounts(self.spark, f"{self.folder}/step_counts")
         return self.step_counts
 
-    def count(self, step: str, **sides: DataFrame) -> None:
+    def count(self, step: str, **sides: int) -> None:
         """Report a step's ``rows_in`` or ``rows_out``, if steps are being counted."""
         if self.step_counts:
             self.step_counts.note(step, **sides)
@@ -270,7 +270,8 @@ class Job(ABC):
 
     def _handle_and_count(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) if self.step_counts else nullcontext():
-            self.count(self.source_step, rows_in=batch)
+            if self.step_counts:
+                self.count(self.source_step, rows_in=batch.count())
             self.handle(batch, batch_id)
 
 

@@ -61,8 +61,8 @@ class LaneMetrics:
             self._totals[batch_id] = [totals[lane] for lane in range(self.lanes)]
         return self._totals[batch_id]
 
-    def count(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, which have a column ``lane``, and publish the new readings."""
+    def count(self, rows: DataFrame, batch_id: int) -> int:
+        """Add a batch's rows by their ``lane``, publish the new readings, and return how many."""
         added = Counter(dict(rows.groupBy("lane").count().collect()))
         before = self.totals_before(batch_id)
         after = [total + added[lane] for lane, total in enumerate(before)]
@@ -77,6 +77,7 @@ class LaneMetrics:
         self.samples.write(samples.to(self.samples.schema).coalesce(1), batch_id)
         for report in self.reporters:
             report(readings)
+        return added.total()
 
     def last_readings(self) -> DataFrame:
         """One row per lane with ``my_counter`` and ``my_gauge``; both only ever rise."""

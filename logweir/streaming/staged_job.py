@@ -31,6 +31,7 @@ from logweir.sinks.endpoint import (
 from logweir.sinks.fanout import Sink
 from logweir.sources.base import Offsets, Source
 from logweir.streaming.job import BEFORE_FIRST_BATCH, Job
+from logweir.streaming.steps import CountedWrite
 
 # With its last two columns, the table of responses is also a call log from which to redrive.
 RESPONSE_SCHEMA = (
@@ -113,17 +114,19 @@ class StagedJob(Job):
             self.rejects.write(with_defects(rows, MISSING), batch_id)
         body = stages.transform(F.col("value_text")).cast("string")
         with self._in_tasks(decode(rows, on_null="drop")) as envelopes:
-            self.count(self.source_step, rows_out=envelopes)
             with self.step("save", batch_id):
-                for save in (self.saved.write, *stages.also_save):
+                saved = CountedWrite(self.saved, batch_id, self.step_counts)
+                to_save = saved.count(envelopes, out_of=self.source_step, into="save")
+                saved.write(to_save, out_of="save")
+                for save in stages.also_save:
                     save(envelopes, batch_id)
-                self.count("save", rows_in=envelopes, rows_out=self.saved.read_batch(batch_id))
-            requests = envelopes.select(*POSITION, "record_ts", body.alias("body"))
-            self.count("transform", rows_in=envelopes, rows_out=requests)
             # The transformation runs in the tasks that make the calls.
             with self.step("transform and call", batch_id):
-                self.responses.write(self._called(requests), batch_id)
-                self.count("call", rows_in=requests, rows_out=self.responses.read_batch(batch_id))
+                responses = CountedWrite(self.responses, batch_id, self.step_counts)
+                to_transform = responses.count(envelopes, into="transform")
+                requests = to_transform.select(*POSITION, "record_ts", body.alias("body"))
+                requests = responses.count(requests, out_of="transform", into="call")
+                responses.write(self._called(requests), out_of="call")
             for audit in stages.audit:
                 audit(stage_lines(envelopes, sent=body), batch_id)
         if self.group_id:

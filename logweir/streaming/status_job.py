@@ -18,6 +18,7 @@ from logweir.sinks.fanout import Sink, discard, fan_out
 from logweir.sources.base import Source
 from logweir.streaming.job import NARROW_ROW_SETTINGS, Job, RestartPolicy
 from logweir.streaming.metrics import LaneMetrics, Reporter, log_readings
+from logweir.streaming.steps import CountedWrite
 
 LINE_SCHEMA = (
     f"{POSITION_FIELDS}, lane int, record_count bigint, response_bytes int, "
@@ -69,7 +70,7 @@ class StatusJob(Job):
         self.lines = self.batch_table("lines", LINE_SCHEMA)
         self.rejects = self.batch_table("rejects", REJECT_SCHEMA)
         self.metrics = LaneMetrics(self.spark, f"{folder}/metrics", lanes, reporters)
-        self._deliver = fan_out(discard, self.lines.write, *sinks)
+        self._deliver = fan_out(discard, self._write_lines, *sinks)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """A repeatable call is made where the records are read, so that no value is shuffled."""
@@ -84,20 +85,23 @@ class StatusJob(Job):
             rejected = rows.where(F.isnotnull("rejected")).select("rejected.*")
             self.rejects.write(with_defects(rejected, ["null_value"]), batch_id)
             accepted = rows.where(F.isnull("rejected")).drop("rejected")
-            self.count(self.source_step, rows_out=accepted)
         with self.step("API Call", batch_id):
             called = accepted if self._is_repeatable else self._call(accepted, batch_id)
             status_lines = self._status_lines(called, batch_id)
-            self.count("API Call", rows_in=accepted, rows_out=called)
         with self.step("Sink", batch_id):
             self._deliver(status_lines, batch_id)
-            self.count("Sink", rows_in=self.lines.read_batch(batch_id))
-        self.metrics.count(called, batch_id)
+        records = self.metrics.count(called, batch_id)
+        if self._is_repeatable:
+            # The accepted rows came with their responses, so they are what the lanes have counted.
+            self.count(self.source_step, rows_out=records)
+            self.count("API Call", rows_in=records, rows_out=records)
 
     def result(self) -> DataFrame:
         return self.lines.read().drop("response_bytes", "ended_at")
 
     def _call(self, envelopes: DataFrame, batch_id: int) -> DataFrame:
+        table = CountedWrite(self.calls, batch_id, self.step_counts)
+        envelopes = table.count(envelopes, out_of=self.source_step, into="API Call")
         if self._client:
             requests = envelopes.withColumnRenamed("value_text", "body")
             calls = time_calls(requests, self._client, *_CALLED)
@@ -105,9 +109,12 @@ class StatusJob(Job):
         else:
             outcome = F.lit(True).alias("succeeded"), clock.wall_clock().alias("ended_at")
             calls = envelopes.select(*_CALLED, _mock_response_bytes(), *outcome)
-        self.calls.write(calls.to(self.calls.schema), batch_id)
+        table.write(calls.to(self.calls.schema), out_of="API Call")
         return self.calls.read_batch(batch_id).select(*_CALLED, "response_bytes", "ended_at")
 
+    def _write_lines(self, status_lines: DataFrame, batch_id: int) -> None:
+        CountedWrite(self.lines, batch_id, self.step_counts).write(status_lines, into="Sink")
+
     def _status_lines(self, called: DataFrame, batch_id: int) -> DataFrame:
         count_before = F.get(F.lit(self.metrics.totals_before(batch_id)), "lane")
         place = {"place": ordered.count()}

@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.sinks.tables import BatchTable
@@ -35,26 +35,60 @@ class StepCounts:
             "job_name string, step_name string, batch_no bigint, rows_in bigint, rows_out bigint"
         )
         self.table = BatchTable(spark, path, schema)
-        self._noted: dict[tuple[str, str], DataFrame] = {}
+        self._noted: dict[str, dict[str, int]] = {}
 
-    def note(self, step: str, **sides: DataFrame) -> None:
-        """Note a step's ``rows_in`` or ``rows_out``. All are counted together, in one Spark job."""
-        self._noted |= {(step, side): rows for side, rows in sides.items()}
+    def note(self, step: str, **sides: int) -> None:
+        """Note a step's ``rows_in`` or ``rows_out``. A side that is never noted had no rows."""
+        self._noted.setdefault(step, {"rows_in": 0, "rows_out": 0}).update(sides)
 
     def publish(self, job_name: str, batch_no: int, batch_id: int) -> None:
-        counts = (
-            rows.agg(F.lit(step).alias("step_name"), F.lit(side).alias("side"), F.count("*"))
-            for (step, side), rows in self._noted.items()
-        )
-        by_step = (
-            reduce(DataFrame.union, counts)
-            .groupBy("step_name")
-            .pivot("side", ["rows_in", "rows_out"])
-            .sum()
-            .fillna(0)
-            .withColumns({"job_name": F.lit(job_name), "batch_no": F.lit(batch_no).cast("bigint")})
-        )
-        self.table.write(by_step, batch_id)
+        steps = [
+            {"job_name": job_name, "step_name": step, "batch_no": batch_no, **sides}
+            for step, sides in self._noted.items()
+        ]
+        by_step = self.table.spark.createDataFrame(pa.Table.from_pylist(steps))
+        self.table.write(by_step.coalesce(1), batch_id)
         self._noted = {}
-        for row in self.table.read_batch(batch_id).collect():
-            log.info("%s, step %s, batch %d: %d rows in, %d out", *row)
+        for step in steps:
+            log.info("%s, step %s, batch %d: %d rows in, %d out", *step.values())
+
+
+class CountedWrite:
+    """Writes a batch to a table, and notes in any ``counts`` how many rows passed on the way.
+
+    Spark takes the count of each writing task once, however often that task is run. This does not
+    hold for the tasks before a shuffle, so there must be none between a count and the write.
+    """
+
+    def __init__(self, table: BatchTable, batch_id: int, counts: StepCounts | None):
+        self._table = table
+        self._batch_id = batch_id
+        self._counts = counts
+        # A replay skips the write, so that no rows pass and they have to be read to be counted.
+        self._must_read = counts is not None and table.has_batch(batch_id)
+        self._observed: list[tuple[Observation, str | None, str | None]] = []
+
+    def count(
+        self, rows: DataFrame, out_of: str | None = None, into: str | None = None
+    ) -> DataFrame:
+        """The same rows, counted as they go ``out_of`` one step or ``into`` another."""
+        if self._must_read:
+            self._note(rows.count(), out_of, into)
+        elif self._counts:
+            self._observed.append((seen := Observation(), out_of, into))
+            return rows.observe(seen, F.count("*").alias("rows"))
+        return rows
+
+    def write(self, rows: DataFrame, out_of: str | None = None, into: str | None = None) -> None:
+        """Write the batch, unless it is there already, and count what the table has of it."""
+        if self._must_read:
+            rows = self._table.read_batch(self._batch_id)
+        self._table.write(self.count(rows, out_of, into), self._batch_id)
+        for seen, *steps in self._observed:
+            self._note(seen.get["rows"], *steps)
+
+    def _note(self, rows: int, out_of: str | None, into: str | None) -> None:
+        if out_of:
+            self._counts.note(out_of, rows_out=rows)
+        if into:
+            self._counts.note(into, rows_in=rows)
