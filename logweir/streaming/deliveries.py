drop_producer_retries: cache what is reused, not the output

Symptom: Each batch's payloads were cached three times and those caches were scanned eight times, for a table that is written once.
Evidence: On a million records, tasks read 3,906 MB in 17 stages; three scans only fetched the same 10,702 retried ids, one of them because asking the uncached join for its tasks ran its exchanges, and the last cache had one reader.
Fix: Cache the retried ids, cache the join before it first runs, and write the passed records straight from that cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 675 -> 804 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 41.64 -> 21.83 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3846 -> 3861 s, shuffle 2.34 -> 2.34 GB, spill 5.19 -> 5.19 GB, read 228.59 -> 127.80 GB, longest task 59 -> 56 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 710 -> 748 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 41.64 -> 21.83 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -20,12 +20,18 @@ from logweir.sources.base import Source
 
 @contextmanager
 def first_deliveries(
-    batch: DataFrame, batch_id: int, source: Source, folder: str, in_order: bool = False
+    batch: DataFrame,
+    batch_id: int,
+    source: Source,
+    folder: str,
+    in_order: bool = False,
+    read_once: bool = False,
 ) -> Iterator[tuple[DataFrame, int | None]]:
     """Give the rows of a batch that no batch before it had, each once, cached inside the block.
 
     With them comes the number of the batch's records, unless it is being replayed.
     With ``in_order``, a new row below an offset of an earlier batch raises ``OutOfOrder``.
+    Rows that will be ``read_once`` get no cache of their own where the batch's cache can serve.
     """
     identity, delivered = source.identity, _Delivered(batch, source.identity, folder)
     with ExitStack() as stack:
@@ -38,21 +44,27 @@ def first_deliveries(
             if not source.splits_evenly():
                 # There are splits enough for the batch's size, but a few of them hold all its rows.
                 batch = batch.repartition(tasks)
-            count = delivered.add(keep(batch), batch_id)
+            held = keep(batch)
+            count = delivered.add(held, batch_id)
             # Where many records are repeated, all payloads of the batch may be shuffled.
             with shuffles_in_at_least(batch.sparkSession, tasks):
                 marked = offsets.with_mark(batch, delivered.repeated_within(batch_id), identity)
                 merged = marked.where("is_marked").distinct()
-                rows = keep(marked.where("NOT is_marked").union(merged).drop("is_marked"))
+                rows = marked.where("NOT is_marked").union(merged).drop("is_marked")
+                if not read_once:
+                    keep(rows)
+            if read_once:
+                # Without a cache, the shuffles are planned only when the caller reads the rows.
+                stack.enter_context(shuffles_in_at_least(batch.sparkSession, tasks))
         else:
             tasks = 1
-            rows = keep(batch.distinct())
+            rows = held = keep(batch.distinct())
             count = delivered.add(rows, batch_id)
 
-        if source.may_repeat() and (overlapping := delivered.batches_overlapping(rows, batch_id)):
+        if source.may_repeat() and (overlapping := delivered.batches_overlapping(held, batch_id)):
             seen = keep(delivered.seen_before(batch_id, overlapping))
             with shuffles_in_at_least(batch.sparkSession, tasks):
-                marked = offsets.with_mark(rows, seen, identity)
+                marked = offsets.with_mark(keep(rows), seen, identity)
                 rows = keep(marked.where("NOT is_marked").drop("is_marked"))
             if in_order and (overlap := delivered.overlap(rows, up_to=batch_id - 1)):
                 raise OutOfOrder(f"records must arrive in offset order, but got {overlap.asDict()}")

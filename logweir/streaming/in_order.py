@@ -125,6 +125,7 @@ class RetryFilterJob(Job):
 
     name = "drop-retries"
     needs_offset_order = True
+    reads_rows_once = True
     output_mode = "update"
     _MESSAGE = ("message_id", *PARTITION)
 
@@ -155,9 +156,12 @@ class RetryFilterJob(Job):
         with session_settings(batch.sparkSession, self._batch_settings), cached(batch):
             records = batch.where(first_offset.isNull()).drop("first_offset")
             retried = batch.where(first_offset.isNotNull()).select(*self._MESSAGE, first_offset)
-            located = lookup(records, retried, self._MESSAGE, _BY_OFFSET)
             is_first = first_offset.isNull() | (F.col("record_offset") == first_offset)
-            super().handle(located.where(is_first).drop("first_offset"), batch_id)
+            with cached(retried):
+                located = lookup(records, retried, self._MESSAGE, _BY_OFFSET)
+                # Cached at once, since merely asking for the join's tasks runs its exchanges.
+                with cached(located.where(is_first).drop("first_offset")) as firsts:
+                    super().handle(firsts, batch_id)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.passed.write(rows, batch_id)

@@ -68,6 +68,8 @@ class Job(ABC):
     # Whether ``process`` must see each record once only, although the source may redeliver it.
     # Its rows are then also cached, so that the source is read once however often they are used.
     once_each = True
+    # Whether ``process`` reads its rows just once, which can spare them a second cache.
+    reads_rows_once = False
     # Whether a partition's new records must have higher offsets than those of earlier batches.
     needs_offset_order = False
     # SQL settings for the job's own session, which Spark clones from the caller's at the start.
@@ -150,7 +152,9 @@ class Job(ABC):
             rows, self.row_count = batch, None
             if self.once_each and self.source.identity:
                 folder, in_order = f"{self.folder}/delivered", self.needs_offset_order
-                deliveries = first_deliveries(batch, batch_id, self.source, folder, in_order)
+                deliveries = first_deliveries(
+                    batch, batch_id, self.source, folder, in_order, self.reads_rows_once
+                )
                 rows, self.row_count = stack.enter_context(deliveries)
             elif self.once_each:
                 stack.enter_context(cached(batch))

@@ -154,6 +154,19 @@ def test_records_of_earlier_batches_are_dropped_in_tasks_of_bounded_size(
     assert max(held) <= 2 * TASK_BYTES
 
 
+def test_rows_that_are_read_once_are_merged_in_tasks_of_bounded_size(
+    spark, data_dir, folder, as_at_scale
+):
+    source = Export.of_table(spark, data_dir, "input_records")
+    twice = source.read().union(source.read()).repartition(2 * RECORDS // RECORDS_PER_FILE)
+    with session_settings(spark, FEW_SHUFFLE_TASKS):
+        with deliveries.first_deliveries(twice, 0, source, folder, read_once=True) as (rows, _):
+            sizes = bytes_by_task(rows)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert sum(sizes) == RECORDS * VALUE_BYTES
+    assert max(sizes) <= 2 * TASK_BYTES
+
+
 def test_only_large_row_groups_make_an_export_uneven(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(Source, "task_bytes", TASK_BYTES)
     records = pq.read_table(f"{data_dir}/input_records.parquet")
