@@ -4,7 +4,7 @@ What holds for a whole partition is kept in a table, and a batch is worked on wi
 and windows. A stateful operator keyed by partition would put a whole partition through one task.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,17 +27,25 @@ from logweir.sources.base import Source
 from logweir.streaming.job import NARROW_ROW_SETTINGS, Job, keyed_state_settings
 
 _BY_OFFSET = ["record_offset"]
+# A block is a partition's offsets that differ only in so many bits, few enough for one task.
+_BLOCK_BITS = 14
+_BLOCK = (*PARTITION, "block")
 # A stream with keyed state overrides these, which leaves every shuffle with one task per store.
 _SHUFFLE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
 
 
 def _running_on_from(
-    so_far: DataFrame, rows: DataFrame, measures: Mapping[str, ordered.Measure], count: int | None
+    so_far: DataFrame,
+    rows: DataFrame,
+    measures: Mapping[str, ordered.Measure],
+    count: int | None = None,
+    group: Sequence[str] = PARTITION,
+    order: Sequence[str] = _BY_OFFSET,
 ) -> DataFrame:
-    """Running values by offset that go on from a row per partition. Its null offset is first."""
+    """Running values that go on from a row per group, whose null ``order`` puts it first."""
     both = rows.unionByName(so_far, allowMissingColumns=True)
-    running = ordered.running(both, PARTITION, _BY_OFFSET, measures, row_count=count)
-    return running.dropna(subset=_BY_OFFSET)
+    running = ordered.running(both, group, order, measures, row_count=count)
+    return running.dropna(subset=order)
 
 
 class RunningCountJob(Job):
@@ -98,22 +106,35 @@ class LateRecordsJob(Job):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Lateness is found on positions and times, so only late payloads are ever shuffled."""
-        timed = rows.select(*POSITION, F.when(has_timestamp(), F.col("record_ts")).alias("time"))
-        measures = {"high_ts": ordered.highest_before("time")}
-        late = (
-            _running_on_from(self.highs.read(before=batch_id), timed, measures, self.row_count)
-            .withColumn("late_by_us", clock.micros_between("time", "high_ts"))
-            .where(F.col("late_by_us") > 0)
+        timed = rows.select(
+            *POSITION,
+            F.shiftright("record_offset", _BLOCK_BITS).alias("block"),
+            F.when(has_timestamp(), F.col("record_ts")).alias("time"),
         )
-        with cached(late), cached(offsets.packed(late)) as late_words:
-            marked = offsets.with_mark(rows, late_words)
-            self.late.write(marked.where("is_marked").join(late, list(POSITION_KEY)), batch_id)
-            self.on_time.write(marked.where("NOT is_marked"), batch_id)
-        self.highs.write(timed, batch_id)
+        with cached(timed.groupBy(*_BLOCK).agg(F.max("time").alias("time"))) as block_highs:
+            late = self._late_positions(timed, block_highs, batch_id)
+            with cached(late), cached(offsets.packed(late)) as late_words:
+                marked = offsets.with_mark(rows, late_words)
+                self.late.write(marked.where("is_marked").join(late, list(POSITION_KEY)), batch_id)
+                self.on_time.write(marked.where("NOT is_marked"), batch_id)
+            self.highs.write(block_highs, batch_id)
 
     def result(self) -> DataFrame:
         return self.late.read()
 
+    def _late_positions(self, timed: DataFrame, block_highs: DataFrame, batch_id: int) -> DataFrame:
+        """The latest time is carried from block to block, and then through each block's records."""
+        high, so_far = {"high_ts": ordered.highest_before("time")}, self.highs.read(before=batch_id)
+        blocks = _running_on_from(so_far, block_highs, high, order=["block"])
+        before_block = blocks.select(*_BLOCK, F.col("high_ts").alias("time"))
+        # The size of a block stands in for the row count, as there is no larger group to slice.
+        return (
+            _running_on_from(before_block, timed, high, count=1 << _BLOCK_BITS, group=_BLOCK)
+            .withColumn("late_by_us", clock.micros_between("time", "high_ts"))
+            .where(F.col("late_by_us") > 0)
+            .drop("block")
+        )
+
 
 class RetryFilterJob(Job):
     """Writes each message to ``passed`` once, although its producer appended it several times.
